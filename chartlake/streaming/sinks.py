@@ -1,0 +1,152 @@
+"""Tables that ``foreachBatch`` writes, on which a repeated batch leaves no trace.
+
+After a stop Spark runs the unfinished batch again, with the same id and input. Each batch
+therefore overwrites a folder of its own, and readers take only the folders that are complete.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartlake import schemas
+from chartlake.sources.lakehouse import Lakehouse
+from chartlake.sources.storage import CreatedFolder, StoragePath
+
+# The batch id under which a table's initial content is kept. A stream's own ids start at 0.
+SEED_BATCH = -1
+
+
+class BatchTable:
+    """An append-only table with one ``batch_id=<n>`` folder per batch."""
+
+    def __init__(
+        self, lake: Lakehouse, name: str, columns: schemas.Columns, partition_by: str | None = None
+    ) -> None:
+        self._lake = lake
+        self._folder = lake.folder / name
+        self._schema = schemas.struct(columns)
+        self._partition_by = partition_by
+
+    def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
+        """Write the table's initial content, unless an earlier run has done so."""
+        if not self._batch_folder(SEED_BATCH).is_complete():
+            self.append(initial_rows(), SEED_BATCH)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.selectExpr(*self._schema.names)
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
+        self._lake.writer(rows, self._partition_by).save(self._batch_folder(batch_id).uri)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those with an id below ``before``."""
+        written = (int(name.partition("=")[2]) for name in self._folder.complete_children())
+        return self.read_batches(*(batch for batch in written if before is None or batch < before))
+
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        folders = map(self._batch_folder, batch_ids)
+        options = {"basePath": self._folder.uri} if batch_ids else {}
+        return self._lake.load(self._schema, *folders, **options)
+
+    def _batch_folder(self, batch_id: int) -> StoragePath:
+        return self._folder / f"batch_id={batch_id}"
+
+
+class _Span(NamedTuple):
+    """The consecutive batches whose totals one folder holds."""
+
+    first: int
+    last: int
+
+
+class TotalsTable:
+    """Sums and maxima per key that stay exact however late a row arrives.
+
+    A batch adds a folder with its own totals, and reading combines the folders. The cost of a
+    batch thus follows its size and not the table's, and no key waits in a state store for late
+    rows. To keep the folders few, every ``fan_in``-th batch absorbs the folders since the last
+    such batch, every ``fan_in ** 2``-th absorbs those in turn, and so on.
+
+    ``retain`` may drop totals that can no longer matter; it is applied when folders are absorbed.
+    """
+
+    def __init__(
+        self,
+        lake: Lakehouse,
+        name: str,
+        *,
+        keys: schemas.Columns,
+        sums: schemas.Columns,
+        maxima: schemas.Columns | None = None,
+        retain: Callable[[DataFrame], DataFrame] | None = None,
+        fan_in: int = 16,
+    ) -> None:
+        self.name = name
+        self._lake = lake
+        self._keys = list(keys)
+        self._schema = schemas.struct({**keys, **sums, **(maxima or {})})
+        self._aggregates = [f"sum({column}) AS {column}" for column in sums]
+        self._aggregates += [f"max({column}) AS {column}" for column in maxima or {}]
+        self._retain = retain or (lambda totals: totals)
+        self._fan_in = fan_in
+        self._created: dict[_Span, CreatedFolder] = {}
+
+    def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
+        """Start the totals from existing rows, unless an earlier run has done so."""
+        if not self._spans():
+            self.add(initial_rows(), SEED_BATCH)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, which have this table's columns, to the totals."""
+        span = self._span_ending_with(batch_id)
+        rows = rows.selectExpr(*self._schema.names)
+        if span.first < span.last:
+            current = self._spans(before=batch_id)
+            self._remove_all_but(current)
+            absorbed = [earlier for earlier in current if earlier.last >= span.first]
+            span = _Span(min([span, *absorbed]).first, batch_id)
+            rows = rows.unionByName(self._retain(self._load(absorbed)))
+        folder = self._span_folder(span)
+        if created := folder.create_folder():
+            self._created[span] = created
+        self._lake.writer(self._combined(rows)).save(folder.uri)
+
+    def read(self) -> DataFrame:
+        """The current totals, one row per key."""
+        spans = self._spans()
+        return self._combined(self._load(spans)) if len(spans) > 1 else self._load(spans)
+
+    def _span_ending_with(self, batch_id: int) -> _Span:
+        ordinal, length = batch_id - SEED_BATCH + 1, 1
+        while ordinal % (length * self._fan_in) == 0:
+            length *= self._fan_in
+        return _Span(batch_id - length + 1, batch_id)
+
+    def _spans(self, before: int | None = None) -> list[_Span]:
+        """The complete folders that no other has absorbed, the latest first."""
+        names = (self._lake.folder / self.name).complete_children()
+        written = (_Span(*map(int, name.partition("=")[2].split("_"))) for name in names)
+        spans = []
+        for span in sorted(written, key=lambda span: (-span.last, span.first)):
+            if before is None or span.last < before:
+                spans.append(span)
+                before = span.first
+        return spans
+
+    def _remove_all_but(self, current: list[_Span]) -> None:
+        """Remove this run's folders that were absorbed last time, which no reader still needs."""
+        for span in self._created.keys() - set(current):
+            self._created.pop(span).remove()
+
+    def _span_folder(self, span: _Span) -> StoragePath:
+        return self._lake.folder / self.name / f"batches={span.first}_{span.last}"
+
+    def _load(self, spans: list[_Span]) -> DataFrame:
+        return self._lake.load(self._schema, *map(self._span_folder, spans))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*map(F.expr, self._aggregates))
