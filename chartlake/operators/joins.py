@@ -10,17 +10,27 @@ from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, computed: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to the result of an aggregation or join, keeping hot keys splittable.
+    """Join ``rows``, whose keys may be hot, to ``table``. Their own columns come first.
 
-    Adaptive execution spreads a hot key over many tasks only if both sides come straight from a
-    shuffle. A side that is already partitioned by the key does not, which would leave the hot
-    key's rows in one task. Rebalancing that side drops its partitioning, and has Spark measure it,
-    so that it is broadcast if it turns out to be small.
+    Spark broadcasts a side that it finds small enough, and otherwise spreads a hot key over many
+    tasks. It gives up the latter if the join shares its partitioning with a step before or after
+    it, such as a grouping by the same key. A null-safe comparison partitions by expressions that
+    no other step uses, so this join can always be split.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(computed.hint("rebalance"), keys, how)
+    keys = [on] if isinstance(on, str) else on
+    if not match_nulls:
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    same_key = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined.drop(*renamed.values())
 
 
 def without_keys(reduced: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -33,13 +43,6 @@ def without_keys(reduced: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
     return reduced.join(found, list(on), "left").where("_found IS NULL").select(*reduced.columns)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equally named columns, with null matching null. Keys come from the left side."""
-    renamed = {key: f"_right_{key}" for key in on}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
