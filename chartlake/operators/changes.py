@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from chartlake.operators.joins import join_null_safe, lookup
+from chartlake.operators.joins import lookup
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
 def apply_differences(old: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new version of a table, from the old one and the result of ``differences``."""
-    untouched = join_null_safe(old, changes.select(*keys), keys, "left_anti")
+    untouched = lookup(old, changes.select(*keys), keys, "left_anti", match_nulls=True)
     return untouched.unionByName(changes.where("change != 'deleted'").drop("change"))
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import join_null_safe
+from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
 
 Order = Sequence[Column | str]
@@ -65,7 +65,7 @@ def with_position_in_group(
     numbered = with_position(rows, [*groups, *order], name)
     starts = numbered.groupBy(*groups).agg(F.min(name).alias("_start"))
     return (
-        join_null_safe(numbered, starts.hint("rebalance"), groups, "inner")
+        lookup(numbered, starts, groups, match_nulls=True)
         .withColumn(name, F.col(name) - F.col("_start") + 1)
         .drop("_start")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.functions import rules
 from chartlake.functions.dates import utc_date
 from chartlake.functions.numbers import sum_or_zero
-from chartlake.operators.joins import join_null_safe, lookup, union_all
+from chartlake.operators.joins import lookup, union_all
 from chartlake.operators.propagation import Direction, Field, Filter, FilterContext, Relationship
 from chartlake.plans.layers import Layers
 
@@ -236,6 +236,6 @@ def _side_by_side(totals: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
 def _repeat_across(result: DataFrame, totals: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Add totals that are grouped by only some of the labels to every row they apply to."""
     if shared := [label for label in labels if label in totals.columns]:
-        return join_null_safe(result, totals, shared, "left")
+        return lookup(result, totals, shared, "left", match_nulls=True)
     only_row = totals.select(F.struct("*")).scalar()
     return result.withColumn("_totals", only_row).select("*", "_totals.*").drop("_totals")
