@@ -12,7 +12,7 @@ SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
-# Casts accept many spellings, so the shape is checked first; the cast then rejects impossible dates.
+# Casts accept many spellings, so the shape is checked first. The cast rejects impossible dates.
 _DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_SHAPE = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -33,6 +33,13 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE_SHAPE}T{_TIME_SHAPE}Z\z"), text.try_cast("timestamp_ltz"))
 
 
+def format_iso_instant(instant: Column | str) -> Column:
+    """An instant as ``yyyy-MM-ddTHH:mm:ssZ``, without its fraction of a second."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    utc_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+    return F.concat(F.translate(utc_clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def epoch_hour(instant: Column | str) -> Column:
     """The number of the UTC clock hour holding an instant, counted from 1970."""
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)

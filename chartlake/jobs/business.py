@@ -66,3 +66,16 @@ def rising_tracks_distinct_regions(
         layers["silver_artists"],
         layers["markets"],
     )
+
+
+def region_briefing(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
+    """Sum up each market's charts and live listening in one row that names the periods covered."""
+    layers = Layers(spark, source, **options)
+    rankings, performance = layers["gold_weekly_rankings"], layers["gold_artist_performance"]
+    return business.region_briefings(
+        layers["markets"],
+        business.dominant_genres(layers.recent_chart(rules.TREND_WEEKS), layers["silver_tracks"]),
+        business.trending_entries(rankings, performance),
+        listening.streams_of_past_week(layers["live_snapshot"], layers.run_date),
+        layers.run_date,
+    )

@@ -5,9 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from chartlake.operators.staging import materialize
 from chartlake.plans import catalog
 from chartlake.sources import catalog_csv
 from chartlake.sources.lakehouse import Lakehouse, Location
@@ -46,8 +44,7 @@ def catalog_dedup(spark: SparkSession, source: str) -> DataFrame:
 def catalog_top_tracks(spark: SparkSession, source: str, *, count: int = 500) -> DataFrame:
     """List the most popular different tracks of the export, and log how many there are in all."""
     before_cut = Observation()
-    tracks = catalog_dedup(spark, source).observe(before_cut, F.count("*").alias("tracks"))
-    top = materialize(catalog.most_popular(tracks, count))
+    top = catalog.most_popular(Landing(spark, source).read("raw_tracks"), count, before_cut)
     log.info("chose the top %d of %d different tracks", count, before_cut.get["tracks"])
     return top
 

@@ -37,6 +37,16 @@ def artist_rolling_momentum(
     )
 
 
+def artist_distinct_weeks(
+    spark: SparkSession, source: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Count each artist's different weeks in the charts; the gold totals count chart rows."""
+    layers = Layers(spark, source, **options)
+    return charts.distinct_weeks(
+        layers["silver_chart_history"], layers["silver_tracks"], layers["silver_artists"]
+    )
+
+
 def region_chart_overlap(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """Show how many tracks two markets' charts share, and which market charts them first."""
     layers = Layers(spark, source, **options)
@@ -51,9 +61,17 @@ def chart_from_batch_events(
     return charts.compile_charts(layers["silver_streaming_events"], layers["markets"], depth)
 
 
+def chart_from_live_events(
+    spark: SparkSession, source: str, *, depth: int = 50, **options: Unpack[Options]
+) -> DataFrame:
+    """Compile weekly charts with trend labels from live streams, in the chart history's format."""
+    layers = Layers(spark, source, **options)
+    return charts.charts_from_streams(layers["live_snapshot"], layers["markets"], depth)
+
+
 def chart_exit_prediction(
     spark: SparkSession, source: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Predict which of last week's entries are gone from the latest chart, without looking at it."""
+    """Predict which of last week's entries are gone from the latest chart, without seeing it."""
     layers = Layers(spark, source, **options)
     return exits.exit_probabilities(layers["silver_chart_history"], layers["markets"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.plans import listening
 from chartlake.plans.layers import Layers, Options
+from chartlake.sources.messages import as_payloads
 
 
 def live_vs_chart(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
@@ -45,3 +46,8 @@ def live_daily_spikes(
     """Find the days on which a track's completed streams jump far above its own past week."""
     events = Layers(spark, source, **options)["live_snapshot"]
     return listening.daily_spikes(events, min_streams, min_ratio)
+
+
+def live_events_replay(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
+    """Turn the stored events back into player messages, to refill a queue or a new event store."""
+    return as_payloads(Layers(spark, source, **options)["live_snapshot"])

@@ -36,24 +36,26 @@ def artist_reports_upsert(
     """Merge audience reports into ``bronze_artists`` and return the table with each ``change``."""
     landing, lake = Landing(spark, source), Lakehouse.at(spark, lakehouse)
     stored = lake.open_for_merge("bronze_artists", lambda: landing.read("artists"))
-    return lake.merge("bronze_artists", merges.merge_artists(stored, landing.read("artist_reports")))
+    merged = merges.merge_artists(stored, landing.read("artist_reports"))
+    return lake.merge("bronze_artists", merged)
 
 
 def chart_history_upsert(
     spark: SparkSession, source: str, *, lakehouse: Location = None
 ) -> DataFrame:
-    """Apply restated, missed and new charts to ``restated_chart_history`` and return that table.
+    """Apply restated, missed and new charts to ``bronze_chart_history``.
 
-    Only the months that change are rewritten. Updates without a valid date go to
-    ``chart_updates_quarantine``.
+    Returns the table with each row's ``change``. Only the months that change are rewritten, and
+    a row remembers the update that it came from, so an older one cannot replace it in a later run.
+    Updates without a valid date go to ``chart_updates_quarantine``.
     """
-    table = "restated_chart_history"
+    table = "bronze_chart_history"
     landing, lake = Landing(spark, source), Lakehouse.at(spark, lakehouse)
-    history, updates = landing.read("chart_history"), landing.read("chart_updates")
+    updates = landing.read("chart_updates")
     stored, winners, _ = run_concurrently(
         spark,
         [
-            lambda: lake.open_for_merge(table, lambda: merges.as_first_published(history)),
+            lambda: lake.open_for_merge(table, lambda: landing.read("chart_history")),
             lambda: materialize(merges.winning_updates(updates)),
             lambda: lake.overwrite("chart_updates_quarantine", merges.undated_updates(updates)),
         ],
@@ -62,7 +64,8 @@ def chart_history_upsert(
     effective = materialize(merges.effective_updates(offered_months, winners))
     changed_months = stored.where(in_dates_of(effective, "chart_month"))
     lake.merge(table, replace_by_key(changed_months, effective, merges.SLOT))
-    return lake.read(table).select(*schemas.CHART_ENTRY, "change")
+    merged = lake.read(table, bookkeeping=True).select(*schemas.CHART_ENTRY, "change")
+    return merged.fillna("kept", "change")
 
 
 def genre_trends_roll_forward(
@@ -107,11 +110,11 @@ def live_store_merge_compact(
 
     lake.finish_merge(table)
     if lake.has(table):
-        stored = lake.read(table)
+        stored = lake.read(table, bookkeeping=True)
         added = materialize(merges.unseen_events(accepted_events(parsed), stored))
         lake.merge(table, stored.where(in_dates_of(added, "event_date")).unionByName(added))
     else:
-        stored = merges.with_event_date(silver.player_events(landing.read("live_events")))
+        stored = silver.player_events(landing.read("live_events"))
         added = materialize(merges.unseen_events(accepted_events(parsed), stored))
-        lake.overwrite(table, stored.distinct().unionByName(added))
-    return merges.store_contents(lake.read(table), added)
+        lake.overwrite(table, stored.distinct().unionByName(added.drop("event_date")))
+    return merges.store_contents(lake.read(table, bookkeeping=True), added)

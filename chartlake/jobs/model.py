@@ -28,6 +28,7 @@ from chartlake.plans.model import (
 )
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
+from chartlake.streaming.ingest import LivePath
 
 # The groups and filters that the queries below use unless they are given others.
 BY_TIER = {"listener_tier": Field(ARTISTS, "listener_tier")}
@@ -45,18 +46,23 @@ def semantic_model_refresh(
 ) -> DataFrame:
     """Snapshot the live events, rebuild their calendar and report how well the tables connect.
 
-    Gold tables that the lakehouse lacks are built first. Raises ``RepeatedKeyError`` if the target
-    of a many-to-one relationship repeats a key, as measures would then be ambiguous.
+    The events are those of the lakehouse's ``live_store`` if the live path has run there, else the
+    delivered ones. Gold tables that the lakehouse lacks are built. Raises ``RepeatedKeyError`` if
+    the target of a many-to-one relationship repeats a key, as measures would then be ambiguous.
     """
     lake = Lakehouse.at(spark, lakehouse)
     layers = Layers(spark, source, lakehouse=lake, run_date=run_date)
 
-    def rebuild(*names: str) -> None:
-        for name in names:
-            lake.overwrite(name, layers.derive(name))
+    def rebuild(name: str) -> None:
+        lake.overwrite(name, layers.derive(name))
+
+    def snapshot() -> None:
+        store = LivePath(lake).events
+        lake.overwrite(LIVE, store.read() if store.is_seeded() else layers.derive(LIVE))
+        rebuild(CALENDAR)
 
     missing = [partial(rebuild, name) for name in schemas.GOLD if not lake.has(name)]
-    run_concurrently(spark, [partial(rebuild, LIVE, CALENDAR), *missing])
+    run_concurrently(spark, [snapshot, *missing])
 
     health = lake.store("relationship_health", Model(layers).relationship_health())
     many_to_one = [item.name for item in RELATIONSHIPS if not item.many_to_many]

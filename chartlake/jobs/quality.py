@@ -7,11 +7,12 @@ from functools import partial
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.operators.joins import union_all
 from chartlake.plans import quality
 from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers, Options
-from chartlake.plans.markets import region_names
+from chartlake.plans.markets import is_covered
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
@@ -19,7 +20,9 @@ from chartlake.sources.landing import Landing
 
 def key_uniqueness_check(spark: SparkSession, source: str) -> DataFrame:
     """Report repeated keys, and whether their rows are plain copies or contradict each other."""
-    return quality.repeated_key_report(Landing(spark, source).read)
+    read = Landing(spark, source).read
+    checks = [partial(quality.repeated_key_report, check, read) for check in quality.UNIQUE_KEYS]
+    return union_all(run_concurrently(spark, checks))
 
 
 def orphan_key_check(spark: SparkSession, source: str) -> DataFrame:
@@ -32,18 +35,20 @@ def region_allow_list_check(
 ) -> DataFrame:
     """Separate the chart and event rows of covered regions from the rest, and count both.
 
-    One pass writes each source to ``screened_<source>``, with a folder ``verdict=allowed`` and a
-    folder ``verdict=quarantined``.
+    Each row goes unchanged to ``<source>_allowed`` or to ``<source>_quarantine``.
     """
     landing, lake = Landing(spark, source), Lakehouse.at(spark, lakehouse)
-    regions = region_names(landing.read("markets"))
-
-    def screen(name: str) -> DataFrame:
-        judged = quality.with_region_verdict(landing.read(name), regions)
-        return quality.region_counts(lake.store(f"screened_{name}", judged), name)
-
-    steps = [partial(screen, name) for name in ("chart_history", "batch_events", "live_events")]
-    return union_all(run_concurrently(spark, steps))
+    is_allowed = F.isnotnull("region") & is_covered(landing.read("markets"))
+    sources = {name: landing.read(name) for name in quality.REGIONAL_TABLES}
+    writes = [
+        partial(lake.overwrite, f"{name}_{side}", rows.where(condition))
+        for name, rows in sources.items()
+        for side, condition in {"allowed": is_allowed, "quarantine": ~is_allowed}.items()
+    ]
+    run_concurrently(spark, writes)
+    return union_all(
+        quality.region_counts(rows, name, is_allowed) for name, rows in sources.items()
+    )
 
 
 def chart_completeness_grid(

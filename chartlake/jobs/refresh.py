@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.numbers import sum_or_zero
+from chartlake.jobs.catalog import catalog_csv_ingest
+from chartlake.operators.ranking import sorted_by
 from chartlake.operators.staging import materialize
 from chartlake.plans import catalog, gold
 from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers
@@ -44,37 +46,57 @@ def lakehouse_full_refresh(
     *,
     lakehouse: Location = None,
     run_date: date = DEFAULT_RUN_DATE,
+    csv_path: str | None = None,
     top_tracks: int | None = None,
 ) -> DataFrame:
     """Rebuild all twelve tables from the raw catalog, the reports, the charts and the play counts.
 
-    Returns ``refresh_report``: each table's row count and control total. ``top_tracks`` narrows the
-    catalog to that many of its most popular tracks.
+    Returns ``refresh_report``: each table's row count and control total. With a ``csv_path`` the
+    catalog is loaded from CSV files first. ``top_tracks`` narrows it to its most popular tracks.
     """
-    lake = Lakehouse.at(spark, lakehouse)
-    layers = Layers(spark, source, lakehouse=lake, run_date=run_date)
-    report = []
-
-    def write(name: str, rows: DataFrame | None = None) -> None:
-        control = {"control_total": sum_or_zero(CONTROL_COLUMNS[name])}
-        written = lake.overwrite(name, layers.derive(name) if rows is None else rows, control)
-        report.append({"table_name": name, **written})
+    run = _Refresh(spark, source, lakehouse, run_date)
+
+    def chosen_tracks() -> DataFrame:
+        if csv_path:
+            records = catalog_csv_ingest(spark, source, lakehouse=run.lake, csv_path=csv_path)
+            export = records.withColumnRenamed("line_id", "row_no")
+        else:
+            export = run.layers["raw_tracks"]
+        if top_tracks is None:
+            return catalog.best_rows(export)
+        return catalog.most_popular(export, top_tracks)
 
     def write_catalog() -> None:
-        best = catalog.best_rows(layers["raw_tracks"])
-        best = materialize(best if top_tracks is None else catalog.most_popular(best, top_tracks))
-        write("bronze_artists", catalog.artist_table(best, layers["artist_reports"]))
-        write("bronze_tracks", catalog.track_table(best, layers["bronze_artists"]))
-        run_concurrently(spark, [partial(write, "silver_artists"), partial(write, "silver_tracks")])
+        best = materialize(chosen_tracks())
+        run.write("bronze_artists", catalog.artist_table(best, run.layers["artist_reports"]))
+        run.write("bronze_tracks", catalog.track_table(best, run.layers["bronze_artists"]))
+        run.rebuild("silver_artists", "silver_tracks")
 
     def write_facts(subject: str) -> None:
-        write(f"bronze_{subject}")
-        write(f"silver_{subject}")
+        run.rebuild(f"bronze_{subject}")
+        run.rebuild(f"silver_{subject}")
 
     facts = [partial(write_facts, subject) for subject in ("chart_history", "streaming_events")]
     run_concurrently(spark, [write_catalog, *facts])
-    run_concurrently(spark, [partial(write, name) for name in schemas.GOLD])
-    return _store_report(lake, "refresh_report", report)
+    run.rebuild(*schemas.GOLD)
+    return run.report()
+
+
+def silver_gold_refresh(
+    spark: SparkSession,
+    source: str,
+    *,
+    lakehouse: Location = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Rebuild the silver and gold tables from the bronze ones as they stand, as after merges.
+
+    Returns ``refresh_report``: each written table's row count and control total.
+    """
+    run = _Refresh(spark, source, lakehouse, run_date)
+    run.rebuild(*schemas.SILVER)
+    run.rebuild(*schemas.GOLD)
+    return run.report()
 
 
 def bronze_layer_load(spark: SparkSession, source: str, *, lakehouse: Location = None) -> DataFrame:
@@ -154,7 +176,7 @@ def gold_weekly_rankings(
     spark: SparkSession, source: str, *, lakehouse: Location = None
 ) -> DataFrame:
     """Overwrite ``gold_weekly_rankings``: the latest week's charts with track details."""
-    return _rebuild("gold_weekly_rankings", spark, source, lakehouse).orderBy("region", "rank")
+    return sorted_by(_rebuild("gold_weekly_rankings", spark, source, lakehouse), ["region", "rank"])
 
 
 def gold_rising_tracks(
@@ -164,11 +186,34 @@ def gold_rising_tracks(
     lakehouse: Location = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Overwrite ``gold_rising_tracks``: danceable tracks that rise although their artist is silent."""
+    """Overwrite ``gold_rising_tracks``: danceable tracks that rise while their artist is silent."""
     rising = _rebuild("gold_rising_tracks", spark, source, lakehouse, run_date)
     return rising.orderBy(F.desc("regions_charting"), "avg_rank", "track_id")
 
 
+class _Refresh:
+    """A run that overwrites several tables and notes the row count and control total of each."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, lakehouse: Location, run_date: date
+    ) -> None:
+        self.lake = Lakehouse.at(spark, lakehouse)
+        self.layers = Layers(spark, source, lakehouse=self.lake, run_date=run_date)
+        self._written: list[Mapping[str, object]] = []
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        control = {"control_total": sum_or_zero(CONTROL_COLUMNS[name])}
+        self._written.append({"table_name": name, **self.lake.overwrite(name, rows, control)})
+
+    def rebuild(self, *names: str) -> None:
+        """Overwrite tables, side by side, from the layer below."""
+        steps = (partial(self.write, name, self.layers.derive(name)) for name in names)
+        run_concurrently(self.lake.spark, steps)
+
+    def report(self) -> DataFrame:
+        return _store_report(self.lake, "refresh_report", self._written)
+
+
 def _rebuild(
     name: str,
     spark: SparkSession,
@@ -176,8 +221,8 @@ def _rebuild(
     lakehouse: Location,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    lake = Lakehouse.at(spark, lakehouse)
-    return lake.store(name, Layers(spark, source, lakehouse=lakehouse, run_date=run_date).derive(name))
+    rows = Layers(spark, source, lakehouse=lakehouse, run_date=run_date).derive(name)
+    return Lakehouse.at(spark, lakehouse).store(name, rows)
 
 
 def _store_report(lake: Lakehouse, name: str, lines: list[Mapping[str, object]]) -> DataFrame:

@@ -61,7 +61,7 @@ def in_dates_of(incoming: DataFrame, column: str) -> Column:
 
 
 def _compare(old: DataFrame, new: DataFrame, keys: Sequence[str], change: str) -> DataFrame:
-    """The latest version of each key's row, labelled by SQL over the structs ``old`` and ``new``."""
+    """The latest version of each key's row, labelled by SQL over structs ``old`` and ``new``."""
     key = F.struct(*keys).alias("key")
     row = F.struct(*old.columns)
     return (

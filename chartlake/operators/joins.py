@@ -22,7 +22,7 @@ def lookup(
     Spark broadcasts a side that it finds small enough, and otherwise spreads a hot key over many
     tasks. It gives up the latter if the join shares its partitioning with a step before or after
     it, such as a grouping by the same key. A null-safe comparison partitions by expressions that
-    no other step uses, so this join can always be split.
+    no grouping, window or plain join uses, which keeps this join splittable next to them.
     """
     keys = [on] if isinstance(on, str) else on
     if not match_nulls:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.joins import lookup, without_keys
+from chartlake.operators.staging import materialize
+
 KEY_SEPARATOR = "|"
 
 
@@ -23,13 +26,23 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key_value`` held by several rows, with ``row_count`` and ``distinct_rows``.
 
     ``distinct_rows`` is 1 for plain copies. Rows with a null in the key are left out.
+
+    Only the key and a 64-bit fingerprint of each row are shuffled. Whole rows are compared just
+    for the keys whose fingerprints differ.
     """
-    versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).count()
-    return (
-        versions.groupBy(key_text(key).alias("key_value"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    keyed = rows.dropna(subset=list(key)).withColumn("key_value", key_text(key))
+    # The hash skips nulls, so their places are hashed too.
+    fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    differs = F.min(fingerprint) != F.max(fingerprint)
+    repeated = materialize(
+        keyed.groupBy("key_value")
+        .agg(F.count("*").alias("row_count"), differs.alias("differs"))
         .where("row_count > 1")
     )
+    versions = lookup(keyed, repeated.where("differs"), "key_value", "left_semi").distinct()
+    return repeated.join(versions.groupBy("key_value").count(), "key_value", "left").selectExpr(
+        "key_value", "row_count", "coalesce(count, 1) AS distinct_rows"
+    )
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
@@ -44,10 +57,5 @@ def orphans(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
 
     Rows are counted before the join, so a value costs one row however often it occurs.
     """
-    return (
-        rows.dropna(subset=[column])
-        .groupBy(column)
-        .count()
-        .join(target.select(column).distinct(), column, "left_anti")
-        .toDF("missing_value", "row_count")
-    )
+    counts = rows.dropna(subset=[column]).groupBy(column).count()
+    return without_keys(counts, target, [column]).toDF("missing_value", "row_count")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.ranking import top_per_group, with_position
 
-# A position on a curve is three 64-bit words. Each holds seven bits of up to eight dimensions.
+# A position on a curve is three 64-bit words. Each holds the curve's number, followed by seven
+# bits of up to eight dimensions.
+_MAX_CURVES = 128
 _MAX_DIMENSIONS = 8
 _WORDS = 3
 _BITS_PER_WORD = 7
@@ -35,7 +37,7 @@ def nearest_neighbours(
     block_size: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """For each unique ``key``: the ``position``, ``neighbour`` and ``distance`` of its nearest rows.
+    """Per unique ``key``: the ``position``, ``neighbour`` and ``distance`` of its nearest rows.
 
     Rows are sorted along several randomly turned and shifted Z-order curves, which keep near rows
     together, and each order is cut into blocks of about ``block_size`` rows. A row's neighbours are
@@ -45,6 +47,8 @@ def nearest_neighbours(
     """
     if not 0 < len(features) <= _MAX_DIMENSIONS:
         raise ValueError(f"between 1 and {_MAX_DIMENSIONS} features are supported")
+    if not 0 < curves <= _MAX_CURVES:
+        raise ValueError(f"between 1 and {_MAX_CURVES} curves are supported")
     if block_size <= count:
         raise ValueError("block_size must be larger than count")
     axes = [f"x{index}" for index in range(len(features))]
@@ -61,19 +65,24 @@ def nearest_neighbours(
     else:
         grids = _random_grids(np.array(centre), spread or 1.0, curves, seed)
         words = [f"word{index}" for index in range(_WORDS)]
-        ordered = with_position(_on_curves(points, axes, grids), ["curve", *words, *axes, "key"])
+        ordered = with_position(_on_curves(points, axes, grids), [*words, *axes, "key"])
         # Blocks differ in size by one row at most, so none is too small to offer enough neighbours.
         block = f"CAST(position - 1 - curve * {total}L AS DECIMAL(19)) * {blocks} DIV {total}"
         blocked = ordered.selectExpr("key", *axes, "curve", f"{block} AS block")
 
     key_type = rows.schema[key].dataType.simpleString()
-    candidates = blocked.groupBy("curve", "block").applyInArrow(
-        _block_search(axes, count), f"key {key_type}, neighbour {key_type}, distance double"
+    found = blocked.groupBy("curve", "block").applyInArrow(
+        _block_search(axes, count),
+        f"key {key_type}, nearest array<struct<distance double, neighbour {key_type}>>",
+    )
+    # A key has one short list per curve.
+    candidates = F.array_distinct(F.flatten(F.collect_list("nearest")))
+    return (
+        found.groupBy("key")
+        .agg(F.slice(F.sort_array(candidates), 1, count).alias("nearest"))
+        .select(F.col("key").alias(key), F.posexplode("nearest").alias("index", "best"))
+        .selectExpr(f"`{key}`", "index + 1L AS position", "best.neighbour", "best.distance")
     )
-    # A key has at most curves * count candidates, and one shuffle serves both of the next steps.
-    distinct = candidates.repartition("key").distinct()
-    nearest = top_per_group(distinct, ["key"], ["distance", "neighbour"], count)
-    return nearest.select(F.col("key").alias(key), "position", "neighbour", "distance")
 
 
 def _random_grids(centre: np.ndarray, spread: float, curves: int, seed: int) -> np.ndarray:
@@ -102,7 +111,8 @@ def _on_curves(points: DataFrame, axes: Sequence[str], grids: np.ndarray) -> Dat
             f"((((cell{at} >> {shift}) & {mask}) * {_SPREAD_FACTOR} & {_SPREAD_MASK}) << {at})"
             for at in range(len(axes))
         )
-        return f"{' | '.join(spread)} AS word{index}"
+        curve = f"(bigint(curve) << {_MAX_DIMENSIONS * _BITS_PER_WORD})"
+        return f"{' | '.join([curve, *spread])} AS word{index}"
 
     return (
         points.selectExpr("*", f"posexplode(array({all_grids})) AS (curve, grid)")
@@ -128,9 +138,11 @@ def _block_search(axes: Sequence[str], count: int) -> Callable[[pa.Table], pa.Ta
             remoteness.argmin(axis=1, out=nearest)
             remoteness[own, nearest] = np.inf
 
-        left, right = np.tile(own, len(found)), found.ravel()
+        left, right = own.repeat(len(found)), found.T.ravel()
         distance = np.linalg.norm(points[left] - points[right], axis=1)
-        keys = block["key"]
-        return pa.table({"key": keys.take(left), "neighbour": keys.take(right), "distance": distance})
+        keys = block["key"].combine_chunks()
+        pairs = pa.StructArray.from_arrays([distance, keys.take(right)], ["distance", "neighbour"])
+        offsets = np.arange(len(points) + 1) * len(found)
+        return pa.table({"key": keys, "nearest": pa.ListArray.from_arrays(offsets, pairs)})
 
     return search

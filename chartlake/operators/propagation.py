@@ -145,8 +145,12 @@ class FilterContext:
         """The distinct key values and labels that a hop carries to its target."""
         source, target = hop
         arriving = self._hops_into(source.table, target.table)
+        rows = self._own_rows(source.table)
+        if arriving:
+            keys = dict.fromkeys([source.column, *(other.target.column for other in arriving)])
+            distinct = rows.select(*keys, *map(_tag, self._own_labels(source.table))).distinct()
+            rows = self._restricted(distinct, arriving)
         labels = map(_tag, self.labels(source.table, target.table))
-        rows = self._restricted(self._own_rows(source.table), arriving)
         return rows.select(F.col(source.column).alias(target.column), *labels).distinct()
 
     def _join_type(self, hop: _Hop) -> str:

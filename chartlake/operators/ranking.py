@@ -42,6 +42,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
 
 
+def sorted_by(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort rows read from files. Unlike in a plain sort, a flood of ties is spread over tasks."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order``, which should leave no ties.
 
@@ -89,13 +94,15 @@ def with_running_total(rows: DataFrame, order: Order, value: str, name: str) ->
 def exact_quantile(rows: DataFrame, column: str, quantile: float) -> DataFrame:
     """One row holding the ``quantile`` of the non-null values, interpolated between neighbours.
 
-    Spark's ``percentile`` gathers every distinct value in one task. This sorts them across the
-    cluster and reads just the two around the wanted position.
+    Spark's ``percentile`` gathers every distinct value in one task. This counts the values, sorts
+    the counts across the cluster and reads just the two values around the wanted position.
     """
     value = F.col(column)
-    numbered = with_position(rows.select(value).where(value.isNotNull()), [value])
-    below, fraction = divmod(quantile * max(numbered.count() - 1, 0), 1)
-    neighbours = numbered.where(F.col("position").between(int(below) + 1, int(below) + 2))
+    counts = rows.where(value.isNotNull()).groupBy(value).count()
+    stretches = with_running_total(counts, [value], "count", "stop")
+    size = stretches.agg(F.sum("count")).first()[0] or 1
+    below, fraction = divmod(quantile * (size - 1), 1)
+    neighbours = stretches.where(f"stop > {int(below)} AND stop - count <= {int(below) + 1}")
     low, high = F.min(value).cast("double"), F.max(value).cast("double")
     return neighbours.agg((low + (high - low) * fraction).alias("quantile"))
 

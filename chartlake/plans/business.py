@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions import rules
+from chartlake.functions.dates import DAYS_PER_WEEK
 from chartlake.functions.numbers import sum_or_zero
 from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import exact_quantile
 from chartlake.operators.staging import materialize
 from chartlake.plans import gold
-from chartlake.plans.markets import covered
+from chartlake.plans.markets import is_covered
 
 
 def trending_entries(rankings: DataFrame, performance: DataFrame) -> DataFrame:
@@ -22,9 +25,10 @@ def trending_entries(rankings: DataFrame, performance: DataFrame) -> DataFrame:
     momentum = performance.groupBy(F.col("artist_name").alias("primary_artist")).agg(
         F.max("momentum_score").alias("momentum_score")
     )
-    entries = rankings.select("region", "rank", "track_id", "track_name", "primary_artist", "is_rising")
-    scored = lookup(entries, momentum, "primary_artist", "left")
-    return scored.where(rules.IS_TRENDING).select(*entries.columns, "momentum_score")
+    entries = rankings.select(
+        "region", "rank", "track_id", "track_name", "primary_artist", "is_rising"
+    )
+    return lookup(entries, momentum, "primary_artist", "left").where(rules.IS_TRENDING)
 
 
 def inactive_artists(
@@ -60,8 +64,7 @@ def danceable_share(chart: DataFrame, tracks: DataFrame) -> DataFrame:
     """The danceable part of every regional weekly chart, in entries and in streams."""
     flagged = tracks.selectExpr("track_id", f"{rules.IS_DANCEABLE} AS is_danceable")
     return (
-        chart.where("week_date IS NOT NULL")
-        .join(flagged, "track_id")
+        lookup(chart.where("week_date IS NOT NULL"), flagged, "track_id")
         .groupBy("region", "week_date")
         .agg(
             F.count("*").alias("entries"),
@@ -86,7 +89,7 @@ def dominant_genres(recent_chart: DataFrame, tracks: DataFrame) -> DataFrame:
     The mean rank is taken over chart rows, as a mean of weekly means would overweight thin weeks.
     """
     by_genre = (
-        recent_chart.join(tracks.where("track_genre IS NOT NULL"), "track_id")
+        lookup(recent_chart, tracks.where("track_genre IS NOT NULL"), "track_id")
         .groupBy("region", "track_genre")
         .agg(
             sum_or_zero("streams").alias("streams"),
@@ -110,7 +113,7 @@ def rising_across_regions(
 ) -> DataFrame:
     """Danceable tracks of inactive artists that are rising in several different covered regions."""
     by_region = (
-        covered(recent_chart.where("is_rising"), markets)
+        recent_chart.where(F.col("is_rising") & is_covered(markets))
         .groupBy("track_id", "region")
         .agg(
             F.bool_or("is_top10").alias("is_top10"),
@@ -132,3 +135,34 @@ def rising_across_regions(
         .join(gold.comeback_candidates(tracks, artists), "track_id")
         .select("track_id", "track_name", "artist_name", *figures)
     )
+
+
+def region_briefings(
+    markets: DataFrame,
+    dominant: DataFrame,
+    trending: DataFrame,
+    recent_streams: DataFrame,
+    last_day: date,
+) -> DataFrame:
+    """One row per market with its chart and live headlines, and the periods that they cover."""
+    genres = dominant.selectExpr(
+        "region", "first_week", "last_week", "genre_by_streams AS dominant_genre"
+    )
+    charts = trending.groupBy("region").agg(
+        F.count("*").alias("trending_entries"),
+        F.expr("min_by(track_id, struct(rank, track_id))").alias("top_trending_track_id"),
+    )
+    by_track = recent_streams.groupBy("region", "track_id").count()
+    live = by_track.groupBy("region").agg(
+        F.sum("count").alias("live_streams"),
+        F.expr("min_by(track_id, struct(-count, track_id))").alias("top_live_track_id"),
+    )
+    first_day = last_day - timedelta(days=DAYS_PER_WEEK - 1)
+    return (
+        markets.select("region")
+        .join(genres, "region", "left")
+        .join(charts, "region", "left")
+        .withColumns({"first_live_day": F.lit(first_day), "last_live_day": F.lit(last_day)})
+        .join(live, "region", "left")
+        .fillna(0, ["trending_entries", "live_streams"])
+    )

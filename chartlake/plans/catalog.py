@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import rules
 from chartlake.functions.text import credited_names, format_artist_id, lead_name, strip
-from chartlake.operators.joins import without_keys
+from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import first_per_key, with_position, with_position_among_few
+from chartlake.operators.staging import materialize
 
 # What an audience report contributes to an artist's row.
 AUDIENCE_COLUMNS = ("monthly_listeners", "followers", "latest_release_year", "latest_release_month")
@@ -28,11 +29,19 @@ def new_tracks(export: DataFrame, stored: DataFrame) -> DataFrame:
     return without_keys(best_rows(export), stored, ["track_id"])
 
 
-def most_popular(catalog: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most popular of the ``best_rows``, with their ``position``."""
+def most_popular(export: DataFrame, count: int, before_cut: Observation | None = None) -> DataFrame:
+    """The ``best_rows`` of the ``count`` most popular tracks, with their ``position``.
+
+    Only the three columns that decide the order are shuffled; the winners' other columns are read
+    afterwards. ``before_cut`` is given the number of different ``tracks``.
+    """
+    tracks = best_rows(export.select("row_no", "track_id", "popularity"))
+    if before_cut is not None:
+        tracks = tracks.observe(before_cut, F.count("*").alias("tracks"))
     order = [F.desc("popularity"), F.col("row_no")]
-    top = catalog.where("popularity IS NOT NULL").orderBy(*order).limit(count)
-    return with_position_among_few(top, order).select("position", *schemas.CATALOG_RECORD)
+    top = tracks.where("popularity IS NOT NULL").orderBy(*order).limit(count)
+    winners = with_position_among_few(top, order).select("row_no", "position")
+    return export.join(materialize(winners), "row_no").select("position", *schemas.CATALOG_RECORD)
 
 
 def credits(catalog: DataFrame) -> DataFrame:
@@ -48,7 +57,8 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     estimate = F.col("listener_estimate")
     listeners = F.when(estimate < rules.MIN_MONTHLY_LISTENERS, rules.MIN_MONTHLY_LISTENERS)
     listeners = listeners.otherwise(estimate.try_cast("bigint"))
-    return latest.withColumn("monthly_listeners", listeners).select("artist_name", *AUDIENCE_COLUMNS)
+    figures = latest.withColumn("monthly_listeners", listeners)
+    return figures.select("artist_name", *AUDIENCE_COLUMNS)
 
 
 def with_artist_ids(artists: DataFrame) -> DataFrame:
@@ -86,4 +96,4 @@ def track_table(catalog: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per track, with its lead artist and that artist's id where ``artists`` has one."""
     ids = artists.selectExpr("artist_name AS primary_artist", "artist_id")
     leads = catalog.withColumn("primary_artist", lead_name("artists"))
-    return leads.join(ids, "primary_artist", "left").select(*schemas.TRACK)
+    return lookup(leads, ids, "primary_artist", "left").select(*schemas.TRACK)

@@ -1,6 +1,6 @@
 """How tracks, genres, artists and regions move through the charts over time.
 
-Windows here run over one row per week, so their size is bounded by the calendar, not by the data.
+Windows here run over one row per week or per genre, so they do not grow with the chart rows.
 """
 
 from __future__ import annotations
@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.functions import rules
-from chartlake.functions.dates import DAYS_PER_WEEK
+from chartlake.functions.dates import DAYS_PER_WEEK, utc_date
 from chartlake.functions.numbers import percentage, sum_or_zero
+from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import top_per_group
-from chartlake.plans.markets import covered, region_names
+from chartlake.plans import gold
+from chartlake.plans.markets import is_covered, region_names
 
 
 def weeks_apart(weeks: int, column: str, *series: str) -> Column:
@@ -73,8 +76,7 @@ def runs(chart: DataFrame) -> DataFrame:
 def genre_shares(chart: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each genre's share and rank within a region's weekly streams, beside last week's."""
     totals = (
-        chart.where("week_date IS NOT NULL")
-        .join(tracks, "track_id")
+        lookup(chart.where("week_date IS NOT NULL"), tracks, "track_id")
         .groupBy("region", "week_date", "track_genre")
         .agg(sum_or_zero("streams").alias("total_streams"))
     )
@@ -98,10 +100,8 @@ def rolling_momentum(
         "rising_rows": F.count_if("is_rising"),
         "total_streams": sum_or_zero("streams"),
     }
-    owners = tracks.select("track_id", "artist_id").join(artists, "artist_id", "left_semi")
     weekly = (
-        chart.where("week_date IS NOT NULL")
-        .join(owners, "track_id")
+        lookup(chart.where("week_date IS NOT NULL"), gold.track_owners(tracks, artists), "track_id")
         .groupBy("artist_id", "week_date")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
@@ -115,72 +115,102 @@ def rolling_momentum(
     )
 
 
+def distinct_weeks(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per artist, the different weeks in which they charted, rose or made a top ten anywhere."""
+    weekly = (
+        lookup(chart.where("week_date IS NOT NULL"), tracks, "track_id")
+        .groupBy("artist_id", _monday("week_date"))
+        .agg(F.bool_or("is_rising").alias("is_rising"), F.bool_or("is_top10").alias("is_top10"))
+    )
+    careers = weekly.groupBy("artist_id").agg(
+        F.count("*").alias("chart_weeks"),
+        F.count_if("is_rising").alias("rising_weeks"),
+        F.count_if("is_top10").alias("top10_weeks"),
+        F.min("week_date").alias("first_week"),
+        F.max("week_date").alias("last_week"),
+    )
+    return artists.select("artist_id", "artist_name").join(careers, "artist_id")
+
+
 def region_overlap(chart: DataFrame, markets: DataFrame) -> DataFrame:
     """For each pair of markets: the tracks they share and where those charted first.
 
-    A track becomes one row with a debut column per market. Comparing columns replaces a self-join,
-    and only the per-market counters are shuffled afterwards.
+    Each market's counters are its own view of its pairs. The two views of a pair are added up.
     """
     regions = region_names(markets)
-    slots = range(max(len(regions), 1))
     names = F.lit(regions).cast("array<string>")
-    debut_columns = ", ".join(f"min(if(market = {slot}, week_date, NULL))" for slot in slots)
-    debuts = (
-        chart.withColumn("market", F.array_position(names, F.col("region")) - 1)
-        .groupBy("track_id")
-        .agg(F.expr(f"array({debut_columns}) AS debuts"))
-        .selectExpr("debuts", "posexplode(debuts) AS (a, debut)")
-        .where("debut IS NOT NULL")
-    )
-
-    def counts_per_market(condition: str, name: str) -> Column:
-        counts = ", ".join(f"count_if(debuts[{slot}] {condition})" for slot in slots)
-        return F.expr(f"array({counts}) AS {name}")
-
-    counters = debuts.groupBy("a").agg(
-        F.count("*").alias("tracks"),
-        counts_per_market("IS NOT NULL", "shared"),
-        counts_per_market("> debut", "first"),
-    )
-    # Each market contributes its own view of a pair; the two views are then added together.
+    market_no = F.array_position(names, F.col("region")) - 1
+    counters = _debut_counters(chart.withColumn("market", market_no), max(len(regions), 1))
     views = (
-        markets.select("region", (F.array_position(names, F.col("region")) - 1).alias("a"))
-        .join(counters, "a", "left")
-        .select("*", F.posexplode(names).alias("b", "other"))
-        .where("a != b")
+        markets.select("region", market_no.alias("market"))
+        .join(counters, "market", "left")
+        .select("*", F.posexplode(names).alias("other", "other_region"))
+        .where("market != other")
     )
-    return (
-        views.groupBy(
-            F.least("region", "other").alias("region_a"),
-            F.greatest("region", "other").alias("region_b"),
-        )
-        .agg(
-            sum_or_zero(F.expr("if(a < b, shared[b], 0)")).alias("shared_tracks"),
-            sum_or_zero("tracks").alias("tracks"),
-            sum_or_zero(F.expr("if(a < b, first[b], 0)")).alias("a_first"),
-            sum_or_zero(F.expr("if(a > b, first[b], 0)")).alias("b_first"),
-        )
-        .selectExpr(
-            "region_a",
-            "region_b",
-            "shared_tracks",
-            "try_divide(shared_tracks, tracks - shared_tracks) AS overlap",
-            "a_first",
-            "b_first",
-        )
+    shared = sum_or_zero(F.expr("if(market < other, shared[other], 0)"))
+    return views.groupBy(
+        F.least("region", "other_region").alias("region_a"),
+        F.greatest("region", "other_region").alias("region_b"),
+    ).agg(
+        shared.alias("shared_tracks"),
+        F.try_divide(shared, F.sum("tracks") - shared).alias("overlap"),
+        sum_or_zero(F.expr("if(market < other, earlier[other], 0)")).alias("a_first"),
+        sum_or_zero(F.expr("if(market > other, earlier[other], 0)")).alias("b_first"),
     )
 
 
 def compile_charts(play_counts: DataFrame, markets: DataFrame, depth: int) -> DataFrame:
     """Each covered region's weekly top ``depth`` from silver play counts, each event once."""
-    plays = (
-        covered(play_counts, markets)
+    totals = (
+        play_counts.where(is_covered(markets))
         .select("event_id", "region", "track_id", "event_date", "stream_count")
         .dropna(subset=["event_date", "stream_count"])
         .distinct()
+        .groupBy("region", _monday("event_date"), "track_id")
+        .agg(F.sum("stream_count").alias("streams"))
     )
-    monday = F.trunc("event_date", "week").alias("week_date")
-    totals = plays.groupBy("region", monday, "track_id").agg(F.sum("stream_count").alias("streams"))
     order = [F.desc("streams"), "track_id"]
     ranked = top_per_group(totals, ["region", "week_date"], order, depth, "rank")
     return ranked.select("region", "week_date", "rank", "track_id", "streams")
+
+
+def charts_from_streams(events: DataFrame, markets: DataFrame, depth: int) -> DataFrame:
+    """Weekly charts of the player events, labelled with trends, as bronze chart rows."""
+    streams = events.where(rules.IS_STREAM).withColumns(
+        {"event_date": utc_date("event_timestamp"), "stream_count": F.lit(1)}
+    )
+    published = {"trend": F.expr(rules.EXPECTED_TREND), "week_date": F.expr("string(week_date)")}
+    return (
+        compile_charts(streams, markets, depth)
+        .withColumn("previous_rank", weeks_apart(-1, "rank", "region", "track_id"))
+        .withColumns(published)
+        .select(*schemas.CHART_ENTRY)
+    )
+
+
+def _monday(day: str) -> Column:
+    return F.trunc(day, "week").alias("week_date")
+
+
+def _debut_counters(chart: DataFrame, markets: int) -> DataFrame:
+    """Per numbered ``market``: its ``tracks``, and how they compare with each other market's.
+
+    The arrays ``shared`` and ``earlier`` count the tracks that the other market has too, and has
+    later. A track is one row with a debut per market, so comparing within it replaces a self-join.
+    """
+
+    def per_market(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(aggregate.format(n) for n in range(markets))})")
+
+    return (
+        chart.groupBy("track_id")
+        .agg(per_market("min(if(market = {}, week_date, NULL))").alias("debuts"))
+        .selectExpr("debuts", "posexplode(debuts) AS (market, debut)")
+        .where("debut IS NOT NULL")
+        .groupBy("market")
+        .agg(
+            F.count("*").alias("tracks"),
+            per_market("count(debuts[{}])").alias("shared"),
+            per_market("count_if(debut < debuts[{}])").alias("earlier"),
+        )
+    )

@@ -32,7 +32,7 @@ def streams_by_role(catalog: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def circles(export: DataFrame) -> DataFrame:
-    """Each artist's circle, named after its first member, with its size and their direct partners."""
+    """Each artist's circle, named after its first member, its size and their direct partners."""
     lineups = _lineups(export)
     components, partners = run_concurrently(
         export.sparkSession,

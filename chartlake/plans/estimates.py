@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import rules
 from chartlake.functions.dates import enclosing_periods, utc_date
+from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
-from chartlake.plans.markets import covered
+from chartlake.plans import gold
+from chartlake.plans.markets import is_covered
 
 # An estimated quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 1000
@@ -20,13 +22,14 @@ DISTINCT_SKETCH_BITS = 13
 
 
 def popularity_thresholds(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per region: about where the top quarter of artists begins, and exactly how many reach that."""
-    owners = tracks.select("track_id", "artist_id").join(artists, "artist_id", "left_semi")
-    totals = materialize(
+    """Per region: about where the top quarter of artists begins, and exactly how many reach it."""
+    by_track = (
         chart.where("streams IS NOT NULL")
         .groupBy("region", "track_id")
         .agg(F.sum("streams").alias("streams"))
-        .join(owners, "track_id")
+    )
+    totals = materialize(
+        lookup(by_track, gold.track_owners(tracks, artists), "track_id")
         .groupBy("region", "artist_id")
         .agg(F.sum("streams").alias("streams"))
         .drop("artist_id")
@@ -35,7 +38,7 @@ def popularity_thresholds(chart: DataFrame, tracks: DataFrame, artists: DataFram
     # A sketch depends on the order of its input. Written down, it is the same for retried tasks.
     thresholds = materialize(totals.groupBy("region").agg(estimate.alias("threshold")))
     return (
-        totals.join(thresholds, "region")
+        lookup(totals, thresholds, "region")
         .groupBy("region")
         .agg(
             F.count("*").alias("artists"),
@@ -79,14 +82,14 @@ def heavy_tracks(events: DataFrame, markets: DataFrame, min_share: float) -> Dat
     """The tracks with at least ``min_share`` of a covered region's streams, with estimated counts.
 
     The frequent-items sketch is sized so that a count is off by less than a tenth of that share.
-    Cutting at nine tenths of it therefore misses no heavy track, and admits none below eight tenths.
+    Cutting at nine tenths of it thus misses no heavy track, and admits none below eight tenths.
     """
     error, cutoff = min_share / 10, min_share * 9 / 10
     most_that_can_pass = math.ceil(1 / (cutoff - error))
     tracked = math.ceil(4 / error)
     frequent = F.expr(f"approx_top_k(track_id, {most_that_can_pass}, {tracked})")
     return (
-        covered(events.where(rules.IS_STREAM), markets)
+        events.where(F.expr(rules.IS_STREAM) & is_covered(markets))
         .groupBy("region")
         .agg(F.count("*").alias("region_streams"), frequent.alias("frequent"))
         .selectExpr("region", "inline(frequent) AS (track_id, estimated_streams)", "region_streams")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import DAYS_PER_WEEK
+from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
 from chartlake.plans.charts import weeks_apart
-from chartlake.plans.markets import covered
+from chartlake.plans.markets import is_covered
 
 # Ranks are cut into this many bands of a chart's depth, so that charts of any depth compare.
 _BANDS = 25
@@ -29,7 +30,7 @@ def exit_probabilities(chart: DataFrame, markets: DataFrame) -> DataFrame:
 
     The latest chart is held out, so the result can be scored against it. Only its date is used.
     """
-    dated = covered(chart, markets).where("week_date IS NOT NULL")
+    dated = chart.where(is_covered(markets)).where("week_date IS NOT NULL")
     charts = materialize(_earlier_charts(dated))
     entries = dated.groupBy("region", "track_id", "week_date").agg(F.min("rank").alias("rank"))
 
@@ -37,8 +38,7 @@ def exit_probabilities(chart: DataFrame, markets: DataFrame) -> DataFrame:
     probability = _fit(examples.withColumn("label", F.expr("double(next_rank IS NULL)")))
 
     target_week = charts.where("is_target").agg(F.max("week_date")).scalar()
-    week = F.col("week_date")
-    last_two_weeks = entries.where(week.between(F.date_sub(target_week, DAYS_PER_WEEK), target_week))
+    last_two_weeks = entries.where(F.datediff(target_week, "week_date").isin(0, DAYS_PER_WEEK))
     return (
         _described(last_two_weeks, charts)
         .where("is_target")
@@ -72,11 +72,8 @@ def _described(entries: DataFrame, charts: DataFrame) -> DataFrame:
         "previous_rank": weeks_apart(-1, "rank", "region", "track_id"),
         "next_rank": weeks_apart(1, "rank", "region", "track_id"),
     }
-    return (
-        entries.withColumns(neighbours)
-        .join(charts, ["region", "week_date"])
-        .withColumns({"band": band("rank"), "previous_band": band("previous_rank")})
-    )
+    placed = lookup(entries.withColumns(neighbours), charts, ["region", "week_date"])
+    return placed.withColumns({"band": band("rank"), "previous_band": band("previous_rank")})
 
 
 def _fit(examples: DataFrame) -> Column:

@@ -15,6 +15,7 @@ from chartlake import schemas
 from chartlake.functions import rules
 from chartlake.functions.dates import parse_date
 from chartlake.functions.numbers import percentage
+from chartlake.operators.joins import lookup
 
 GENRE_TREND_KEY = ("track_genre", "region", "week_date")
 
@@ -89,7 +90,7 @@ def artist_performance(chart: DataFrame, tracks: DataFrame, artists: DataFrame)
 def genre_trends(recent_chart: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each genre's performance per region and week of ``recent_chart``."""
     return (
-        recent_chart.join(tracks, "track_id")
+        lookup(recent_chart, tracks, "track_id")
         .groupBy(*GENRE_TREND_KEY)
         .agg(
             F.avg("rank").alias("avg_rank"),
@@ -102,12 +103,18 @@ def genre_trends(recent_chart: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def weekly_rankings(current_chart: DataFrame, tracks: DataFrame) -> DataFrame:
     """The entries of ``current_chart`` that the catalog knows, with their track's details."""
-    return current_chart.join(tracks, "track_id").selectExpr(*schemas.GOLD["gold_weekly_rankings"])
+    described = lookup(current_chart, tracks, "track_id")
+    return described.selectExpr(*schemas.GOLD["gold_weekly_rankings"])
+
+
+def track_owners(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """The ``track_id`` and ``artist_id`` of the tracks whose artist is known."""
+    return lookup(tracks.select("track_id", "artist_id"), artists, "artist_id", "left_semi")
 
 
 def comeback_candidates(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Danceable tracks beside their artist, who has released nothing for a year."""
-    return tracks.where(rules.IS_DANCEABLE).join(artists.where(rules.IS_INACTIVE), "artist_id")
+    return lookup(tracks.where(rules.IS_DANCEABLE), artists.where(rules.IS_INACTIVE), "artist_id")
 
 
 def rising_tracks(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ made distinct together with ``event_id``, which drops most copies before the shu
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from chartlake.functions.dates import DAYS_PER_WEEK, utc_date
 from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.staging import materialize
-from chartlake.plans.markets import covered
+from chartlake.plans.markets import is_covered
 
 # The counting column for each type of player event.
 EVENT_TYPE_COUNTS = {
@@ -29,7 +29,7 @@ EVENT_TYPE_COUNTS = {
 
 def streams_of_past_week(events: DataFrame, last_day: date) -> DataFrame:
     """Id, track and region of each stream of the seven UTC days ending with ``last_day``."""
-    end = datetime.combine(last_day + timedelta(days=1), time(), timezone.utc)
+    end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
     moment = F.col("event_timestamp")
     return (
         events.where(rules.IS_STREAM)
@@ -71,7 +71,8 @@ def hits_off_chart(
 ) -> DataFrame:
     """Each covered region's ``count`` most streamed tracks that its current chart lacks."""
     pair = ["region", "track_id"]
-    played = covered(streams, markets).groupBy(*pair).agg(F.count("*").alias("live_streams"))
+    covered = streams.where(is_covered(markets))
+    played = covered.groupBy(*pair).agg(F.count("*").alias("live_streams"))
     missed = without_keys(played, current_chart, pair)
     top = top_per_group(missed, ["region"], [F.desc("live_streams"), "track_id"], count)
     return top.join(tracks, "track_id", "left").select(
@@ -82,18 +83,21 @@ def hits_off_chart(
 def engagement_rates(events: DataFrame) -> DataFrame:
     """Per track and platform: events by type, the skip rate and the completion rate."""
     finished = F.expr(f"CASE WHEN {rules.IS_STREAM} THEN int(completed) END")
-    by_type = (
-        F.count_if(F.col("event_type") == event_type).alias(name)
+    by_type = {
+        name: F.count_if(F.col("event_type") == event_type)
         for name, event_type in EVENT_TYPE_COUNTS.items()
-    )
+    }
+    started = by_type["streams"] + by_type["skips"]
     return (
         events.select("event_id", "track_id", "platform", "event_type", "completed")
         .distinct()
         .groupBy("track_id", "platform")
-        .agg(F.count("*").alias("total_events"), *by_type, F.avg(finished).alias("finished"))
-        .withColumn("skip_rate", F.expr("try_divide(skips, streams + skips)"))
-        .withColumn("completion_rate", F.col("finished"))
-        .drop("finished")
+        .agg(
+            F.count("*").alias("total_events"),
+            *(count.alias(name) for name, count in by_type.items()),
+            F.try_divide(by_type["skips"], started).alias("skip_rate"),
+            F.avg(finished).alias("completion_rate"),
+        )
     )
 
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # More markets than there are countries means that the wrong table was passed.
 MAX_MARKETS = 500
 
 
-def covered(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """The rows whose ``region`` is exactly that of a market."""
-    return rows.join(markets.select("region"), "region", "left_semi")
-
-
 def region_names(markets: DataFrame) -> list[str]:
     """The markets' regions in code point order."""
     found = markets.select("region").take(MAX_MARKETS + 1)
     if len(found) > MAX_MARKETS:
         raise ValueError(f"expected at most {MAX_MARKETS} markets")
     return sorted({row.region for row in found})
+
+
+def is_covered(markets: DataFrame) -> Column:
+    """Whether a row's ``region`` is exactly that of a market.
+
+    Unlike a join on so few keys, a list of values never needs a shuffle, and it reaches the scan.
+    """
+    return F.col("region").isin(region_names(markets))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import rules
-from chartlake.functions.dates import parse_date, utc_date
 from chartlake.functions.text import artist_id_number, format_artist_id
 from chartlake.operators.changes import replace_by_key, upsert
-from chartlake.operators.joins import without_keys
+from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import first_per_key, with_position
 from chartlake.plans import catalog, gold, silver
+from chartlake.sources.layout import BY_CHART_MONTH, BY_EVENT_DATE
 
 # A place in a chart. An update replaces everything that was published for its slot.
 SLOT = ("region", "week_date", "rank")
@@ -22,8 +22,7 @@ def merge_tracks(stored: DataFrame, export: DataFrame, artists: DataFrame) -> Da
     """The track table after each exported track has replaced or joined it, with its ``change``."""
     # Should two artists share a name, the track still has to stay one row.
     ids = artists.groupBy("artist_name").agg(F.min("artist_id").alias("artist_id"))
-    incoming = catalog.track_table(catalog.best_rows(export), ids.hint("rebalance"))
-    return upsert(stored, incoming, ["track_id"])
+    return upsert(stored, catalog.track_table(catalog.best_rows(export), ids), ["track_id"])
 
 
 def merge_artists(stored: DataFrame, reports: DataFrame) -> DataFrame:
@@ -34,14 +33,15 @@ def merge_artists(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """
     latest = catalog.latest_reports(reports).where("artist_name != ''")
     reported = latest.select("artist_name", F.struct(*catalog.AUDIENCE_COLUMNS).alias("report"))
+    figures = {name: F.coalesce(f"report.{name}", name) for name in catalog.AUDIENCE_COLUMNS}
     known = (
-        stored.join(reported, "artist_name", "left")
-        .withColumns({name: F.coalesce(f"report.{name}", name) for name in catalog.AUDIENCE_COLUMNS})
+        lookup(stored, reported, "artist_name", "left")
+        .withColumns(figures)
         .selectExpr(*schemas.ARTIST, "if(report IS NULL, 'kept', 'matched') AS change")
     )
     highest = stored.agg(F.coalesce(F.max(artist_id_number("artist_id")), F.lit(0))).scalar()
     new = (
-        with_position(latest.join(stored, "artist_name", "left_anti"), ["artist_name"])
+        with_position(without_keys(latest, stored, ["artist_name"]), ["artist_name"])
         .withColumn("artist_id", format_artist_id(highest + F.col("position")))
         .withColumn("change", F.lit("inserted"))
         .drop("position")
@@ -49,48 +49,36 @@ def merge_artists(stored: DataFrame, reports: DataFrame) -> DataFrame:
     return known.unionByName(new, allowMissingColumns=True)
 
 
-def chart_month() -> Column:
-    """The first day of the month of a bronze chart row; null if its date is not valid."""
-    return F.trunc(parse_date(F.col("week_date")), "month")
-
-
 def undated_updates(updates: DataFrame) -> DataFrame:
     """The chart updates that name no slot, because their date is not valid."""
-    return updates.where(chart_month().isNull())
+    return BY_CHART_MONTH.dated(updates).where("chart_month IS NULL").drop("chart_month")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The last published update of each slot, with its ``chart_month``."""
-    dated = updates.withColumn("chart_month", chart_month()).where("chart_month IS NOT NULL")
+    dated = BY_CHART_MONTH.dated(updates).where("chart_month IS NOT NULL")
     return first_per_key(dated, SLOT, [F.desc("update_id")])
 
 
-def as_first_published(history: DataFrame) -> DataFrame:
-    """Bronze chart rows as rows of the restated history that no update has touched yet."""
-    return history.selectExpr("*", "bigint(NULL) AS update_id", "'kept' AS change").withColumn(
-        "chart_month", chart_month()
-    )
-
-
-def effective_updates(restated: DataFrame, winners: DataFrame) -> DataFrame:
+def effective_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The ``winning_updates`` that are newer than what their slot holds, with their ``change``.
 
     ``change`` compares with the history as first published, so the outcome is the same in
     whatever order and portions the updates arrive.
     """
     held = (
-        restated.join(winners, list(SLOT), "left_semi")
+        lookup(stored, winners.select(*SLOT), SLOT, "left_semi")
         .groupBy(*SLOT)
         .agg(
             F.max("update_id").alias("held_update_id"),
-            F.expr("bool_or(change != 'inserted')").alias("was_published"),
+            F.expr("bool_or(change IS DISTINCT FROM 'inserted')").alias("was_published"),
         )
     )
     return (
         winners.join(held, list(SLOT), "left")
         .where("held_update_id IS NULL OR update_id > held_update_id")
         .withColumn("change", F.expr("if(was_published, 'replaced', 'inserted')"))
-        .select(*restated.columns)
+        .select(*stored.columns)
     )
 
 
@@ -106,20 +94,17 @@ def updated_genre_trends(history: DataFrame, updates: DataFrame, tracks: DataFra
     return gold.genre_trends(silver.chart_history(merged), tracks)
 
 
-def with_event_date(events: DataFrame) -> DataFrame:
-    """The columns of the event store: those of a player event, and its UTC ``event_date``."""
-    return events.select(*schemas.PLAYER_EVENT, utc_date("event_timestamp").alias("event_date"))
-
-
 def unseen_events(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of each accepted event that is not stored yet, the copy that was queued first.
+    """Of each accepted event that is not stored yet, the first queued copy and its ``event_date``.
 
     The store's ids are filtered by the queued ones first. While the queue is small enough to
     broadcast, the store is thus scanned for one column and never shuffled.
     """
-    known = stored.select("event_id").join(accepted, "event_id", "left_semi")
+    queued = accepted.select("event_id").distinct()
+    known = lookup(stored.select("event_id"), queued, "event_id", "left_semi")
     first_copies = first_per_key(accepted, ["event_id"], ["message_id"])
-    return with_event_date(without_keys(first_copies, known, ["event_id"]))
+    unseen = without_keys(first_copies, known, ["event_id"])
+    return BY_EVENT_DATE.dated(unseen.select(*schemas.PLAYER_EVENT))
 
 
 def store_contents(store: DataFrame, added: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ class Model:
         )
 
     def relationship_health(self) -> DataFrame:
-        """Per relationship: the rows on both sides, how many find a match, and the target's keys."""
+        """Per relationship: both sides' rows, how many find a match, and the target's keys."""
         sides = []
         for relationship in self.relationships:
             ends = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -36,13 +36,14 @@ FOREIGN_KEYS = (
     ("live_events", "artist_name", "artists"),
 )
 
+# The tables whose rows should all belong to covered regions.
+REGIONAL_TABLES = ("chart_history", "batch_events", "live_events")
 
-def repeated_key_report(table: Callable[[str], DataFrame]) -> DataFrame:
-    """Every value of the ``UNIQUE_KEYS`` that several rows hold."""
-    return union_all(
-        repeated_keys(table(name), key).select(F.lit(check).alias("check_name"), "*")
-        for check, (name, key) in UNIQUE_KEYS.items()
-    )
+
+def repeated_key_report(check: str, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Every value of one of the ``UNIQUE_KEYS`` that several rows hold."""
+    name, key = UNIQUE_KEYS[check]
+    return repeated_keys(table(name), key).select(F.lit(check).alias("check_name"), "*")
 
 
 def orphan_report(table: Callable[[str], DataFrame]) -> DataFrame:
@@ -55,21 +56,15 @@ def orphan_report(table: Callable[[str], DataFrame]) -> DataFrame:
     )
 
 
-def with_region_verdict(rows: DataFrame, regions: list[str]) -> DataFrame:
-    """Add ``verdict``: ``allowed`` if the region is exactly a listed one, else ``quarantined``."""
-    verdict = F.when(F.col("region").isin(regions), "allowed").otherwise("quarantined")
-    return rows.withColumn("verdict", verdict)
-
-
-def region_counts(screened: DataFrame, source_table: str) -> DataFrame:
-    """The rows per region value of a table that has its ``verdict``."""
+def region_counts(rows: DataFrame, source_table: str, is_allowed: Column) -> DataFrame:
+    """The rows per region value of a table, and whether that value is allowed."""
     return (
-        screened.groupBy("region", "verdict")
+        rows.groupBy("region")
         .count()
         .select(
             F.lit(source_table).alias("source_table"),
             "region",
-            (F.col("verdict") == "allowed").alias("allowed"),
+            is_allowed.alias("allowed"),
             F.col("count").alias("row_count"),
         )
     )
@@ -78,7 +73,7 @@ def region_counts(screened: DataFrame, source_table: str) -> DataFrame:
 def completeness_grid(
     bronze_chart: DataFrame, markets: DataFrame, last_day: date, weeks: int
 ) -> DataFrame:
-    """For each market and each of the ``weeks`` Mondays up to ``last_day``: what its chart lacks."""
+    """Per market and each of the ``weeks`` Mondays up to ``last_day``: what its chart lacks."""
     last_monday = last_day - timedelta(days=last_day.weekday())
     first_monday = last_monday - timedelta(weeks=weeks - 1)
     mondays = F.sequence(F.lit(first_monday), F.lit(last_monday), F.expr("INTERVAL 1 WEEK"))
@@ -129,18 +124,19 @@ def feature_conflicts(export: DataFrame) -> DataFrame:
 
     Ranges are cheap to aggregate and find the few conflicts; only their values are then counted.
     """
-    ranges = ", ".join(f"'{name}', min({name}), max({name})" for name in schemas.AUDIO_FEATURES)
+    features = list(schemas.AUDIO_FEATURES)
+    ranges = ", ".join(f"'{name}', min({name}), max({name})" for name in features)
     conflicts = materialize(
         export.groupBy("track_id")
         .agg(
             F.count("*").alias("track_rows"),
-            F.expr(f"stack({len(schemas.AUDIO_FEATURES)}, {ranges}) (feature, min_value, max_value)"),
+            F.expr(f"stack({len(features)}, {ranges}) AS (feature, min_value, max_value)"),
         )
         .where("min_value < max_value")
     )
     value_counts = (
-        export.join(conflicts, "track_id", "left_semi")
-        .unpivot("track_id", list(schemas.AUDIO_FEATURES), "feature", "value")
+        lookup(export, conflicts, "track_id", "left_semi")
+        .unpivot("track_id", features, "feature", "value")
         .groupBy("track_id", "feature")
         .agg(F.count_distinct("value").alias("distinct_values"))
     )
@@ -157,12 +153,13 @@ def stream_reconciliation(chart: DataFrame, tracks: DataFrame, artists: DataFram
         ELSE 'counted'
     END"""
     known = artists.selectExpr("artist_id", "true AS known")
-    outcomes = tracks.join(known, "artist_id", "left").selectExpr("track_id", f"{outcome} outcome")
+    owned = lookup(tracks, known, "artist_id", "left")
+    by_track = chart.groupBy("region", "track_id").agg(
+        F.count("*").alias("chart_rows"), F.sum("streams").alias("streams")
+    )
     region_streams = F.sum("total_streams").over(Window.partitionBy("region"))
     return (
-        chart.groupBy("region", "track_id")
-        .agg(F.count("*").alias("chart_rows"), F.sum("streams").alias("streams"))
-        .join(outcomes, "track_id", "left")
+        lookup(by_track, owned.selectExpr("track_id", f"{outcome} AS outcome"), "track_id", "left")
         .fillna("unknown_track", "outcome")
         .groupBy("region", "outcome")
         .agg(F.sum("chart_rows").alias("chart_rows"), sum_or_zero("streams").alias("total_streams"))

@@ -46,12 +46,14 @@ def tracks(bronze: DataFrame) -> DataFrame:
 
 def chart_history(bronze: DataFrame) -> DataFrame:
     """Type the week date and flag top-ten and rising entries."""
-    derived = {
-        "week_date": parse_date(F.col("week_date")),
-        "is_top10": F.expr(rules.IS_TOP10),
-        "is_rising": F.expr(rules.IS_RISING),
-    }
-    return bronze.withColumns(derived)
+    return with_chart_flags(bronze.withColumn("week_date", parse_date(F.col("week_date"))))
+
+
+def with_chart_flags(entries: DataFrame) -> DataFrame:
+    """Add ``is_top10``, and ``is_rising``, which is null for an entry without a trend."""
+    return entries.selectExpr(
+        "*", f"{rules.IS_TOP10} AS is_top10", f"{rules.IS_RISING} AS is_rising"
+    )
 
 
 def streaming_events(bronze: DataFrame) -> DataFrame:

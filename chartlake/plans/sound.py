@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.operators.joins import union_all
 from chartlake.operators.neighbours import nearest_neighbours
 from chartlake.operators.staging import materialize
 from chartlake.session import run_concurrently
@@ -18,8 +19,8 @@ from chartlake.session import run_concurrently
 # The features that share the range 0 to 1, and so can be compared without scaling.
 UNIT_FEATURES = tuple(name for name in schemas.AUDIO_FEATURES if name != "tempo")
 
-# The genre model travels to every task, so its size is checked against this many genres.
-MAX_GENRES = 20_000
+# The genre model travels to every task. One with more genres is applied a part at a time.
+_GENRES_PER_PASS = 10_000
 
 # A genre's variance is blended with that of all genres, as if it had this many more tracks.
 _PRIOR_TRACKS = 20
@@ -57,50 +58,62 @@ def clusters(tracks: DataFrame, count: int, seed: int, restarts: int = 3) -> Dat
     )
 
 
-def suggest_genres(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
+def suggest_genres(
+    labelled: DataFrame, unlabelled: DataFrame, genres_per_pass: int = _GENRES_PER_PASS
+) -> DataFrame:
     """The ``predicted_genre`` of each unlabelled track, by Gaussian naive Bayes on its sound.
 
     Training is one aggregation. A missing feature is left out of a track's likelihood instead of
     being guessed, and a track without any gets the commonest genre.
     """
     model = materialize(_genre_model(labelled))
-    if model.count() > MAX_GENRES:
-        raise ValueError(f"cannot learn more than {MAX_GENRES} genres")
+    passes = math.ceil(model.count() / genres_per_pass)
+    if passes <= 1:
+        best = _likeliest(unlabelled, model)
+    else:
+        part = F.pmod(F.xxhash64("track_genre"), passes)
+        parts = (materialize(_likeliest(unlabelled, model.where(part == n))) for n in range(passes))
+        best = union_all(parts).groupBy("track_id").agg(F.min("best").alias("best"))
+    return best.selectExpr("track_id", "best.track_genre AS predicted_genre")
+
+
+def _likeliest(tracks: DataFrame, model: DataFrame) -> DataFrame:
+    """Per track, as ``best``: the lowest surprise (-2 log likelihood) of a genre, and its name."""
     surprises = " + ".join(
-        f"coalesce(pow({name} - g.{name}.mean, 2) / g.{name}.variance + g.{name}.log_variance, 0)"
-        for name in schemas.AUDIO_FEATURES
+        f"coalesce(pow({x} - g.{x}.mean, 2) / g.{x}.variance + g.{x}.log_variance, 0)"
+        for x in schemas.AUDIO_FEATURES
     )
-    scored = f"transform(genres, g -> struct({surprises} - 2 * g.log_tracks, g.track_genre AS name))"
+    scored = f"struct({surprises} - 2 * g.log_tracks AS surprise, g.track_genre AS track_genre)"
     genres = model.agg(F.collect_list(F.struct("*"))).scalar()
-    return unlabelled.withColumn("genres", genres).selectExpr(
-        "track_id", f"array_min({scored}).name AS predicted_genre"
+    return tracks.withColumn("genres", genres).selectExpr(
+        "track_id", f"array_min(transform(genres, g -> {scored})) AS best"
     )
 
 
 def _genre_model(tracks: DataFrame) -> DataFrame:
     """Per genre: the log of its number of tracks, and each feature's mean and variance."""
-    features = schemas.AUDIO_FEATURES
-    moments = materialize(
-        tracks.where("track_genre IS NOT NULL")
-        .groupBy("track_genre")
-        .agg(
-            F.expr("ln(count(*)) AS log_tracks"),
-            *(F.expr(f"struct(count({x}) n, avg({x}) mean, var_pop({x}) var) {x}") for x in features),
-        )
-    )
-    overall = ", ".join(
-        f"struct(try_divide(sum({x}.n * {x}.mean), sum({x}.n)) mean, "
-        f"try_divide(sum({x}.n * {x}.var), sum({x}.n)) var) {x}"
-        for x in features
-    )
+
+    def measured(x: str) -> Column:
+        return F.expr(f"struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS var) AS {x}")
+
+    def pooled(x: str) -> Column:
+        mean, var = (f"try_divide(sum({x}.n * {x}.{part}), sum({x}.n))" for part in ("mean", "var"))
+        return F.expr(f"struct({mean} AS mean, {var} AS var) AS {x}")
 
     def blended(x: str) -> str:
         spread = f"coalesce({x}.n * {x}.var, 0) + {_PRIOR_TRACKS} * overall.{x}.var"
         variance = f"({spread}) / ({x}.n + {_PRIOR_TRACKS}) + {_MIN_VARIANCE}D"
         mean = f"coalesce({x}.mean, overall.{x}.mean)"
-        return f"struct({mean} mean, {variance} variance, ln({variance}) log_variance) {x}"
+        return f"struct({mean} AS mean, {variance} AS variance, ln({variance}) AS log_variance) {x}"
 
-    return moments.withColumn("overall", moments.selectExpr(f"struct({overall})").scalar()).selectExpr(
+    features = schemas.AUDIO_FEATURES
+    moments = materialize(
+        tracks.where("track_genre IS NOT NULL")
+        .groupBy("track_genre")
+        .agg(F.expr("ln(count(*)) AS log_tracks"), *map(measured, features))
+    )
+    overall = moments.agg(*map(pooled, features)).select(F.struct("*")).scalar()
+    return moments.withColumn("overall", overall).selectExpr(
         "track_genre", "log_tracks", *map(blended, features)
     )
 

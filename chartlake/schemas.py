@@ -23,6 +23,11 @@ def struct(columns: Columns) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def columns_of(schema: T.StructType) -> Columns:
+    """The columns of a Spark schema."""
+    return {field.name: field.dataType for field in schema}
+
+
 def _without(columns: Columns, *names: str) -> Columns:
     return {name: kind for name, kind in columns.items() if name not in names}
 
@@ -248,21 +253,5 @@ STORED: Mapping[str, Columns] = {
     **GOLD,
     "live_snapshot": PLAYER_EVENT,
     "calendar": CALENDAR_DAY,
-    "restated_chart_history": {
-        **CHART_ENTRY,
-        "update_id": BIGINT,
-        "change": STRING,
-        "chart_month": DATE,
-    },
-    "event_store": {**PLAYER_EVENT, "event_date": DATE},
-}
-
-# The column by which a table is split into folders, for tables that are read or merged in part.
-PARTITIONED_BY = {
-    "silver_chart_history": "week_date",
-    "restated_chart_history": "chart_month",
-    "event_store": "event_date",
-    "screened_chart_history": "verdict",
-    "screened_batch_events": "verdict",
-    "screened_live_events": "verdict",
+    "event_store": PLAYER_EVENT,
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.operators.ranking import with_position
 from chartlake.operators.staging import evaluated_once
 
 HEADER = ",".join(schemas.CATALOG_RECORD)
@@ -25,8 +26,16 @@ _SPELLINGS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of every line in the CSV files at ``path``."""
-    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
+    """The lines of the CSV files at ``path``, numbered through the files in the order of names."""
+    lines = spark.read.text(path).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("index"),
+        "_metadata.file_name",
+        F.col("value").alias("line"),
+    )
+    reading_order = ["file_path", "file_block_start", "index"]
+    return with_position(lines, reading_order, "line_id").select(*schemas.CATALOG_LINE)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

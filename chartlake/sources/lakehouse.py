@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
+from chartlake.sources.layout import LAYOUTS, Layout
 from chartlake.sources.storage import StoragePath, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,10 @@ _STAGED = "staged"
 _PUBLISHED = "published"
 
 
+class UnfinishedMergeError(RuntimeError):
+    """A table cannot be read because a merge has replaced only a part of it."""
+
+
 class Lakehouse:
     """Plain Parquet (or ORC) tables, one folder each, with one writer per table at a time.
 
@@ -38,7 +43,7 @@ class Lakehouse:
         self.folder = StoragePath(spark, location or scratch_folder(spark, "lakehouse").uri)
         self.database = database
         self.file_format = file_format
-        self._schemas = {name: schemas.struct(kinds) for name, kinds in schemas.STORED.items()}
+        self._columns = dict(schemas.STORED)
 
     @classmethod
     def at(cls, spark: SparkSession, location: Location) -> Lakehouse:
@@ -46,14 +51,14 @@ class Lakehouse:
         return location if isinstance(location, Lakehouse) else cls(spark, location)
 
     def has(self, name: str) -> bool:
-        """Whether the table has been written in full at least once."""
+        """Whether the table's latest write is complete, or can be completed by ``finish_merge``."""
         return (self.folder / name).is_complete() or self._is_staged(name)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, *, bookkeeping: bool = False) -> DataFrame:
         """The table's rows, with its declared schema if it has one."""
         if self._is_staged(name):
-            raise RuntimeError(f"a merge into {name} is under way or was stopped; run it again")
-        return self.load(self._schemas.get(name), self.folder / name)
+            raise UnfinishedMergeError(f"a merge into {name} is under way or must be run again")
+        return self.load(self._schema(name, bookkeeping), self.folder / name)
 
     def load(self, schema: StructType | None, *folders: StoragePath, **options: str) -> DataFrame:
         """The rows of files in this lakehouse's format."""
@@ -62,11 +67,11 @@ class Lakehouse:
         # Spark puts the columns that name folders last, and adds those that the schema lacks.
         return rows if schema is None or rows.columns == schema.names else rows.select(schema.names)
 
-    def writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
-        """A writer that replaces its target with ``rows`` in this lakehouse's format."""
+    def writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
+        """A writer that replaces its target with ``rows``, which ``layout`` has arranged."""
         writer = rows.write.format(self.file_format).mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static")
-        return writer.partitionBy(partition_by) if partition_by else writer
+        return writer.partitionBy(layout.column) if layout else writer
 
     def overwrite(
         self, name: str, rows: DataFrame, metrics: Mapping[str, Column] | None = None
@@ -75,21 +80,21 @@ class Lakehouse:
 
         The figures are observed during the write, so they cost no second pass.
         """
+        rows, layout = self._conformed(name, rows), LAYOUTS.get(name)
         figures = {"row_count": F.count("*"), **(metrics or {})}
         observation = Observation()
-        observed = self._laid_out(name, self._conformed(name, rows)).observe(
+        observed = (layout.arranged(rows) if layout else rows).observe(
             observation, *(figure.alias(label) for label, figure in figures.items())
         )
-        writer = self.writer(observed, schemas.PARTITIONED_BY.get(name))
-        path = (self.folder / name).uri
+        writer, path = self.writer(observed, layout), (self.folder / name).uri
+        # Left pending, a stopped merge would later publish its old rows over the new ones.
+        self.finish_merge(name)
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             writer.saveAsTable(f"{self.database}.{name}", path=path)
         else:
             writer.save(path)
-        if self._is_staged(name):
-            self._status(name).write_text(_PUBLISHED)
-        self._schemas[name] = observed.schema
+        self._columns[name] = schemas.columns_of(rows.schema)
         written = observation.get
         log.info("wrote %d rows to %s at %s", written["row_count"], name, path)
         return written
@@ -102,12 +107,14 @@ class Lakehouse:
     def open_for_merge(self, name: str, initial_rows: Callable[[], DataFrame]) -> DataFrame:
         """Read a table that is about to be merged into, creating it on first use."""
         self.finish_merge(name)
-        return self.read(name) if self.has(name) else self.store(name, initial_rows())
+        if not self.has(name):
+            self.overwrite(name, initial_rows())
+        return self.read(name, bookkeeping=True)
 
     def merge(self, name: str, merged: DataFrame) -> DataFrame:
         """Replace a table with rows computed from it, and return those rows as staged.
 
-        Of a partitioned table only the partitions that ``merged`` has rows for are replaced.
+        Of a table with a layout only the folders that ``merged`` has rows for are replaced.
         The rows are staged in full before the table is touched, so after a stop at any point
         either the old table is intact or ``finish_merge`` can complete the new one.
         """
@@ -120,9 +127,9 @@ class Lakehouse:
         """Publish the staged rows of a merge that has not ended, if there is one."""
         if not self._is_staged(name):
             return
-        partition_by = schemas.PARTITIONED_BY.get(name)
-        staged = self.load(self._schemas.get(name), self._staging(name))
-        writer = self.writer(self._laid_out(name, staged), partition_by)
+        staged = self.load(self._schema(name, bookkeeping=True), self._staging(name))
+        layout = LAYOUTS.get(name)
+        writer = self.writer(layout.arranged(staged) if layout else staged, layout)
         writer.option("partitionOverwriteMode", "dynamic").save((self.folder / name).uri)
         self._refresh_catalog(name)
         self._status(name).write_text(_PUBLISHED)
@@ -131,10 +138,16 @@ class Lakehouse:
     def _refresh_catalog(self, name: str) -> None:
         catalog, table = self.spark.catalog, f"{self.database}.{name}"
         if self.database and catalog.tableExists(table):
-            if name in schemas.PARTITIONED_BY:
+            if name in LAYOUTS:
                 catalog.recoverPartitions(table)
             catalog.refreshTable(table)
 
+    def _schema(self, name: str, bookkeeping: bool) -> StructType | None:
+        if name not in self._columns:
+            return None
+        extra = LAYOUTS[name].bookkeeping if bookkeeping and name in LAYOUTS else {}
+        return schemas.struct({**self._columns[name], **extra})
+
     def _staging(self, name: str) -> StoragePath:
         return self.folder / "_staging" / name
 
@@ -145,18 +158,12 @@ class Lakehouse:
         status = self._status(name)
         return status.exists() and status.read_text() == _STAGED
 
-    @staticmethod
-    def _laid_out(name: str, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark splits partitions that are large."""
-        column = schemas.PARTITIONED_BY.get(name)
-        return rows.hint("rebalance", column) if column else rows
-
     @staticmethod
     def _conformed(name: str, rows: DataFrame) -> DataFrame:
         declared = schemas.STORED.get(name)
         if declared is None:
             return rows
-        actual = {field.name: field.dataType for field in rows.schema}
+        actual = schemas.columns_of(rows.schema)
         wrong = [column for column, kind in declared.items() if actual.get(column) != kind]
         if wrong:
             raise TypeError(f"columns missing or not of the type declared for {name}: {wrong}")

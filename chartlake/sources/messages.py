@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake import schemas
-from chartlake.functions.dates import parse_iso_instant
+from chartlake.functions.dates import format_iso_instant, parse_iso_instant
 from chartlake.operators.staging import evaluated_once
 
 # Members are read as variants, which keep their JSON type: the number 5 is not the string "5".
@@ -15,6 +15,14 @@ _MEMBERS = schemas.struct(dict.fromkeys(schemas.PLAYER_EVENT, T.VariantType()))
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark stops reading after the first JSON value. To notice trailing text, the payload is read as
+# the first element of an array whose second is an end mark. A payload cannot hold its own hash.
+_MARKED_PAYLOAD = """concat('[', payload, ',{"event_id":', xxhash64(payload), '}]')"""
+_WHOLE_PAYLOAD = """CASE
+    WHEN size(elements) = 2 AND try_cast(get(elements, 1).event_id AS BIGINT) = xxhash64(payload)
+    THEN get(elements, 0)
+END"""
+
 _PROBLEM = """CASE
     WHEN members IS NULL THEN 'not a JSON object'
     WHEN coalesce(event_id, '') = '' THEN 'no event_id'
@@ -30,12 +38,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     a valid UTC time. Other members are optional: missing or wrongly typed ones become null.
     Only messages with a problem keep their payload, which makes the result cheap to hold.
     """
-    # Spark stops reading after the first JSON value. As the first element of an array, the
-    # payload has to end where the comma stands, so trailing text is noticed.
-    wrapped = F.expr("concat('[', payload, ',null]')")
-    elements = F.from_json(wrapped, T.ArrayType(_MEMBERS), _STRICT_JSON)
-    members = "CASE WHEN size(elements) = 2 AND get(elements, 1) IS NULL THEN get(elements, 0) END"
-
+    elements = F.from_json(F.expr(_MARKED_PAYLOAD), T.ArrayType(_MEMBERS), _STRICT_JSON)
     values = {name: F.expr(_member(name, "STRING")) for name in schemas.PLAYER_EVENT}
     values["event_timestamp"] = parse_iso_instant(values["event_timestamp"])
     values["stream_duration_sec"] = F.expr(_member("stream_duration_sec", "BIGINT")).try_cast("int")
@@ -45,7 +48,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.withColumn("elements", elements)
-        .withColumn("members", evaluated_once(F.expr(members)))
+        .withColumn("members", evaluated_once(F.expr(_WHOLE_PAYLOAD)))
         .withColumns(values)
         .withColumn("problem", F.expr(_PROBLEM))
         .withColumn("payload", F.expr("if(problem IS NULL, NULL, payload)"))
@@ -63,6 +66,13 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select(*schemas.REJECTED_MESSAGE)
 
 
+def as_payloads(events: DataFrame) -> DataFrame:
+    """Each event's ``event_id`` and the JSON ``payload`` that a player would send for it."""
+    written = events.withColumn("event_timestamp", format_iso_instant("event_timestamp"))
+    payload = F.to_json(F.struct(*schemas.PLAYER_EVENT), {"ignoreNullFields": "false"})
+    return written.select("event_id", payload.alias("payload"))
+
+
 def _member(name: str, json_type: str) -> str:
     """SQL for a member's value if it has the given type, else null."""
     return (

@@ -22,7 +22,9 @@ class StoragePath:
         self.uri = str(uri).rstrip("/")
 
     def __truediv__(self, child: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self.uri}/{child}")
+        path = StoragePath(self._spark, f"{self.uri}/{child}")
+        path._file_system = self._file_system
+        return path
 
     def __repr__(self) -> str:
         return self.uri
@@ -36,9 +38,11 @@ class StoragePath:
         return self._path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a plain file at this path."""
         return self._file_system.isFile(self._path)
 
     def is_complete(self) -> bool:
@@ -51,6 +55,7 @@ class StoragePath:
         return [marker.getPath().getParent().getName() for marker in markers or ()]
 
     def read_text(self) -> str:
+        """The content of this small file."""
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -58,6 +63,7 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace this small file."""
         stream = self._file_system.create(self._path, True)
         try:
             stream.write(text.encode())
@@ -76,9 +82,11 @@ class CreatedFolder(StoragePath):
     """A folder that this run has made. Only such folders can be removed."""
 
     def remove(self) -> None:
+        """Remove the folder and its content now."""
         self._file_system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
+        """Remove the folder and its content when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
 

@@ -11,7 +11,7 @@ from chartlake.functions import rules
 from chartlake.functions.dates import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, utc_date
 from chartlake.operators.ranking import top_per_group
 from chartlake.plans import silver
-from chartlake.plans.markets import region_names
+from chartlake.plans.markets import is_covered
 from chartlake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.messages import parse_messages
@@ -32,6 +32,7 @@ class LiveAggregate(ABC):
         """What each arriving row adds to the totals."""
 
     def add_batch(self, contributions: DataFrame, batch_id: int) -> None:
+        """Add a batch to the totals. Doing so again replaces the first attempt."""
         self.totals.add(contributions, batch_id)
 
     def read(self) -> DataFrame:
@@ -46,7 +47,7 @@ class LiveAggregate(ABC):
 
 
 class TrackSummary(LiveAggregate):
-    """Streams, events, mean duration and last event per track and region, as the events name them."""
+    """Streams, events, mean duration and last event per track, as events name it, and region."""
 
     KEYS = dict.fromkeys(("track_id", "track_name", "artist_name", "region"), STRING)
 
@@ -89,7 +90,7 @@ class DailyMeasures(LiveAggregate):
 
 
 class HourlyWindows(LiveAggregate):
-    """Listening per clock hour, track and region, each event once. Late events correct their hour."""
+    """Listening per clock hour, track and region, each event once. Late ones correct their hour."""
 
     def __init__(self, lake: Lakehouse, horizon: str | None = None) -> None:
         keys = {"window_start": TIMESTAMP, "track_id": STRING, "region": STRING}
@@ -200,7 +201,7 @@ class Leaderboard(PublishedAggregate):
         self._markets, self._size, self._hours = markets, size, hours
 
     def contributions(self, rows: DataFrame) -> DataFrame:
-        counts = F.expr(rules.IS_STREAM) & F.col("region").isin(region_names(self._markets))
+        counts = F.expr(rules.IS_STREAM) & is_covered(self._markets)
         hour = epoch_hour("event_timestamp").alias("hour")
         streams = rows.where(counts).select("event_id", "event_timestamp", "region", "track_id")
         # What is older than the period can never count again, so this horizon loses nothing.

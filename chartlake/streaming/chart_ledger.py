@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.changes import in_dates_of
+from chartlake.operators.joins import lookup
 from chartlake.operators.staging import staged
 from chartlake.plans import gold, merges, silver
+from chartlake.plans.merges import SLOT
 from chartlake.schemas import BIGINT, DATE, DOUBLE, STRING
 from chartlake.sources.lakehouse import Lakehouse
+from chartlake.sources.layout import BY_CHART_MONTH
 from chartlake.streaming.aggregates import LiveAggregate
 from chartlake.streaming.sinks import SEED_BATCH, BatchTable, TotalsTable
 
-_SLOT = list(merges.SLOT)
 _AMOUNTS = {**dict.fromkeys(gold.CONTRIBUTIONS, BIGINT), "rank_sum": DOUBLE}
 _BOOKED_TO = {
     "chart_month": DATE,
     "region": STRING,
-    "week_date": DATE,
+    "week_date": STRING,
     "rank": BIGINT,
     "artist_id": STRING,
     "update_id": BIGINT,
@@ -30,29 +32,32 @@ class ArtistTotals(LiveAggregate):
 
     An update that is newer than its slot books two things: the reversal of the slot's balance, and
     its own row. The totals are the sum of the ledger. Stale and repeated updates book nothing, and
-    a batch reads only the ledger's partitions for the months it touches.
+    a batch reads only the ledger's folders for the months it touches.
     """
 
     def __init__(self, lake: Lakehouse, tracks: DataFrame, artists: DataFrame) -> None:
         totals = TotalsTable(lake, "artist_totals", keys={"artist_id": STRING}, sums=_AMOUNTS)
         super().__init__(lake, totals)
-        self.ledger = BatchTable(lake, "chart_ledger", _BOOKED_TO | _AMOUNTS, "chart_month")
+        self.ledger = BatchTable(lake, "chart_ledger", _BOOKED_TO | _AMOUNTS, BY_CHART_MONTH)
         self._owners = tracks.select("track_id", "artist_id")
         self._artists = artists
 
     def seed(self, history: DataFrame) -> None:
         """Start from the bronze chart history, unless an earlier run has done so."""
-        self.ledger.seed(lambda: self._bookings(merges.as_first_published(history)))
-        self.totals.seed(lambda: self.ledger.read_batches(SEED_BATCH))
+        published = BY_CHART_MONTH.dated(history.selectExpr("*", "bigint(NULL) AS update_id"))
+        self.ledger.seed(lambda: self._bookings(published))
+        self.totals.seed(lambda: self.ledger.read_batch(SEED_BATCH))
 
     def contributions(self, rows: DataFrame) -> DataFrame:
-        return rows.where(merges.chart_month().isNotNull())
+        # What an update adds depends on the ledger, so it is worked out batch by batch.
+        return rows
 
     def add_batch(self, contributions: DataFrame, batch_id: int) -> None:
         with staged(self._bookings(merges.winning_updates(contributions))) as offered:
             ledger = self.ledger.read(before=batch_id).where(in_dates_of(offered, "chart_month"))
-            self.ledger.append(_with_reversals(offered, ledger), batch_id)
-        super().add_batch(self.ledger.read_batches(batch_id), batch_id)
+            with staged(_reversals(offered, ledger)) as reversals:
+                self.ledger.append(_effective(offered, reversals), batch_id)
+        super().add_batch(self.ledger.read_batch(batch_id), batch_id)
 
     def read(self) -> DataFrame:
         charting = self.totals.read().where("chart_appearances > 0")
@@ -60,20 +65,25 @@ class ArtistTotals(LiveAggregate):
         return gold.performance_figures(named, "artist_id", "artist_name")
 
     def _bookings(self, chart_rows: DataFrame) -> DataFrame:
-        owned = silver.chart_history(chart_rows).join(self._owners, "track_id", "left")
+        owned = lookup(silver.with_chart_flags(chart_rows), self._owners, "track_id", "left")
         return gold.contributions(owned, *_BOOKED_TO)
 
 
-def _with_reversals(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The offered bookings that are newer than their slot, and the reversals of those slots."""
-    reversals = (
-        ledger.withColumnRenamed("update_id", "booked_id")
-        .join(offered.select(*_SLOT, "update_id"), _SLOT)
+def _reversals(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The bookings that would empty the offered slots, and whether the offer ``is_stale``."""
+    booked = ledger.withColumnRenamed("update_id", "booked_id")
+    return (
+        lookup(booked, offered.select(*SLOT, "update_id"), SLOT)
         .groupBy(*_BOOKED_TO)
         .agg(
             F.expr("bool_or(booked_id >= update_id) AS is_stale"),
             *(F.expr(f"-sum({amount}) AS {amount}") for amount in _AMOUNTS),
         )
     )
+
+
+def _effective(offered: DataFrame, reversals: DataFrame) -> DataFrame:
+    """The offered bookings that are newer than their slot, and the reversals of those slots."""
     bookings = reversals.where("chart_appearances != 0").drop("is_stale").unionByName(offered)
-    return bookings.join(reversals.where("is_stale").select(*_SLOT), _SLOT, "left_anti")
+    stale_slots = reversals.where("is_stale").select(*SLOT).distinct()
+    return lookup(bookings, stale_slots, SLOT, "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.messages import accepted_events, parse_messages, rejected_messages
@@ -23,6 +24,7 @@ class MessageIngest:
         self.quarantine = BatchTable(lake, f"{name}_quarantine", schemas.REJECTED_MESSAGE)
 
     def add_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Parse a batch once and write both tables. Doing so again replaces the first attempt."""
         parsed = parse_messages(messages).persist()
         try:
             self.events.append(accepted_events(parsed), batch_id)
@@ -31,6 +33,7 @@ class MessageIngest:
             parsed.unpersist()
 
     def run(self, messages: DataFrame, continuous: bool = False) -> None:
+        """Follow the stream of messages until it has caught up or been stopped."""
         writer = messages.writeStream.foreachBatch(self.add_batch)
         run_stream(writer, self._lake, self._name, continuous)
 
@@ -47,6 +50,7 @@ class LivePath(MessageIngest):
         self.summary = TrackSummary(lake, f"{name}_summary")
 
     def seed(self, stored_events: DataFrame) -> None:
+        """Start the table and its summary from earlier events, unless an earlier run has."""
         self.events.seed(lambda: stored_events.selectExpr("bigint(NULL) AS message_id", "*"))
         self.summary.totals.seed(lambda: self._contributions(SEED_BATCH))
 
@@ -55,7 +59,7 @@ class LivePath(MessageIngest):
         self.summary.add_batch(self._contributions(batch_id), batch_id)
 
     def _contributions(self, batch_id: int) -> DataFrame:
-        return self.summary.contributions(self.events.read_batches(batch_id))
+        return self.summary.contributions(self.events.read_batch(batch_id))
 
 
 def append_stream(stream: DataFrame, lake: Lakehouse, name: str, continuous: bool) -> DataFrame:
@@ -69,25 +73,15 @@ def append_stream(stream: DataFrame, lake: Lakehouse, name: str, continuous: boo
 def on_chart(events: DataFrame, rankings: DataFrame) -> DataFrame:
     """The events of currently ranked tracks, with genre, best rank and rank in their own region.
 
-    The rankings are reduced to one row per track and written down once. Batches then neither
+    The rankings are reduced to one row per join key and written down once. Batches then neither
     recompute them nor see them change, and an event is never multiplied.
     """
-    standings = materialize(
-        rankings.groupBy("track_id", "track_genre", "region")
-        .agg(F.min("rank").alias("rank"))
-        .groupBy("track_id", "track_genre")
-        .agg(
-            F.min("rank").alias("best_rank"),
-            F.expr("map_from_entries(collect_list(struct(region, rank)))").alias("rank_by_region"),
-        )
+    by_region = materialize(
+        rankings.groupBy("track_id", "track_genre", "region").agg(F.expr("min(rank) region_rank"))
     )
-    return events.join(standings, "track_id").selectExpr(
-        "event_id",
-        "track_id",
-        "region",
-        "event_type",
-        "event_timestamp",
-        "track_genre",
-        "best_rank",
-        "try_element_at(rank_by_region, region) AS region_rank",
+    by_track = materialize(
+        by_region.groupBy("track_id", "track_genre").agg(F.min("region_rank").alias("best_rank"))
     )
+    played = events.select("event_id", "track_id", "region", "event_type", "event_timestamp")
+    charting = lookup(played, by_track, "track_id")
+    return lookup(charting, by_region.drop("track_genre"), ["track_id", "region"], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartlake.functions import rules
 from chartlake.sources.lakehouse import Lakehouse
 
+log = logging.getLogger(__name__)
+
 # Used unless the session sets them. State lives on disk, and only its changes are checkpointed.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,8 +36,10 @@ def run_stream(writer: DataStreamWriter, lake: Lakehouse, name: str, continuous:
         writer = writer.trigger(processingTime=f"{rules.FRESH_WITHIN_SECONDS} seconds")
     else:
         writer = writer.trigger(availableNow=True)
+    checkpoint = lake.folder / "_checkpoints" / name
     with _defaults(lake.spark, _STREAM_DEFAULTS):
-        query = writer.start(checkpointLocation=(lake.folder / "_checkpoints" / name).uri)
+        query = writer.start(checkpointLocation=checkpoint.uri)
+    log.info("streaming into %s with the checkpoint at %s", name, checkpoint)
     try:
         query.awaitTermination()
     finally:

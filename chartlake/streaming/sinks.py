@@ -6,6 +6,7 @@ therefore overwrites a folder of its own, and readers take only the folders that
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,43 +15,61 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.sources.lakehouse import Lakehouse
+from chartlake.sources.layout import Layout
 from chartlake.sources.storage import CreatedFolder, StoragePath
 
 # The batch id under which a table's initial content is kept. A stream's own ids start at 0.
 SEED_BATCH = -1
 
+# Three centuries of ten-second batches.
+_MAX_BATCHES = 2**30
+
 
 class BatchTable:
     """An append-only table with one ``batch_id=<n>`` folder per batch."""
 
     def __init__(
-        self, lake: Lakehouse, name: str, columns: schemas.Columns, partition_by: str | None = None
+        self, lake: Lakehouse, name: str, columns: schemas.Columns, layout: Layout | None = None
     ) -> None:
         self._lake = lake
         self._folder = lake.folder / name
         self._schema = schemas.struct(columns)
-        self._partition_by = partition_by
+        self._layout = layout
+
+    def is_seeded(self) -> bool:
+        """Whether the table's initial content has been written."""
+        return self._batch_folder(SEED_BATCH).is_complete()
 
     def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Write the table's initial content, unless an earlier run has done so."""
-        if not self._batch_folder(SEED_BATCH).is_complete():
+        if not self.is_seeded():
             self.append(initial_rows(), SEED_BATCH)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, replacing those of an earlier attempt at the same batch."""
         rows = rows.selectExpr(*self._schema.names)
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
-        self._lake.writer(rows, self._partition_by).save(self._batch_folder(batch_id).uri)
+        arranged = self._layout.arranged(rows) if self._layout else rows
+        self._lake.writer(arranged, self._layout).save(self._batch_folder(batch_id).uri)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those with an id below ``before``."""
-        written = (int(name.partition("=")[2]) for name in self._folder.complete_children())
-        return self.read_batches(*(batch for batch in written if before is None or batch < before))
-
-    def read_batches(self, *batch_ids: int) -> DataFrame:
-        folders = map(self._batch_folder, batch_ids)
-        options = {"basePath": self._folder.uri} if batch_ids else {}
-        return self._lake.load(self._schema, *folders, **options)
+        first = SEED_BATCH if self.is_seeded() else 0
+        stop = self._first_missing_batch() if before is None else before
+        if stop <= first:
+            return self._lake.load(self._schema)
+        numbered = schemas.struct({**schemas.columns_of(self._schema), "batch_id": schemas.BIGINT})
+        rows = self._lake.load(numbered, self._folder)
+        return rows.where(F.col("batch_id").between(first, stop - 1)).drop("batch_id")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one complete batch."""
+        return self._lake.load(self._schema, self._batch_folder(batch_id))
+
+    def _first_missing_batch(self) -> int:
+        """Batches are completed in order, so a binary search saves looking into every folder."""
+        return bisect_left(
+            range(_MAX_BATCHES), True, key=lambda batch: not self._batch_folder(batch).is_complete()
+        )
 
     def _batch_folder(self, batch_id: int) -> StoragePath:
         return self._folder / f"batch_id={batch_id}"
