@@ -120,9 +120,11 @@ def _genre_model(tracks: DataFrame) -> DataFrame:
 
 def _fit_centres(tracks: DataFrame, count: int, seed: int, restarts: int) -> list[list[float]]:
     """The sorted centres of the k-means restart with the smallest sum of squared distances."""
-    size = tracks.count()
-    if size == 0:
-        return []
+    corners = (F.array(*map(edge, UNIT_FEATURES)) for edge in (F.min, F.max))
+    size, lowest, highest = tracks.agg(F.count("*"), *corners).first()
+    if lowest == highest:
+        # KMeans fails without two different points.
+        return [lowest] if size else []
     # Seeding samples partition by partition, so the layout must follow from the rows alone.
     points = (
         tracks.repartition(math.ceil(size / _TRACKS_PER_PARTITION), "track_id")

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chartlake.session import build_session
 from chartlake.sources.lakehouse import Lakehouse
 from tests.awkward import awkward_delivery
-from tests.support import write_delivery
+from tests.support import MANY_TASKS, settings, write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +24,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "chartlake-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
@@ -51,6 +57,30 @@ def empty_delivery(tmp_path_factory) -> str:
     return write_delivery(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_delivery", "awkward", "empty_delivery"])
+def delivery(request) -> str:
+    """Each of the three deliveries in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    with settings(spark, MANY_TASKS):
+        yield
+
+
+@pytest.fixture
+def frame(spark):
+    """Makes a DataFrame from a schema in SQL notation and rows as tuples."""
+
+    def make(schema: str, rows: Iterable[tuple]) -> DataFrame:
+        columns = to_arrow_schema(StructType.fromDDL(schema))
+        records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+    return make
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -44,6 +49,11 @@ def query(source: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def records(source: str, sql: str) -> list[dict]:
+    """The result of ``query`` as one dictionary per row."""
+    return query(source, sql).to_pylist()
+
+
 def stated(source: str, name: str) -> pa.Table:
     """What a job should return according to its SQL statement."""
     return query(source, statement(name))
@@ -82,11 +92,69 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks that fail on their first attempt, as if their executor were lost."""
+
+    def pass_on_retry(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(pass_on_retry, rows.schema)
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of an application."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool], *, after: bool) -> Iterator:
+    """Expect the block to be stopped just before or ``after`` a call whose arguments suit ``when``."""
+    original = getattr(owner, method)
+
+    def stopping(self, *args):
+        stops = when(self, *args)
+        result = original(self, *args) if after or not stops else None
+        if stops:
+            raise Stopped("stopped on purpose")
+        return result
+
+    # A stream hands the error on as one of its own.
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def data_files(folder: object) -> set[str]:
+    """The Parquet files below a folder, as relative paths."""
+    root = Path(str(folder))
+    return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
+
+
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``run`` for each selected case of the tests that use the fixture.
+
+    A small job leaves most cores idle, so a few run side by side. The results are keyed by the
+    case's arguments, in the order of the parameters of ``run``.
+    """
+    users = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in users if request.fixturename in item.fixturenames)
+    arguments = [tuple(case[name] for name in signature(run).parameters) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {values: pool.submit(run, *values) for values in dict.fromkeys(arguments)}
+    pool.shutdown(cancel_futures=True)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and give its physical plan as adaptive execution left it."""
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.rsplit("+- == Initial Plan ==", 1)[0]
+    kept, skipped_depth = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skipped_depth is None or depth <= skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:

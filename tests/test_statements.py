@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from chartlake.jobs.registry import JOBS, STATED_JOBS
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, run_ahead, stated
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_delivery, awkward, empty_delivery):
-    """Runs the selected cases a few at a time, as each of them leaves most cores idle."""
     sources = {"sample": sample_delivery, "awkward": awkward, "empty": empty_delivery}
 
     def run(name: str, delivery: str):
         source = sources[delivery]
         return JOBS[name](spark, source).toArrow(), stated(source, name)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["delivery"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("delivery", ["sample", "awkward", "empty"])
