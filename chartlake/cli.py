@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from chartlake.jobs.registry import AREAS, JOBS
+from chartlake.jobs.registry import AREAS, JOBS, jobs_of
 from chartlake.plans.layers import Options
 from chartlake.session import build_session
 from chartlake.sources.lakehouse import Lakehouse
@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        print(_job_list())
+        print(_job_tables() if args.markdown else _job_list())
         return
 
     job = JOBS[args.job]
@@ -45,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description="Music chart analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    listing = commands.add_parser("list", help="list the jobs")
+    listing.add_argument("--markdown", action="store_true", help="as tables, with their options")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'chartlake list'")
     run.add_argument("source", help="landing folder with the delivered data sets")
@@ -88,11 +89,22 @@ def _keywords(job: Callable) -> set[str]:
     return names
 
 
+def _summary(job: Callable) -> str:
+    return job.__doc__.splitlines()[0].replace("``", "`")
+
+
 def _job_list() -> str:
     lines = []
     for area in AREAS:
         lines.append(f"\n{area.__name__}")
-        for name, job in JOBS.items():
-            if job.__module__ == area.__name__:
-                lines.append(f"  {name:33} {job.__doc__.splitlines()[0].replace('``', '')}")
+        lines += [f"  {name:33} {_summary(job)}" for name, job in jobs_of(area).items()]
     return "\n".join(lines).strip()
+
+
+def _job_tables() -> str:
+    lines = ["# Jobs", "", "Written by `chartlake list --markdown`. The docstrings tell more."]
+    for area in AREAS:
+        lines.append(f"\n## {area.__name__}\n\n| Job | Purpose | Options |\n| --- | --- | --- |")
+        for name, job in jobs_of(area).items():
+            lines.append(f"| `{name}` | {_summary(job)} | {', '.join(sorted(_keywords(job)))} |")
+    return "\n".join(lines)

@@ -19,7 +19,9 @@ def weighted_sample_per_group(
 ) -> DataFrame:
     """Draw different tracks per genre, popular ones more likely, as for a varied playlist."""
     tracks = Layers(spark, source, **options)["bronze_tracks"]
-    drawn = sample_without_replacement(tracks, "track_id", "popularity", ["track_genre"], size, seed)
+    drawn = sample_without_replacement(
+        tracks, key="track_id", weight="popularity", groups=["track_genre"], size=size, seed=seed
+    )
     return drawn.select("track_genre", "draw_no", "track_id", "popularity")
 
 
@@ -31,7 +33,7 @@ def weighted_draws_with_replacement(
     seed: int = 42,
     **options: Unpack[Options],
 ) -> DataFrame:
-    """Draw tracks by popularity and, independently, regions by audience, as for a listener panel."""
+    """Draw tracks by popularity and, independently, regions by audience, as for a panel."""
     layers = Layers(spark, source, **options)
 
     def draw(table: str, key: str, weight: str) -> DataFrame:

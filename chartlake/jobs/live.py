@@ -30,7 +30,7 @@ def live_ingest_stream(
 def live_path_end_to_end(
     spark: SparkSession, source: str, *, lakehouse: Location = None, continuous: bool = False
 ) -> DataFrame:
-    """Extend the stored events by the queued ones in ``live_store`` and keep its summary in step."""
+    """Add the queued events to the stored ones in ``live_store`` and keep its summary in step."""
     landing = Landing(spark, source)
     job = ingest.LivePath(Lakehouse.at(spark, lakehouse))
     job.seed(silver.player_events(landing.read("live_events")))

@@ -6,6 +6,7 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,13 +42,17 @@ AREAS = (
     discovery,
 )
 
-# Every public function of the modules above is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for area in AREAS
-    for name, member in vars(area).items()
-    if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
-}
+
+def jobs_of(area: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one of the ``AREAS``: every public function that it defines."""
+    return {
+        name: member
+        for name, member in vars(area).items()
+        if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
+    }
+
+
+JOBS = {name: job for area in AREAS for name, job in jobs_of(area).items()}
 
 _STATEMENT_FILES = {path.stem: path for path in Path(__file__).with_name("sql").glob("*/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)

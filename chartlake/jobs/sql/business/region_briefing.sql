@@ -10,7 +10,8 @@ WITH trending AS (
     WHERE event_type = 'stream' AND event_timestamp::DATE BETWEEN '2025-07-01' AND '2025-07-07'
     GROUP BY ALL
 ), live AS (
-    SELECT region, sum(streams) AS total, first(track_id ORDER BY streams DESC, track_id) AS track_id
+    SELECT region, sum(streams) AS total,
+           first(track_id ORDER BY streams DESC, track_id) AS track_id
     FROM played
     GROUP BY region
 )

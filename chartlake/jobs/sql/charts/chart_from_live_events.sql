@@ -1,12 +1,14 @@
 -- Each market's 50 most streamed tracks per week, labelled by their rank of the week before.
 -- uses: unique_player_events
 WITH weekly AS (
-    SELECT track_id, region, date_trunc('week', event_timestamp)::DATE AS monday, count(*) AS streams
+    SELECT track_id, region, date_trunc('week', event_timestamp)::DATE AS monday,
+           count(*) AS streams
     FROM unique_player_events JOIN markets USING (region)
     WHERE event_type = 'stream'
     GROUP BY ALL
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY region, monday ORDER BY streams DESC, track_id) AS rank
+    SELECT *,
+           row_number() OVER (PARTITION BY region, monday ORDER BY streams DESC, track_id) AS rank
     FROM weekly
     QUALIFY rank <= 50
 )

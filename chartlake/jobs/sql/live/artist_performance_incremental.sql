@@ -1,6 +1,7 @@
 -- Each artist's totals over the chart history with all updates applied.
 -- uses: chart_history_upsert
-SELECT *, (2000 * weeks_rising + chart_appearances) // (2 * chart_appearances) / 10 AS momentum_score
+SELECT *,
+       (2000 * weeks_rising + chart_appearances) // (2 * chart_appearances) / 10 AS momentum_score
 FROM (
     SELECT artist_id, artist_name,
            sum(streams)::BIGINT AS total_streams,

@@ -2,7 +2,8 @@
 -- uses: catalog_dedup, artist_credits
 WITH incoming AS (
     SELECT track_id, track_name, lead.artist_name AS primary_artist,
-           (SELECT min(artist_id) FROM artists a WHERE a.artist_name = lead.artist_name) AS artist_id,
+           (SELECT min(artist_id) FROM artists a WHERE a.artist_name = lead.artist_name)
+               AS artist_id,
            album_name, track_genre, popularity, duration_ms, explicit, danceability, energy,
            valence, tempo, acousticness, instrumentalness, liveness, speechiness
     FROM catalog_dedup

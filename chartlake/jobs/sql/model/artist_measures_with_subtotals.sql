@@ -1,6 +1,7 @@
 -- The artist measures by tier and genre, by each alone, and overall.
 -- uses: gold_artist_performance
-SELECT ['tier_genre', 'tier', 'genre', 'total'][grouping(listener_tier, primary_genre) + 1] AS level,
+SELECT ['tier_genre', 'tier', 'genre', 'total'][grouping(listener_tier, primary_genre) + 1]
+           AS level,
        listener_tier, primary_genre,
        count(*) AS artists,
        sum(total_streams)::BIGINT AS total_streams,

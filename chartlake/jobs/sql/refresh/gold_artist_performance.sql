@@ -1,6 +1,7 @@
 -- Each charting artist's totals and momentum.
 -- uses: artist_chart_rows
-SELECT *, (2000 * weeks_rising + chart_appearances) // (2 * chart_appearances) / 10 AS momentum_score
+SELECT *,
+       (2000 * weeks_rising + chart_appearances) // (2 * chart_appearances) / 10 AS momentum_score
 FROM (
     SELECT artist_id, artist_name, primary_genre, listener_tier, months_since_release,
            sum(streams)::BIGINT AS total_streams,

@@ -118,7 +118,7 @@ def comeback_candidates(tracks: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def rising_tracks(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The ``comeback_candidates`` that keep rising in the charts, with their rising rows' totals."""
+    """The ``comeback_candidates`` that keep rising, with the totals of their rising chart rows."""
     climbers = (
         chart.where("is_rising")
         .groupBy("track_id")

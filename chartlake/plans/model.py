@@ -188,7 +188,8 @@ class Model:
                 sides.append(named.withColumn("relationship", F.lit(relationship.name)))
         # A relationship between empty tables is still reported.
         names = F.explode(F.lit([relationship.name for relationship in self.relationships]))
-        sides.append(self.layers.spark.range(1, numPartitions=1).select(names.alias("relationship")))
+        one_row = self.layers.spark.range(1, numPartitions=1)
+        sides.append(one_row.select(names.alias("relationship")))
 
         by_key = _side_by_side(sides, ["relationship", "key"])
         return by_key.groupBy("relationship").agg(

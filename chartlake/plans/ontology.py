@@ -95,12 +95,8 @@ RELATIONS = (
 
 def entities(entity_type: EntityType, rows: DataFrame) -> DataFrame:
     """One typed column per bound property."""
-    return rows.selectExpr(
-        *(
-            f"CAST({item.column} AS {VALUE_TYPES[item.value_type].simpleString()}) AS {item.name}"
-            for item in entity_type.bound_properties
-        )
-    )
+    bound = entity_type.bound_properties
+    return rows.selectExpr([f"{_cast(p.column, p.value_type)} AS {p.name}" for p in bound])
 
 
 def property_values(entity_type: EntityType, typed: DataFrame) -> DataFrame:
@@ -108,10 +104,7 @@ def property_values(entity_type: EntityType, typed: DataFrame) -> DataFrame:
 
     def listed(item: Property) -> str:
         shown_as = item.value_type if item.value_type in _VALUE_COLUMNS else "String"
-        values = (
-            f"CAST({item.name if kind == shown_as else 'NULL'} AS {VALUE_TYPES[kind].simpleString()})"
-            for kind in _VALUE_COLUMNS
-        )
+        values = (_cast(item.name if kind == shown_as else "NULL", kind) for kind in _VALUE_COLUMNS)
         return f"'{item.name}', '{item.value_type}', {', '.join(values)}"
 
     rows = [listed(item) for item in entity_type.bound_properties]
@@ -176,3 +169,7 @@ def artist_paths(
     )
     named = by_artist.join(artists.select("artist_id", "artist_name"), "artist_name")
     return named.select("artist_id", *by_artist.columns)
+
+
+def _cast(value: str, value_type: str) -> str:
+    return f"CAST({value} AS {VALUE_TYPES[value_type].simpleString()})"

@@ -19,15 +19,26 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording Python call sites takes several JVM calls for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Recording Python call sites takes several JVM calls for every column expression.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Get or create a session with ``settings``, and the recommended ones that are still unset."""
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that neither the user nor the cluster has set, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

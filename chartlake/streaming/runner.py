@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartlake.functions import rules
+from chartlake.session import set_defaults
 from chartlake.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -49,9 +50,7 @@ def run_stream(writer: DataStreamWriter, lake: Lakehouse, name: str, continuous:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that are unset, for the moment in which a stream copies the session's."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

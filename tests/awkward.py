@@ -32,7 +32,8 @@ LEVELS = [0.0, 0.39, 0.4, 0.5, 0.6, 0.61, 0.7, 0.7, 0.71, 0.9, 1.0, None]
 TRACK_IDS = [f"T{number:02d}" for number in range(40)] + ["t01", "T01 "]
 TRENDS = ["MOVE_UP", "MOVE_UP", "NEW_ENTRY", "MOVE_DOWN", "SAME_POSITION", "move_up", None]
 MONDAYS = ["2025-05-26", "2025-06-09", "2025-06-16", "2025-06-23", "2025-06-30", "2025-07-07"]
-ODD_DATES = ["2025-06-17", "2025-06-24", "2025-09-31", "2025-7-7", "2025-07-07\n", "20250707", "", None]
+TUESDAYS = ["2025-06-17", "2025-06-24"]
+ODD_DATES = [*TUESDAYS, "2025-09-31", "2025-7-7", "2025-07-07\n", "20250707", "", None]
 PLAY_TIMES = [
     "2025-07-06 23:59:59",
     "2025-07-07 00:00:00",
@@ -44,6 +45,8 @@ PLAY_TIMES = [
     " 2025-07-01 12:30:00",
     None,
 ]
+SPELLINGS = ["1e-2", "+5", "4.5", " 1", "NaN", "1e999", "1d", "TRUE", "9" * 19, ""]
+EVENT_TYPES = [*["stream"] * 6, "skip", "share", "add_to_playlist", "Stream", None]
 RUN_DAY = datetime(2025, 7, 7, tzinfo=UTC)
 
 
@@ -105,12 +108,12 @@ class _Maker(random.Random):
     def export_row(self, number: int) -> dict:
         credits = ";".join(self.padded_name() for _ in range(self.pick(*[1] * 12, 2, 3, 4)))
         artists = None if self.random() < 0.1 else credits
-        return {"row_no": -number, "track_id": self.track_id(), "artists": artists, **self.details()}
+        return {"row_no": -number, "track_id": self.track_id(), "artists": artists} | self.details()
 
     def line(self, row: dict) -> dict:
         fields = [row[name] for name in schemas.CATALOG_RECORD]
         if self.random() < 0.4:
-            spelling = self.pick("1e-2", "+5", "4.5", " 1", "NaN", "1e999", "1d", "TRUE", "9" * 19, "")
+            spelling = self.choice(SPELLINGS)
             fields[self.randrange(len(fields))] = spelling
         buffer = io.StringIO()
         quoting = self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
@@ -176,7 +179,7 @@ class _Maker(random.Random):
             "track_name": self.pick("Song", "Song", "song", None),
             "artist_name": self.pick(None, *NAMES[-4:]),
             "region": self.pick(None, *REGIONS),
-            "event_type": self.pick(*["stream"] * 6, "skip", "share", "add_to_playlist", "Stream", None),
+            "event_type": self.choice(EVENT_TYPES),
             "platform": self.pick("mobile", "tablet", None),
             "event_timestamp": RUN_DAY + timedelta(day, self.pick(0, 3600), self.pick(0, -1)),
             "stream_duration_sec": self.pick(-5, 0, 30, 200, 2**31 - 1, None),
@@ -193,9 +196,9 @@ class _Maker(random.Random):
         elif self.random() < 0.2:
             del event[member]
         text = json.dumps(event | {"app": {"build": 1}}, ensure_ascii=self.pick(True, False))
-        broken = (text[:-1], text + "x", text + text, f"[{text}]", text.replace('"', "'"), "null", "")
+        broken = (text[:-1], text + "x", text + text, f"[{text}]", text.replace('"', "'"))
         return {
             "message_id": number,
             "received_at": moment + timedelta(seconds=self.pick(-0.000001, 0, 10, 10.000001, 300)),
-            "payload": self.pick(*[text] * 24, f" {text}\n", *broken, None),
+            "payload": self.pick(*[text] * 24, f" {text}\n", *broken, "null", "", None),
         }

@@ -109,7 +109,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at(owner: type, method: str, when: Callable[..., bool], *, after: bool) -> Iterator:
-    """Expect the block to be stopped just before or ``after`` a call whose arguments suit ``when``."""
+    """Stop the block just before or ``after`` a call whose arguments suit ``when``."""
     original = getattr(owner, method)
 
     def stopping(self, *args):
@@ -120,7 +120,7 @@ def stopped_at(owner: type, method: str, when: Callable[..., bool], *, after: bo
         return result
 
     # A stream hands the error on as one of its own.
-    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="on purpose"):
         yield
 
 

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, records, rows_of, settings
 
 
 def line(**fields: str) -> str:
-    return ",".join({**dict.fromkeys(schemas.CATALOG_RECORD, ""), "track_id": "T", **fields}.values())
+    given = {"track_id": "T", **fields}
+    return ",".join(given.get(name, "") for name in schemas.CATALOG_RECORD)
 
 
 @pytest.fixture
@@ -69,8 +70,10 @@ def test_good_bad_and_skipped_lines_add_up(spark, lake, delivery):
 
 def test_an_export_written_as_csv_comes_back_unchanged(spark, sample_delivery, tmp_path):
     export = pq.read_table(f"{sample_delivery}/raw_tracks.parquet").drop_columns("row_no")
-    rows = [{name: None if value == "" else value for name, value in row.items()}
-            for row in export.to_pylist()]
+    rows = [
+        {name: None if value == "" else value for name, value in row.items()}
+        for row in export.to_pylist()
+    ]
     buffer = io.StringIO()
     csv.writer(buffer).writerows([export.column_names, *(row.values() for row in rows)])
     (tmp_path / "catalog.csv").write_text(buffer.getvalue(), encoding="utf-8", newline="")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,6 +24,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert [words[0] for words in lines if len(words) > 3] == list(JOBS)
 
 
+def test_the_documented_job_list_is_up_to_date(capsys):
+    cli.main(["list", "--markdown"])
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+
+
 def test_a_job_takes_its_arguments_and_saves_its_result(spark, awkward, tmp_path):
     output = str(tmp_path / "result")
     picks = 'picks={"region": ["Spain"]}'

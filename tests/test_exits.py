@@ -28,7 +28,7 @@ def test_each_entry_of_the_week_before_gets_a_probability(spark, delivery):
 
 
 def test_predictions_clearly_beat_the_best_constant(spark, sample_delivery):
-    predicted = np.array([row[-1] for row in rows_of(chart_exit_prediction(spark, sample_delivery))])
+    predicted = [row[-1] for row in rows_of(chart_exit_prediction(spark, sample_delivery))]
     gone = np.array([row[-1] for row in rows_of(query(sample_delivery, OUTCOMES))])
     assert np.mean(np.square(predicted - gone)) <= 0.95 * gone.var()
 

@@ -86,5 +86,6 @@ def test_every_message_lands_in_the_table_or_with_its_payload_in_quarantine(spar
 def test_replayed_events_are_ingested_as_they_were_stored(spark, delivery):
     replayed = parse_messages(live_events_replay(spark, delivery).select("payload"))
     to_the_second = "date_trunc('second', event_timestamp) AS event_timestamp"
-    stored = query(delivery, f"SELECT * REPLACE ({to_the_second}) FROM ({statement('player_events')})")
-    assert_same_rows(replayed.where("problem IS NULL").select(*schemas.PLAYER_EVENT), stored)
+    stored = f"SELECT * REPLACE ({to_the_second}) FROM ({statement('player_events')})"
+    accepted = replayed.where("problem IS NULL").select(*schemas.PLAYER_EVENT)
+    assert_same_rows(accepted, query(delivery, stored))

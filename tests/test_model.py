@@ -126,8 +126,9 @@ def test_entities_follow_their_declaration(spark, lake, awkward):
     ]
     kinds = [EntityType(ARTISTS, ["id"], properties, has_identity=True), RANKING]
     ontology.ontology_entity_load(spark, awkward, lakehouse=lake, entity_types=kinds)
-    bound = f"SELECT artist_id AS id, chart_appearances::DOUBLE AS entries FROM ({statement(ARTISTS)})"
-    assert_same_rows(lake.read(f"entity_{ARTISTS}"), query(awkward, bound))
+    bound = "SELECT artist_id AS id, chart_appearances::DOUBLE AS entries"
+    expected = query(awkward, f"{bound} FROM ({statement(ARTISTS)})")
+    assert_same_rows(lake.read(f"entity_{ARTISTS}"), expected)
     assert_same_rows(lake.read(f"entity_{RANKINGS}"), stated(awkward, RANKINGS))
 
 

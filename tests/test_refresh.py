@@ -43,7 +43,7 @@ def test_queries_read_a_refreshed_lakehouse_instead_of_the_delivery(
 
 def test_a_full_refresh_that_was_stopped_is_simply_run_again(spark, lake, sample_delivery, awkward):
     refresh.lakehouse_full_refresh(spark, sample_delivery, lakehouse=lake)
-    with stopped_at(Lakehouse, "overwrite", lambda _, name, *__: name == "silver_tracks", after=False):
+    with stopped_at(Lakehouse, "overwrite", lambda *args: args[1] == "silver_tracks", after=False):
         refresh.lakehouse_full_refresh(spark, awkward, lakehouse=lake)
     report = refresh.lakehouse_full_refresh(spark, awkward, lakehouse=lake)
     assert_same_rows(report, stated(awkward, "lakehouse_full_refresh"))
@@ -56,7 +56,9 @@ def test_a_full_refresh_can_start_from_the_top_tracks_of_csv_files(spark, lake,
     lines = [HEADER, *(start + "," * 10 for start in starts)]
     path = tmp_path / "catalog.csv"
     path.write_text("\n".join(lines))
-    refresh.lakehouse_full_refresh(spark, deliver(), lakehouse=lake, csv_path=str(path), top_tracks=2)
+    refresh.lakehouse_full_refresh(
+        spark, deliver(), lakehouse=lake, csv_path=str(path), top_tracks=2
+    )
     assert rows_of(lake.read("silver_tracks"), "track_id", "artist_id", "track_genre") == [
         ("T1", "A0002", "pop"),
         ("T3", "A0001", "pop"),

@@ -100,7 +100,9 @@ def test_a_continuous_ingest_picks_up_later_files_until_it_is_stopped(spark, lak
 
     source = deliver(live_messages=messages[:100])
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(live.live_ingest_stream, spark, source, lakehouse=lake, continuous=True)
+        running = pool.submit(
+            live.live_ingest_stream, spark, source, lakehouse=lake, continuous=True
+        )
         try:
             wait_for(100)
             deliver(live_messages=messages[100:])
