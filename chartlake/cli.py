@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one and show or save its result."""
+"""The command line: list the jobs, or run a job or a SQL query and show or save its result."""
 
 from __future__ import annotations
 
@@ -9,19 +9,32 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
+
 from chartlake.jobs.registry import AREAS, JOBS, jobs_of
-from chartlake.plans.layers import Options
+from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers, Options
 from chartlake.session import build_session
 from chartlake.sources.lakehouse import Lakehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out a command, by default the one that this process was started with."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         print(_job_tables() if args.markdown else _job_list())
         return
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chartlake").setLevel(logging.INFO)
+    result = _run_job(parser, args) if args.command == "run" else _run_sql(args)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=40)
+
+
+def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     flags = {"lakehouse": args.lakehouse, "run_date": args.run_date, "continuous": args.continuous}
     arguments = dict(args.set) | {name: value for name, value in flags.items() if value}
@@ -30,29 +43,29 @@ def main(argv: Sequence[str] | None = None) -> None:
     if (args.database or args.continuous) and not args.lakehouse:
         parser.error("--database and --continuous need --lakehouse")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("chartlake").setLevel(logging.INFO)
     spark = build_session(f"chartlake {args.job}")
     if args.lakehouse:
         arguments["lakehouse"] = Lakehouse(spark, args.lakehouse, database=args.database)
-    result = job(spark, args.source, **arguments)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=40)
+    return job(spark, args.source, **arguments)
+
+
+def _run_sql(args: argparse.Namespace) -> DataFrame:
+    spark = build_session("chartlake sql")
+    run_date = args.run_date or DEFAULT_RUN_DATE
+    Layers(spark, args.source, lakehouse=args.lakehouse, run_date=run_date).create_views()
+    return spark.sql(args.query)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartlake", description="Music chart analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
+
     listing = commands.add_parser("list", help="list the jobs")
     listing.add_argument("--markdown", action="store_true", help="as tables, with their options")
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'chartlake list'")
-    run.add_argument("source", help="landing folder with the delivered data sets")
-    run.add_argument("--lakehouse", help="folder in which tables are read and written")
     run.add_argument("--database", help="also save the written tables in this catalog database")
-    run.add_argument("--run-date", type=_run_date, help="yyyy-mm-dd, or 'today'")
     run.add_argument("--continuous", action="store_true", help="keep a streaming job running")
     run.add_argument(
         "--set",
@@ -62,8 +75,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=JSON",
         help="any other argument of the job, such as depth=100",
     )
-    run.add_argument("--output", help="save the result in this new Parquet folder")
-    run.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+
+    sql = commands.add_parser("sql", help="run Spark SQL over the data sets and tables")
+    sql.add_argument("query", help="such as 'SELECT * FROM gold_rising_tracks'")
+
+    for command in (run, sql):
+        command.add_argument("source", help="landing folder with the delivered data sets")
+        command.add_argument("--lakehouse", help="folder in which tables are read and written")
+        command.add_argument("--run-date", type=_run_date, help="yyyy-mm-dd, or 'today'")
+        command.add_argument("--output", help="save the result in this new Parquet folder")
+        command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return parser
 
 

@@ -15,36 +15,31 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup, union_all
 from chartlake.operators.ranking import first_per_key
-from chartlake.operators.staging import materialize
-from chartlake.session import run_concurrently
+from chartlake.operators.staging import materialize, materialize_all
 
 # PageRank steps that are chained in one plan before the scores are written down and checked.
 _STEPS_PER_PASS = 6
 _MAX_PASSES = 100
 
-# A member of more groups than this has them spread over several join keys.
-_LINKS_PER_SHARD = 1_000_000
-
 
 def connected_components(groups: DataFrame) -> DataFrame:
     """Label each ``member`` of the arrays in ``members`` with an arbitrary id of its ``component``.
 
     Every pass merges each node into one of its neighbours, chosen by a hash, which shrinks any
-    graph by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). The number
-    of passes therefore grows with the logarithm of a chain's length, not with the length.
+    graph by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). The
+    number of passes therefore grows with the logarithm of a chain's length, not with the length.
     """
     stars = groups.select(F.array_min("members").alias("hub"), F.explode("members").alias("member"))
-    edges = materialize(_in_both_directions(stars, "hub", "member"))
+    edges = materialize(_distinct_edges(stars, "hub", "member"))
     merges = []
     for seed in count():
         if edges.isEmpty():
             break
         merged = materialize(_merge_targets(edges, seed))
         merges.append(merged)
-        renamed = edges.where("node < neighbour")
-        for end in ("node", "neighbour"):
-            renamed = renamed.join(merged.toDF(end, f"new_{end}"), end)
-        edges = materialize(_in_both_directions(renamed, "new_node", "new_neighbour"))
+        for end in ("low", "high"):
+            edges = lookup(edges, merged.toDF(end, f"new_{end}"), end)
+        edges = materialize(_distinct_edges(edges, "new_low", "new_high"))
 
     # Follow the merges from the last and smallest pass back to the members.
     members = stars.select(F.col("member").alias("node"), F.col("member").alias("target"))
@@ -58,63 +53,47 @@ def connected_components(groups: DataFrame) -> DataFrame:
 def partner_counts(groups: DataFrame) -> DataFrame:
     """Each ``member`` that shares an array of ``members``, and its number of ``partners``."""
     cover = _Cover.of(groups.select(F.lit(0).alias("scope"), "members"))
-    anchored = cover.anchors.select("member", (F.col("size") - 1).alias("partners"))
-    extra = cover.extras.select("member", F.lit(1).alias("partners"))
-    return anchored.unionByName(extra).groupBy("member").agg(F.sum("partners").alias("partners"))
+    return cover.reaches.groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
-def page_rank(
-    groups: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    links_per_shard: int = _LINKS_PER_SHARD,
-) -> DataFrame:
+def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The PageRank ``score`` of each ``member``; the scores add up to 1.
 
     The weight of a link is the number of different values of ``scope`` that have an array of
     ``members`` holding both ends. Members without links spread their score evenly. Iteration ends
     when a step changes no score by more than the relative ``tolerance``.
 
-    Links run both ways, which allows second-order Richardson iteration (Golub and Varga, 1961).
-    It needs about a third of the steps of the plain power method.
+    What unlinked members spread lifts all scores by the same factor, so they stay out of the
+    iteration and the scores are scaled at the end.
     """
-    members = groups.select(F.explode("members").alias("member")).distinct()
-    flows = _Flows.of(_Cover.of(groups), damping, links_per_shard)
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-
-    # ``share`` is a member's score per unit of link weight, which is what it hands to a partner.
-    pooled = [F.expr("sum(share) AS share"), F.expr("sum(previous) AS previous")]
-    updated = [
-        F.expr(
-            f"sum({momentum}D * (gain * share + base) + {1 - momentum}D * own * previous) AS share"
-        ),
-        F.expr("sum(own * share) AS previous"),
-    ]
-    shares = flows.start
+    flows = _Flows.of(_Cover.of(groups))
+    shares = flows.payouts.where("is_own").selectExpr(
+        "member", "strength", "1 / strength AS share", "1 / strength AS previous"
+    )
     for _ in range(_MAX_PASSES):
         for _ in range(_STEPS_PER_PASS):
-            shares = _send(_send(shares, flows.gather, pooled), flows.scatter, updated)
+            shares = flows.step(shares, damping)
         shares = materialize(shares)
         if shares.where(f"abs(share - previous) > {tolerance}D * abs(share)").isEmpty():
             break
     else:
         raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
-    linked = shares.join(flows.nodes, "id").selectExpr("member", "share * strength AS score")
+    members = groups.select(F.explode("members").alias("member")).distinct()
+    linked = shares.selectExpr("member", "share * strength AS score")
     scores = materialize(members.join(linked, "member", "left").fillna(1 - damping, "score"))
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
 class _Cover(NamedTuple):
-    """Each member's partners within a scope, without listing them all.
+    """Each member's partners within a scope, as groups that hold each of them exactly once.
 
     A member's largest group is its anchor and stands for all the partners in it. Only the partners
-    that its other groups add are listed one by one, as extras. Groups of one are left out.
+    that its other groups add are listed one by one, as groups of one.
     """
 
-    memberships: DataFrame  # group, member
-    anchors: DataFrame  # scope, member, anchor, size
-    extras: DataFrame  # scope, member, partner
+    memberships: DataFrame  # group, member; for the groups of several members
+    reaches: DataFrame  # scope, member, group, partners, is_anchor
 
     @classmethod
     def of(cls, groups: DataFrame) -> _Cover:
@@ -122,126 +101,89 @@ class _Cover(NamedTuple):
             groups.select("scope", F.sort_array(F.array_distinct("members")).alias("members"))
             .where("size(members) > 1")
             .distinct()
-            .selectExpr("*", "unhex(md5(to_json(members))) AS group", "size(members) AS size")
-            .select("scope", "group", "size", F.explode("members").alias("member"))
+            .select("*", _group_id(F.col("members")), F.expr("size(members) - 1 AS partners"))
+            .select("scope", "group", "partners", F.explode("members").alias("member"))
         )
         memberships = seats.select("group", "member").distinct()
-        anchors = first_per_key(seats, ["scope", "member"], [F.desc("size"), "group"])
-        anchors = materialize(anchors.select("scope", "member", F.expr("group AS anchor"), "size"))
+        seat = ["scope", "member"]
+        anchors = materialize(first_per_key(seats, seat, [F.desc("partners"), "group"]))
 
-        others = seats.join(anchors.drop("size"), ["scope", "member"]).where("group != anchor")
+        others = lookup(seats, anchors.selectExpr(*seat, "group AS anchor"), seat)
+        others = others.where("group != anchor")
         # What a group adds to an anchor is worked out once for all members that have both.
         pairings = others.select("anchor", "group").distinct()
         candidates = lookup(pairings, memberships.toDF("group", "partner"), "group")
         known = memberships.toDF("anchor", "partner")
         additions = lookup(candidates, known, ["anchor", "partner"], "left_anti")
-        extras = lookup(others, additions, ["anchor", "group"])
-        return cls(memberships, anchors, extras.select("scope", "member", "partner").distinct())
+        extras = (
+            lookup(others, additions, ["anchor", "group"])
+            .select(*seat, _group_id(F.array("partner")))
+            .distinct()
+            .selectExpr("*", "1 AS partners", "false AS is_anchor")
+        )
+        return cls(memberships, anchors.selectExpr("*", "true AS is_anchor").unionByName(extras))
 
 
 class _Flows(NamedTuple):
-    """A PageRank step as two sparse hops: members pay into pools, and pools pay out to members.
+    """A PageRank step as two sparse hops: members pay into groups, and groups pay out to members.
 
-    Every group is a pool. Every member also has a pool of its own, which serves its extra partners
-    and cancels the share that comes back to it through its anchors.
+    Every member also has a group of its own. It serves the members that reach it alone, and its
+    negative weight cancels the share that comes back to the member through its anchors.
     """
 
-    nodes: DataFrame  # id, member, strength
-    start: DataFrame  # id, shards, share, previous
-    gather: DataFrame  # id, shard, target, target_shards
-    scatter: DataFrame  # id, shard, target, target_shards, gain, base, own
+    payments: DataFrame  # member, group
+    payouts: DataFrame  # group, member, weight, is_own, strength
 
     @classmethod
-    def of(cls, cover: _Cover, damping: float, links_per_shard: int) -> _Flows:
-        spark = cover.anchors.sparkSession
-        weight = F.count("*").alias("weight")
-        anchors = cover.anchors.groupBy("member", F.expr("anchor AS group"), "size").agg(weight)
-        extras = materialize(cover.extras.groupBy("member", "partner").agg(weight))
-        strengths = union_all(
-            [
-                anchors.selectExpr("member", "weight * (size - 1) AS strength", "weight AS echo"),
-                extras.selectExpr("member", "weight AS strength"),
-            ]
-        )
-        members = strengths.groupBy("member").agg(
-            F.sum("strength").alias("strength"), F.sum("echo").alias("echo")
+    def of(cls, cover: _Cover) -> _Flows:
+        reaches = materialize(
+            cover.reaches.groupBy("member", "group", "partners", "is_anchor").count()
         )
-        # Numbers shuffle faster than names. Members get the even ids and groups the odd ones.
-        even = F.monotonically_increasing_id() * 2
-        groups = cover.anchors.select(F.expr("anchor AS group")).distinct()
-        nodes, pools = run_concurrently(
-            spark,
-            [
-                lambda: materialize(members.withColumn("id", even)),
-                lambda: materialize(groups.withColumn("pool", even + 1)),
-            ],
-        )
-
-        own_pools = nodes.selectExpr("member", "id AS pool", "-echo AS weight", "1 AS own")
-        partner_pools = nodes.selectExpr("member AS partner", "id AS pool")
-        paying = union_all([cover.memberships.join(pools, "group"), own_pools])
-        paid = union_all(
-            [anchors.join(pools, "group"), extras.join(partner_pools, "partner"), own_pools]
-        ).fillna(0, "own")
-        gather = paying.join(nodes, "member").selectExpr("id", "pool AS target")
-        scatter = paid.join(nodes, "member").selectExpr(
-            "pool AS id",
-            "id AS target",
-            f"{damping}D * weight / strength AS gain",
-            f"{1 - damping}D * own / strength AS base",
-            "own",
+        own = materialize(
+            reaches.groupBy("member").agg(
+                _group_id(F.array("member")),
+                F.expr("-sum(if(is_anchor, count, 0)) AS weight"),
+                F.expr("sum(count * partners) AS strength"),
+            )
         )
-        gather, scatter = run_concurrently(
-            spark, [lambda: materialize(gather), lambda: materialize(scatter)]
+        reached = lookup(reaches, own.select("member", "strength"), "member")
+        payments = [rows.select("member", "group") for rows in (cover.memberships, own)]
+        payouts = [
+            reached.selectExpr("group", "member", "count AS weight", "false AS is_own", "strength"),
+            own.selectExpr("*", "true AS is_own"),
+        ]
+        return cls(*materialize_all([union_all(payments), union_all(payouts)]))
+
+    def step(self, shares: DataFrame, damping: float) -> DataFrame:
+        """The next ``share`` of each member: its score per unit of its links' total ``strength``.
+
+        Links run both ways, which allows second-order Richardson iteration (Golub and Varga,
+        1961). By overshooting from the ``previous`` share it needs a third of the usual steps.
+        """
+        pooled = (
+            lookup(self.payments, shares, "member")
+            .groupBy("group")
+            .agg(F.expr("sum(share) AS share"), F.expr("sum(previous) AS previous"))
         )
-        hot_nodes, hot_pools = (_hot_senders(hop, links_per_shard) for hop in (gather, scatter))
-        start = nodes.join(hot_nodes, "id", "left").selectExpr(
-            "id", "coalesce(shards, 1) AS shards", "1 / strength AS share", "1 / strength previous"
+        momentum = 2 / (1 + math.sqrt(1 - damping**2))
+        plain = f"({1 - damping}D + {damping}D * sum(weight * share)) / strength"
+        overshot = f"{momentum}D * {plain} - {momentum - 1}D * sum(if(is_own, previous, 0))"
+        return (
+            lookup(self.payouts, pooled, "group")
+            .groupBy("member", "strength")
+            .agg(F.expr(f"{overshot} AS share"), F.expr("sum(if(is_own, share, 0)) AS previous"))
         )
-        sharded = run_concurrently(
-            spark,
-            [
-                lambda: materialize(_sharded(gather, hot_nodes, hot_pools)),
-                lambda: materialize(_sharded(scatter, hot_pools, hot_nodes)),
-            ],
-        )
-        return cls(nodes, start, *sharded)
-
-
-def _hot_senders(links: DataFrame, links_per_shard: int) -> DataFrame:
-    """Each ``id`` with too many links for one join key, and the number of ``shards`` it needs."""
-    shards = F.ceil(F.count("*") / links_per_shard).cast("int")
-    return links.groupBy("id").agg(shards.alias("shards")).where("shards > 1")
-
-
-def _sharded(links: DataFrame, hot_senders: DataFrame, hot_targets: DataFrame) -> DataFrame:
-    """Salt the links of hot senders, and note how many copies each target must send in turn."""
-    return (
-        links.join(hot_senders, "id", "left")
-        .join(hot_targets.toDF("target", "target_shards"), "target", "left")
-        .fillna(1, ["shards", "target_shards"])
-        .withColumn("shard", F.expr("pmod(hash(target), shards)"))
-        .drop("shards")
-    )
 
 
-def _send(values: DataFrame, links: DataFrame, received: list[Column]) -> DataFrame:
-    """Pass each sender's values along its links and aggregate them at the targets."""
-    return (
-        values.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(links, ["id", "shard"])
-        .groupBy(F.expr("target AS id"), F.expr("target_shards AS shards"))
-        .agg(*received)
-    )
+def _group_id(members: Column) -> Column:
+    """A 128-bit digest that stands for a sorted array of members."""
+    return F.unhex(F.md5(F.to_json(members))).alias("group")
 
 
-def _in_both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """The distinct (``node``, ``neighbour``) edges between different nodes, each way."""
-    return (
-        pairs.where(F.col(first) != F.col(second))
-        .selectExpr(f"stack(2, {first}, {second}, {second}, {first}) AS (node, neighbour)")
-        .distinct()
-    )
+def _distinct_edges(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each link between two different nodes once, from its ``low`` to its ``high`` end."""
+    ends = F.least(first, second).alias("low"), F.greatest(first, second).alias("high")
+    return pairs.select(*ends).where("low < high").distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -251,4 +193,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
 
     lowest = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return edges.groupBy("node").agg(lowest["name"].alias("target"))
+    each_way = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+    return each_way.groupBy("node").agg(lowest["name"].alias("target"))

@@ -1,30 +1,24 @@
-"""Approximate nearest neighbours of every row among all rows, in few dimensions."""
+"""Approximate nearest neighbours of every row among all rows, in few dimensions.
+
+The functions that run in tasks are closures, so executors do not need this package.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.ranking import top_per_group, with_position
-
-# A position on a curve is three 64-bit words. Each holds the curve's number, followed by seven
-# bits of up to eight dimensions.
-_MAX_CURVES = 128
-_MAX_DIMENSIONS = 8
-_WORDS = 3
-_BITS_PER_WORD = 7
-_CELLS = 2 ** (_WORDS * _BITS_PER_WORD)
+from chartlake.operators.ranking import with_position
 
-# Multiplying seven bits by the first number and masking with the second moves bit i to bit 8 * i.
-_SPREAD_FACTOR = sum(1 << (_MAX_DIMENSIONS - 1) * bit for bit in range(_BITS_PER_WORD))
-_SPREAD_MASK = sum(1 << _MAX_DIMENSIONS * bit for bit in range(_BITS_PER_WORD))
+# The grid under the curves has this many cells per unit. It wraps around after 2 ** 32 cells.
+_CELLS_PER_UNIT = 2**28
 
-# The grid under the curves is this many standard deviations wide.
-_GRID_WIDTH = 32
+# A block's distances are computed for this many of its rows at a time, to stay in the CPU's cache.
+_ROWS_AT_A_TIME = 64
 
 
 def nearest_neighbours(
@@ -43,106 +37,83 @@ def nearest_neighbours(
     together, and each order is cut into blocks of about ``block_size`` rows. A row's neighbours are
     the best that any of its blocks offers. Work is linear in the rows, and a block stays small even
     where many rows are equal. More ``curves`` or larger blocks miss fewer true neighbours; the
-    distances are always exact and Euclidean. Rows with a null feature are left out.
+    distances are always exact and Euclidean.
+
+    The features should have a range of about 1. Rows that lack one are left out.
     """
-    if not 0 < len(features) <= _MAX_DIMENSIONS:
-        raise ValueError(f"between 1 and {_MAX_DIMENSIONS} features are supported")
-    if not 0 < curves <= _MAX_CURVES:
-        raise ValueError(f"between 1 and {_MAX_CURVES} curves are supported")
     if block_size <= count:
         raise ValueError("block_size must be larger than count")
     axes = [f"x{index}" for index in range(len(features))]
     points = rows.select(key, *features).dropna().toDF("key", *axes)
-    total, centre, spread = points.agg(
-        F.count("*"),
-        F.array(*map(F.avg, axes)),
-        F.array_max(F.array(*map(F.stddev_pop, axes))),
-    ).first()
-
-    blocks = max(total // block_size, 1)
-    if blocks == 1:
-        blocked = points.selectExpr("*", "0 AS curve", "0 AS block")
+    total = points.count()
+    blocks = total // block_size
+    if blocks <= 1:
+        blocked = points.selectExpr("*", "0 AS block")
     else:
-        grids = _random_grids(np.array(centre), spread or 1.0, curves, seed)
-        words = [f"word{index}" for index in range(_WORDS)]
-        ordered = with_position(_on_curves(points, axes, grids), [*words, *axes, "key"])
-        # Blocks differ in size by one row at most, so none is too small to offer enough neighbours.
-        block = f"CAST(position - 1 - curve * {total}L AS DECIMAL(19)) * {blocks} DIV {total}"
-        blocked = ordered.selectExpr("key", *axes, "curve", f"{block} AS block")
-
-    key_type = rows.schema[key].dataType.simpleString()
-    found = blocked.groupBy("curve", "block").applyInArrow(
-        _block_search(axes, count),
-        f"key {key_type}, nearest array<struct<distance double, neighbour {key_type}>>",
-    )
+        ordered = with_position(_on_curves(points, axes, curves, seed), ["place", "key"])
+        # Blocks end where curves do and differ by one row at most, so none is too small.
+        block = f"CAST(position - 1 AS DECIMAL(19)) * {blocks} DIV {total}"
+        blocked = ordered.selectExpr("key", *axes, f"{block} AS block")
+
     # A key has one short list per curve.
     candidates = F.array_distinct(F.flatten(F.collect_list("nearest")))
     return (
-        found.groupBy("key")
+        _nearest_in_blocks(blocked, axes, count)
+        .groupBy("key")
         .agg(F.slice(F.sort_array(candidates), 1, count).alias("nearest"))
         .select(F.col("key").alias(key), F.posexplode("nearest").alias("index", "best"))
         .selectExpr(f"`{key}`", "index + 1L AS position", "best.neighbour", "best.distance")
     )
 
 
-def _random_grids(centre: np.ndarray, spread: float, curves: int, seed: int) -> np.ndarray:
-    """Per curve and grid axis, the coefficients and the offset that turn a point into its cell."""
+def _on_curves(points: DataFrame, axes: Sequence[str], curves: int, seed: int) -> DataFrame:
+    """Each point once per curve. Its ``place`` sorts by curve, and then along that curve."""
     random = np.random.default_rng(seed)
-    dimensions = len(centre)
-    rotations = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions))).Q
-    coefficients = rotations * _CELLS / (_GRID_WIDTH * spread)
-    offsets = _CELLS * random.uniform(0.375, 0.625, (curves, dimensions)) - coefficients @ centre
-    return np.concatenate([coefficients, offsets[:, :, None]], axis=2)
-
-
-def _on_curves(points: DataFrame, axes: Sequence[str], grids: np.ndarray) -> DataFrame:
-    """Each point once per ``curve``, with its position on that curve in the ``word`` columns."""
-    width = len(axes) + 1
-    literals = (", ".join(f"double('{value}')" for value in grid.ravel()) for grid in grids)
-    all_grids = ", ".join(f"array({literal})" for literal in literals)
-
-    def cell(index: int) -> str:
-        terms = (f"grid[{index * width + at}] * {axis}" for at, axis in enumerate([*axes, "1"]))
-        return f"bigint(least(greatest({' + '.join(terms)}, 0), {_CELLS - 1})) AS cell{index}"
-
-    def word(index: int) -> str:
-        shift, mask = _BITS_PER_WORD * (_WORDS - 1 - index), 2**_BITS_PER_WORD - 1
-        spread = (
-            f"((((cell{at} >> {shift}) & {mask}) * {_SPREAD_FACTOR} & {_SPREAD_MASK}) << {at})"
-            for at in range(len(axes))
-        )
-        curve = f"(bigint(curve) << {_MAX_DIMENSIONS * _BITS_PER_WORD})"
-        return f"{' | '.join([curve, *spread])} AS word{index}"
+    turns = np.linalg.qr(random.normal(size=(curves, len(axes), len(axes)))).Q * _CELLS_PER_UNIT
+    shifts = random.uniform(0, 2**32, (curves, len(axes)))
 
-    return (
-        points.selectExpr("*", f"posexplode(array({all_grids})) AS (curve, grid)")
-        .selectExpr("key", *axes, "curve", *map(cell, range(len(axes))))
-        .selectExpr("key", *axes, "curve", *map(word, range(_WORDS)))
-    )
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = np.column_stack([batch[axis].to_numpy() for axis in axes])
+            for curve in range(curves):
+                cells = np.mod(vectors @ turns[curve] + shifts[curve], 2**32).astype(">u4")
+                bits = np.unpackbits(cells[:, :, None].view(np.uint8), axis=2)
+                interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(batch), -1), axis=1)
+                codes = np.insert(interleaved, 0, curve, axis=1)
+                places = codes.view(f"V{codes.shape[1]}").ravel().tolist()
+                yield batch.append_column("place", pa.array(places, pa.binary()))
+
+    return points.mapInArrow(place, points.withColumn("place", F.lit(b"")).schema)
 
 
-def _block_search(axes: Sequence[str], count: int) -> Callable[[pa.Table], pa.Table]:
-    """The exact search within one block, as a closure that executors run without this package."""
+def _nearest_in_blocks(blocked: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
+    """Per ``key`` and block, the exact ``nearest`` other rows of that block."""
 
     def search(block: pa.Table) -> pa.Table:
         points = np.column_stack([block[axis].to_numpy() for axis in axes]).astype(float)
         centred = points - np.median(points, axis=0)
-        # A row's own squared length is the same for all its candidates, so it can be left out.
-        remoteness = centred @ (-2 * centred.T)
-        remoteness += np.square(centred).sum(axis=1)
-        np.fill_diagonal(remoteness, np.inf)
-
-        own = np.arange(len(points))
-        found = np.empty((min(count, len(points) - 1), len(points)), dtype=np.int64)
-        for nearest in found:
-            remoteness.argmin(axis=1, out=nearest)
-            remoteness[own, nearest] = np.inf
-
-        left, right = own.repeat(len(found)), found.T.ravel()
-        distance = np.linalg.norm(points[left] - points[right], axis=1)
+        half_squares = np.square(centred).sum(axis=1) / 2
+        size, wanted = len(points), min(count, len(points) - 1)
+
+        found = np.empty((size, wanted), dtype=np.int64)
+        for start in range(0, size, _ROWS_AT_A_TIME):
+            # This orders a row's candidates as their distances do.
+            remoteness = half_squares - centred[start : start + _ROWS_AT_A_TIME] @ centred.T
+            lines = np.arange(len(remoteness))
+            taken = start + lines
+            for position in range(wanted):
+                remoteness[lines, taken] = np.inf
+                taken = found[start + lines, position] = remoteness.argmin(axis=1)
+
         keys = block["key"].combine_chunks()
-        pairs = pa.StructArray.from_arrays([distance, keys.take(right)], ["distance", "neighbour"])
-        offsets = np.arange(len(points) + 1) * len(found)
-        return pa.table({"key": keys, "nearest": pa.ListArray.from_arrays(offsets, pairs)})
+        distances = np.linalg.norm(points[:, None] - points[found], axis=2)
+        pairs = pa.StructArray.from_arrays(
+            [distances.ravel(), keys.take(found.ravel())], ["distance", "neighbour"]
+        )
+        nearest = pa.ListArray.from_arrays(np.arange(size + 1) * wanted, pairs)
+        return pa.table({"key": keys, "nearest": nearest})
 
-    return search
+    key_type = blocked.schema["key"].dataType.simpleString()
+    return blocked.groupBy("block").applyInArrow(
+        search, f"key {key_type}, nearest array<struct<distance double, neighbour {key_type}>>"
+    )

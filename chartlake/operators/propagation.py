@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.operators.staging import materialize
+from chartlake.operators.staging import materialize_all
 
 
 class Direction(Enum):
@@ -82,9 +82,8 @@ class FilterContext:
         The keys that reach the table are materialized first. Their size is then known, so a large
         table is filtered where it lies whenever they are few enough to broadcast.
         """
-        rows = self._own_rows(table)
-        for hop in self._hops_into(table):
-            keys = materialize(self._keys(hop))
+        rows, hops = self._own_rows(table), self._hops_into(table)
+        for hop, keys in zip(hops, materialize_all([*map(self._keys, hops)]), strict=True):
             rows = rows.join(keys, hop.target.column, self._join_type(hop))
         labels = self.labels(table)
         own = [name for name in self._table(table).columns if name not in labels]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.session import run_concurrently
 from chartlake.sources.storage import CreatedFolder, scratch_folder
 
 
@@ -23,6 +25,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(folder, rows)
 
 
+def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """``materialize`` several frames side by side."""
+    steps = [partial(materialize, rows) for rows in frames]
+    return run_concurrently(frames[0].sparkSession, steps) if frames else []
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the files are removed on leaving the block. For endless streams."""

@@ -31,15 +31,13 @@ CONTRIBUTIONS = {
 
 
 def latest_weeks(chart: DataFrame, weeks: int, dated: DataFrame | None = None) -> DataFrame:
-    """The rows of a bronze or silver chart that have one of its ``weeks`` latest valid dates.
+    """The rows of a bronze chart that have one of its ``weeks`` latest valid dates.
 
-    ``dated`` may name a cheaper source of the same dates. The cutoff is compared with the stored
-    column, so that the scan can skip older partitions and row groups. That holds for bronze text
-    too, because valid dates sort alike as text.
+    ``dated`` may name a cheaper source of the same dates. Valid dates sort alike as text, so the
+    cutoff is compared with the stored column and the scan can skip older row groups.
     """
     week = F.col("week_date")
-    is_text = chart.schema["week_date"].dataType == schemas.STRING
-    is_valid = (parse_date(week) if is_text else week).isNotNull()
+    is_valid = parse_date(week).isNotNull()
     dates = (chart if dated is None else dated).select(week).distinct()
     # Unlike a filter, this stays above the distinct, so each date is parsed once and not per row.
     valid = dates.select(F.when(is_valid, week).alias("week_date"))

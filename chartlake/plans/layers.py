@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import date
-from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import rules
-from chartlake.operators.staging import materialize
+from chartlake.operators.staging import materialize_all
 from chartlake.plans import gold, periods, silver
-from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
 
@@ -64,16 +64,27 @@ class Layers:
         """Compute a table from the layer below, even if the lakehouse holds it."""
         return _RECIPES[name](self)
 
+    def create_views(self) -> None:
+        """Let this session's SQL find every table by name.
+
+        Tables that are neither stored nor derivable from what was delivered are left out.
+        """
+        for name in (*schemas.DELIVERED, *_RECIPES):
+            with suppress(FileNotFoundError):
+                self[name].createOrReplaceTempView(name)
+
     def prepare(self, *names: str) -> None:
         """Compute the named tables now, unless they are stored, because a query uses them twice."""
         missing = [name for name in names if not self._is_stored(name)]
-        steps = [partial(materialize, self[name]) for name in missing]
-        self._tables.update(zip(missing, run_concurrently(self.spark, steps), strict=True))
+        computed = materialize_all([self[name] for name in missing])
+        self._tables.update(zip(missing, computed, strict=True))
 
     def recent_chart(self, weeks: int) -> DataFrame:
         """The silver chart rows of the ``weeks`` latest chart dates."""
-        if self._is_stored("silver_chart_history"):
-            return gold.latest_weeks(self["silver_chart_history"], weeks)
+        table = "silver_chart_history"
+        if self._is_stored(table):
+            latest = self._lake.folder_dates(table)[-weeks:]
+            return self[table].where(F.col("week_date").isin(latest))
         return silver.chart_history(gold.latest_weeks(self["bronze_chart_history"], weeks))
 
     def _is_stored(self, name: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -58,8 +59,15 @@ class Lakehouse:
         """The table's rows, with its declared schema if it has one."""
         if self._is_staged(name):
             raise UnfinishedMergeError(f"a merge into {name} is under way or must be run again")
+        if not (self.folder / name).is_complete():
+            raise FileNotFoundError(f"{self.folder} holds no complete batch table {name}")
         return self.load(self._schema(name, bookkeeping), self.folder / name)
 
+    def folder_dates(self, name: str) -> list[date]:
+        """The dates that a table with a layout has rows for, in order, without reading any."""
+        folders = (self.folder / name).matches(f"{LAYOUTS[name].column}=????-??-??")
+        return sorted(date.fromisoformat(folder.name.partition("=")[2]) for folder in folders)
+
     def load(self, schema: StructType | None, *folders: StoragePath, **options: str) -> DataFrame:
         """The rows of files in this lakehouse's format."""
         paths = [folder.uri for folder in folders]

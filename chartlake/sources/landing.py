@@ -21,11 +21,11 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         """Everything delivered so far."""
         schema = schemas.struct(schemas.DELIVERED[name])
-        return self.spark.read.schema(schema).parquet((self.folder / f"{name}.parquet").uri)
+        return self.spark.read.schema(schema).parquet(self._path(name).uri)
 
     def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The data set as a stream that picks up each file once, as it arrives."""
-        path = self.folder / f"{name}.parquet"
+        path = self._path(name)
         if path.is_file():
             # The file source refuses a plain file, but takes a pattern that matches only that file.
             path = self.folder / f"{{{name}.parquet}}"
@@ -34,3 +34,9 @@ class Landing:
             .option("maxBytesPerTrigger", max_batch_bytes)
             .parquet(path.uri)
         )
+
+    def _path(self, name: str) -> StoragePath:
+        path = self.folder / f"{name}.parquet"
+        if not path.exists():
+            raise FileNotFoundError(f"{name} has not been delivered: there is no {path}")
+        return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cached_property
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -49,10 +50,14 @@ class StoragePath:
         """Whether this is a folder that Spark has finished writing."""
         return (self / SUCCESS_MARKER).exists()
 
+    def matches(self, pattern: str) -> list[PurePosixPath]:
+        """The files and folders below this folder that match a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._path)
+        return [PurePosixPath(status.getPath().toString()) for status in found or ()]
+
     def complete_children(self) -> list[str]:
         """The names of the subfolders that Spark has finished writing."""
-        markers = self._file_system.globStatus((self / "*" / SUCCESS_MARKER)._path)
-        return [marker.getPath().getParent().getName() for marker in markers or ()]
+        return [marker.parent.name for marker in self.matches(f"*/{SUCCESS_MARKER}")]
 
     def read_text(self) -> str:
         """The content of this small file."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import rules
 from chartlake.functions.dates import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, utc_date
+from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import top_per_group
 from chartlake.plans import silver
 from chartlake.plans.markets import is_covered
@@ -17,7 +18,7 @@ from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.messages import parse_messages
 from chartlake.streaming.dedup import first_deliveries
 from chartlake.streaming.runner import run_stream
-from chartlake.streaming.sinks import TotalsTable
+from chartlake.streaming.sinks import PublishedTable, TotalsTable
 
 
 class LiveAggregate(ABC):
@@ -166,9 +167,11 @@ class HourlyPlayCounts(LiveAggregate):
 
 
 class PublishedAggregate(LiveAggregate):
-    """An aggregate whose small result is also written as a plain table after every batch."""
+    """An aggregate whose small result is worked out and published after every batch."""
 
-    table: str
+    def __init__(self, lake: Lakehouse, totals: TotalsTable, published: PublishedTable) -> None:
+        super().__init__(lake, totals)
+        self.published = published
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -176,16 +179,22 @@ class PublishedAggregate(LiveAggregate):
 
     def add_batch(self, contributions: DataFrame, batch_id: int) -> None:
         super().add_batch(contributions, batch_id)
-        self.lake.overwrite(self.table, self.result())
+        self.published.publish(self.result(), batch_id)
 
     def read(self) -> DataFrame:
-        return self.lake.read(self.table) if self.lake.has(self.table) else self.result()
+        return self.published.read()
 
 
 class Leaderboard(PublishedAggregate):
     """Each covered region's most streamed tracks of the latest clock hours, each event once."""
 
-    table = "leaderboard"
+    COLUMNS = {
+        "region": STRING,
+        "position": BIGINT,
+        "track_id": STRING,
+        "stream_count": BIGINT,
+        "period_start": TIMESTAMP,
+    }
 
     def __init__(
         self, lake: Lakehouse, markets: DataFrame, size: int, hours: int = HOURS_PER_DAY
@@ -197,7 +206,7 @@ class Leaderboard(PublishedAggregate):
             sums={"stream_count": BIGINT},
             retain=lambda totals: self._in_period(totals).drop("first_hour"),
         )
-        super().__init__(lake, totals)
+        super().__init__(lake, totals, PublishedTable(lake, "leaderboard", self.COLUMNS))
         self._markets, self._size, self._hours = markets, size, hours
 
     def contributions(self, rows: DataFrame) -> DataFrame:
@@ -230,11 +239,13 @@ class Leaderboard(PublishedAggregate):
 class DominantGenres(PublishedAggregate):
     """Each region's most streamed genre and its share of the region's streams."""
 
-    table = "dominant_genres"
-
     def __init__(self, lake: Lakehouse, tracks: DataFrame) -> None:
         keys, sums = {"region": STRING, "track_genre": STRING}, {"stream_count": BIGINT}
-        super().__init__(lake, TotalsTable(lake, "genre_streams", keys=keys, sums=sums))
+        super().__init__(
+            lake,
+            TotalsTable(lake, "genre_streams", keys=keys, sums=sums),
+            PublishedTable(lake, "dominant_genres", {**keys, **sums, "share": DOUBLE}),
+        )
         self._genres = tracks.select("track_id", "track_genre").where("track_genre IS NOT NULL")
 
     def contributions(self, rows: DataFrame) -> DataFrame:
@@ -243,7 +254,7 @@ class DominantGenres(PublishedAggregate):
     def add_batch(self, contributions: DataFrame, batch_id: int) -> None:
         # Counting first makes a hit track one row per region in the join with the catalog.
         by_track = contributions.groupBy("region", "track_id").agg(F.expr("count(*) stream_count"))
-        super().add_batch(by_track.join(self._genres, "track_id"), batch_id)
+        super().add_batch(lookup(by_track, self._genres, "track_id"), batch_id)
 
     def result(self) -> DataFrame:
         leader = F.expr("min_by(track_genre, struct(-stream_count, track_genre))")

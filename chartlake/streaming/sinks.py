@@ -75,6 +75,38 @@ class BatchTable:
         return self._folder / f"batch_id={batch_id}"
 
 
+class PublishedTable:
+    """A small table that every batch replaces, without readers ever finding it half written.
+
+    Readers take the latest complete ``version=<n>`` folder. A run keeps its last ``kept`` versions
+    for the readers that are still at work.
+    """
+
+    def __init__(
+        self, lake: Lakehouse, name: str, columns: schemas.Columns, kept: int = 30
+    ) -> None:
+        self._lake = lake
+        self._folder = lake.folder / name
+        self._schema = schemas.struct(columns)
+        self._kept = kept
+        self._created: list[CreatedFolder] = []
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table's content."""
+        folder = self._folder / f"version={batch_id}"
+        if created := folder.create_folder():
+            self._created.append(created)
+        self._lake.writer(rows.selectExpr(*self._schema.names)).save(folder.uri)
+        if len(self._created) > self._kept:
+            self._created.pop(0).remove()
+
+    def read(self) -> DataFrame:
+        """The rows that were published last; none before the first batch."""
+        versions = sorted(int(name.partition("=")[2]) for name in self._folder.complete_children())
+        latest = (self._folder / f"version={version}" for version in versions[-1:])
+        return self._lake.load(self._schema, *latest)
+
+
 class _Span(NamedTuple):
     """The consecutive batches whose totals one folder holds."""
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from chartlake import cli
-from chartlake.jobs.registry import JOBS
+from chartlake.jobs.registry import JOBS, statement
 from chartlake.jobs.report import top10_by_region
-from tests.support import rows_of
+from tests.support import query, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +46,14 @@ def test_a_job_writes_to_the_given_lakehouse_and_shows_its_result(lake, deliver,
     assert "A0001" in capsys.readouterr().out
 
 
+def test_sql_finds_the_tables_that_a_partial_delivery_allows(awkward, tmp_path):
+    shutil.copytree(f"{awkward}/tracks.parquet", tmp_path / "landing" / "tracks.parquet")
+    sql = "SELECT mood, count(*) AS tracks FROM silver_tracks GROUP BY mood"
+    cli.main(["sql", sql, str(tmp_path / "landing"), "--output", str(tmp_path / "result")])
+    expected = query(awkward, f"WITH silver_tracks AS ({statement('silver_tracks')}) {sql}")
+    assert rows_of(pq.read_table(tmp_path / "result")) == rows_of(expected)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

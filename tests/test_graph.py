@@ -51,9 +51,9 @@ def test_influence_is_the_fixed_point_of_page_rank(spark, delivery):
     assert scores == pytest.approx(solved_page_rank(groups), rel=1e-7)
 
 
-def test_page_rank_is_the_same_when_hubs_are_salted(frame):
+def test_page_rank_counts_a_link_once_per_scope_however_groups_overlap(frame):
     groups = overlapping_groups()
-    scores = graph.page_rank(frame(SCHEMA, groups), damping=0.5, links_per_shard=3)
+    scores = graph.page_rank(frame(SCHEMA, groups), damping=0.5)
     assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(groups, 0.5), rel=1e-7)
 
 

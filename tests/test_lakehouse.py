@@ -27,6 +27,14 @@ def test_overwriting_replaces_the_rows_and_counts_them(spark, lake):
     assert rows_of(Lakehouse(spark, lake.folder.uri).read("numbers")) == [(0,), (1,)]
 
 
+def test_a_table_that_was_left_incomplete_counts_as_missing(spark, lake):
+    lake.overwrite("numbers", spark.range(5))
+    Path(lake.folder.uri, "numbers", "_SUCCESS").unlink()
+    assert not lake.has("numbers")
+    with pytest.raises(FileNotFoundError, match="numbers"):
+        lake.read("numbers")
+
+
 def test_a_declared_table_refuses_other_types(spark, lake, awkward):
     untyped_dates = Landing(spark, awkward).read("chart_history")
     with pytest.raises(TypeError, match="week_date"):

@@ -11,7 +11,7 @@ from chartlake.jobs import model, ontology, report
 from chartlake.jobs.registry import statement
 from chartlake.operators.keys import RepeatedKeyError
 from chartlake.operators.propagation import Direction, Field, Filter, FilterContext, Relationship
-from chartlake.plans.model import ARTISTS, LIVE, RANKINGS
+from chartlake.plans.model import ARTISTS, CALENDAR, LIVE, RANKINGS
 from chartlake.plans.ontology import RANKING, EntityType, Property
 from tests.awkward import awkward_delivery
 from tests.support import assert_same_rows, query, rows_of, stated
@@ -92,6 +92,17 @@ def test_measures_by_fields_of_two_tables_under_a_filter_on_a_third(spark, sampl
     assert_same_rows(found, query(sample_delivery, expected))
 
 
+def test_live_measures_can_be_grouped_along_the_calendar(spark, awkward):
+    by = {name: Field(CALENDAR, name) for name in ("year", "month")}
+    found = model.measures_across_tables(spark, awkward, measures=["live_streams_today"], by=by)
+    expected = f"""
+        SELECT year(period_start) AS year, label AS month, live_streams AS live_streams_today
+        FROM ({statement("live_date_drilldown")})
+        WHERE level = 'month'
+    """
+    assert_same_rows(found, query(awkward, expected))
+
+
 def test_a_slicer_can_pick_the_missing_value_and_an_empty_pick_filters_nothing(spark, awkward):
     picks = {"primary_genre": [None, "rock"], "listener_tier": []}
     expected = f"""

@@ -46,8 +46,8 @@ def test_a_visual_reads_only_the_columns_behind_its_measure(spark, sample_delive
 def test_the_latest_weeks_are_found_without_reading_older_folders(spark, lake, awkward):
     refresh.silver_chart_history(spark, awkward, lakehouse=lake)
     plan = final_plan(Layers(spark, awkward, lakehouse=lake).recent_chart(1))
-    [rows] = filter(columns_read, scans(plan, "silver_chart_history"))
-    assert re.search(r"PartitionFilters: \[[^\]]*week_date#\d+ >= ", rows)
+    [scan] = scans(plan, "silver_chart_history")
+    assert re.search(r"PartitionFilters: \[[^\]]*week_date#\d+ = 2025-07-07", scan)
 
 
 def test_time_type_and_region_of_recent_streams_are_filtered_at_the_scan(spark, sample_delivery):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -11,18 +10,15 @@ from pathlib import Path
 import pytest
 
 from chartlake.jobs import live, model
-from chartlake.jobs.registry import JOBS
+from chartlake.jobs.registry import JOBS, jobs_of
 from chartlake.schemas import BIGINT
-from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.landing import Landing
 from chartlake.streaming.aggregates import TrackSummary
 from chartlake.streaming.ingest import LivePath, MessageIngest
-from chartlake.streaming.sinks import BatchTable, TotalsTable
+from chartlake.streaming.sinks import BatchTable, PublishedTable, TotalsTable
 from tests.awkward import RUN_DAY, awkward_delivery
 from tests.support import assert_same_rows, rows_of, run_ahead, stated, stopped_at, write_delivery
 
-STREAMS = [name for name, job in JOBS.items() if inspect.getmodule(job) is live]
-
 # The data set that a job reads as a stream, if it is not ``live_events``.
 STREAMED = {
     "live_ingest_stream": "live_messages",
@@ -65,7 +61,7 @@ def interrupted(request, spark, tmp_path_factory):
     yield from run_ahead(request, run)
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", jobs_of(live))
 def test_restarts_and_a_repeated_batch_change_nothing(interrupted, name):
     assert_same_rows(*interrupted[(name,)].result())
 
@@ -115,8 +111,7 @@ def test_a_continuous_ingest_picks_up_later_files_until_it_is_stopped(spark, lak
 
 def test_the_leaderboard_moves_on_and_still_counts_late_events_of_its_period(spark, lake, deliver):
     def publish(*events):
-        live.live_leaderboard_stream(spark, deliver(live_events=events), lakehouse=lake)
-        table = Lakehouse(spark, lake.folder.uri).read("leaderboard")
+        table = live.live_leaderboard_stream(spark, deliver(live_events=events), lakehouse=lake)
         return rows_of(table, "position", "track_id", "stream_count")
 
     deliver(markets=[{"region": "Spain"}])
@@ -144,6 +139,16 @@ def test_readers_skip_a_batch_that_is_not_complete(spark, lake):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_readers_get_the_last_complete_version_and_old_ones_go(spark, lake):
+    table = PublishedTable(lake, "numbers", {"id": BIGINT}, kept=2)
+    for batch_id in (8, 9, 10):
+        table.publish(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows_of(table.read()) == [(10,)]
+    assert sorted((lake.folder / "numbers").complete_children()) == ["version=10", "version=9"]
+    Path(lake.folder.uri, "numbers", "version=10", "_SUCCESS").unlink()
+    assert rows_of(table.read()) == [(9,)]
+
+
 def test_totals_stay_exact_while_their_folders_are_combined(frame, lake):
     def open_table():
         columns = {"keys": {"key": BIGINT}, "sums": {"total": BIGINT}, "maxima": {"last": BIGINT}}
