@@ -17,12 +17,20 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 128 groups per task, Spark would sort the rows that go into sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the default INT96, this encoding has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Recording Python call sites takes several JVM calls for every column expression.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These have to be in place when the application starts.
+_STARTUP_SETTINGS = {
+    # Recording Python call sites takes several JVM calls for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many queries with stages in common. Let them, and streams, share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -11,11 +11,12 @@ from chartlake.operators.staging import evaluated_once
 
 HEADER = ",".join(schemas.CATALOG_RECORD)
 
-# Spark's CSV reader repairs unclosed quotes and pads short lines, so the shape is checked first.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD_SHAPE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.CATALOG_RECORD) - 1}}}\z"
+# A field, quoted or not, and its comma. Each match has to begin where the one before it ended.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"'}
+_UNQUOTED = """transform(written, field -> nullif(
+    if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field), ''
+))"""
 
 # How each type must be spelt. Casts alone would also take padding, NaN, "1d" and "yes".
 _SPELLINGS = {
@@ -43,28 +44,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``problem`` is null for a good line. Text stays exactly as written and empty fields are null.
     Only lines with a problem keep their text, which makes the result cheap to hold.
+
+    Spark's own CSV parser is not used. It repairs unclosed quotes, and characters such as U+FFFF
+    make it cut their line short and garble the following ones.
     """
-    as_text = schemas.struct(dict.fromkeys(schemas.CATALOG_RECORD, schemas.STRING))
-    fields = F.from_csv("line", as_text.simpleString(), _CSV_OPTIONS)
-    typed = (
-        lines.where(~F.col("line").isin("", HEADER))
-        .withColumn("fields", evaluated_once(fields))
-        .selectExpr("*", *(f"{_typed(name)} AS {name}" for name in schemas.CATALOG_RECORD))
-    )
+    columns = schemas.CATALOG_RECORD
+    is_well_formed = f"size(written) = {len(columns)} AND array_join(written, ',') = line"
     first_bad_value = " ".join(
-        f"WHEN fields.{name} IS NOT NULL AND {name} IS NULL THEN 'bad {name}'"
-        for name, kind in schemas.CATALOG_RECORD.items()
-        if kind in _SPELLINGS
-    )
-    problem = (
-        F.when(~F.col("line").rlike(_RECORD_SHAPE), "malformed line")
-        .when(F.isnull("track_id"), "no track_id")
-        .otherwise(F.expr(f"CASE {first_bad_value} END"))
+        f"WHEN fields[{index}] IS NOT NULL AND {name} IS NULL THEN 'bad {name}'"
+        for index, name in enumerate(columns)
     )
+    problem = f"""CASE
+        WHEN fields IS NULL THEN 'malformed line'
+        WHEN track_id IS NULL THEN 'no track_id'
+        {first_bad_value}
+    END"""
     return (
-        typed.withColumn("problem", problem)
+        lines.where(~F.col("line").isin("", HEADER))
+        .withColumn("written", F.regexp_extract_all(F.expr("line || ','"), F.lit(_FIELD)))
+        .withColumn("fields", evaluated_once(F.expr(f"if({is_well_formed}, {_UNQUOTED}, NULL)")))
+        .selectExpr("*", *(_typed(index, name) for index, name in enumerate(columns)))
+        .withColumn("problem", F.expr(problem))
         .withColumn("line", F.expr("if(problem IS NULL, NULL, line)"))
-        .drop("fields")
+        .drop("written", "fields")
     )
 
 
@@ -78,13 +80,13 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").drop(*schemas.CATALOG_RECORD)
 
 
-def _typed(name: str) -> str:
+def _typed(index: int, name: str) -> str:
     """SQL for a field in its declared type, null if the text does not fit that type."""
-    kind, text = schemas.CATALOG_RECORD[name], f"fields.{name}"
+    kind, text = schemas.CATALOG_RECORD[name], f"fields[{index}]"
     if kind not in _SPELLINGS:
-        return text
+        return f"{text} AS {name}"
     value = f"try_cast({text} AS {kind.simpleString()})"
     fits = rf"{text} RLIKE r'\A{_SPELLINGS[kind]}\z'"
     if kind == schemas.DOUBLE:
         fits += f" AND abs({value}) < double('inf')"
-    return f"CASE WHEN {fits} THEN {value} END"
+    return f"CASE WHEN {fits} THEN {value} END AS {name}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,10 +43,19 @@ def test_text_stays_as_written(parse):
     assert parse([line(track_name=title) for title in titles], "track_name") == [*titles.values()]
 
 
+def test_no_character_spoils_its_line_or_the_next(parse):
+    characters = '",\\ #a\r\n\x00\x85\u2028\ufeff\uffff'
+    titles = ["".join(title) for title in product(characters, repeat=3)]
+    quoted = ('"' + title.replace('"', '""') + '"' for title in titles)
+    assert parse([line(track_name=title) for title in quoted], "track_name") == titles
+
+
 def test_each_bad_line_names_its_problem(parse):
     problems = {
         line(popularity="+7", tempo="1.2E2", energy=".5", explicit="tRUE"): None,
         line(track_name='"unclosed'): "malformed line",
+        line(track_name='"closed" early'): "malformed line",
+        line() + ',"unclosed': "malformed line",
         line() + ",": "malformed line",
         line()[:-1]: "malformed line",
         line(track_id='""'): "no track_id",

@@ -65,7 +65,8 @@ def test_groups_are_cut_before_their_shuffle(spark, sample_delivery, job):
 
 def test_documents_are_parsed_once(spark, awkward):
     layers = Layers(spark, awkward)
-    assert final_plan(good_records(parse_lines(layers["catalog_lines"]))).count("from_csv") == 1
+    catalog_records = good_records(parse_lines(layers["catalog_lines"]))
+    assert final_plan(catalog_records).count("regexp_extract_all") == 1
     events = accepted_events(parse_messages(layers["live_messages"]))
     assert final_plan(events).count("from_json") == 1
 
