@@ -1,7 +1,7 @@
 """Network measures over groups of members, where any two members of a group are linked.
 
-A group of n members implies n * (n - 1) links. The operators here work on memberships instead, so
-a long member list costs no more than its length.
+A group of n members implies n * (n - 1) links. The operators here work on memberships instead, and
+list only those of a member's links that its largest group does not account for.
 """
 
 from __future__ import annotations

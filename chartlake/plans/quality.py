@@ -101,7 +101,7 @@ def completeness_grid(
 def contradicted_trends(chart: DataFrame) -> DataFrame:
     """Chart rows whose trend label differs from what their rank a week earlier calls for.
 
-    Rows whose region has no chart a week earlier cannot be judged and are left out.
+    Rows whose region has no chart a week earlier cannot be checked and are left out.
     """
     dated = chart.where("week_date IS NOT NULL")
     week_after = F.date_add("week_date", DAYS_PER_WEEK).alias("week_date")

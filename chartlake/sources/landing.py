@@ -8,7 +8,11 @@ from chartlake import schemas
 from chartlake.sources.storage import StoragePath
 
 # A backlog is worked off in batches of at most this size, so that a stop loses little work.
-MAX_BATCH_BYTES = 64 * 2**30
+BATCH_BYTES_SETTING = "spark.chartlake.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 2**40
+
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
 
 class Landing:
@@ -23,15 +27,16 @@ class Landing:
         schema = schemas.struct(schemas.DELIVERED[name])
         return self.spark.read.schema(schema).parquet(self._path(name).uri)
 
-    def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The data set as a stream that picks up each file once, as it arrives."""
         path = self._path(name)
         if path.is_file():
             # The file source refuses a plain file, but takes a pattern that matches only that file.
             path = self.folder / f"{{{name}.parquet}}"
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         return (
             self.spark.readStream.schema(schemas.struct(schemas.DELIVERED[name]))
-            .option("maxBytesPerTrigger", max_batch_bytes)
+            .options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
             .parquet(path.uri)
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from chartlake.functions import rules
 from chartlake.functions.dates import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, utc_date
 from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import top_per_group
+from chartlake.operators.staging import materialize
 from chartlake.plans import silver
 from chartlake.plans.markets import is_covered
 from chartlake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
@@ -96,7 +98,9 @@ class HourlyWindows(LiveAggregate):
     def __init__(self, lake: Lakehouse, horizon: str | None = None) -> None:
         keys = {"window_start": TIMESTAMP, "track_id": STRING, "region": STRING}
         sums = dict.fromkeys(("total_events", "stream_count", "duration_sec"), BIGINT)
-        super().__init__(lake, TotalsTable(lake, "hourly_windows", keys=keys, sums=sums))
+        # With a batch every ten seconds, this ends in about two folders per day.
+        totals = TotalsTable(lake, "hourly_windows", keys=keys, sums=sums, longest_span=4096)
+        super().__init__(lake, totals)
         self._horizon = horizon
 
     def contributions(self, rows: DataFrame) -> DataFrame:
@@ -246,7 +250,12 @@ class DominantGenres(PublishedAggregate):
             TotalsTable(lake, "genre_streams", keys=keys, sums=sums),
             PublishedTable(lake, "dominant_genres", {**keys, **sums, "share": DOUBLE}),
         )
-        self._genres = tracks.select("track_id", "track_genre").where("track_genre IS NOT NULL")
+        self._tracks = tracks
+
+    @cached_property
+    def _genres(self) -> DataFrame:
+        """A copy for this run, so that the track table can be replaced while the stream goes on."""
+        return materialize(self._tracks.select("track_id", "track_genre").dropna())
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         return rows.where(rules.IS_STREAM).select("region", "track_id")

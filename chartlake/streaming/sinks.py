@@ -25,6 +25,13 @@ SEED_BATCH = -1
 _MAX_BATCHES = 2**30
 
 
+class StaleCheckpointError(RuntimeError):
+    """A stream is behind its own table, as after the loss of its checkpoint."""
+
+    def __init__(self, folder: StoragePath, batch_id: int) -> None:
+        super().__init__(f"{folder} holds batches after {batch_id} that the checkpoint lacks")
+
+
 class BatchTable:
     """An append-only table with one ``batch_id=<n>`` folder per batch."""
 
@@ -47,6 +54,8 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, replacing those of an earlier attempt at the same batch."""
+        if self._batch_folder(batch_id + 1).is_complete():
+            raise StaleCheckpointError(self._folder, batch_id)
         rows = rows.selectExpr(*self._schema.names)
         arranged = self._layout.arranged(rows) if self._layout else rows
         self._lake.writer(arranged, self._layout).save(self._batch_folder(batch_id).uri)
@@ -122,7 +131,9 @@ class TotalsTable:
     rows. To keep the folders few, every ``fan_in``-th batch absorbs the folders since the last
     such batch, every ``fan_in ** 2``-th absorbs those in turn, and so on.
 
-    ``retain`` may drop totals that can no longer matter; it is applied when folders are absorbed.
+    Where old keys do not recur, as with time windows, absorbing saves nothing in the long run, and
+    ``longest_span`` stops it at that many batches per folder. ``retain`` may drop totals that can
+    no longer matter; it is applied when folders are absorbed.
     """
 
     def __init__(
@@ -135,15 +146,18 @@ class TotalsTable:
         maxima: schemas.Columns | None = None,
         retain: Callable[[DataFrame], DataFrame] | None = None,
         fan_in: int = 16,
+        longest_span: int = _MAX_BATCHES,
     ) -> None:
         self.name = name
         self._lake = lake
+        self._folder = lake.folder / name
         self._keys = list(keys)
         self._schema = schemas.struct({**keys, **sums, **(maxima or {})})
         self._aggregates = [f"sum({column}) AS {column}" for column in sums]
         self._aggregates += [f"max({column}) AS {column}" for column in maxima or {}]
         self._retain = retain or (lambda totals: totals)
         self._fan_in = fan_in
+        self._longest_span = longest_span
         self._created: dict[_Span, CreatedFolder] = {}
 
     def seed(self, initial_rows: Callable[[], DataFrame]) -> None:
@@ -153,6 +167,8 @@ class TotalsTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, which have this table's columns, to the totals."""
+        if any(written.last > batch_id for written in self._spans()):
+            raise StaleCheckpointError(self._folder, batch_id)
         span = self._span_ending_with(batch_id)
         rows = rows.selectExpr(*self._schema.names)
         if span.first < span.last:
@@ -173,13 +189,13 @@ class TotalsTable:
 
     def _span_ending_with(self, batch_id: int) -> _Span:
         ordinal, length = batch_id - SEED_BATCH + 1, 1
-        while ordinal % (length * self._fan_in) == 0:
-            length *= self._fan_in
+        while ordinal % (longer := length * self._fan_in) == 0 and longer <= self._longest_span:
+            length = longer
         return _Span(batch_id - length + 1, batch_id)
 
     def _spans(self, before: int | None = None) -> list[_Span]:
         """The complete folders that no other has absorbed, the latest first."""
-        names = (self._lake.folder / self.name).complete_children()
+        names = self._folder.complete_children()
         written = (_Span(*map(int, name.partition("=")[2].split("_"))) for name in names)
         spans = []
         for span in sorted(written, key=lambda span: (-span.last, span.first)):
@@ -194,7 +210,7 @@ class TotalsTable:
             self._created.pop(span).remove()
 
     def _span_folder(self, span: _Span) -> StoragePath:
-        return self._lake.folder / self.name / f"batches={span.first}_{span.last}"
+        return self._folder / f"batches={span.first}_{span.last}"
 
     def _load(self, spans: list[_Span]) -> DataFrame:
         return self._lake.load(self._schema, *map(self._span_folder, spans))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -12,12 +13,20 @@ import pytest
 from chartlake.jobs import live, model
 from chartlake.jobs.registry import JOBS, jobs_of
 from chartlake.schemas import BIGINT
-from chartlake.sources.landing import Landing
+from chartlake.sources.landing import BATCH_BYTES_SETTING
 from chartlake.streaming.aggregates import TrackSummary
 from chartlake.streaming.ingest import LivePath, MessageIngest
-from chartlake.streaming.sinks import BatchTable, PublishedTable, TotalsTable
+from chartlake.streaming.sinks import BatchTable, PublishedTable, StaleCheckpointError, TotalsTable
 from tests.awkward import RUN_DAY, awkward_delivery
-from tests.support import assert_same_rows, rows_of, run_ahead, stated, stopped_at, write_delivery
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    run_ahead,
+    settings,
+    stated,
+    stopped_at,
+    write_delivery,
+)
 
 # The data set that a job reads as a stream, if it is not ``live_events``.
 STREAMED = {
@@ -69,11 +78,31 @@ def test_restarts_and_a_repeated_batch_change_nothing(interrupted, name):
 def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, lake, deliver):
     events = awkward_delivery(seed=3)["live_events"]
     source, *_ = [deliver(live_events=events[part::3]) for part in range(3)]
-    stream = Landing(spark, source).stream("live_events", max_batch_bytes=1)
-    assert_same_rows(TrackSummary(lake).run(stream), stated(source, "live_summary_stream"))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        summary = live.live_summary_stream(spark, source, lakehouse=lake)
+    assert_same_rows(summary, stated(source, "live_summary_stream"))
     assert len((lake.folder / "streaming_summary").complete_children()) == 3
 
 
+def test_a_file_is_picked_up_however_old_it_is(spark, lake, deliver):
+    live.live_measures_stream(spark, deliver(live_events=[stream_event("a", 0)]), lakehouse=lake)
+    source = deliver(live_events=[stream_event("b", 0)])
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(max(Path(source).glob("live_events.parquet/*")), (a_year_ago, a_year_ago))
+    measures = live.live_measures_stream(spark, source, lakehouse=lake)
+    assert rows_of(measures, "live_streams") == [(2,)]
+
+
+def test_a_stream_that_starts_over_cannot_garble_its_tables(spark, lake):
+    appended = BatchTable(lake, "numbers", {"id": BIGINT})
+    summed = TotalsTable(lake, "totals", keys={}, sums={"id": BIGINT})
+    for write in (appended.append, summed.add):
+        write(spark.range(1), 0)
+        write(spark.range(1), 1)
+        with pytest.raises(StaleCheckpointError):
+            write(spark.range(1), 0)
+
+
 def test_store_and_summary_agree_after_a_stop_between_their_writes(spark, lake, awkward):
     with stopped_at(TrackSummary, "add_batch", lambda *_: True, after=False):
         live.live_path_end_to_end(spark, awkward, lakehouse=lake)
@@ -163,3 +192,11 @@ def test_totals_stay_exact_while_their_folders_are_combined(frame, lake):
             table.add(rows, batch_id)
         assert rows_of(open_table().read()) == [(None, 2 ** (batch_id + 1) - 1, batch_id)]
     assert len((lake.folder / "totals").complete_children()) < 12
+
+
+def test_folders_are_combined_up_to_the_longest_span(spark, lake):
+    table = TotalsTable(lake, "totals", keys={}, sums={"id": BIGINT}, fan_in=2, longest_span=2)
+    for batch_id in range(3):
+        table.add(spark.range(2), batch_id)
+    assert rows_of(table.read()) == [(3,)]
+    assert "batches=1_2" in (lake.folder / "totals").complete_children()
