@@ -25,6 +25,12 @@ MOOD = """CASE
     ELSE 'Melancholic'
 END"""
 
+# The first day of an artist's latest release month; null if there is no such month.
+RELEASE_DATE = """CASE
+    WHEN latest_release_year BETWEEN 1000 AND 9999 AND latest_release_month BETWEEN 1 AND 12
+    THEN make_date(latest_release_year, latest_release_month, 1)
+END"""
+
 # Conditions on artists, tracks and chart entries.
 IS_VERIFIED = "coalesce(avg_popularity > 80, false)"
 IS_INACTIVE = "months_since_release >= 12"
@@ -45,6 +51,12 @@ END"""
 IS_STREAM = "event_type = 'stream'"
 IS_COMPLETED_STREAM = f"{IS_STREAM} AND completed"
 
+# The labels that charts and players are expected to send.
+TRENDS = ("MOVE_UP", "MOVE_DOWN", "SAME_POSITION", "NEW_ENTRY")
+EVENT_TYPES = ("stream", "skip", "add_to_playlist", "share")
+PLATFORMS = ("mobile", "desktop", "tablet")
+PLAY_SOURCES = ("mobile", "desktop", "smart_speaker")
+
 # Limits that the definitions rest on.
 MIN_MONTHLY_LISTENERS = 10_000
 DAYS_PER_MONTH = 30

@@ -71,3 +71,8 @@ def track_dimension_build(
     best = catalog_dedup(spark, source)
     tracks = catalog.track_table(best, catalog.artist_ids(best))
     return Lakehouse.at(spark, lakehouse).store("bronze_tracks", tracks)
+
+
+def artist_tier_changes(spark: SparkSession, source: str) -> DataFrame:
+    """List when artists changed their listener tier, which moves their streams in every report."""
+    return catalog.tier_changes(Landing(spark, source).read("artist_reports"))

@@ -30,6 +30,21 @@ def orphan_key_check(spark: SparkSession, source: str) -> DataFrame:
     return quality.orphan_report(Landing(spark, source).read)
 
 
+def value_rule_check(spark: SparkSession, source: str) -> DataFrame:
+    """Count the missing and implausible values that the silver layer lets pass without a word."""
+    landing = Landing(spark, source)
+    return union_all(
+        quality.value_report(landing.read(name), name, expected)
+        for name, expected in quality.expected_values().items()
+    )
+
+
+def live_name_audit(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
+    """Find the events that name a track unlike the catalog, and so split its live summary."""
+    layers = Layers(spark, source, **options)
+    return quality.misnamed_events(layers["live_snapshot"], layers["bronze_tracks"])
+
+
 def region_allow_list_check(
     spark: SparkSession, source: str, *, lakehouse: Location = None
 ) -> DataFrame:

@@ -6,8 +6,8 @@ list only those of a member's links that its largest group does not account for.
 
 from __future__ import annotations
 
-import math
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,9 +70,10 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     shares = flows.payouts.where("is_own").selectExpr(
         "member", "strength", "1 / strength AS share", "1 / strength AS previous"
     )
+    momenta = _momenta(damping)
     for _ in range(_MAX_PASSES):
-        for _ in range(_STEPS_PER_PASS):
-            shares = flows.step(shares, damping)
+        for momentum in islice(momenta, _STEPS_PER_PASS):
+            shares = flows.step(shares, damping, momentum)
         shares = materialize(shares)
         if shares.where(f"abs(share - previous) > {tolerance}D * abs(share)").isEmpty():
             break
@@ -154,18 +155,16 @@ class _Flows(NamedTuple):
         ]
         return cls(*materialize_all([union_all(payments), union_all(payouts)]))
 
-    def step(self, shares: DataFrame, damping: float) -> DataFrame:
+    def step(self, shares: DataFrame, damping: float, momentum: float) -> DataFrame:
         """The next ``share`` of each member: its score per unit of its links' total ``strength``.
 
-        Links run both ways, which allows second-order Richardson iteration (Golub and Varga,
-        1961). By overshooting from the ``previous`` share it needs a third of the usual steps.
+        The move from the ``previous`` share to that of a plain step is stretched by ``momentum``.
         """
         pooled = (
             lookup(self.payments, shares, "member")
             .groupBy("group")
             .agg(F.expr("sum(share) AS share"), F.expr("sum(previous) AS previous"))
         )
-        momentum = 2 / (1 + math.sqrt(1 - damping**2))
         plain = f"({1 - damping}D + {damping}D * sum(weight * share)) / strength"
         overshot = f"{momentum}D * {plain} - {momentum - 1}D * sum(if(is_own, previous, 0))"
         return (
@@ -175,6 +174,18 @@ class _Flows(NamedTuple):
         )
 
 
+def _momenta(damping: float) -> Iterator[float]:
+    """The weights of Chebyshev iteration (Golub and Varga, 1961), which two-way links allow.
+
+    It needs a third of the usual steps. Rounding lets the later steps share their compiled code.
+    """
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield round(weight, 4)
+
+
 def _group_id(members: Column) -> Column:
     """A 128-bit digest that stands for a sorted array of members."""
     return F.unhex(F.md5(F.to_json(members))).alias("group")

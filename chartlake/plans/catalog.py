@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import rules
+from chartlake.functions.dates import utc_date
 from chartlake.functions.text import credited_names, format_artist_id, lead_name, strip
 from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import first_per_key, with_position, with_position_among_few
@@ -50,15 +51,32 @@ def credits(catalog: DataFrame) -> DataFrame:
     return catalog.select("*", pieces).withColumn("credit_no", F.expr("credit_no + 1L"))
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """Per stripped ``artist_name``, the audience figures of its most recent report."""
+def latest_reports(reports: DataFrame, *per: str) -> DataFrame:
+    """Per stripped ``artist_name`` and ``per`` column, the figures of the most recent report."""
+    keys = ["artist_name", *per]
     named = reports.withColumn("artist_name", strip("artist_name")).dropna(subset=["artist_name"])
-    latest = first_per_key(named, ["artist_name"], [F.desc("reported_at"), F.desc("report_id")])
+    latest = first_per_key(named, keys, [F.desc("reported_at"), F.desc("report_id")])
     estimate = F.col("listener_estimate")
     listeners = F.when(estimate < rules.MIN_MONTHLY_LISTENERS, rules.MIN_MONTHLY_LISTENERS)
     listeners = listeners.otherwise(estimate.try_cast("bigint"))
-    figures = latest.withColumn("monthly_listeners", listeners)
-    return figures.select("artist_name", *AUDIENCE_COLUMNS)
+    return latest.withColumn("monthly_listeners", listeners).select(*keys, *AUDIENCE_COLUMNS)
+
+
+def tier_changes(reports: DataFrame) -> DataFrame:
+    """The UTC days whose last listener estimate puts an artist in another tier than before.
+
+    Reports are reduced to one per day first, so an artist's series is no longer than the calendar.
+    """
+    estimates = reports.where("listener_estimate IS NOT NULL")
+    dated = estimates.withColumn("report_date", utc_date("reported_at"))
+    over_time = Window.partitionBy("artist_name").orderBy("report_date")
+    return (
+        latest_reports(dated, "report_date")
+        .select("artist_name", "report_date", "monthly_listeners")
+        .withColumn("listener_tier", F.expr(rules.LISTENER_TIER))
+        .withColumn("previous_tier", F.lag("listener_tier").over(over_time))
+        .where("artist_name != '' AND listener_tier != previous_tier")
+    )
 
 
 def with_artist_ids(artists: DataFrame) -> DataFrame:

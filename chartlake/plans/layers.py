@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
@@ -17,6 +18,8 @@ from chartlake.plans import gold, periods, silver
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
 
+log = logging.getLogger(__name__)
+
 # The day on which the age of releases is measured unless a job is given another. It is fixed, so
 # that results can be reproduced; scheduled runs pass their own date.
 DEFAULT_RUN_DATE = date(2025, 7, 7)
@@ -57,6 +60,8 @@ class Layers:
             elif self._is_stored(name):
                 self._tables[name] = self._lake.read(name)
             else:
+                if self._lake is not None:
+                    log.info("deriving %s, which %s does not hold", name, self._lake.folder)
                 self._tables[name] = self.derive(name)
         return self._tables[name]
 

@@ -1,8 +1,8 @@
-"""Data quality checks: keys, regions, completeness, labels and what joins lose."""
+"""Data quality checks: keys, values, regions, completeness, labels and what joins lose."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import rules
-from chartlake.functions.dates import DAYS_PER_WEEK
+from chartlake.functions.dates import DAYS_PER_WEEK, parse_date, parse_utc_time
 from chartlake.functions.numbers import sum_or_zero
 from chartlake.operators.joins import lookup, union_all
 from chartlake.operators.keys import orphans, repeated_keys
@@ -56,6 +56,63 @@ def orphan_report(table: Callable[[str], DataFrame]) -> DataFrame:
     )
 
 
+def expected_values() -> dict[str, dict[str, Column]]:
+    """Per delivered data set and column, the condition that its values should meet."""
+    return {
+        "artists": {
+            "monthly_listeners": F.col("monthly_listeners") >= rules.MIN_MONTHLY_LISTENERS,
+            "latest_release_month": F.isnotnull(F.expr(rules.RELEASE_DATE)),
+        },
+        "tracks": {
+            "popularity": F.col("popularity").between(0, 100),
+            "duration_ms": F.col("duration_ms") > 0,
+            **{name: F.col(name).between(0, 1) for name in ("danceability", "energy", "valence")},
+        },
+        "chart_history": {
+            "week_date": F.weekday(parse_date(F.col("week_date"))) == 0,
+            "rank": F.col("rank") >= 1,
+            "streams": F.col("streams") > 0,
+            "trend": F.col("trend").isin(*rules.TRENDS),
+        },
+        "batch_events": {
+            "timestamp": F.isnotnull(parse_utc_time(F.col("timestamp"))),
+            "stream_count": F.col("stream_count") > 0,
+            "source": F.col("source").isin(*rules.PLAY_SOURCES),
+        },
+        "live_events": {
+            "event_type": F.col("event_type").isin(*rules.EVENT_TYPES),
+            "platform": F.col("platform").isin(*rules.PLATFORMS),
+            "stream_duration_sec": F.col("stream_duration_sec") >= 0,
+        },
+    }
+
+
+def value_report(rows: DataFrame, source_table: str, expected: Mapping[str, Column]) -> DataFrame:
+    """Per checked column, from one pass: the rows that lack a value, and those with a bad one."""
+    findings = (
+        F.struct(
+            F.lit(source_table).alias("source_table"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("missing_values"),
+            F.count_if(F.isnotnull(column) & ~condition.eqNullSafe(True)).alias("bad_values"),
+        )
+        for column, condition in expected.items()
+    )
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def misnamed_events(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each pair of names that events give a known track, if it is not the catalog's pair."""
+    sent = events.groupBy("track_id", "track_name", "artist_name").agg(F.count("*").alias("events"))
+    listed = tracks.selectExpr(
+        "track_id", "track_name AS catalog_track_name", "primary_artist AS catalog_artist_name"
+    )
+    return lookup(sent, listed, "track_id").where(
+        "NOT (track_name <=> catalog_track_name AND artist_name <=> catalog_artist_name)"
+    )
+
+
 def region_counts(rows: DataFrame, source_table: str, is_allowed: Column) -> DataFrame:
     """The rows per region value of a table, and whether that value is allowed."""
     return (

@@ -15,18 +15,13 @@ from chartlake.functions import rules
 from chartlake.functions.dates import parse_date, parse_utc_time, utc_date, utc_hour
 from chartlake.functions.numbers import nearest_quotient
 
-_RELEASE_DATE = """CASE
-    WHEN latest_release_year BETWEEN 1000 AND 9999 AND latest_release_month BETWEEN 1 AND 12
-    THEN make_date(latest_release_year, latest_release_month, 1)
-END"""
-
 
 def artists(bronze: DataFrame, run_date: date) -> DataFrame:
     """Add the latest release's date, its age on ``run_date`` in months, and the listener tier."""
     days = F.expr(f"datediff(DATE '{run_date.isoformat()}', latest_release_date)")
     months = nearest_quotient(days * 10, rules.DAYS_PER_MONTH) / 10
     return (
-        bronze.withColumn("latest_release_date", F.expr(_RELEASE_DATE))
+        bronze.withColumn("latest_release_date", F.expr(rules.RELEASE_DATE))
         .withColumn("months_since_release", months)
         .withColumn("listener_tier", F.expr(rules.LISTENER_TIER))
         .drop("latest_release_year", "latest_release_month")
