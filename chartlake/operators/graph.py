@@ -25,11 +25,13 @@ _MAX_PASSES = 100
 def connected_components(groups: DataFrame) -> DataFrame:
     """Label each ``member`` of the arrays in ``members`` with an arbitrary id of its ``component``.
 
-    Every pass merges each node into one of its neighbours, chosen by a hash, which shrinks any
-    graph by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). The
-    number of passes therefore grows with the logarithm of a chain's length, not with the length.
+    Every pass merges each node into a nearby one, chosen by a hash, which shrinks any graph by a
+    constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). The number of passes
+    therefore grows with the logarithm of a chain's length, not with the length.
     """
-    stars = groups.select(F.array_min("members").alias("hub"), F.explode("members").alias("member"))
+    # In one select with the explode, the hub would be searched again for every member.
+    with_hubs = groups.withColumn("hub", F.array_min("members"))
+    stars = with_hubs.select("hub", F.explode("members").alias("member"))
     edges = materialize(_distinct_edges(stars, "hub", "member"))
     merges = []
     for seed in count():
@@ -198,11 +200,16 @@ def _distinct_edges(pairs: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``target`` with the lowest hash among itself and its neighbours."""
+    """For each ``node``, the ``target`` with the lowest hash within two links of it.
+
+    With the second link, all partners of a hub agree on one target.
+    """
 
     def ranked(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
 
     lowest = F.least(F.min(ranked("neighbour")), ranked("node"))
     each_way = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
-    return each_way.groupBy("node").agg(lowest["name"].alias("target"))
+    within_one = each_way.groupBy("node").agg(lowest).toDF("neighbour", "lowest")
+    within_two = lookup(each_way, within_one, "neighbour")
+    return within_two.groupBy("node").agg(F.min("lowest")["name"].alias("target"))

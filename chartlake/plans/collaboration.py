@@ -19,7 +19,8 @@ def streams_by_role(catalog: DataFrame, chart: DataFrame) -> DataFrame:
     roles = (
         catalog.select("track_id", credited_names("artists").alias("names"))
         .join(track_streams, "track_id")
-        .selectExpr("streams", "names[0] AS lead", "explode(array_distinct(names)) AS artist_name")
+        .selectExpr("streams", "names[0] AS lead", "array_distinct(names) AS names")
+        .select("streams", "lead", F.explode("names").alias("artist_name"))
         .where("artist_name != ''")
     )
     is_lead = F.col("artist_name") == F.col("lead")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from chartlake.session import build_session
 from chartlake.sources.lakehouse import Lakehouse
 from tests.awkward import awkward_delivery
-from tests.support import MANY_TASKS, settings, write_delivery
+from tests.support import MANY_TASKS, SMALL_SESSION, settings, write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -24,12 +24,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "chartlake-tests",
         {
+            **SMALL_SESSION,
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*, 2]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone far from UTC and off the full hour, to show that no result depends on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -21,6 +21,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from chartlake import schemas
 from chartlake.jobs.registry import statement
 
+# Settings for a quiet local session that runs very many tiny tasks.
+SMALL_SESSION = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Settings under which small inputs are spread over several tasks, as large ones are.
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

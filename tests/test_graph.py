@@ -68,6 +68,8 @@ def test_a_long_member_list_is_not_expanded_into_pairs(frame):
     groups = [("all", crowd), *((name, [name, f"friend of {name}"]) for name in crowd)]
     counts = graph.partner_counts(frame(SCHEMA, groups)).groupBy("partners").count()
     assert rows_of(counts) == [(1, 30_000), (30_000, 30_000)]
+    sizes = graph.connected_components(frame(SCHEMA, groups)).groupBy("component").count()
+    assert rows_of(sizes, "count") == [(60_000,)]
 
 
 def test_components_follow_long_chains(frame):

@@ -19,7 +19,7 @@ import pytest
 from chartlake.jobs.registry import JOBS
 from chartlake.session import build_session
 from tests.awkward import MARKETS, MONDAYS, RUN_DAY
-from tests.support import MANY_TASKS, write_delivery
+from tests.support import MANY_TASKS, SMALL_SESSION, write_delivery
 
 ROWS = 36_000
 FILES = 6
@@ -50,14 +50,11 @@ CHECKED = [
 ]
 
 MINIATURE_CLUSTER = {
+    **SMALL_SESSION,
     **MANY_TASKS,
     "spark.master": "local[8]",
-    "spark.driver.memory": "3g",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "24",
     "spark.shuffle.compress": "false",
-    "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.sql.files.maxRecordsPerFile": str(ROWS // 3 // FILES),
     # One file per task, as with files of a realistic size.
     "spark.sql.files.maxPartitionBytes": "4m",
@@ -68,6 +65,7 @@ MINIATURE_CLUSTER = {
     "spark.sql.maxPlanStringLength": "100",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",
+    "spark.eventLog.includeTaskMetricsAccumulators": "false",
     "spark.eventLog.rolling.enabled": "false",
 }
 
