@@ -39,18 +39,10 @@ def live_path_end_to_end(
 
 
 def live_dedup_stream(
-    spark: SparkSession,
-    source: str,
-    *,
-    lakehouse: Location = None,
-    continuous: bool = False,
-    horizon: str | None = None,
+    spark: SparkSession, source: str, *, lakehouse: Location = None, continuous: bool = False
 ) -> DataFrame:
-    """Append each live event to ``unique_events`` once, however often it is delivered.
-
-    See ``first_deliveries`` for what a ``horizon`` trades for bounded state.
-    """
-    unique = first_deliveries(_events(spark, source), horizon)
+    """Append each live event to ``unique_events`` once, however often it is delivered."""
+    unique = first_deliveries(_events(spark, source))
     return ingest.append_stream(unique, Lakehouse.at(spark, lakehouse), "unique_events", continuous)
 
 
@@ -80,18 +72,10 @@ def live_measures_stream(
 
 
 def live_hourly_windows_stream(
-    spark: SparkSession,
-    source: str,
-    *,
-    lakehouse: Location = None,
-    continuous: bool = False,
-    horizon: str | None = None,
+    spark: SparkSession, source: str, *, lakehouse: Location = None, continuous: bool = False
 ) -> DataFrame:
-    """Count listening per hour, track and region without redeliveries, correcting for late events.
-
-    See ``first_deliveries`` for what a ``horizon`` trades for bounded state.
-    """
-    windows = aggregates.HourlyWindows(Lakehouse.at(spark, lakehouse), horizon)
+    """Count listening per hour, track and region, each event once, however late it arrives."""
+    windows = aggregates.HourlyWindows(Lakehouse.at(spark, lakehouse))
     return windows.run(_events(spark, source), continuous)
 
 

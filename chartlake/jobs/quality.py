@@ -7,12 +7,11 @@ from functools import partial
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.operators.joins import union_all
 from chartlake.plans import quality
 from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers, Options
-from chartlake.plans.markets import is_covered
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
@@ -50,20 +49,17 @@ def region_allow_list_check(
 ) -> DataFrame:
     """Separate the chart and event rows of covered regions from the rest, and count both.
 
-    Each row goes unchanged to ``<source>_allowed`` or to ``<source>_quarantine``.
+    Each row goes unchanged to table ``<source>_screened``, into its folder ``verdict=allowed`` or
+    ``verdict=quarantined``.
     """
     landing, lake = Landing(spark, source), Lakehouse.at(spark, lakehouse)
-    is_allowed = F.isnotnull("region") & is_covered(landing.read("markets"))
-    sources = {name: landing.read(name) for name in quality.REGIONAL_TABLES}
-    writes = [
-        partial(lake.overwrite, f"{name}_{side}", rows.where(condition))
-        for name, rows in sources.items()
-        for side, condition in {"allowed": is_allowed, "quarantine": ~is_allowed}.items()
-    ]
-    run_concurrently(spark, writes)
-    return union_all(
-        quality.region_counts(rows, name, is_allowed) for name, rows in sources.items()
-    )
+
+    def screen(table: str) -> DataFrame:
+        name = table.removesuffix("_screened")
+        judged = quality.with_region_verdict(landing.read(name), landing.read("markets"))
+        return quality.region_counts(lake.store(table, judged), name)
+
+    return union_all(run_concurrently(spark, [partial(screen, name) for name in schemas.SCREENED]))
 
 
 def chart_completeness_grid(

@@ -47,27 +47,22 @@ def lakehouse_full_refresh(
     lakehouse: Location = None,
     run_date: date = DEFAULT_RUN_DATE,
     csv_path: str | None = None,
-    top_tracks: int | None = None,
 ) -> DataFrame:
     """Rebuild all twelve tables from the raw catalog, the reports, the charts and the play counts.
 
     Returns ``refresh_report``: each table's row count and control total. With a ``csv_path`` the
-    catalog is loaded from CSV files first. ``top_tracks`` narrows it to its most popular tracks.
+    catalog is loaded from CSV files first.
     """
     run = _Refresh(spark, source, lakehouse, run_date)
 
-    def chosen_tracks() -> DataFrame:
-        if csv_path:
-            records = catalog_csv_ingest(spark, source, lakehouse=run.lake, csv_path=csv_path)
-            export = records.withColumnRenamed("line_id", "row_no")
-        else:
-            export = run.layers["raw_tracks"]
-        if top_tracks is None:
-            return catalog.best_rows(export)
-        return catalog.most_popular(export, top_tracks)
+    def export() -> DataFrame:
+        if not csv_path:
+            return run.layers["raw_tracks"]
+        records = catalog_csv_ingest(spark, source, lakehouse=run.lake, csv_path=csv_path)
+        return records.withColumnRenamed("line_id", "row_no")
 
     def write_catalog() -> None:
-        best = materialize(chosen_tracks())
+        best = materialize(catalog.best_rows(export()))
         run.write("bronze_artists", catalog.artist_table(best, run.layers["artist_reports"]))
         run.write("bronze_tracks", catalog.track_table(best, run.layers["bronze_artists"]))
         run.rebuild("silver_artists", "silver_tracks")

@@ -27,21 +27,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     ``distinct_rows`` is 1 for plain copies. Rows with a null in the key are left out.
 
-    Only the key and a 64-bit fingerprint of each row are shuffled. Whole rows are compared just
-    for the keys whose fingerprints differ.
+    The keys are counted first, so whole rows are shuffled only where their key repeats.
     """
     keyed = rows.dropna(subset=list(key)).withColumn("key_value", key_text(key))
-    # The hash skips nulls, so their places are hashed too.
-    fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    differs = F.min(fingerprint) != F.max(fingerprint)
-    repeated = materialize(
-        keyed.groupBy("key_value")
-        .agg(F.count("*").alias("row_count"), differs.alias("differs"))
-        .where("row_count > 1")
-    )
-    versions = lookup(keyed, repeated.where("differs"), "key_value", "left_semi").distinct()
-    return repeated.join(versions.groupBy("key_value").count(), "key_value", "left").selectExpr(
-        "key_value", "row_count", "coalesce(count, 1) AS distinct_rows"
+    repeated = materialize(keyed.groupBy("key_value").count().where("count > 1"))
+    versions = lookup(keyed, repeated, "key_value", "left_semi").groupBy(*keyed.columns).count()
+    return versions.groupBy("key_value").agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
     )
 
 

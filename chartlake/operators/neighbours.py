@@ -46,14 +46,11 @@ def nearest_neighbours(
     axes = [f"x{index}" for index in range(len(features))]
     points = rows.select(key, *features).dropna().toDF("key", *axes)
     total = points.count()
-    blocks = total // block_size
-    if blocks <= 1:
-        blocked = points.selectExpr("*", "0 AS block")
-    else:
-        ordered = with_position(_on_curves(points, axes, curves, seed), ["place", "key"])
-        # Blocks end where curves do and differ by one row at most, so none is too small.
-        block = f"CAST(position - 1 AS DECIMAL(19)) * {blocks} DIV {total}"
-        blocked = ordered.selectExpr("key", *axes, f"{block} AS block")
+    blocks = max(1, total // block_size)
+    ordered = with_position(_on_curves(points, axes, curves, seed), ["place", "key"])
+    # Blocks end where curves do and differ by one row at most, so none is too small.
+    block = f"CAST(position - 1 AS DECIMAL(19)) * {blocks} DIV {total}"
+    blocked = ordered.selectExpr("key", *axes, f"{block} AS block")
 
     # A key has one short list per curve.
     candidates = F.array_distinct(F.flatten(F.collect_list("nearest")))

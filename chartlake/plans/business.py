@@ -14,7 +14,7 @@ from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import exact_quantile
 from chartlake.operators.staging import materialize
 from chartlake.plans import gold
-from chartlake.plans.markets import is_covered
+from chartlake.plans.markets import in_markets
 
 
 def trending_entries(rankings: DataFrame, performance: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def rising_across_regions(
 ) -> DataFrame:
     """Danceable tracks of inactive artists that are rising in several different covered regions."""
     by_region = (
-        recent_chart.where(F.col("is_rising") & is_covered(markets))
+        in_markets(recent_chart.where("is_rising"), markets)
         .groupBy("track_id", "region")
         .agg(
             F.bool_or("is_top10").alias("is_top10"),

@@ -14,8 +14,9 @@ from chartlake.functions.dates import DAYS_PER_WEEK, utc_date
 from chartlake.functions.numbers import percentage, sum_or_zero
 from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import top_per_group
+from chartlake.operators.staging import materialize
 from chartlake.plans import gold
-from chartlake.plans.markets import is_covered, region_names
+from chartlake.plans.markets import in_markets, market_pairs
 
 
 def weeks_apart(weeks: int, column: str, *series: str) -> Column:
@@ -135,34 +136,43 @@ def distinct_weeks(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> D
 def region_overlap(chart: DataFrame, markets: DataFrame) -> DataFrame:
     """For each pair of markets: the tracks they share and where those charted first.
 
-    Each market's counters are its own view of its pairs. The two views of a pair are added up.
+    The chart is reduced to one debut per track and market before markets are compared.
     """
-    regions = region_names(markets)
-    names = F.lit(regions).cast("array<string>")
-    market_no = F.array_position(names, F.col("region")) - 1
-    counters = _debut_counters(chart.withColumn("market", market_no), max(len(regions), 1))
-    views = (
-        markets.select("region", market_no.alias("market"))
-        .join(counters, "market", "left")
-        .select("*", F.posexplode(names).alias("other", "other_region"))
-        .where("market != other")
+    debuts = materialize(
+        in_markets(chart.where("week_date IS NOT NULL"), markets)
+        .groupBy("track_id", "region")
+        .agg(F.min("week_date").alias("debut"))
     )
-    shared = sum_or_zero(F.expr("if(market < other, shared[other], 0)"))
-    return views.groupBy(
-        F.least("region", "other_region").alias("region_a"),
-        F.greatest("region", "other_region").alias("region_b"),
-    ).agg(
-        shared.alias("shared_tracks"),
-        F.try_divide(shared, F.sum("tracks") - shared).alias("overlap"),
-        sum_or_zero(F.expr("if(market < other, earlier[other], 0)")).alias("a_first"),
-        sum_or_zero(F.expr("if(market > other, earlier[other], 0)")).alias("b_first"),
+    sizes = debuts.groupBy("region").count()
+    shared = (
+        debuts.toDF("track_id", "region_a", "debut_a")
+        .join(debuts.toDF("track_id", "region_b", "debut_b"), "track_id")
+        .where("region_a < region_b")
+        .groupBy("region_a", "region_b")
+        .agg(
+            F.expr("count(*) AS shared_tracks"),
+            F.expr("count_if(debut_a < debut_b) AS a_first"),
+            F.expr("count_if(debut_b < debut_a) AS b_first"),
+        )
+    )
+    return (
+        market_pairs(markets)
+        .join(shared, ["region_a", "region_b"], "left")
+        .join(sizes.toDF("region_a", "tracks_a"), "region_a", "left")
+        .join(sizes.toDF("region_b", "tracks_b"), "region_b", "left")
+        .fillna(0)
+        .selectExpr(
+            *("region_a", "region_b", "shared_tracks"),
+            "try_divide(shared_tracks, tracks_a + tracks_b - shared_tracks) AS overlap",
+            *("a_first", "b_first"),
+        )
     )
 
 
 def compile_charts(play_counts: DataFrame, markets: DataFrame, depth: int) -> DataFrame:
     """Each covered region's weekly top ``depth`` from silver play counts, each event once."""
     totals = (
-        play_counts.where(is_covered(markets))
+        in_markets(play_counts, markets)
         .select("event_id", "region", "track_id", "event_date", "stream_count")
         .dropna(subset=["event_date", "stream_count"])
         .distinct()
@@ -190,27 +200,3 @@ def charts_from_streams(events: DataFrame, markets: DataFrame, depth: int) -> Da
 
 def _monday(day: str) -> Column:
     return F.trunc(day, "week").alias("week_date")
-
-
-def _debut_counters(chart: DataFrame, markets: int) -> DataFrame:
-    """Per numbered ``market``: its ``tracks``, and how they compare with each other market's.
-
-    The arrays ``shared`` and ``earlier`` count the tracks that the other market has too, and has
-    later. A track is one row with a debut per market, so comparing within it replaces a self-join.
-    """
-
-    def per_market(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(aggregate.format(n) for n in range(markets))})")
-
-    return (
-        chart.groupBy("track_id")
-        .agg(per_market("min(if(market = {}, week_date, NULL))").alias("debuts"))
-        .selectExpr("debuts", "posexplode(debuts) AS (market, debut)")
-        .where("debut IS NOT NULL")
-        .groupBy("market")
-        .agg(
-            F.count("*").alias("tracks"),
-            per_market("count(debuts[{}])").alias("shared"),
-            per_market("count_if(debut < debuts[{}])").alias("earlier"),
-        )
-    )

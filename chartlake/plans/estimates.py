@@ -12,7 +12,7 @@ from chartlake.functions.dates import enclosing_periods, utc_date
 from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
 from chartlake.plans import gold
-from chartlake.plans.markets import is_covered
+from chartlake.plans.markets import in_markets
 
 # An estimated quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 1000
@@ -89,7 +89,7 @@ def heavy_tracks(events: DataFrame, markets: DataFrame, min_share: float) -> Dat
     tracked = math.ceil(4 / error)
     frequent = F.expr(f"approx_top_k(track_id, {most_that_can_pass}, {tracked})")
     return (
-        events.where(F.expr(rules.IS_STREAM) & is_covered(markets))
+        in_markets(events.where(rules.IS_STREAM), markets)
         .groupBy("region")
         .agg(F.count("*").alias("region_streams"), frequent.alias("frequent"))
         .selectExpr("region", "inline(frequent) AS (track_id, estimated_streams)", "region_streams")

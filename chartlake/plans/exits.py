@@ -11,7 +11,7 @@ from chartlake.functions.dates import DAYS_PER_WEEK
 from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
 from chartlake.plans.charts import weeks_apart
-from chartlake.plans.markets import is_covered
+from chartlake.plans.markets import in_markets
 
 # Ranks are cut into this many bands of a chart's depth, so that charts of any depth compare.
 _BANDS = 25
@@ -30,9 +30,11 @@ def exit_probabilities(chart: DataFrame, markets: DataFrame) -> DataFrame:
 
     The latest chart is held out, so the result can be scored against it. Only its date is used.
     """
-    dated = chart.where(is_covered(markets)).where("week_date IS NOT NULL")
-    charts = materialize(_earlier_charts(dated))
-    entries = dated.groupBy("region", "track_id", "week_date").agg(F.min("rank").alias("rank"))
+    dated = in_markets(chart, markets).where("week_date IS NOT NULL")
+    entries = materialize(
+        dated.groupBy("region", "track_id", "week_date").agg(F.min("rank").alias("rank"))
+    )
+    charts = materialize(_earlier_charts(entries))
 
     examples = _described(entries, charts).where("has_successor")
     probability = _fit(examples.withColumn("label", F.expr("double(next_rank IS NULL)")))
@@ -46,12 +48,12 @@ def exit_probabilities(chart: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_charts(dated: DataFrame) -> DataFrame:
+def _earlier_charts(entries: DataFrame) -> DataFrame:
     """One row per chart before the latest date: its ``depth`` and how it may be used.
 
     A chart whose successor was never delivered teaches nothing, as all its entries seem to leave.
     """
-    charts = dated.groupBy("region", "week_date").agg((2 * F.avg("rank")).alias("depth"))
+    charts = entries.groupBy("region", "week_date").agg((2 * F.avg("rank")).alias("depth"))
     days_to_latest = F.datediff(charts.agg(F.max("week_date")).scalar(), "week_date")
     return (
         charts.withColumn("days_to_latest", days_to_latest)

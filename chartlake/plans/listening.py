@@ -16,7 +16,7 @@ from chartlake.functions.dates import DAYS_PER_WEEK, utc_date
 from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.staging import materialize
-from chartlake.plans.markets import is_covered
+from chartlake.plans.markets import in_markets
 
 # The counting column for each type of player event.
 EVENT_TYPE_COUNTS = {
@@ -71,7 +71,7 @@ def hits_off_chart(
 ) -> DataFrame:
     """Each covered region's ``count`` most streamed tracks that its current chart lacks."""
     pair = ["region", "track_id"]
-    covered = streams.where(is_covered(markets))
+    covered = in_markets(streams, markets)
     played = covered.groupBy(*pair).agg(F.count("*").alias("live_streams"))
     missed = without_keys(played, current_chart, pair)
     top = top_per_group(missed, ["region"], [F.desc("live_streams"), "track_id"], count)

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# More markets than there are countries means that the wrong table was passed.
-MAX_MARKETS = 500
+from chartlake.operators.joins import lookup
+from chartlake.operators.ranking import with_position
 
 
-def region_names(markets: DataFrame) -> list[str]:
-    """The markets' regions in code point order."""
-    found = markets.select("region").take(MAX_MARKETS + 1)
-    if len(found) > MAX_MARKETS:
-        raise ValueError(f"expected at most {MAX_MARKETS} markets")
-    return sorted({row.region for row in found})
+def in_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """The rows whose ``region`` is exactly that of a market."""
+    return lookup(rows, markets.select("region"), "region", "left_semi")
 
 
-def is_covered(markets: DataFrame) -> Column:
-    """Whether a row's ``region`` is exactly that of a market.
-
-    Unlike a join on so few keys, a list of values never needs a shuffle, and it reaches the scan.
-    """
-    return F.col("region").isin(region_names(markets))
+def market_pairs(markets: DataFrame) -> DataFrame:
+    """Every two different markets, ``region_a`` before ``region_b`` in code point order."""
+    numbered = with_position(markets.select("region"), ["region"])
+    later = numbered.where("position > 1").selectExpr(
+        "region AS region_b", "explode(sequence(1, position - 1)) AS position"
+    )
+    return lookup(later, numbered, "position").selectExpr("region AS region_a", "region_b")

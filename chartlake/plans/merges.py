@@ -51,12 +51,12 @@ def merge_artists(stored: DataFrame, reports: DataFrame) -> DataFrame:
 
 def undated_updates(updates: DataFrame) -> DataFrame:
     """The chart updates that name no slot, because their date is not valid."""
-    return BY_CHART_MONTH.dated(updates).where("chart_month IS NULL").drop("chart_month")
+    return BY_CHART_MONTH.filed(updates).where("chart_month IS NULL").drop("chart_month")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The last published update of each slot, with its ``chart_month``."""
-    dated = BY_CHART_MONTH.dated(updates).where("chart_month IS NOT NULL")
+    dated = BY_CHART_MONTH.filed(updates).where("chart_month IS NOT NULL")
     return first_per_key(dated, SLOT, [F.desc("update_id")])
 
 
@@ -104,7 +104,7 @@ def unseen_events(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     known = lookup(stored.select("event_id"), queued, "event_id", "left_semi")
     first_copies = first_per_key(accepted, ["event_id"], ["message_id"])
     unseen = without_keys(first_copies, known, ["event_id"])
-    return BY_EVENT_DATE.dated(unseen.select(*schemas.PLAYER_EVENT))
+    return BY_EVENT_DATE.filed(unseen.select(*schemas.PLAYER_EVENT))
 
 
 def store_contents(store: DataFrame, added: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from chartlake.functions.numbers import sum_or_zero
 from chartlake.operators.joins import lookup, union_all
 from chartlake.operators.keys import orphans, repeated_keys
 from chartlake.operators.staging import materialize
+from chartlake.plans.markets import in_markets
 
 # Check name: the table and the columns that should identify its rows.
 UNIQUE_KEYS = {
@@ -36,9 +37,6 @@ FOREIGN_KEYS = (
     ("live_events", "artist_name", "artists"),
 )
 
-# The tables whose rows should all belong to covered regions.
-REGIONAL_TABLES = ("chart_history", "batch_events", "live_events")
-
 
 def repeated_key_report(check: str, table: Callable[[str], DataFrame]) -> DataFrame:
     """Every value of one of the ``UNIQUE_KEYS`` that several rows hold."""
@@ -113,18 +111,17 @@ def misnamed_events(events: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def region_counts(rows: DataFrame, source_table: str, is_allowed: Column) -> DataFrame:
+def with_region_verdict(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add the ``verdict``: allowed if the region is exactly that of a market, else quarantined."""
+    allowed = markets.selectExpr("region", "'allowed' AS verdict")
+    return lookup(rows, allowed, "region", "left").fillna("quarantined", "verdict")
+
+
+def region_counts(judged: DataFrame, source_table: str) -> DataFrame:
     """The rows per region value of a table, and whether that value is allowed."""
-    return (
-        rows.groupBy("region")
-        .count()
-        .select(
-            F.lit(source_table).alias("source_table"),
-            "region",
-            is_allowed.alias("allowed"),
-            F.col("count").alias("row_count"),
-        )
-    )
+    allowed = (F.col("verdict") == "allowed").alias("allowed")
+    groups = judged.groupBy(F.lit(source_table).alias("source_table"), "region", allowed)
+    return groups.agg(F.count("*").alias("row_count"))
 
 
 def completeness_grid(
@@ -135,8 +132,11 @@ def completeness_grid(
     first_monday = last_monday - timedelta(weeks=weeks - 1)
     mondays = F.sequence(F.lit(first_monday), F.lit(last_monday), F.expr("INTERVAL 1 WEEK"))
     grid = markets.select("region", F.explode(mondays).alias("week_date"))
+    # Valid dates sort alike as text, so the scan can skip the row groups of other weeks.
+    in_period = F.col("week_date").between(first_monday.isoformat(), last_monday.isoformat())
     charts = (
-        bronze_chart.groupBy("region", F.col("week_date").alias("written"), "rank")
+        in_markets(bronze_chart.where(in_period), markets)
+        .groupBy("region", F.col("week_date").alias("written"), "rank")
         .count()
         .groupBy("region", "written")
         .agg(

@@ -27,6 +27,7 @@ _PRIOR_TRACKS = 20
 _MIN_VARIANCE = 1e-9
 
 _TRACKS_PER_PARTITION = 100_000
+_MAX_K_MEANS_STEPS = 1000
 
 
 def similar_tracks(tracks: DataFrame, count: int) -> DataFrame:
@@ -133,11 +134,13 @@ def _fit_centres(tracks: DataFrame, count: int, seed: int, restarts: int) -> lis
         .persist()
     )
     try:
-        estimators = (KMeans(k=count, seed=seed + restart, tol=2e-3) for restart in range(restarts))
-        fits = [partial(estimator.fit, points) for estimator in estimators]
+        k_means = partial(KMeans, k=count, tol=2e-3, maxIter=_MAX_K_MEANS_STEPS)
+        fits = [partial(k_means(seed=seed + restart).fit, points) for restart in range(restarts)]
         models = run_concurrently(tracks.sparkSession, fits)
     finally:
         points.unpersist()
+    if any(model.summary.numIter >= _MAX_K_MEANS_STEPS for model in models):
+        raise RuntimeError(f"k-means did not converge in {_MAX_K_MEANS_STEPS} steps")
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

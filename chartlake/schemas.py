@@ -246,11 +246,18 @@ CALENDAR_DAY = {
     "day": BIGINT,
 }
 
+# The data sets that should hold only covered regions, with each row allowed or quarantined.
+SCREENED: Mapping[str, Columns] = {
+    f"{name}_screened": {**DELIVERED[name], "verdict": STRING}
+    for name in ("chart_history", "batch_events", "live_events")
+}
+
 # Tables that later jobs depend on. Writing one with other types is refused.
 STORED: Mapping[str, Columns] = {
     **BRONZE,
     **SILVER,
     **GOLD,
+    **SCREENED,
     "live_snapshot": PLAYER_EVENT,
     "calendar": CALENDAR_DAY,
     "event_store": PLAYER_EVENT,

@@ -9,27 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import parse_date, utc_date
-from chartlake.schemas import BIGINT, DATE, STRING, Columns
+from chartlake.schemas import BIGINT, DATE, SCREENED, STRING, Columns
 
 
 class Layout(NamedTuple):
-    """One folder per value of the date ``column``, which ``date_of_row`` computes."""
+    """One folder per value of ``column``, mostly a date, which ``folder_of_row`` computes."""
 
     column: str
-    date_of_row: Callable[[], Column]
+    folder_of_row: Callable[[], Column]
     # Stored beside the table's own columns, but shown only to the job that merges into it.
     bookkeeping: Columns
     # Whether there are so many folders that a shuffle is cheaper than a file per task in each.
     gathered: bool
 
-    def dated(self, rows: DataFrame) -> DataFrame:
-        """The rows with the date of their folder."""
-        return rows.withColumn(self.column, self.date_of_row())
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``column`` that names their folder."""
+        return rows.withColumn(self.column, self.folder_of_row())
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows ready to be written. When gathering, Spark splits the dates that are large."""
-        dated = self.dated(rows)
-        return dated.hint("rebalance", self.column) if self.gathered else dated
+        filed = self.filed(rows)
+        return filed.hint("rebalance", self.column) if self.gathered else filed
 
 
 # Rows that no update has touched have neither an ``update_id`` nor a ``change``.
@@ -46,9 +46,11 @@ BY_EVENT_DATE = Layout(
     bookkeeping={"event_date": DATE},
     gathered=True,
 )
+BY_VERDICT = Layout("verdict", lambda: F.col("verdict"), bookkeeping={}, gathered=False)
 
 LAYOUTS = {
     "bronze_chart_history": BY_CHART_MONTH,
     "silver_chart_history": BY_CHART_WEEK,
     "event_store": BY_EVENT_DATE,
+    **dict.fromkeys(SCREENED, BY_VERDICT),
 }

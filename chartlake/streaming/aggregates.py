@@ -14,11 +14,11 @@ from chartlake.operators.joins import lookup
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.staging import materialize
 from chartlake.plans import silver
-from chartlake.plans.markets import is_covered
+from chartlake.plans.markets import in_markets
 from chartlake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.messages import parse_messages
-from chartlake.streaming.dedup import first_deliveries
+from chartlake.streaming.dedup import first_deliveries, first_recent_deliveries
 from chartlake.streaming.runner import run_stream
 from chartlake.streaming.sinks import PublishedTable, TotalsTable
 
@@ -95,13 +95,12 @@ class DailyMeasures(LiveAggregate):
 class HourlyWindows(LiveAggregate):
     """Listening per clock hour, track and region, each event once. Late ones correct their hour."""
 
-    def __init__(self, lake: Lakehouse, horizon: str | None = None) -> None:
+    def __init__(self, lake: Lakehouse) -> None:
         keys = {"window_start": TIMESTAMP, "track_id": STRING, "region": STRING}
         sums = dict.fromkeys(("total_events", "stream_count", "duration_sec"), BIGINT)
         # With a batch every ten seconds, this ends in about two folders per day.
         totals = TotalsTable(lake, "hourly_windows", keys=keys, sums=sums, longest_span=4096)
         super().__init__(lake, totals)
-        self._horizon = horizon
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         events = rows.selectExpr(
@@ -112,7 +111,7 @@ class HourlyWindows(LiveAggregate):
             _one_if(rules.IS_STREAM, "stream_count"),
             "bigint(coalesce(stream_duration_sec, 0)) AS duration_sec",
         )
-        return first_deliveries(events, self._horizon).select(
+        return first_deliveries(events).select(
             F.window("event_timestamp", "1 hour")["start"].alias("window_start"),
             "track_id",
             "region",
@@ -214,11 +213,10 @@ class Leaderboard(PublishedAggregate):
         self._markets, self._size, self._hours = markets, size, hours
 
     def contributions(self, rows: DataFrame) -> DataFrame:
-        counts = F.expr(rules.IS_STREAM) & is_covered(self._markets)
         hour = epoch_hour("event_timestamp").alias("hour")
-        streams = rows.where(counts).select("event_id", "event_timestamp", "region", "track_id")
-        # What is older than the period can never count again, so this horizon loses nothing.
-        counted = first_deliveries(streams, horizon=f"{self._hours} hours").select(
+        covered = in_markets(rows.where(rules.IS_STREAM), self._markets)
+        streams = covered.select("event_id", "event_timestamp", "region", "track_id")
+        counted = first_recent_deliveries(streams, self._hours).select(
             hour, "region", "track_id", F.expr("1L AS stream_count")
         )
         # Events of every kind move the period on.

@@ -44,7 +44,7 @@ class ArtistTotals(LiveAggregate):
 
     def seed(self, history: DataFrame) -> None:
         """Start from the bronze chart history, unless an earlier run has done so."""
-        published = BY_CHART_MONTH.dated(history.selectExpr("*", "bigint(NULL) AS update_id"))
+        published = BY_CHART_MONTH.filed(history.selectExpr("*", "bigint(NULL) AS update_id"))
         self.ledger.seed(lambda: self._bookings(published))
         self.totals.seed(lambda: self.ledger.read_batch(SEED_BATCH))
 

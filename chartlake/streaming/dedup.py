@@ -9,17 +9,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(events: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One row per ``event_id`` of a stream whose redeliveries are exact copies.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """One row per ``event_id`` of a stream whose redeliveries are exact copies, however late.
 
-    By default every id is remembered for good, in the on-disk state store. A ``horizon`` such as
-    ``"30 days"`` bounds that state: older ids are forgotten, and events that old are dropped.
+    Every id is remembered for good, in the on-disk state store.
     """
-    thinned = _without_nearby_copies(events)
-    if horizon is None:
-        return thinned.dropDuplicates(["event_id"])
-    with_horizon = thinned.withWatermark("event_timestamp", horizon)
-    return with_horizon.dropDuplicates(["event_id", "event_timestamp"])
+    return _without_nearby_copies(events).dropDuplicates(["event_id"])
+
+
+def first_recent_deliveries(events: DataFrame, hours: int) -> DataFrame:
+    """The same for a result that covers only the latest ``hours``, so that old ids can go."""
+    recent = _without_nearby_copies(events).withWatermark("event_timestamp", f"{hours} hours")
+    return recent.dropDuplicates(["event_id", "event_timestamp"])
 
 
 def _without_nearby_copies(events: DataFrame) -> DataFrame:

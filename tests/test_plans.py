@@ -50,11 +50,12 @@ def test_the_latest_weeks_are_found_without_reading_older_folders(spark, lake, a
     assert re.search(r"PartitionFilters: \[[^\]]*week_date#\d+ = 2025-07-07", scan)
 
 
-def test_time_type_and_region_of_recent_streams_are_filtered_at_the_scan(spark, sample_delivery):
+def test_time_and_type_of_recent_streams_are_filtered_at_the_scan(spark, sample_delivery):
     plan = final_plan(listening.live_hits_off_chart(spark, sample_delivery))
     [events] = scans(plan, "live_events")
-    for pushed in ("GreaterThanOrEqual(event_timestamp", "EqualTo(event_type", "In(region"):
+    for pushed in ("GreaterThanOrEqual(event_timestamp", "EqualTo(event_type"):
         assert pushed in events
+    assert re.search(r"BroadcastHashJoin \[coalesce\(region.*LeftSemi", plan)
 
 
 @pytest.mark.parametrize("job", [catalog.catalog_dedup, discovery.weighted_sample_per_group])

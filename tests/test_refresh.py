@@ -51,21 +51,21 @@ def test_a_full_refresh_that_was_stopped_is_simply_run_again(spark, lake, sample
         assert lake.read(name).count() == row_count
 
 
-def test_a_full_refresh_can_start_from_the_top_tracks_of_csv_files(spark, lake, deliver, tmp_path):
+def test_a_full_refresh_can_start_from_csv_files(spark, lake, deliver, tmp_path):
     starts = ["T1,One,B; A,,90,pop", "T1,One,B,,90,rock", "T2,Two,C,,10,pop", "T3,Three,A,,50,pop"]
     lines = [HEADER, *(start + "," * 10 for start in starts)]
     path = tmp_path / "catalog.csv"
     path.write_text("\n".join(lines))
-    refresh.lakehouse_full_refresh(
-        spark, deliver(), lakehouse=lake, csv_path=str(path), top_tracks=2
-    )
+    refresh.lakehouse_full_refresh(spark, deliver(), lakehouse=lake, csv_path=str(path))
     assert rows_of(lake.read("silver_tracks"), "track_id", "artist_id", "track_genre") == [
         ("T1", "A0002", "pop"),
+        ("T2", "A0003", "pop"),
         ("T3", "A0001", "pop"),
     ]
     assert rows_of(lake.read("silver_artists"), "artist_name", "avg_popularity", "is_verified") == [
         ("A", 70.0, False),
         ("B", 90.0, True),
+        ("C", 10.0, False),
     ]
 
 

@@ -150,13 +150,11 @@ def test_the_leaderboard_moves_on_and_still_counts_late_events_of_its_period(spa
     assert publish(*first, stream_event("d", 1, "edge")) == [(1, "edge", 2)]
 
 
-@pytest.mark.parametrize(("horizon", "kept"), [(None, "abcd"), ("1 day", "abc")])
-def test_only_a_horizon_drops_very_late_events(spark, lake, deliver, horizon, kept):
+def test_very_late_events_count_once(spark, lake, deliver):
     for arriving in (["a"], ["b"], ["c"], ["a", "d"]):
-        events = [stream_event(name, 100 if name in "bc" else 0) for name in arriving]
-        source = deliver(live_events=events)
-        unique = live.live_dedup_stream(spark, source, lakehouse=lake, horizon=horizon)
-    assert rows_of(unique, "event_id") == [(name,) for name in kept]
+        events = [stream_event(name, 10_000 if name in "bc" else 0) for name in arriving]
+        unique = live.live_dedup_stream(spark, deliver(live_events=events), lakehouse=lake)
+    assert rows_of(unique, "event_id") == [(name,) for name in "abcd"]
 
 
 def test_readers_skip_a_batch_that_is_not_complete(spark, lake):
