@@ -26,8 +26,10 @@ MOOD = """CASE
 END"""
 
 # The first day of an artist's latest release month; null if there is no such month.
-RELEASE_DATE = """CASE
-    WHEN latest_release_year BETWEEN 1000 AND 9999 AND latest_release_month BETWEEN 1 AND 12
+IS_RELEASE_YEAR = "latest_release_year BETWEEN 1000 AND 9999"
+IS_RELEASE_MONTH = "latest_release_month BETWEEN 1 AND 12"
+RELEASE_DATE = f"""CASE
+    WHEN {IS_RELEASE_YEAR} AND {IS_RELEASE_MONTH}
     THEN make_date(latest_release_year, latest_release_month, 1)
 END"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.plans import listening
 from chartlake.plans.layers import Layers, Options
-from chartlake.sources.messages import as_payloads
+from chartlake.sources.messages import as_messages
 
 
 def live_vs_chart(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
@@ -50,4 +50,4 @@ def live_daily_spikes(
 
 def live_events_replay(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
     """Turn the stored events back into player messages, to refill a queue or a new event store."""
-    return as_payloads(Layers(spark, source, **options)["live_snapshot"])
+    return as_messages(Layers(spark, source, **options)["live_snapshot"])

@@ -23,7 +23,7 @@ from chartlake.plans.model import (
     MEASURES,
     RANKINGS,
     RELATIONSHIPS,
-    RISING,
+    RELATIONSHIPS_BY_ARTIST_ID,
     Model,
 )
 from chartlake.session import run_concurrently
@@ -85,9 +85,9 @@ def measures_across_tables(
     **options: Unpack[Options],
 ) -> DataFrame:
     """Evaluate named measures by any groups and filters; by default all eight by listener tier."""
-    layers = Layers(spark, source, **options)
-    layers.prepare(ARTISTS, RISING, RANKINGS)
-    return Model(layers, direction=direction).evaluate(measures, by, filters)
+    model = Model(Layers(spark, source, **options), direction=direction)
+    model.prepare(measures, by, filters)
+    return model.evaluate(measures, by, filters)
 
 
 def artist_measures_with_subtotals(
@@ -109,7 +109,7 @@ def filter_from_artists(
     source: str,
     *,
     filters: Sequence[Filter] = (BIG_ARTISTS,),
-    relationships: Sequence[Relationship] = RELATIONSHIPS,
+    relationships: Sequence[Relationship] = RELATIONSHIPS_BY_ARTIST_ID,
     **options: Unpack[Options],
 ) -> DataFrame:
     """List the live events that an artist filter reaches through rising tracks and rankings."""
@@ -139,7 +139,8 @@ def filter_back_to_artists(
     **options: Unpack[Options],
 ) -> DataFrame:
     """List artists by the regions where their rising tracks chart, against the usual direction."""
-    return Model(Layers(spark, source, **options), direction=direction).artists_by_region(filters)
+    model = Model(Layers(spark, source, **options), RELATIONSHIPS_BY_ARTIST_ID, direction)
+    return model.artists_by_region(filters)
 
 
 def filter_from_calendar(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:

@@ -1,10 +1,12 @@
 -- The typed records of the well-formed CSV lines. Headers fail the checks of the number fields.
 WITH split AS (
     SELECT line_id,
-           [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
-            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
+           [nullif(if(regexp_full_match(field, '"([^"]|"")*"'),
+                      replace(field[2:-2], '""', '"'), field), '')
+            FOR field IN regexp_extract_all(line || ',',
+                                            '((?:"(?:[^"]|"")*")?(?:[^",][^,]*)?),', 1)] AS f
     FROM catalog_lines
-    WHERE regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),){16}')
+    WHERE regexp_full_match(line || ',', '(("([^"]|"")*")?([^",][^,]*)?,){16}')
 )
 SELECT line_id, f[1] AS track_id, f[2] AS track_name, f[3] AS artists, f[4] AS album_name,
        f[5]::BIGINT AS popularity, f[6] AS track_genre,

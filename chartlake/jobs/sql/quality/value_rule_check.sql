@@ -3,24 +3,32 @@ SELECT source_table, column_name, row_count,
        row_count - present AS missing_values,
        present - good AS bad_values
 FROM (
-    SELECT 'artists', 'monthly_listeners', count(*), count(monthly_listeners),
-           count(*) FILTER (monthly_listeners >= 10000)
-    FROM artists
-    UNION ALL
-    SELECT 'artists', 'latest_release_month', count(*), count(latest_release_month),
-           count(*) FILTER (latest_release_month BETWEEN 1 AND 12
-                            AND latest_release_year BETWEEN 1000 AND 9999)
+    SELECT 'artists', unnest(['monthly_listeners', 'latest_release_year', 'latest_release_month']),
+           count(*),
+           unnest([count(monthly_listeners), count(latest_release_year),
+                   count(latest_release_month)]),
+           unnest([count(*) FILTER (monthly_listeners >= 10000),
+                   count(*) FILTER (latest_release_year BETWEEN 1000 AND 9999),
+                   count(*) FILTER (latest_release_month BETWEEN 1 AND 12)])
     FROM artists
     UNION ALL
-    SELECT 'tracks', unnest(['popularity', 'duration_ms', 'danceability', 'energy', 'valence']),
+    SELECT 'tracks',
+           unnest(['popularity', 'duration_ms', 'tempo', 'danceability', 'energy', 'valence',
+                   'acousticness', 'instrumentalness', 'liveness', 'speechiness']),
            count(*),
-           unnest([count(popularity), count(duration_ms),
-                   count(danceability), count(energy), count(valence)]),
+           unnest([count(popularity), count(duration_ms), count(tempo), count(danceability),
+                   count(energy), count(valence), count(acousticness), count(instrumentalness),
+                   count(liveness), count(speechiness)]),
            unnest([count(*) FILTER (popularity BETWEEN 0 AND 100),
                    count(*) FILTER (duration_ms > 0),
+                   count(*) FILTER (tempo > 0),
                    count(*) FILTER (danceability BETWEEN 0 AND 1),
                    count(*) FILTER (energy BETWEEN 0 AND 1),
-                   count(*) FILTER (valence BETWEEN 0 AND 1)])
+                   count(*) FILTER (valence BETWEEN 0 AND 1),
+                   count(*) FILTER (acousticness BETWEEN 0 AND 1),
+                   count(*) FILTER (instrumentalness BETWEEN 0 AND 1),
+                   count(*) FILTER (liveness BETWEEN 0 AND 1),
+                   count(*) FILTER (speechiness BETWEEN 0 AND 1)])
     FROM tracks
     UNION ALL
     SELECT 'chart_history', unnest(['week_date', 'rank', 'streams', 'trend']), count(*),

@@ -111,6 +111,11 @@ class FilterContext:
             reached.update(self.labels(hop.source.table, table))
         return [label for label in self._groups if label in reached]
 
+    def tables_behind(self, table: str, excluding: str | None = None) -> set[str]:
+        """A table and those that filters or groupings pass on their way to it."""
+        hops = self._hops_into(table, excluding)
+        return {table}.union(*(self.tables_behind(hop.source.table, table) for hop in hops))
+
     def _hops_into(self, table: str, excluding: str | None = None) -> list[_Hop]:
         """The hops along which a filter or grouping arrives at a table."""
         return [

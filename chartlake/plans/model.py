@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.functions import rules
 from chartlake.functions.dates import utc_date
 from chartlake.functions.numbers import sum_or_zero
@@ -37,6 +40,12 @@ RELATIONSHIPS = (
     Relationship("live_to_rankings", LIVE, "track_id", RANKINGS, "track_id", many_to_many=True),
 )
 
+# The same, but a rising track belongs to its own artist alone, and not to any namesake.
+RELATIONSHIPS_BY_ARTIST_ID = tuple(
+    replace(item, from_key="artist_id", to_key="artist_id") if item.to_table == ARTISTS else item
+    for item in RELATIONSHIPS
+)
+
 
 class Measure(NamedTuple):
     """The sum or mean of a SQL expression over a table, or the count of rows for which it holds."""
@@ -99,6 +108,9 @@ class Model:
     def table(self, name: str) -> DataFrame:
         """A table of the model, unfiltered. Live events carry the date that the calendar knows."""
         rows = self.layers[name]
+        if name == RISING and self._artist_key() == "artist_id":
+            owners = self.layers["silver_tracks"].select("track_id", "artist_id")
+            return rows.join(owners, "track_id", "left")
         return rows.withColumn("event_date", utc_date("event_timestamp")) if name == LIVE else rows
 
     def rows(self, table: str, filters: Sequence[Filter] = ()) -> DataFrame:
@@ -132,6 +144,15 @@ class Model:
             result = _repeat_across(result, totals, labels)
         return result.selectExpr(*labels, *_results(chosen))
 
+    def prepare(
+        self, measures: Sequence[str], by: Mapping[str, Field], filters: Sequence[Filter]
+    ) -> None:
+        """Compute once the gold tables that ``evaluate`` would otherwise derive several times."""
+        context = self._context(filters, by)
+        measured = {measure.table for measure in _lookup_measures(measures).values()}
+        uses = Counter(name for table in measured for name in context.tables_behind(table))
+        self.layers.prepare(*(name for name in schemas.GOLD if uses[name] > 1))
+
     def subtotals(
         self,
         measures: Sequence[str],
@@ -166,11 +187,12 @@ class Model:
         This needs filters to travel backward, from the rankings. If the model's direction does not
         allow that, the region is null and all of an artist's rising tracks count.
         """
-        groups = {"region": Field(RANKINGS, "region"), "artist_name": Field(RISING, "artist_name")}
+        key = self._artist_key()
+        groups = {"region": Field(RANKINGS, "region"), key: Field(RISING, key)}
         reached = self._context(filters, groups).totals(RISING, {"rising_tracks": F.count("*")})
         if "region" not in reached.columns:
             reached = reached.withColumn("region", F.lit(None).cast("string"))
-        return lookup(reached, self.table(ARTISTS), "artist_name").select(
+        return lookup(reached, self.table(ARTISTS), key).select(
             "region", "artist_id", "artist_name", "rising_tracks", "total_streams"
         )
 
@@ -202,6 +224,10 @@ class Model:
             F.expr("count_if(key IS NOT NULL AND pointed_to > 1) AS repeated_to_keys"),
         )
 
+    def _artist_key(self) -> str:
+        keys = (item.to_key for item in self.relationships if item.to_table == ARTISTS)
+        return next(keys, "artist_name")
+
     def _context(self, filters: Sequence[Filter], groups: Mapping[str, Field]) -> FilterContext:
         return FilterContext(
             self.table,

@@ -59,12 +59,14 @@ def expected_values() -> dict[str, dict[str, Column]]:
     return {
         "artists": {
             "monthly_listeners": F.col("monthly_listeners") >= rules.MIN_MONTHLY_LISTENERS,
-            "latest_release_month": F.isnotnull(F.expr(rules.RELEASE_DATE)),
+            "latest_release_year": F.expr(rules.IS_RELEASE_YEAR),
+            "latest_release_month": F.expr(rules.IS_RELEASE_MONTH),
         },
         "tracks": {
             "popularity": F.col("popularity").between(0, 100),
             "duration_ms": F.col("duration_ms") > 0,
-            **{name: F.col(name).between(0, 1) for name in ("danceability", "energy", "valence")},
+            **{name: F.col(name).between(0, 1) for name in schemas.UNIT_FEATURES},
+            "tempo": F.col("tempo") > 0,
         },
         "chart_history": {
             "week_date": F.weekday(parse_date(F.col("week_date"))) == 0,

@@ -14,11 +14,9 @@ from chartlake import schemas
 from chartlake.operators.joins import union_all
 from chartlake.operators.neighbours import nearest_neighbours
 from chartlake.operators.staging import materialize
+from chartlake.schemas import UNIT_FEATURES
 from chartlake.session import run_concurrently
 
-# The features that share the range 0 to 1, and so can be compared without scaling.
-UNIT_FEATURES = tuple(name for name in schemas.AUDIO_FEATURES if name != "tempo")
-
 # The genre model travels to every task. One with more genres is applied a part at a time.
 _GENRES_PER_PASS = 10_000
 

@@ -43,6 +43,9 @@ AUDIO_FEATURES = (
     "speechiness",
 )
 
+# The features that share the range 0 to 1, and so can be compared without scaling.
+UNIT_FEATURES = tuple(name for name in AUDIO_FEATURES if name != "tempo")
+
 CATALOG_RECORD = {
     "track_id": STRING,
     "track_name": STRING,

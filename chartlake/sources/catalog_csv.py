@@ -11,12 +11,16 @@ from chartlake.operators.staging import evaluated_once
 
 HEADER = ",".join(schemas.CATALOG_RECORD)
 
-# A field, quoted or not, and its comma. Each match has to begin where the one before it ended.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-
-_UNQUOTED = """transform(written, field -> nullif(
-    if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field), ''
-))"""
+# A field and its comma. Each match has to begin where the one before it ended. A quote is special
+# only at the start of a field, and a field that goes on after its closing quote stays as written.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = rf'\G((?:{_QUOTED}|(?!"))[^,]*+),'
+
+_UNQUOTED = rf"""transform(written, field -> nullif(if(
+    startswith(field, '"') AND field RLIKE r'\A{_QUOTED}\z',
+    replace(substr(field, 2, length(field) - 2), '""', '"'),
+    field
+), ''))"""
 
 # How each type must be spelt. Casts alone would also take padding, NaN, "1d" and "yes".
 _SPELLINGS = {

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from chartlake import schemas
 from chartlake.functions.dates import format_iso_instant, parse_iso_instant
+from chartlake.operators.ranking import with_position
 from chartlake.operators.staging import evaluated_once
 
 # Members are read as variants, which keep their JSON type: the number 5 is not the string "5".
@@ -15,9 +16,17 @@ _MEMBERS = schemas.struct(dict.fromkeys(schemas.PLAYER_EVENT, T.VariantType()))
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser refuses numbers of over 1,000 digits. No member is read from one of even 40, so runs
+# of digits outside strings are cut to that length.
+_READABLE_PAYLOAD = r"""if(
+    octet_length(payload) > 1000,
+    regexp_replace(payload, r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{40})[0-9]++', '$1$2'),
+    payload
+)"""
+
 # Spark stops reading after the first JSON value. To notice trailing text, the payload is read as
 # the first element of an array whose second is an end mark. A payload cannot hold its own hash.
-_MARKED_PAYLOAD = """concat('[', payload, ',{"event_id":', xxhash64(payload), '}]')"""
+_MARKED_PAYLOAD = f"""concat('[', {_READABLE_PAYLOAD}, ',{{"event_id":', xxhash64(payload), '}}]')"""
 _WHOLE_PAYLOAD = """CASE
     WHEN size(elements) = 2 AND try_cast(get(elements, 1).event_id AS BIGINT) = xxhash64(payload)
     THEN get(elements, 0)
@@ -66,11 +75,19 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").select(*schemas.REJECTED_MESSAGE)
 
 
-def as_payloads(events: DataFrame) -> DataFrame:
-    """Each event's ``event_id`` and the JSON ``payload`` that a player would send for it."""
-    written = events.withColumn("event_timestamp", format_iso_instant("event_timestamp"))
+def as_messages(events: DataFrame) -> DataFrame:
+    """The message that a player would send for each event, received at the event's own time.
+
+    Messages are numbered from 1 in the order of their times, so a repeated call gives the same.
+    """
     payload = F.to_json(F.struct(*schemas.PLAYER_EVENT), {"ignoreNullFields": "false"})
-    return written.select("event_id", payload.alias("payload"))
+    sent = (
+        events.withColumn("received_at", F.col("event_timestamp"))
+        .withColumn("event_timestamp", format_iso_instant("received_at"))
+        .select("received_at", payload.alias("payload"), F.spark_partition_id().alias("origin"))
+    )
+    # Copies are interchangeable, and their origin spreads a flood of them over many tasks.
+    return with_position(sent, sent.columns, "message_id").select(*schemas.MESSAGE)
 
 
 def _member(name: str, json_type: str) -> str:

@@ -38,6 +38,9 @@ def test_text_stays_as_written(parse):
         '"ends in \\"': "ends in \\",
         '""""': '"',
         '""': None,
+        'The "Best" Song': 'The "Best" Song',
+        '12" mix': '12" mix',
+        '"Heroes" (live)': '"Heroes" (live)',
         "x" * 50_000: "x" * 50_000,
     }
     assert parse([line(track_name=title) for title in titles], "track_name") == [*titles.values()]
@@ -54,7 +57,6 @@ def test_each_bad_line_names_its_problem(parse):
     problems = {
         line(popularity="+7", tempo="1.2E2", energy=".5", explicit="tRUE"): None,
         line(track_name='"unclosed'): "malformed line",
-        line(track_name='"closed" early'): "malformed line",
         line() + ',"unclosed': "malformed line",
         line() + ",": "malformed line",
         line()[:-1]: "malformed line",

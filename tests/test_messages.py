@@ -75,6 +75,13 @@ def test_optional_members_of_another_type_become_null(parse, member, sent, read)
     assert parse(payloads, "problem") == [None] * len(sent)
 
 
+def test_a_number_of_any_length_leaves_its_message_readable(parse):
+    digits = "9" * 1200
+    sent = [payload(extra=int(digits), stream_duration_sec=int(digits), region=f'"{digits}')]
+    assert parse(sent, "problem") == parse(sent, "stream_duration_sec") == [None]
+    assert parse(sent, "region") == [f'"{digits}']
+
+
 def test_every_message_lands_in_the_table_or_with_its_payload_in_quarantine(spark, lake, awkward):
     accepted = rows_of(live_ingest_stream(spark, awkward, lakehouse=lake), "message_id")
     rejected = rows_of(MessageIngest(lake).quarantine.read(), "message_id", "payload")
@@ -83,9 +90,14 @@ def test_every_message_lands_in_the_table_or_with_its_payload_in_quarantine(spar
     assert len(accepted) + len(rejected) == len(queued)
 
 
-def test_replayed_events_are_ingested_as_they_were_stored(spark, delivery):
-    replayed = parse_messages(live_events_replay(spark, delivery).select("payload"))
+def test_replayed_events_are_ingested_as_they_were_stored(spark, delivery, deliver):
+    messages = live_events_replay(spark, delivery).toArrow()
+    assert_same_rows(messages, live_events_replay(spark, delivery))
+    assert messages.column_names == list(schemas.MESSAGE)
+    assert messages["received_at"].null_count == 0
+
+    ingested = live_ingest_stream(spark, deliver(live_messages=messages.to_pylist()))
+    assert rows_of(ingested, "message_id") == [(n + 1,) for n in range(len(messages))]
     to_the_second = "date_trunc('second', event_timestamp) AS event_timestamp"
     stored = f"SELECT * REPLACE ({to_the_second}) FROM ({statement('player_events')})"
-    accepted = replayed.where("problem IS NULL").select(*schemas.PLAYER_EVENT)
-    assert_same_rows(accepted, query(delivery, stored))
+    assert_same_rows(ingested.drop("message_id"), query(delivery, stored))
