@@ -7,12 +7,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from chartlake.jobs.registry import AREAS, JOBS, jobs_of
-from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers, Options
+from chartlake.plans.layers import Layers, Options
 from chartlake.session import build_session
 from chartlake.sources.lakehouse import Lakehouse
 
@@ -42,6 +43,8 @@ def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataF
         parser.error(f"{args.job} takes {sorted(_keywords(job))}, but not {sorted(unknown)}")
     if (args.database or args.continuous) and not args.lakehouse:
         parser.error("--database and --continuous need --lakehouse")
+    if "run_date" in _keywords(job):
+        arguments.setdefault("run_date", _run_date("today"))
 
     spark = build_session(f"chartlake {args.job}")
     if args.lakehouse:
@@ -51,9 +54,8 @@ def _run_job(parser: argparse.ArgumentParser, args: argparse.Namespace) -> DataF
 
 def _run_sql(args: argparse.Namespace) -> DataFrame:
     spark = build_session("chartlake sql")
-    run_date = args.run_date or DEFAULT_RUN_DATE
-    Layers(spark, args.source, lakehouse=args.lakehouse, run_date=run_date).create_views()
-    return spark.sql(args.query)
+    run_date = args.run_date or _run_date("today")
+    return Layers(spark, args.source, lakehouse=args.lakehouse, run_date=run_date).sql(args.query)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, sql):
         command.add_argument("source", help="landing folder with the delivered data sets")
         command.add_argument("--lakehouse", help="folder in which tables are read and written")
-        command.add_argument("--run-date", type=_run_date, help="yyyy-mm-dd, or 'today'")
+        command.add_argument("--run-date", type=_run_date, help="yyyy-mm-dd; by default today")
         command.add_argument("--output", help="save the result in this new Parquet folder")
         command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return parser
@@ -94,10 +96,10 @@ def _run_date(text: str) -> date:
 
 def _keyword_argument(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
 
 
 def _keywords(job: Callable) -> set[str]:

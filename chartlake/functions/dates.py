@@ -5,6 +5,8 @@ Bad text becomes null instead of failing the job, and no result depends on the s
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,16 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def on_utc_days(instant: str, first_day: date | None, last_day: date | None) -> Column:
+    """Whether an instant lies in a period, which may be open, in a form that reaches the scan."""
+    condition = F.lit(True)
+    if first_day:
+        condition &= F.col(instant) >= datetime.combine(first_day, time.min, UTC)
+    if last_day:
+        condition &= F.col(instant) <= datetime.combine(last_day, time.max, UTC)
+    return condition
+
+
 def enclosing_periods(day: Column) -> Column:
     """The year, quarter, month and day holding a date, as (level, period_start, label) structs."""
     periods = {

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from chartlake.operators.staging import materialize
 from chartlake.plans import catalog
 from chartlake.sources import catalog_csv
 from chartlake.sources.lakehouse import Lakehouse, Location
@@ -61,16 +63,18 @@ def artist_dimension_build(
     """Overwrite ``bronze_artists`` from the catalog's credits and the latest audience reports."""
     reports = Landing(spark, source).read("artist_reports")
     artists = catalog.artist_table(catalog_dedup(spark, source), reports)
-    return Lakehouse.at(spark, lakehouse).store("bronze_artists", artists)
+    return Lakehouse.at(spark, lakehouse).store("bronze_artists", artists, catalog.numbering())
 
 
 def track_dimension_build(
     spark: SparkSession, source: str, *, lakehouse: Location = None
 ) -> DataFrame:
     """Overwrite ``bronze_tracks`` with each catalog track, its lead artist and that artist's id."""
-    best = catalog_dedup(spark, source)
-    tracks = catalog.track_table(best, catalog.artist_ids(best))
-    return Lakehouse.at(spark, lakehouse).store("bronze_tracks", tracks)
+    best = materialize(catalog_dedup(spark, source))
+    ids = catalog.artist_ids(best)
+    [numbering] = ids.agg(catalog.numbering()).first()
+    tracks = catalog.track_table(best, ids)
+    return Lakehouse.at(spark, lakehouse).store("bronze_tracks", tracks, F.lit(numbering))
 
 
 def artist_tier_changes(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,22 @@ from chartlake.plans.layers import Layers, Options
 from chartlake.sources.messages import as_messages
 
 
-def live_vs_chart(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
+def live_vs_chart(
+    spark: SparkSession,
+    source: str,
+    *,
+    regions: Sequence[str] = (),
+    period_start: date | None = None,
+    period_end: date | None = None,
+    **options: Unpack[Options],
+) -> DataFrame:
     """Set each current chart entry beside the live listening of its track in its region."""
     layers = Layers(spark, source, **options)
-    return listening.beside_chart(layers["gold_weekly_rankings"], layers["live_snapshot"])
+    layers.narrow_events(regions, period_start, period_end)
+    rankings = layers["gold_weekly_rankings"]
+    if regions:
+        rankings = rankings.where(rankings["region"].isin(*regions))
+    return listening.beside_chart(rankings, layers["live_snapshot"])
 
 
 def live_hits_off_chart(

@@ -9,33 +9,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake import schemas
+from chartlake.live_tables import EVENTS, SUMMARY
 from chartlake.plans import silver
 from chartlake.plans.layers import Layers
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
+from chartlake.sources.stream_table import StreamTable
 from chartlake.streaming import aggregates, ingest
 from chartlake.streaming.chart_ledger import ArtistTotals
 from chartlake.streaming.dedup import first_deliveries
+from chartlake.streaming.runner import run_streams
 
 
 def live_ingest_stream(
     spark: SparkSession, source: str, *, lakehouse: Location = None, continuous: bool = False
 ) -> DataFrame:
-    """Append the queued player messages to ``streaming_events``, or to its quarantine if broken."""
-    job = ingest.MessageIngest(Lakehouse.at(spark, lakehouse))
-    job.run(Landing(spark, source).stream("live_messages"), continuous)
-    return job.events.read()
+    """Append the queued player messages to ``streaming_events``, or to ``rejected_messages``.
+
+    Returns the events that messages have brought, each with its ``message_id``.
+    """
+    lake = Lakehouse.at(spark, lakehouse)
+    run_streams(lake, ingest.message_feed(lake, Landing(spark, source)), continuous)
+    return StreamTable(lake, EVENTS, ingest.QUEUE).stored().select(*schemas.INGESTED_EVENT)
 
 
 def live_path_end_to_end(
     spark: SparkSession, source: str, *, lakehouse: Location = None, continuous: bool = False
 ) -> DataFrame:
-    """Add the queued events to the stored ones in ``live_store`` and keep its summary in step."""
-    landing = Landing(spark, source)
-    job = ingest.LivePath(Lakehouse.at(spark, lakehouse))
-    job.seed(silver.player_events(landing.read("live_events")))
-    job.run(landing.stream("live_messages"), continuous)
-    return job.summary.read()
+    """Append delivered and queued events to ``streaming_events`` and keep its summary in step."""
+    landing, lake = Landing(spark, source), Lakehouse.at(spark, lakehouse)
+    feeds = ingest.file_feed(lake, landing) | ingest.message_feed(lake, landing)
+    run_streams(lake, feeds, continuous)
+    return lake.read(SUMMARY)
 
 
 def live_dedup_stream(
@@ -58,7 +64,10 @@ def live_on_chart_stream(
 def live_summary_stream(
     spark: SparkSession, source: str, *, lakehouse: Location = None, continuous: bool = False
 ) -> DataFrame:
-    """Keep ``streaming_summary``, the running totals per track and region, up to date."""
+    """Keep ``streaming_summary``, the running totals per track and region, up to date.
+
+    Returns the totals of the delivered events. The table also counts any ingested messages.
+    """
     summary = aggregates.TrackSummary(Lakehouse.at(spark, lakehouse))
     return summary.run(_events(spark, source), continuous)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake import schemas
 from chartlake.operators.changes import apply_differences, differences, in_dates_of, replace_by_key
-from chartlake.operators.staging import materialize
-from chartlake.plans import gold, merges, silver
+from chartlake.operators.staging import materialize, materialize_all
+from chartlake.plans import event_store, gold, merges
 from chartlake.plans.layers import Layers
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
@@ -24,9 +24,10 @@ def track_catalog_upsert(
 ) -> DataFrame:
     """Merge the catalog export into ``bronze_tracks`` and return the table with each ``change``."""
     lake = Lakehouse.at(spark, lakehouse)
-    layers = Layers(spark, source, lakehouse=lakehouse)
-    stored = lake.open_for_merge("bronze_tracks", lambda: layers["tracks"])
-    merged = merges.merge_tracks(stored, layers["raw_tracks"], layers["bronze_artists"])
+    layers = Layers(spark, source, lakehouse=lake)
+    lake.open_for_merge("bronze_tracks", lambda: layers["tracks"])
+    stored, artists = layers["bronze_tracks"], layers["bronze_artists"]
+    merged = merges.merge_tracks(stored, layers["raw_tracks"], artists)
     return lake.merge("bronze_tracks", merged)
 
 
@@ -73,21 +74,21 @@ def genre_trends_roll_forward(
 ) -> DataFrame:
     """Move ``gold_genre_trends`` on to the updated charts and return the rows that changed.
 
-    The changes are kept in ``genre_trend_changes`` for consumers that hold a copy of the table.
+    The changes lead from the trends of the chart history to those with the updates applied, so a
+    rerun finds the same ones. They are kept in ``genre_trend_changes`` for consumers that hold a
+    copy of the table. Run this job before the updates are merged into the history.
     """
     table = "gold_genre_trends"
     lake = Lakehouse.at(spark, lakehouse)
     layers = Layers(spark, source, lakehouse=lakehouse)
-    updated = merges.updated_genre_trends(
-        layers["bronze_chart_history"], layers["chart_updates"], layers["silver_tracks"]
-    )
-    old, new = run_concurrently(
-        spark,
+    history, tracks = layers["bronze_chart_history"], layers["silver_tracks"]
+    old, new = materialize_all(
         [
-            lambda: lake.open_for_merge(table, lambda: layers.derive(table)),
-            lambda: materialize(updated),
-        ],
+            merges.published_genre_trends(history, tracks),
+            merges.updated_genre_trends(history, layers["chart_updates"], tracks),
+        ]
     )
+    lake.open_for_merge(table, lambda: old)
     changes = lake.store("genre_trend_changes", differences(old, new, gold.GENRE_TREND_KEY))
     lake.merge(table, apply_differences(old, changes, gold.GENRE_TREND_KEY))
     figures = [name for name in schemas.GOLD[table] if name not in gold.GENRE_TREND_KEY]
@@ -97,24 +98,15 @@ def genre_trends_roll_forward(
 def live_store_merge_compact(
     spark: SparkSession, source: str, *, lakehouse: Location = None
 ) -> DataFrame:
-    """Fold the queued messages into ``event_store`` and return what it holds per day.
+    """Fold all events and queued messages into ``event_store``, and sum up each of its days.
 
-    The store has each event once, in few files per day. The first run compacts the delivered
-    events; later runs rewrite only the days that gain events. Rejected messages go to
+    The store has each event once, in few files per day; a delivered event wins over a message.
+    Later runs rewrite only the days that change. Rejected messages go to
     ``event_store_quarantine``.
     """
-    table = "event_store"
-    landing, lake = Landing(spark, source), Lakehouse.at(spark, lakehouse)
-    parsed = materialize(parse_messages(landing.read("live_messages")))
+    lake = Lakehouse.at(spark, lakehouse)
+    layers = Layers(spark, source, lakehouse=lake)
+    parsed = materialize(parse_messages(layers["live_messages"]))
     lake.overwrite("event_store_quarantine", rejected_messages(parsed))
-
-    lake.finish_merge(table)
-    if lake.has(table):
-        stored = lake.read(table, bookkeeping=True)
-        added = materialize(merges.unseen_events(accepted_events(parsed), stored))
-        lake.merge(table, stored.where(in_dates_of(added, "event_date")).unionByName(added))
-    else:
-        stored = silver.player_events(landing.read("live_events"))
-        added = materialize(merges.unseen_events(accepted_events(parsed), stored))
-        lake.overwrite(table, stored.distinct().unionByName(added.drop("event_date")))
-    return merges.store_contents(lake.read(table, bookkeeping=True), added)
+    offered = layers.all_events().unionByName(accepted_events(parsed))
+    return event_store.daily_contents(event_store.compact(lake, offered))

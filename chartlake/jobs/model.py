@@ -28,7 +28,6 @@ from chartlake.plans.model import (
 )
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
-from chartlake.streaming.ingest import LivePath
 
 # The groups and filters that the queries below use unless they are given others.
 BY_TIER = {"listener_tier": Field(ARTISTS, "listener_tier")}
@@ -46,9 +45,9 @@ def semantic_model_refresh(
 ) -> DataFrame:
     """Snapshot the live events, rebuild their calendar and report how well the tables connect.
 
-    The events are those of the lakehouse's ``live_store`` if the live path has run there, else the
-    delivered ones. Gold tables that the lakehouse lacks are built. Raises ``RepeatedKeyError`` if
-    the target of a many-to-one relationship repeats a key, as measures would then be ambiguous.
+    The snapshot holds every delivered event and every ingested message, with all of their repeats.
+    Gold tables that the lakehouse lacks are built. Raises ``RepeatedKeyError`` if the target of a
+    many-to-one relationship repeats a key, as measures would then be ambiguous.
     """
     lake = Lakehouse.at(spark, lakehouse)
     layers = Layers(spark, source, lakehouse=lake, run_date=run_date)
@@ -57,8 +56,7 @@ def semantic_model_refresh(
         lake.overwrite(name, layers.derive(name))
 
     def snapshot() -> None:
-        store = LivePath(lake).events
-        lake.overwrite(LIVE, store.read() if store.is_seeded() else layers.derive(LIVE))
+        rebuild(LIVE)
         rebuild(CALENDAR)
 
     missing = [partial(rebuild, name) for name in schemas.GOLD if not lake.has(name)]
@@ -143,13 +141,27 @@ def filter_back_to_artists(
     return model.artists_by_region(filters)
 
 
-def filter_from_calendar(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
-    """Evaluate the live measures per region for the run date alone, by a filter on the calendar."""
+def filter_from_calendar(
+    spark: SparkSession,
+    source: str,
+    *,
+    regions: Sequence[str] = (),
+    period_start: date | None = None,
+    period_end: date | None = None,
+    **options: Unpack[Options],
+) -> DataFrame:
+    """Evaluate the live measures per region for a period, by a filter on the calendar.
+
+    Unless given, the period ends on the run date and starts on the day that it ends.
+    """
     layers = Layers(spark, source, **options)
+    last_day = period_end or layers.run_date
+    first_day = period_start or last_day
+    layers.narrow_events(regions, first_day, last_day)
     return Model(layers).evaluate(
         ["total_events", "live_streams_today", "live_stream_spike"],
         {"region": Field(LIVE, "region")},
-        [Filter(CALENDAR, F.col("calendar_date") == layers.run_date)],
+        [Filter(CALENDAR, F.col("calendar_date").between(first_day, last_day))],
     )
 
 
@@ -158,6 +170,16 @@ def calendar_dimension(spark: SparkSession, source: str, **options: Unpack[Optio
     return Layers(spark, source, **options)[CALENDAR]
 
 
-def live_date_drilldown(spark: SparkSession, source: str, **options: Unpack[Options]) -> DataFrame:
-    """Give the live measures for each year, quarter, month and day."""
-    return periods.drilldown(Layers(spark, source, **options)[LIVE])
+def live_date_drilldown(
+    spark: SparkSession,
+    source: str,
+    *,
+    regions: Sequence[str] = (),
+    period_start: date | None = None,
+    period_end: date | None = None,
+    **options: Unpack[Options],
+) -> DataFrame:
+    """Give the live measures for each year, quarter, month and day, of any regions and period."""
+    layers = Layers(spark, source, **options)
+    layers.narrow_events(regions, period_start, period_end)
+    return periods.drilldown(layers[LIVE])

@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -63,8 +63,10 @@ def lakehouse_full_refresh(
 
     def write_catalog() -> None:
         best = materialize(catalog.best_rows(export()))
-        run.write("bronze_artists", catalog.artist_table(best, run.layers["artist_reports"]))
-        run.write("bronze_tracks", catalog.track_table(best, run.layers["bronze_artists"]))
+        artists = catalog.artist_table(best, run.layers["artist_reports"])
+        run.write("bronze_artists", artists, catalog.numbering())
+        tracks = catalog.track_table(best, run.layers["bronze_artists"])
+        run.write("bronze_tracks", tracks, F.lit(run.lake.note("bronze_artists")))
         run.rebuild("silver_artists", "silver_tracks")
 
     def write_facts(subject: str) -> None:
@@ -196,13 +198,15 @@ class _Refresh:
         self.layers = Layers(spark, source, lakehouse=self.lake, run_date=run_date)
         self._written: list[Mapping[str, object]] = []
 
-    def write(self, name: str, rows: DataFrame) -> None:
+    def write(self, name: str, rows: DataFrame, numbering: Column | None) -> None:
         control = {"control_total": sum_or_zero(CONTROL_COLUMNS[name])}
-        self._written.append({"table_name": name, **self.lake.overwrite(name, rows, control)})
+        written = self.lake.overwrite(name, rows, control, numbering)
+        self._written.append({"table_name": name, **written})
 
     def rebuild(self, *names: str) -> None:
         """Overwrite tables, side by side, from the layer below."""
-        steps = (partial(self.write, name, self.layers.derive(name)) for name in names)
+        derive, numbering = self.layers.derive, self.layers.numbering
+        steps = [partial(self.write, name, derive(name), numbering(name)) for name in names]
         run_concurrently(self.lake.spark, steps)
 
     def report(self) -> DataFrame:
@@ -216,8 +220,8 @@ def _rebuild(
     lakehouse: Location,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    rows = Layers(spark, source, lakehouse=lakehouse, run_date=run_date).derive(name)
-    return Lakehouse.at(spark, lakehouse).store(name, rows)
+    layers = Layers(spark, source, lakehouse=lakehouse, run_date=run_date)
+    return Lakehouse.at(spark, lakehouse).store(name, layers.derive(name), layers.numbering(name))
 
 
 def _store_report(lake: Lakehouse, name: str, lines: list[Mapping[str, object]]) -> DataFrame:

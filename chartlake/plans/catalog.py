@@ -90,6 +90,12 @@ def artist_ids(catalog: DataFrame) -> DataFrame:
     return with_artist_ids(credits(catalog).select("artist_name").distinct())
 
 
+def numbering() -> Column:
+    """Aggregate over artists: a name for the way that ``with_artist_ids`` has numbered them."""
+    digest = F.bit_xor(F.xxhash64("artist_id", "artist_name"))
+    return F.concat_ws(" ", F.lit("catalog"), F.hex(digest))
+
+
 def artist_table(catalog: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per credited name: its commonest genre, mean popularity and latest audience."""
     by_genre = (

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
+from itertools import permutations
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import rules
-from chartlake.operators.staging import materialize_all
+from chartlake.functions.dates import on_utc_days
+from chartlake.live_tables import EVENTS
+from chartlake.operators.joins import lookup
+from chartlake.operators.staging import materialize, materialize_all
 from chartlake.plans import gold, periods, silver
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
+from chartlake.sources.stream_table import ALL_FEEDS, StreamTable
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +30,14 @@ log = logging.getLogger(__name__)
 # that results can be reproduced; scheduled runs pass their own date.
 DEFAULT_RUN_DATE = date(2025, 7, 7)
 
+# The tables that are joined on ``artist_id``, and so must number the artists alike.
+_ARTIST_TABLES = ("bronze_artists", "silver_artists")
+_TRACK_TABLES = ("bronze_tracks", "silver_tracks")
+
+
+class MixedNumberingError(RuntimeError):
+    """An artist table and a track table mean different artists by the same id."""
+
 
 class Options(TypedDict, total=False):
     """The keyword arguments that every query passes on to ``Layers``."""
@@ -37,6 +51,7 @@ class Layers:
 
     A table that the lakehouse holds is read from it. Any other is derived on the fly from the
     layer below, so a query runs unchanged on a refreshed lakehouse or straight on a delivery.
+    Asking for artists and tracks that are numbered differently raises ``MixedNumberingError``.
     """
 
     def __init__(
@@ -55,6 +70,7 @@ class Layers:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
+            self._require_one_numbering(name)
             if name in schemas.DELIVERED:
                 self._tables[name] = self._landing.read(name)
             elif self._is_stored(name):
@@ -69,14 +85,21 @@ class Layers:
         """Compute a table from the layer below, even if the lakehouse holds it."""
         return _RECIPES[name](self)
 
-    def create_views(self) -> None:
-        """Let this session's SQL find every table by name.
-
-        Tables that are neither stored nor derivable from what was delivered are left out.
-        """
-        for name in (*schemas.DELIVERED, *_RECIPES):
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL over the tables that it names, as they are now."""
+        words = set(re.findall(r"\w+", query.lower()))
+        for name in words.intersection(self._names()):
             with suppress(FileNotFoundError):
+                self._tables.pop(name, None)
                 self[name].createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
+    def numbering(self, name: str) -> Column | None:
+        """The note on its artist ids for a table that is about to be derived, if it needs one."""
+        if name not in ("silver_artists", "silver_tracks"):
+            return None
+        below = self._numbering_of(name.replace("silver", "bronze"))
+        return F.lit(below) if below else None
 
     def prepare(self, *names: str) -> None:
         """Compute the named tables now, unless they are stored, because a query uses them twice."""
@@ -92,6 +115,46 @@ class Layers:
             return self[table].where(F.col("week_date").isin(latest))
         return silver.chart_history(gold.latest_weeks(self["bronze_chart_history"], weeks))
 
+    def all_events(self) -> DataFrame:
+        """The rows of the event table, and those of the delivered files that it has yet to take."""
+        events = silver.filed_events(self["live_events"])
+        if self._is_stored(EVENTS):
+            ingested = StreamTable(self._lake, EVENTS, ALL_FEEDS).stored_for_long()
+            taken = ingested.select("source_file").distinct()
+            pending = lookup(events, materialize(taken), "source_file", "left_anti")
+            events = pending.unionByName(ingested.select(pending.columns))
+        return events.select(*schemas.INGESTED_EVENT)
+
+    def narrow_events(
+        self, regions: Sequence[str], first_day: date | None, last_day: date | None
+    ) -> None:
+        """Let ``live_snapshot`` read only these regions and UTC days, where any are given."""
+        table = "live_snapshot"
+        if self._is_stored(table):
+            days = f"event_date BETWEEN '{first_day or date.min}' AND '{last_day or date.max}'"
+            events = self._lake.read(table, bookkeeping=True).where(days).drop("event_date")
+        else:
+            events = self[table].where(on_utc_days("event_timestamp", first_day, last_day))
+        self._tables[table] = events.where(F.col("region").isin(*regions)) if regions else events
+
+    def _names(self) -> list[str]:
+        return [*schemas.DELIVERED, *_RECIPES, *(self._lake.names() if self._lake else ())]
+
+    def _numbering_of(self, name: str) -> str:
+        """Where a table's artist ids come from. The delivered numbering has no name."""
+        if self._is_stored(name):
+            return self._lake.note(name)
+        return self._numbering_of(name.replace("silver", "bronze")) if "silver" in name else ""
+
+    def _require_one_numbering(self, name: str) -> None:
+        for own, others in permutations([_ARTIST_TABLES, _TRACK_TABLES]):
+            for other in others if name in own else ():
+                if other in self._tables and self._numbering_of(other) != self._numbering_of(name):
+                    raise MixedNumberingError(
+                        f"{name} and {other} number the artists differently; build both from the"
+                        " same catalog, as lakehouse_full_refresh does"
+                    )
+
     def _is_stored(self, name: str) -> bool:
         return self._lake is not None and self._lake.has(name)
 
@@ -115,6 +178,6 @@ _RECIPES: dict[str, Callable[[Layers], DataFrame]] = {
     "gold_rising_tracks": lambda t: gold.rising_tracks(
         t["silver_chart_history"], t["silver_tracks"], t["silver_artists"]
     ),
-    "live_snapshot": lambda t: silver.player_events(t["live_events"]),
+    "live_snapshot": lambda t: t.all_events().drop("message_id"),
     "calendar": lambda t: periods.calendar(t["live_snapshot"]),
 }

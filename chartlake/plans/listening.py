@@ -6,13 +6,13 @@ made distinct together with ``event_id``, which drops most copies before the shu
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions import rules
-from chartlake.functions.dates import DAYS_PER_WEEK, utc_date
+from chartlake.functions.dates import DAYS_PER_WEEK, on_utc_days, utc_date
 from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.staging import materialize
@@ -29,11 +29,10 @@ EVENT_TYPE_COUNTS = {
 
 def streams_of_past_week(events: DataFrame, last_day: date) -> DataFrame:
     """Id, track and region of each stream of the seven UTC days ending with ``last_day``."""
-    end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
-    moment = F.col("event_timestamp")
+    first_day = last_day - timedelta(days=DAYS_PER_WEEK - 1)
     return (
         events.where(rules.IS_STREAM)
-        .where((moment >= end - timedelta(weeks=1)) & (moment < end))
+        .where(on_utc_days("event_timestamp", first_day, last_day))
         .select("event_id", "track_id", "region")
         .distinct()
     )

@@ -12,7 +12,7 @@ from chartlake.operators.changes import replace_by_key, upsert
 from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import first_per_key, with_position
 from chartlake.plans import catalog, gold, silver
-from chartlake.sources.layout import BY_CHART_MONTH, BY_EVENT_DATE
+from chartlake.sources.layout import BY_CHART_MONTH
 
 # A place in a chart. An update replaces everything that was published for its slot.
 SLOT = ("region", "week_date", "rank")
@@ -82,6 +82,12 @@ def effective_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def published_genre_trends(history: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The genre trends of the bronze history as it stands."""
+    recent = gold.latest_weeks(history, rules.TREND_WEEKS)
+    return gold.genre_trends(silver.chart_history(recent), tracks)
+
+
 def updated_genre_trends(history: DataFrame, updates: DataFrame, tracks: DataFrame) -> DataFrame:
     """The genre trends of the bronze history with the updates applied.
 
@@ -92,37 +98,3 @@ def updated_genre_trends(history: DataFrame, updates: DataFrame, tracks: DataFra
     dates = history.select("week_date").unionByName(updates.select("week_date"))
     merged = gold.latest_weeks(replace_by_key(recent, winners, SLOT), rules.TREND_WEEKS, dates)
     return gold.genre_trends(silver.chart_history(merged), tracks)
-
-
-def unseen_events(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of each accepted event that is not stored yet, the first queued copy and its ``event_date``.
-
-    The store's ids are filtered by the queued ones first. While the queue is small enough to
-    broadcast, the store is thus scanned for one column and never shuffled.
-    """
-    queued = accepted.select("event_id").distinct()
-    known = lookup(stored.select("event_id"), queued, "event_id", "left_semi")
-    first_copies = first_per_key(accepted, ["event_id"], ["message_id"])
-    unseen = without_keys(first_copies, known, ["event_id"])
-    return BY_EVENT_DATE.filed(unseen.select(*schemas.PLAYER_EVENT))
-
-
-def store_contents(store: DataFrame, added: DataFrame) -> DataFrame:
-    """Per day of the event store: how many events were there before, how many were ``added``."""
-    days = store.groupBy("event_date").agg(
-        F.count("*").alias("events"),
-        F.min("event_timestamp").alias("first_event"),
-        F.max("event_timestamp").alias("last_event"),
-    )
-    additions = added.groupBy("event_date").agg(F.count("*").alias("added_events"))
-    return (
-        days.join(additions, "event_date", "left")
-        .fillna(0, "added_events")
-        .selectExpr(
-            "event_date",
-            "events - added_events AS stored_events",
-            "added_events",
-            "first_event",
-            "last_event",
-        )
-    )

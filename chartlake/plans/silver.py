@@ -62,3 +62,9 @@ def streaming_events(bronze: DataFrame) -> DataFrame:
 def player_events(stored: DataFrame) -> DataFrame:
     """Turn the numeric ``completed`` flag of stored player events into a boolean."""
     return stored.withColumn("completed", F.expr("completed != 0"))
+
+
+def filed_events(delivered: DataFrame) -> DataFrame:
+    """The ``player_events`` of files as rows of the event table, which names each one's file."""
+    origin = "bigint(NULL) AS message_id", "_metadata.file_path AS source_file"
+    return player_events(delivered.selectExpr("*", *origin))

@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake import schemas
+from chartlake.live_tables import LIVE_TABLES
 from chartlake.sources.layout import LAYOUTS, Layout
 from chartlake.sources.storage import StoragePath, scratch_folder
+from chartlake.sources.stream_table import ALL_FEEDS, StreamTable
 
 log = logging.getLogger(__name__)
 
 _STAGED = "staged"
+_STAGED_WHOLE = "staged whole"
 _PUBLISHED = "published"
 
+# Spark's file sink lists a stream's finished files in this subfolder of its table.
+_FILE_SINK_LOG = "_spark_metadata"
+
 
 class UnfinishedMergeError(RuntimeError):
     """A table cannot be read because a merge has replaced only a part of it."""
@@ -51,18 +57,30 @@ class Lakehouse:
         """The lakehouse that a job's ``lakehouse`` argument stands for."""
         return location if isinstance(location, Lakehouse) else cls(spark, location)
 
+    def names(self) -> list[str]:
+        """The names of all tables that the lakehouse holds."""
+        return sorted(path.name for path in self.folder.matches("[a-zA-Z]*") if self.has(path.name))
+
     def has(self, name: str) -> bool:
         """Whether the table's latest write is complete, or can be completed by ``finish_merge``."""
-        return (self.folder / name).is_complete() or self._is_staged(name)
+        return self._is_readable(name) or self._is_staged(name)
 
     def read(self, name: str, *, bookkeeping: bool = False) -> DataFrame:
-        """The table's rows, with its declared schema if it has one."""
+        """The table's rows; those of a stream as of its last complete batch."""
         if self._is_staged(name):
             raise UnfinishedMergeError(f"a merge into {name} is under way or must be run again")
-        if not (self.folder / name).is_complete():
-            raise FileNotFoundError(f"{self.folder} holds no complete batch table {name}")
+        if not self._is_readable(name):
+            raise FileNotFoundError(f"{self.folder} holds no complete table {name}")
+        if name in LIVE_TABLES:
+            table = StreamTable(self, name, ALL_FEEDS)
+            return table.stored() if bookkeeping else table.read()
         return self.load(self._schema(name, bookkeeping), self.folder / name)
 
+    def note(self, name: str) -> str:
+        """What the table's latest ``overwrite`` has noted about it, if anything."""
+        note = self._note(name)
+        return note.read_text() if note.exists() else ""
+
     def folder_dates(self, name: str) -> list[date]:
         """The dates that a table with a layout has rows for, in order, without reading any."""
         folders = (self.folder / name).matches(f"{LAYOUTS[name].column}=????-??-??")
@@ -82,14 +100,21 @@ class Lakehouse:
         return writer.partitionBy(layout.column) if layout else writer
 
     def overwrite(
-        self, name: str, rows: DataFrame, metrics: Mapping[str, Column] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        note: Column | None = None,
     ) -> dict[str, Any]:
         """Replace a table. Returns ``row_count`` and the given aggregates of what was written.
 
-        The figures are observed during the write, so they cost no second pass.
+        The figures are observed during the write, so they cost no second pass. So is the ``note``,
+        an aggregate or constant text that stays with the table until it is overwritten again.
         """
         rows, layout = self._conformed(name, rows), LAYOUTS.get(name)
         figures = {"row_count": F.count("*"), **(metrics or {})}
+        if note is not None:
+            figures["note"] = note
         observation = Observation()
         observed = (layout.arranged(rows) if layout else rows).observe(
             observation, *(figure.alias(label) for label, figure in figures.items())
@@ -97,19 +122,24 @@ class Lakehouse:
         writer, path = self.writer(observed, layout), (self.folder / name).uri
         # Left pending, a stopped merge would later publish its old rows over the new ones.
         self.finish_merge(name)
+        if is_noted := note is not None or self._note(name).exists():
+            self._note(name).write_text(f"an unfinished write of {name}")
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             writer.saveAsTable(f"{self.database}.{name}", path=path)
         else:
             writer.save(path)
-        self._columns[name] = schemas.columns_of(rows.schema)
+        if name not in schemas.STORED:
+            self._columns[name] = schemas.columns_of(rows.schema)
         written = observation.get
+        if is_noted:
+            self._note(name).write_text(written.pop("note", ""))
         log.info("wrote %d rows to %s at %s", written["row_count"], name, path)
         return written
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, note: Column | None = None) -> DataFrame:
         """Replace a table and return it as stored."""
-        self.overwrite(name, rows)
+        self.overwrite(name, rows, None, note)
         return self.read(name)
 
     def open_for_merge(self, name: str, initial_rows: Callable[[], DataFrame]) -> DataFrame:
@@ -119,15 +149,15 @@ class Lakehouse:
             self.overwrite(name, initial_rows())
         return self.read(name, bookkeeping=True)
 
-    def merge(self, name: str, merged: DataFrame) -> DataFrame:
+    def merge(self, name: str, merged: DataFrame, *, whole: bool = False) -> DataFrame:
         """Replace a table with rows computed from it, and return those rows as staged.
 
-        Of a table with a layout only the folders that ``merged`` has rows for are replaced.
+        Unless ``whole``, only those folders of a layout are replaced that ``merged`` has rows for.
         The rows are staged in full before the table is touched, so after a stop at any point
         either the old table is intact or ``finish_merge`` can complete the new one.
         """
         self.writer(merged).save(self._staging(name).uri)
-        self._status(name).write_text(_STAGED)
+        self._status(name).write_text(_STAGED_WHOLE if whole else _STAGED)
         self.finish_merge(name)
         return self.load(merged.schema, self._staging(name))
 
@@ -138,7 +168,9 @@ class Lakehouse:
         staged = self.load(self._schema(name, bookkeeping=True), self._staging(name))
         layout = LAYOUTS.get(name)
         writer = self.writer(layout.arranged(staged) if layout else staged, layout)
-        writer.option("partitionOverwriteMode", "dynamic").save((self.folder / name).uri)
+        if self._status(name).read_text() != _STAGED_WHOLE:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.save((self.folder / name).uri)
         self._refresh_catalog(name)
         self._status(name).write_text(_PUBLISHED)
         log.info("merged into %s at %s", name, self.folder / name)
@@ -162,9 +194,18 @@ class Lakehouse:
     def _status(self, name: str) -> StoragePath:
         return self.folder / "_staging" / f"{name}.status"
 
+    def _note(self, name: str) -> StoragePath:
+        return self.folder / "_notes" / name
+
+    def _is_readable(self, name: str) -> bool:
+        folder = self.folder / name
+        if name in LIVE_TABLES:
+            return folder.exists()
+        return folder.is_complete() or (folder / _FILE_SINK_LOG).exists()
+
     def _is_staged(self, name: str) -> bool:
         status = self._status(name)
-        return status.exists() and status.read_text() == _STAGED
+        return status.exists() and status.read_text() in (_STAGED, _STAGED_WHOLE)
 
     @staticmethod
     def _conformed(name: str, rows: DataFrame) -> DataFrame:
@@ -175,7 +216,9 @@ class Lakehouse:
         wrong = [column for column, kind in declared.items() if actual.get(column) != kind]
         if wrong:
             raise TypeError(f"columns missing or not of the type declared for {name}: {wrong}")
-        return rows if rows.columns == list(declared) else rows.select(*declared)
+        bookkeeping = LAYOUTS[name].bookkeeping if name in LAYOUTS else {}
+        kept = [*declared, *(column for column in bookkeeping if column in actual)]
+        return rows if rows.columns == kept else rows.select(*kept)
 
 
 # What jobs accept as a lakehouse: one that is set up, its folder, or nothing for a scratch one.

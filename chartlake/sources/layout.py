@@ -51,6 +51,7 @@ BY_VERDICT = Layout("verdict", lambda: F.col("verdict"), bookkeeping={}, gathere
 LAYOUTS = {
     "bronze_chart_history": BY_CHART_MONTH,
     "silver_chart_history": BY_CHART_WEEK,
-    "event_store": BY_EVENT_DATE,
+    "live_snapshot": BY_EVENT_DATE,
+    "event_store": BY_EVENT_DATE._replace(bookkeeping={"message_id": BIGINT, "event_date": DATE}),
     **dict.fromkeys(SCREENED, BY_VERDICT),
 }

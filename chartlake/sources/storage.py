@@ -55,10 +55,6 @@ class StoragePath:
         found = self._file_system.globStatus((self / pattern)._path)
         return [PurePosixPath(status.getPath().toString()) for status in found or ()]
 
-    def complete_children(self) -> list[str]:
-        """The names of the subfolders that Spark has finished writing."""
-        return [marker.parent.name for marker in self.matches(f"*/{SUCCESS_MARKER}")]
-
     def read_text(self) -> str:
         """The content of this small file."""
         stream = self._file_system.open(self._path)

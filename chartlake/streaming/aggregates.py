@@ -7,7 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from chartlake import live_tables
 from chartlake.functions import rules
 from chartlake.functions.dates import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, utc_date
 from chartlake.operators.joins import lookup
@@ -15,20 +17,21 @@ from chartlake.operators.ranking import top_per_group
 from chartlake.operators.staging import materialize
 from chartlake.plans import silver
 from chartlake.plans.markets import in_markets
-from chartlake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.messages import parse_messages
+from chartlake.sources.stream_table import StreamTable
 from chartlake.streaming.dedup import first_deliveries, first_recent_deliveries
-from chartlake.streaming.runner import run_stream
-from chartlake.streaming.sinks import PublishedTable, TotalsTable
+from chartlake.streaming.runner import run_streams
 
 
 class LiveAggregate(ABC):
-    """A stream feeding a ``TotalsTable``, and the figures that are read from that table."""
+    """A stream that feeds the totals of the live table named ``TOTALS``."""
 
-    def __init__(self, lake: Lakehouse, totals: TotalsTable) -> None:
+    TOTALS: str
+
+    def __init__(self, lake: Lakehouse, feed: str = "stream") -> None:
         self.lake = lake
-        self.totals = totals
+        self.totals = StreamTable(lake, self.TOTALS, feed)
 
     @abstractmethod
     def contributions(self, rows: DataFrame) -> DataFrame:
@@ -39,29 +42,28 @@ class LiveAggregate(ABC):
         self.totals.add(contributions, batch_id)
 
     def read(self) -> DataFrame:
-        """The figures as of the last complete batch. Any application can call this at any time."""
+        """The figures as of the last complete batch."""
         return self.totals.read()
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The stream, set up to add each of its batches."""
+        self.totals.create()
+        return self.contributions(stream).writeStream.foreachBatch(self.add_batch)
+
     def run(self, stream: DataFrame, continuous: bool = False) -> DataFrame:
         """Follow the stream, and return the figures once it has caught up or been stopped."""
-        writer = self.contributions(stream).writeStream.foreachBatch(self.add_batch)
-        run_stream(writer, self.lake, self.totals.name, continuous)
+        run_streams(self.lake, {self.TOTALS: self.writer(stream)}, continuous)
         return self.read()
 
 
 class TrackSummary(LiveAggregate):
     """Streams, events, mean duration and last event per track, as events name it, and region."""
 
-    KEYS = dict.fromkeys(("track_id", "track_name", "artist_name", "region"), STRING)
-
-    def __init__(self, lake: Lakehouse, name: str = "streaming_summary") -> None:
-        sums = dict.fromkeys(("stream_count", "total_events", "duration", "timed_events"), BIGINT)
-        maxima = {"last_event": TIMESTAMP}
-        super().__init__(lake, TotalsTable(lake, name, keys=self.KEYS, sums=sums, maxima=maxima))
+    TOTALS = live_tables.SUMMARY
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
-            *self.KEYS,
+            *live_tables.SUMMARY_KEY,
             _one_if(rules.IS_STREAM, "stream_count"),
             "1L AS total_events",
             "bigint(stream_duration_sec) AS duration",
@@ -69,19 +71,11 @@ class TrackSummary(LiveAggregate):
             "event_timestamp AS last_event",
         )
 
-    def read(self) -> DataFrame:
-        mean = "try_divide(duration, timed_events) AS avg_duration_sec"
-        totals = self.totals.read()
-        return totals.selectExpr(*self.KEYS, "stream_count", "total_events", mean, "last_event")
-
 
 class DailyMeasures(LiveAggregate):
     """Streams and completed streams per UTC date and region."""
 
-    def __init__(self, lake: Lakehouse) -> None:
-        keys = {"event_date": DATE, "region": STRING}
-        sums = dict.fromkeys(("live_streams", "completed_streams"), BIGINT)
-        super().__init__(lake, TotalsTable(lake, "live_measures", keys=keys, sums=sums))
+    TOTALS = "live_measures"
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         return rows.where(rules.IS_STREAM).select(
@@ -95,12 +89,7 @@ class DailyMeasures(LiveAggregate):
 class HourlyWindows(LiveAggregate):
     """Listening per clock hour, track and region, each event once. Late ones correct their hour."""
 
-    def __init__(self, lake: Lakehouse) -> None:
-        keys = {"window_start": TIMESTAMP, "track_id": STRING, "region": STRING}
-        sums = dict.fromkeys(("total_events", "stream_count", "duration_sec"), BIGINT)
-        # With a batch every ten seconds, this ends in about two folders per day.
-        totals = TotalsTable(lake, "hourly_windows", keys=keys, sums=sums, longest_span=4096)
-        super().__init__(lake, totals)
+    TOTALS = "hourly_windows"
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         events = rows.selectExpr(
@@ -124,15 +113,7 @@ class HourlyWindows(LiveAggregate):
 class QueueFreshness(LiveAggregate):
     """Per five minutes of arrival: queued messages, rejects, and how long events took to arrive."""
 
-    def __init__(self, lake: Lakehouse) -> None:
-        totals = TotalsTable(
-            lake,
-            "queue_freshness",
-            keys={"window_start": TIMESTAMP},
-            sums=dict.fromkeys(("messages", "rejected", "early", "fresh", "late"), BIGINT),
-            maxima={"max_delay_sec": DOUBLE},
-        )
-        super().__init__(lake, totals)
+    TOTALS = "queue_freshness"
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         seconds = F.expr("(unix_micros(received_at) - unix_micros(event_timestamp)) / 1e6")
@@ -158,23 +139,22 @@ class QueueFreshness(LiveAggregate):
 class HourlyPlayCounts(LiveAggregate):
     """Bronze play counts per date, hour, region and source, under the silver time rules."""
 
-    KEYS = {"event_date": DATE, "hour_of_day": INT, "region": STRING, "source": STRING}
-
-    def __init__(self, lake: Lakehouse) -> None:
-        sums = dict.fromkeys(("event_rows", "total_streams"), BIGINT)
-        super().__init__(lake, TotalsTable(lake, "hourly_play_counts", keys=self.KEYS, sums=sums))
+    TOTALS = "hourly_play_counts"
 
     def contributions(self, rows: DataFrame) -> DataFrame:
-        typed = silver.streaming_events(rows)
-        return typed.selectExpr(*self.KEYS, "1L AS event_rows", "stream_count AS total_streams")
+        return silver.streaming_events(rows).selectExpr(
+            *live_tables.PLAY_COUNT_KEY, "1L AS event_rows", "stream_count AS total_streams"
+        )
 
 
 class PublishedAggregate(LiveAggregate):
     """An aggregate whose small result is worked out and published after every batch."""
 
-    def __init__(self, lake: Lakehouse, totals: TotalsTable, published: PublishedTable) -> None:
-        super().__init__(lake, totals)
-        self.published = published
+    PUBLISHED: str
+
+    def __init__(self, lake: Lakehouse) -> None:
+        super().__init__(lake)
+        self.published = StreamTable(lake, self.PUBLISHED)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -182,7 +162,7 @@ class PublishedAggregate(LiveAggregate):
 
     def add_batch(self, contributions: DataFrame, batch_id: int) -> None:
         super().add_batch(contributions, batch_id)
-        self.published.publish(self.result(), batch_id)
+        self.published.add(self.result(), batch_id)
 
     def read(self) -> DataFrame:
         return self.published.read()
@@ -191,32 +171,17 @@ class PublishedAggregate(LiveAggregate):
 class Leaderboard(PublishedAggregate):
     """Each covered region's most streamed tracks of the latest clock hours, each event once."""
 
-    COLUMNS = {
-        "region": STRING,
-        "position": BIGINT,
-        "track_id": STRING,
-        "stream_count": BIGINT,
-        "period_start": TIMESTAMP,
-    }
-
-    def __init__(
-        self, lake: Lakehouse, markets: DataFrame, size: int, hours: int = HOURS_PER_DAY
-    ) -> None:
-        totals = TotalsTable(
-            lake,
-            "leaderboard_hours",
-            keys={"hour": BIGINT, "region": STRING, "track_id": STRING},
-            sums={"stream_count": BIGINT},
-            retain=lambda totals: self._in_period(totals).drop("first_hour"),
-        )
-        super().__init__(lake, totals, PublishedTable(lake, "leaderboard", self.COLUMNS))
-        self._markets, self._size, self._hours = markets, size, hours
+    TOTALS, PUBLISHED = "leaderboard_hours", "leaderboard"
+
+    def __init__(self, lake: Lakehouse, markets: DataFrame, size: int) -> None:
+        super().__init__(lake)
+        self._markets, self._size = markets, size
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         hour = epoch_hour("event_timestamp").alias("hour")
         covered = in_markets(rows.where(rules.IS_STREAM), self._markets)
         streams = covered.select("event_id", "event_timestamp", "region", "track_id")
-        counted = first_recent_deliveries(streams, self._hours).select(
+        counted = first_recent_deliveries(streams, HOURS_PER_DAY).select(
             hour, "region", "track_id", F.expr("1L AS stream_count")
         )
         # Events of every kind move the period on.
@@ -224,7 +189,7 @@ class Leaderboard(PublishedAggregate):
 
     def result(self) -> DataFrame:
         totals = (
-            self._in_period(self.totals.read())
+            live_tables.in_leaderboard_period(self.totals.read())
             .where("track_id IS NOT NULL")
             .groupBy("region", "track_id", "first_hour")
             .agg(F.sum("stream_count").alias("stream_count"))
@@ -233,21 +198,14 @@ class Leaderboard(PublishedAggregate):
         top = top_per_group(totals, ["region"], [F.desc("stream_count"), "track_id"], self._size)
         return top.select("region", "position", "track_id", "stream_count", start)
 
-    def _in_period(self, totals: DataFrame) -> DataFrame:
-        first_hour = totals.agg(F.max("hour") - (self._hours - 1)).scalar()
-        return totals.withColumn("first_hour", first_hour).where("hour >= first_hour")
-
 
 class DominantGenres(PublishedAggregate):
     """Each region's most streamed genre and its share of the region's streams."""
 
+    TOTALS, PUBLISHED = "genre_streams", "dominant_genres"
+
     def __init__(self, lake: Lakehouse, tracks: DataFrame) -> None:
-        keys, sums = {"region": STRING, "track_genre": STRING}, {"stream_count": BIGINT}
-        super().__init__(
-            lake,
-            TotalsTable(lake, "genre_streams", keys=keys, sums=sums),
-            PublishedTable(lake, "dominant_genres", {**keys, **sums, "share": DOUBLE}),
-        )
+        super().__init__(lake)
         self._tracks = tracks
 
     @cached_property

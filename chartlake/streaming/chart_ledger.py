@@ -5,26 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.live_tables import BOOKED_TO, CHART_AMOUNTS
 from chartlake.operators.changes import in_dates_of
 from chartlake.operators.joins import lookup
 from chartlake.operators.staging import staged
 from chartlake.plans import gold, merges, silver
 from chartlake.plans.merges import SLOT
-from chartlake.schemas import BIGINT, DATE, DOUBLE, STRING
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.layout import BY_CHART_MONTH
+from chartlake.sources.stream_table import SEED_BATCH, StreamTable
 from chartlake.streaming.aggregates import LiveAggregate
-from chartlake.streaming.sinks import SEED_BATCH, BatchTable, TotalsTable
-
-_AMOUNTS = {**dict.fromkeys(gold.CONTRIBUTIONS, BIGINT), "rank_sum": DOUBLE}
-_BOOKED_TO = {
-    "chart_month": DATE,
-    "region": STRING,
-    "week_date": STRING,
-    "rank": BIGINT,
-    "artist_id": STRING,
-    "update_id": BIGINT,
-}
 
 
 class ArtistTotals(LiveAggregate):
@@ -35,18 +25,19 @@ class ArtistTotals(LiveAggregate):
     a batch reads only the ledger's folders for the months it touches.
     """
 
+    TOTALS = "artist_totals"
+
     def __init__(self, lake: Lakehouse, tracks: DataFrame, artists: DataFrame) -> None:
-        totals = TotalsTable(lake, "artist_totals", keys={"artist_id": STRING}, sums=_AMOUNTS)
-        super().__init__(lake, totals)
-        self.ledger = BatchTable(lake, "chart_ledger", _BOOKED_TO | _AMOUNTS, BY_CHART_MONTH)
+        super().__init__(lake)
+        self.ledger = StreamTable(lake, "chart_ledger")
         self._owners = tracks.select("track_id", "artist_id")
-        self._artists = artists
+        self._names = artists.select("artist_id", "artist_name")
 
     def seed(self, history: DataFrame) -> None:
         """Start from the bronze chart history, unless an earlier run has done so."""
         published = BY_CHART_MONTH.filed(history.selectExpr("*", "bigint(NULL) AS update_id"))
         self.ledger.seed(lambda: self._bookings(published))
-        self.totals.seed(lambda: self.ledger.read_batch(SEED_BATCH))
+        self.totals.seed(lambda: self._booked(SEED_BATCH))
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         # What an update adds depends on the ledger, so it is worked out batch by batch.
@@ -54,19 +45,18 @@ class ArtistTotals(LiveAggregate):
 
     def add_batch(self, contributions: DataFrame, batch_id: int) -> None:
         with staged(self._bookings(merges.winning_updates(contributions))) as offered:
-            ledger = self.ledger.read(before=batch_id).where(in_dates_of(offered, "chart_month"))
+            ledger = self.ledger.stored(before=batch_id).where(in_dates_of(offered, "chart_month"))
             with staged(_reversals(offered, ledger)) as reversals:
-                self.ledger.append(_effective(offered, reversals), batch_id)
-        super().add_batch(self.ledger.read_batch(batch_id), batch_id)
+                self.ledger.add(_effective(offered, reversals), batch_id)
+        super().add_batch(self._booked(batch_id), batch_id)
 
-    def read(self) -> DataFrame:
-        charting = self.totals.read().where("chart_appearances > 0")
-        named = charting.join(self._artists, "artist_id")
-        return gold.performance_figures(named, "artist_id", "artist_name")
+    def _booked(self, batch_id: int) -> DataFrame:
+        by_artist = gold.sum_contributions(self.ledger.stored_batch(batch_id), ["artist_id"])
+        return by_artist.join(self._names, "artist_id", "left")
 
     def _bookings(self, chart_rows: DataFrame) -> DataFrame:
         owned = lookup(silver.with_chart_flags(chart_rows), self._owners, "track_id", "left")
-        return gold.contributions(owned, *_BOOKED_TO)
+        return gold.contributions(owned, *BOOKED_TO)
 
 
 def _reversals(offered: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -74,10 +64,10 @@ def _reversals(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     booked = ledger.withColumnRenamed("update_id", "booked_id")
     return (
         lookup(booked, offered.select(*SLOT, "update_id"), SLOT)
-        .groupBy(*_BOOKED_TO)
+        .groupBy(*BOOKED_TO)
         .agg(
             F.expr("bool_or(booked_id >= update_id) AS is_stale"),
-            *(F.expr(f"-sum({amount}) AS {amount}") for amount in _AMOUNTS),
+            *(F.expr(f"-sum({amount}) AS {amount}") for amount in CHART_AMOUNTS),
         )
     )
 

@@ -1,72 +1,68 @@
-"""Streams that append events to tables: from the message queue, deduplicated, or tagged."""
+"""Streams that append events to tables: all of them, deduplicated, or tagged."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from chartlake import schemas
+from chartlake.live_tables import EVENTS, REJECTS, SUMMARY
 from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize
+from chartlake.plans import silver
+from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse
+from chartlake.sources.landing import Landing
 from chartlake.sources.messages import accepted_events, parse_messages, rejected_messages
+from chartlake.sources.stream_table import StreamTable
 from chartlake.streaming.aggregates import TrackSummary
-from chartlake.streaming.runner import run_stream
-from chartlake.streaming.sinks import SEED_BATCH, BatchTable
+from chartlake.streaming.runner import run_streams
 
+# The feed under which the event table and its summary keep what came from the message queue.
+QUEUE = "queue"
 
-class MessageIngest:
-    """Sends every queued message to exactly one of two tables: the events or their quarantine."""
 
-    def __init__(self, lake: Lakehouse, name: str = "streaming_events") -> None:
-        self._lake, self._name = lake, name
-        self.events = BatchTable(lake, name, schemas.INGESTED_EVENT)
-        self.quarantine = BatchTable(lake, f"{name}_quarantine", schemas.REJECTED_MESSAGE)
+def message_feed(lake: Lakehouse, landing: Landing) -> dict[str, DataStreamWriter]:
+    """The stream that sends each message to the event table and its summary, or to the rejects."""
+    events, rejects = StreamTable(lake, EVENTS, QUEUE), StreamTable(lake, REJECTS)
+    summary = TrackSummary(lake, QUEUE)
+    for table in (events, rejects, summary.totals):
+        table.create()
 
-    def add_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Parse a batch once and write both tables. Doing so again replaces the first attempt."""
+    def add_batch(messages: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(messages).persist()
+        accepted = accepted_events(parsed).selectExpr("*", "string(NULL) AS source_file")
+        writes = [
+            partial(events.add, accepted, batch_id),
+            partial(summary.add_batch, summary.contributions(accepted), batch_id),
+            partial(rejects.add, rejected_messages(parsed), batch_id),
+        ]
         try:
-            self.events.append(accepted_events(parsed), batch_id)
-            self.quarantine.append(rejected_messages(parsed), batch_id)
+            run_concurrently(messages.sparkSession, writes)
         finally:
             parsed.unpersist()
 
-    def run(self, messages: DataFrame, continuous: bool = False) -> None:
-        """Follow the stream of messages until it has caught up or been stopped."""
-        writer = messages.writeStream.foreachBatch(self.add_batch)
-        run_stream(writer, self._lake, self._name, continuous)
-
-
-class LivePath(MessageIngest):
-    """An ingest that starts from stored events and keeps a summary in step with its table.
-
-    The summary is always fed from what the table holds for the same batch, so the two agree
-    wherever a run is stopped.
-    """
-
-    def __init__(self, lake: Lakehouse, name: str = "live_store") -> None:
-        super().__init__(lake, name)
-        self.summary = TrackSummary(lake, f"{name}_summary")
-
-    def seed(self, stored_events: DataFrame) -> None:
-        """Start the table and its summary from earlier events, unless an earlier run has."""
-        self.events.seed(lambda: stored_events.selectExpr("bigint(NULL) AS message_id", "*"))
-        self.summary.totals.seed(lambda: self._contributions(SEED_BATCH))
+    return {"queued_messages": landing.stream("live_messages").writeStream.foreachBatch(add_batch)}
 
-    def add_batch(self, messages: DataFrame, batch_id: int) -> None:
-        super().add_batch(messages, batch_id)
-        self.summary.add_batch(self._contributions(batch_id), batch_id)
 
-    def _contributions(self, batch_id: int) -> DataFrame:
-        return self.summary.contributions(self.events.read_batch(batch_id))
+def file_feed(lake: Lakehouse, landing: Landing) -> dict[str, DataStreamWriter]:
+    """The streams that add each delivered file of events to the event table and to its summary."""
+    events = StreamTable(lake, EVENTS)
+    events.create()
+    delivered = landing.stream("live_events")
+    return {
+        EVENTS: silver.filed_events(delivered).writeStream.foreachBatch(events.add),
+        SUMMARY: TrackSummary(lake).writer(silver.player_events(delivered)),
+    }
 
 
 def append_stream(stream: DataFrame, lake: Lakehouse, name: str, continuous: bool) -> DataFrame:
     """Append a stream to a table exactly once, with Spark's file sink, and return that table."""
     folder = lake.folder / name
     writer = stream.writeStream.format(lake.file_format).option("path", folder.uri)
-    run_stream(writer, lake, name, continuous)
+    run_streams(lake, {name: writer}, continuous)
     return lake.load(stream.schema, folder)
 
 

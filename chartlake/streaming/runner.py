@@ -1,10 +1,10 @@
-"""Running a stream with its checkpoint, either until it has caught up or without end."""
+"""Running streams with their checkpoints, either until they have caught up or without end."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,24 +27,26 @@ _STREAM_DEFAULTS = {
 }
 
 
-def run_stream(writer: DataStreamWriter, lake: Lakehouse, name: str, continuous: bool) -> None:
+def run_streams(lake: Lakehouse, writers: Mapping[str, DataStreamWriter], continuous: bool) -> None:
     """Process what has arrived and return, or go on every ten seconds if ``continuous``.
 
-    The checkpoint lies in the lakehouse beside the tables it describes, so running a job on the
-    same lakehouse again resumes where it stopped.
+    The streams run side by side, and if one fails all are stopped. Each has a checkpoint of its
+    name in the lakehouse, so running a job on the same lakehouse again resumes where it stopped.
     """
     if continuous:
-        writer = writer.trigger(processingTime=f"{rules.FRESH_WITHIN_SECONDS} seconds")
+        trigger = {"processingTime": f"{rules.FRESH_WITHIN_SECONDS} seconds"}
     else:
-        writer = writer.trigger(availableNow=True)
-    checkpoint = lake.folder / "_checkpoints" / name
-    with _defaults(lake.spark, _STREAM_DEFAULTS):
-        query = writer.start(checkpointLocation=checkpoint.uri)
-    log.info("streaming into %s with the checkpoint at %s", name, checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        trigger = {"availableNow": True}
+    with ExitStack() as started:
+        running = []
+        for name, writer in writers.items():
+            checkpoint = lake.folder / "_checkpoints" / name
+            with _defaults(lake.spark, _STREAM_DEFAULTS):
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint.uri))
+            started.callback(running[-1].stop)
+            log.info("streaming %s with the checkpoint at %s", name, checkpoint)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
 
 
 @contextmanager

@@ -50,6 +50,12 @@ EVENT_TYPES = [*["stream"] * 6, "skip", "share", "add_to_playlist", "Stream", No
 RUN_DAY = datetime(2025, 7, 7, tzinfo=UTC)
 
 
+def message_of(event: dict, message_id: int) -> dict:
+    """The well-formed message that brings an event."""
+    payload = json.dumps(event, default=lambda time: time.strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return {"message_id": message_id, "received_at": RUN_DAY, "payload": payload}
+
+
 def awkward_delivery(seed: int) -> dict[str, list[dict]]:
     """The rows of every delivered data set."""
     maker = _Maker(seed)

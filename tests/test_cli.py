@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,6 +47,13 @@ def test_a_job_writes_to_the_given_lakehouse_and_shows_its_result(lake, deliver,
     assert "A0001" in capsys.readouterr().out
 
 
+def test_a_run_without_a_date_takes_today(lake, deliver):
+    artist = {"artist_id": "A0001", "latest_release_year": 2024, "latest_release_month": 1}
+    cli.main(["run", "silver_artists", deliver(artists=[artist]), "--lakehouse", lake.folder.uri])
+    [(months,)] = rows_of(lake.read("silver_artists"), "months_since_release")
+    assert months == pytest.approx((date.today() - date(2024, 1, 1)).days / 30, abs=0.1)
+
+
 def test_sql_finds_the_tables_that_a_partial_delivery_allows(awkward, tmp_path):
     shutil.copytree(f"{awkward}/tracks.parquet", tmp_path / "landing" / "tracks.parquet")
     sql = "SELECT mood, count(*) AS tracks FROM silver_tracks GROUP BY mood"

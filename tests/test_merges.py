@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from chartlake.jobs import merges, refresh
 from chartlake.jobs.registry import statement
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.storage import StoragePath
-from tests.awkward import RUN_DAY, awkward_delivery
+from tests.awkward import RUN_DAY, awkward_delivery, message_of
 from tests.support import (
     assert_same_rows,
     data_files,
@@ -42,11 +41,6 @@ def event(event_id: str, days_ago: int) -> dict:
     return {"event_id": event_id, "track_id": "T", "event_timestamp": RUN_DAY - timedelta(days_ago)}
 
 
-def message(message_id: int, sent: dict) -> dict:
-    payload = json.dumps(sent, default=lambda time: time.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    return {"message_id": message_id, "received_at": RUN_DAY, "payload": payload}
-
-
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -71,7 +65,9 @@ def test_genre_trends_end_as_those_of_the_updated_charts(spark, lake, awkward):
         merges.genre_trends_roll_forward(spark, awkward, lakehouse=lake)
     lose_new_files(lake, "gold_genre_trends", set())
 
-    assert merges.genre_trends_roll_forward(spark, awkward, lakehouse=lake).isEmpty()
+    changes = merges.genre_trends_roll_forward(spark, awkward, lakehouse=lake)
+    assert_same_rows(changes, stated(awkward, "genre_trends_roll_forward"))
+    assert_same_rows(lake.read("genre_trend_changes").select(changes.columns), changes)
     restated = f"WITH chart_history AS ({statement('chart_history_upsert')})"
     expected = query(awkward, f"{restated} FROM ({statement('gold_genre_trends')})")
     assert_same_rows(lake.read("gold_genre_trends"), expected)
@@ -116,7 +112,18 @@ def test_late_events_rewrite_only_their_own_day_of_the_store(spark, lake, delive
     assert merge(live_events=stored)[0] == [(1, 0), (1, 0)]
 
     queued = [event("late", 2), event("late", 0), event("new", 2)]
-    messages = [message(number, sent) for number, sent in enumerate(queued)]
+    messages = [message_of(sent, number) for number, sent in enumerate(queued)]
     assert merge(live_messages=messages) == ([(1, 1), (1, 0)], {"event_date=2025-07-05"})
-    assert merge() == ([(2, 0), (1, 0)], set())
+    assert merge() == ([(1, 1), (1, 0)], set())
+    assert merge(live_events=[event("later", 0)]) == ([(1, 1), (2, 0)], {"event_date=2025-07-07"})
     assert len(data_files(lake.folder / "event_store")) == 2
+
+
+def test_a_delivered_event_replaces_its_message_even_on_another_day(spark, lake, deliver):
+    source = deliver(live_messages=[message_of(event("a", 3), 1)])
+    merges.live_store_merge_compact(spark, source, lakehouse=lake)
+    deliver(live_events=[event("a", 0)])
+    with stop_while_publishing():
+        merges.live_store_merge_compact(spark, source, lakehouse=lake)
+    days = merges.live_store_merge_compact(spark, source, lakehouse=lake)
+    assert rows_of(days, "event_date", "stored_events", "added_events") == [(RUN_DAY.date(), 1, 0)]

@@ -11,7 +11,6 @@ from chartlake.jobs.listening import live_events_replay
 from chartlake.jobs.live import live_ingest_stream
 from chartlake.jobs.registry import statement
 from chartlake.sources.messages import parse_messages
-from chartlake.streaming.ingest import MessageIngest
 from tests.support import assert_same_rows, query, rows_of
 
 REQUIRED = {"event_id": "e", "track_id": "t", "event_timestamp": "2025-07-08T10:00:00Z"}
@@ -84,7 +83,7 @@ def test_a_number_of_any_length_leaves_its_message_readable(parse):
 
 def test_every_message_lands_in_the_table_or_with_its_payload_in_quarantine(spark, lake, awkward):
     accepted = rows_of(live_ingest_stream(spark, awkward, lakehouse=lake), "message_id")
-    rejected = rows_of(MessageIngest(lake).quarantine.read(), "message_id", "payload")
+    rejected = rows_of(lake.read("rejected_messages"), "message_id", "payload")
     queued = rows_of(query(awkward, "SELECT message_id, payload FROM live_messages"))
     assert rejected == [message for message in queued if message[:1] not in accepted]
     assert len(accepted) + len(rejected) == len(queued)

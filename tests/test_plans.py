@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.jobs import catalog, discovery, listening, refresh, report
+from chartlake.jobs import catalog, discovery, listening, model, quality, refresh, report
 from chartlake.operators.joins import lookup
 from chartlake.plans.layers import Layers
 from chartlake.sources.catalog_csv import good_records, parse_lines
@@ -58,6 +59,28 @@ def test_time_and_type_of_recent_streams_are_filtered_at_the_scan(spark, sample_
     assert re.search(r"BroadcastHashJoin \[coalesce\(region.*LeftSemi", plan)
 
 
+def test_a_calendar_filter_reaches_every_scan_of_the_events(spark, lake, awkward):
+    delivered = scans(final_plan(model.filter_from_calendar(spark, awkward)), "live_events")
+    assert delivered and all("GreaterThanOrEqual(event_timestamp" in scan for scan in delivered)
+
+    lake.overwrite("live_snapshot", Layers(spark, awkward)["live_snapshot"])
+    plan = final_plan(model.filter_from_calendar(spark, awkward, lakehouse=lake))
+    stored = scans(plan, "live_snapshot")
+    assert stored and all(re.search(r"PartitionFilters: .*>= 2025-07-07", scan) for scan in stored)
+
+
+def test_the_completeness_grid_reads_only_its_weeks(spark, awkward):
+    plan = final_plan(quality.chart_completeness_grid(spark, awkward, weeks=2))
+    [chart] = scans(plan, "chart_history")
+    assert "GreaterThanOrEqual(week_date,2025-06-30)" in chart
+
+
+def test_a_live_measure_needs_no_other_table(spark, awkward, tmp_path):
+    shutil.copytree(f"{awkward}/live_events.parquet", tmp_path / "live_events.parquet")
+    card = model.measures_across_tables(spark, tmp_path, measures=["live_streams_today"], by={})
+    assert card.first().live_streams_today > 0
+
+
 @pytest.mark.parametrize("job", [catalog.catalog_dedup, discovery.weighted_sample_per_group])
 def test_groups_are_cut_before_their_shuffle(spark, sample_delivery, job):
     before_shuffle = final_plan(job(spark, sample_delivery)).partition("Exchange")[2]

@@ -10,6 +10,7 @@ import pytest
 from chartlake import schemas
 from chartlake.jobs import catalog, merges, refresh
 from chartlake.jobs.registry import JOBS, statement
+from chartlake.plans.layers import MixedNumberingError
 from chartlake.sources.catalog_csv import HEADER
 from chartlake.sources.lakehouse import Lakehouse
 from tests.support import assert_same_rows, query, records, rows_of, stated, stopped_at
@@ -51,6 +52,32 @@ def test_a_full_refresh_that_was_stopped_is_simply_run_again(spark, lake, sample
         assert lake.read(name).count() == row_count
 
 
+def test_rebuilt_artists_are_never_joined_with_tracks_of_another_numbering(spark, lake, awkward):
+    catalog.artist_dimension_build(spark, awkward, lakehouse=lake)
+    for job in (refresh.silver_gold_refresh, merges.track_catalog_upsert):
+        with pytest.raises(MixedNumberingError):
+            job(spark, awkward, lakehouse=lake)
+
+    refresh.silver_tracks(spark, awkward, lakehouse=lake)
+    catalog.track_dimension_build(spark, awkward, lakehouse=lake)
+    with pytest.raises(MixedNumberingError, match="silver_tracks"):
+        refresh.gold_artist_performance(spark, awkward, lakehouse=lake)
+    refresh.silver_gold_refresh(spark, awkward, lakehouse=lake)
+    credited = lake.read("silver_tracks").join(lake.read("silver_artists"), "artist_id")
+    assert rows_of(credited, "primary_artist") == rows_of(credited, "artist_name") != []
+
+
+def test_a_refresh_stopped_between_artists_and_tracks_is_noticed(spark, lake, awkward):
+    refresh.bronze_layer_load(spark, awkward, lakehouse=lake)
+    with stopped_at(Lakehouse, "overwrite", lambda *args: args[1] == "bronze_tracks", after=False):
+        refresh.lakehouse_full_refresh(spark, awkward, lakehouse=lake)
+    with pytest.raises(MixedNumberingError):
+        refresh.gold_rising_tracks(spark, awkward, lakehouse=lake)
+    refresh.bronze_layer_load(spark, awkward, lakehouse=lake)
+    rising = refresh.gold_rising_tracks(spark, awkward, lakehouse=lake)
+    assert_same_rows(rising, stated(awkward, "gold_rising_tracks"))
+
+
 def test_a_full_refresh_can_start_from_csv_files(spark, lake, deliver, tmp_path):
     starts = ["T1,One,B; A,,90,pop", "T1,One,B,,90,rock", "T2,Two,C,,10,pop", "T3,Three,A,,50,pop"]
     lines = [HEADER, *(start + "," * 10 for start in starts)]

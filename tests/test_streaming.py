@@ -10,14 +10,12 @@ from pathlib import Path
 
 import pytest
 
-from chartlake.jobs import live, model
+from chartlake.jobs import live, merges, model, report
 from chartlake.jobs.registry import JOBS, jobs_of
-from chartlake.schemas import BIGINT
+from chartlake.plans.layers import Layers
 from chartlake.sources.landing import BATCH_BYTES_SETTING
 from chartlake.streaming.aggregates import TrackSummary
-from chartlake.streaming.ingest import LivePath, MessageIngest
-from chartlake.streaming.sinks import BatchTable, PublishedTable, StaleCheckpointError, TotalsTable
-from tests.awkward import RUN_DAY, awkward_delivery
+from tests.awkward import RUN_DAY, awkward_delivery, message_of
 from tests.support import (
     assert_same_rows,
     rows_of,
@@ -37,6 +35,21 @@ STREAMED = {
     "artist_performance_incremental": "chart_updates",
 }
 
+# The table under whose name a job's result can be read.
+TABLES = {
+    "live_path_end_to_end": "streaming_summary",
+    "live_dedup_stream": "unique_events",
+    "live_on_chart_stream": "chart_events",
+    "live_summary_stream": "streaming_summary",
+    "live_measures_stream": "live_measures",
+    "live_hourly_windows_stream": "hourly_windows",
+    "live_leaderboard_stream": "leaderboard",
+    "live_dominant_genre_stream": "dominant_genres",
+    "live_freshness_stream": "queue_freshness",
+    "batch_events_hourly_stream": "hourly_play_counts",
+    "artist_performance_incremental": "artist_totals",
+}
+
 
 def forget_last_commit(lakehouse: Path) -> None:
     """Leave the checkpoint as if the job had been stopped just after writing its last batch."""
@@ -65,23 +78,32 @@ def interrupted(request, spark, tmp_path_factory):
             result = JOBS[name](spark, source, lakehouse=str(lakehouse))
             if part == 1:
                 forget_last_commit(lakehouse)
-        return result.toArrow(), stated(source, name)
+        return result.toArrow(), stated(source, name), str(lakehouse)
 
     yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", jobs_of(live))
 def test_restarts_and_a_repeated_batch_change_nothing(interrupted, name):
-    assert_same_rows(*interrupted[(name,)].result())
+    result, expected, _ = interrupted[(name,)].result()
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_sql_finds_a_result_by_name(spark, interrupted, empty_delivery, name):
+    _, expected, lakehouse = interrupted[(name,)].result()
+    layers = Layers(spark.newSession(), empty_delivery, lakehouse=lakehouse)
+    assert_same_rows(layers.sql(f"SELECT * FROM {TABLES[name]}"), expected)
 
 
 def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, lake, deliver):
     events = awkward_delivery(seed=3)["live_events"]
-    source, *_ = [deliver(live_events=events[part::3]) for part in range(3)]
+    source, *_ = [deliver(live_events=events[part::9]) for part in range(9)]
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         summary = live.live_summary_stream(spark, source, lakehouse=lake)
     assert_same_rows(summary, stated(source, "live_summary_stream"))
-    assert len((lake.folder / "streaming_summary").complete_children()) == 3
+    assert_same_rows(lake.read("streaming_summary"), summary)
+    assert len(lake.folder.matches("_checkpoints/*/commits/[0-9]*")) == 9
 
 
 def test_a_file_is_picked_up_however_old_it_is(spark, lake, deliver):
@@ -93,16 +115,6 @@ def test_a_file_is_picked_up_however_old_it_is(spark, lake, deliver):
     assert rows_of(measures, "live_streams") == [(2,)]
 
 
-def test_a_stream_that_starts_over_cannot_garble_its_tables(spark, lake):
-    appended = BatchTable(lake, "numbers", {"id": BIGINT})
-    summed = TotalsTable(lake, "totals", keys={}, sums={"id": BIGINT})
-    for write in (appended.append, summed.add):
-        write(spark.range(1), 0)
-        write(spark.range(1), 1)
-        with pytest.raises(StaleCheckpointError):
-            write(spark.range(1), 0)
-
-
 def test_store_and_summary_agree_after_a_stop_between_their_writes(spark, lake, awkward):
     with stopped_at(TrackSummary, "add_batch", lambda *_: True, after=False):
         live.live_path_end_to_end(spark, awkward, lakehouse=lake)
@@ -111,15 +123,32 @@ def test_store_and_summary_agree_after_a_stop_between_their_writes(spark, lake,
 
     events = sum(count for (count,) in rows_of(summary, "total_events"))
     model.semantic_model_refresh(spark, awkward, lakehouse=lake)
-    assert LivePath(lake).events.read().count() == lake.read("live_snapshot").count() == events
+    assert lake.read("streaming_events").count() == lake.read("live_snapshot").count() == events
+
+
+@pytest.mark.parametrize("ingest", [live.live_ingest_stream, live.live_path_end_to_end])
+def test_ingested_messages_and_later_files_all_reach_the_report(spark, lake, deliver, ingest):
+    queued = [message_of(stream_event(name, 0), number) for number, name in enumerate("ab")]
+    ingest(spark, deliver(live_events=[stream_event("a", 0)], live_messages=queued), lakehouse=lake)
+    source = deliver(live_events=[stream_event("c", -30)] * 2)
+
+    def streams_on_the_card() -> int:
+        return report.overview_cards(spark, source, lakehouse=lake).first().live_streams_today
+
+    assert streams_on_the_card() == 5
+    merges.live_store_merge_compact(spark, source, lakehouse=lake)
+    model.semantic_model_refresh(spark, source, lakehouse=lake)
+    assert streams_on_the_card() == 5
+    assert rows_of(lake.read("event_store"), "event_id") == [("a",), ("b",), ("c",)]
 
 
 def test_a_continuous_ingest_picks_up_later_files_until_it_is_stopped(spark, lake, deliver):
-    messages, tables = awkward_delivery(seed=3)["live_messages"], MessageIngest(lake)
+    messages = awkward_delivery(seed=3)["live_messages"]
+    tables = ("streaming_events", "rejected_messages")
 
     def wait_for(count: int) -> None:
         deadline = time.monotonic() + 60
-        while tables.events.read().count() + tables.quarantine.read().count() != count:
+        while sum(lake.read(name).count() for name in tables if lake.has(name)) != count:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.5)
 
@@ -155,46 +184,3 @@ def test_very_late_events_count_once(spark, lake, deliver):
         events = [stream_event(name, 10_000 if name in "bc" else 0) for name in arriving]
         unique = live.live_dedup_stream(spark, deliver(live_events=events), lakehouse=lake)
     assert rows_of(unique, "event_id") == [(name,) for name in "abcd"]
-
-
-def test_readers_skip_a_batch_that_is_not_complete(spark, lake):
-    table = BatchTable(lake, "numbers", {"id": BIGINT})
-    assert rows_of(table.read()) == []
-    for batch_id in range(3):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    Path(lake.folder.uri, "numbers", "batch_id=2", "_SUCCESS").unlink()
-    assert rows_of(table.read()) == [(0,), (1,)]
-
-
-def test_readers_get_the_last_complete_version_and_old_ones_go(spark, lake):
-    table = PublishedTable(lake, "numbers", {"id": BIGINT}, kept=2)
-    for batch_id in (8, 9, 10):
-        table.publish(spark.range(batch_id, batch_id + 1), batch_id)
-    assert rows_of(table.read()) == [(10,)]
-    assert sorted((lake.folder / "numbers").complete_children()) == ["version=10", "version=9"]
-    Path(lake.folder.uri, "numbers", "version=10", "_SUCCESS").unlink()
-    assert rows_of(table.read()) == [(9,)]
-
-
-def test_totals_stay_exact_while_their_folders_are_combined(frame, lake):
-    def open_table():
-        columns = {"keys": {"key": BIGINT}, "sums": {"total": BIGINT}, "maxima": {"last": BIGINT}}
-        return TotalsTable(lake, "totals", fan_in=2, **columns)
-
-    table = open_table()
-    for batch_id in range(16):
-        rows = frame("key bigint, total bigint, last bigint", [(None, 2**batch_id, batch_id)])
-        table.add(rows, batch_id)
-        if batch_id in (2, 3):
-            table = open_table()
-            table.add(rows, batch_id)
-        assert rows_of(open_table().read()) == [(None, 2 ** (batch_id + 1) - 1, batch_id)]
-    assert len((lake.folder / "totals").complete_children()) < 12
-
-
-def test_folders_are_combined_up_to_the_longest_span(spark, lake):
-    table = TotalsTable(lake, "totals", keys={}, sums={"id": BIGINT}, fan_in=2, longest_span=2)
-    for batch_id in range(3):
-        table.add(spark.range(2), batch_id)
-    assert rows_of(table.read()) == [(3,)]
-    assert "batches=1_2" in (lake.folder / "totals").complete_children()
