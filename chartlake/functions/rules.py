@@ -39,7 +39,8 @@ IS_INACTIVE = "months_since_release >= 12"
 IS_DANCEABLE = "danceability >= 0.7"
 IS_TOP10 = "rank <= 10"
 IS_RISING = "trend IN ('MOVE_UP', 'NEW_ENTRY')"
-IS_TRENDING = "is_rising OR momentum_score > 50"
+HAS_MOMENTUM = "momentum_score > 50"
+IS_TRENDING = f"is_rising OR {HAS_MOMENTUM}"
 
 # The trend label that an entry's rank and its rank of the week before call for.
 EXPECTED_TREND = """CASE

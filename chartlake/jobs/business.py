@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.functions import rules
-from chartlake.plans import business, listening
+from chartlake.plans import business, listening, silver
 from chartlake.plans.layers import Layers, Options
+from chartlake.plans.markets import in_regions
+from chartlake.sources.lakehouse import Location
 
 
 def trending_chart_entries(
@@ -79,3 +84,28 @@ def region_briefing(spark: SparkSession, source: str, **options: Unpack[Options]
         listening.streams_of_past_week(layers["live_snapshot"], layers.run_date),
         layers.run_date,
     )
+
+
+def artist_scorecard(
+    spark: SparkSession,
+    source: str,
+    *,
+    regions: Sequence[str] = ("Germany", "France", "Sweden"),
+    period_start: date = date(2025, 4, 1),
+    period_end: date = date(2025, 6, 30),
+    lakehouse: Location = None,
+) -> DataFrame:
+    """Tell who was popular, trending or inactive in some regions and a period, and by what figures.
+
+    Without any ``regions`` all count. The age of releases is measured at the end of the period.
+    """
+    layers = Layers(spark, source, lakehouse=lakehouse)
+    layers.narrow_events(regions, period_start, period_end)
+    in_period = F.col("week_date").between(period_start, period_end)
+    entries = in_regions(layers["silver_chart_history"], regions).where(in_period)
+    age = silver.release_age(F.lit(period_end))
+    artists = layers["silver_artists"].withColumn("months_since_release", age)
+    cards = business.scorecards(entries, layers["live_snapshot"], layers["silver_tracks"], artists)
+    period = F.lit(period_start).alias("period_start"), F.lit(period_end).alias("period_end")
+    names = ["region", "artist_id", "artist_name"]
+    return cards.select(*names, *period, *cards.drop(*names).columns)

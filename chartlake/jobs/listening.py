@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.plans import listening
 from chartlake.plans.layers import Layers, Options
+from chartlake.plans.markets import in_regions
 from chartlake.sources.messages import as_messages
 
 
@@ -25,9 +26,7 @@ def live_vs_chart(
     """Set each current chart entry beside the live listening of its track in its region."""
     layers = Layers(spark, source, **options)
     layers.narrow_events(regions, period_start, period_end)
-    rankings = layers["gold_weekly_rankings"]
-    if regions:
-        rankings = rankings.where(rankings["region"].isin(*regions))
+    rankings = in_regions(layers["gold_weekly_rankings"], regions)
     return listening.beside_chart(rankings, layers["live_snapshot"])
 
 

@@ -26,9 +26,10 @@ def ontology_entity_load(
     run_date: date = DEFAULT_RUN_DATE,
     entity_types: Sequence[ontology.EntityType] = ontology.ENTITY_TYPES,
 ) -> DataFrame:
-    """Publish a typed ``entity_<type>`` table per entity type and list the entities' properties.
+    """Publish a typed ``entity_<type>`` table per entity type, and ``ontology_properties``.
 
-    Only types with an identity are listed. Raises ``RepeatedKeyError`` if one of their ids repeats.
+    The latter is returned, and lists the properties of the types that have an identity. Raises
+    ``RepeatedKeyError`` if one of their ids repeats.
     """
     lake = Lakehouse.at(spark, lakehouse)
     layers = Layers(spark, source, lakehouse=lakehouse, run_date=run_date)
@@ -40,11 +41,12 @@ def ontology_entity_load(
         return typed
 
     published = run_concurrently(spark, [partial(publish, kind) for kind in entity_types])
-    return union_all(
+    properties = union_all(
         ontology.property_values(kind, typed)
         for kind, typed in zip(entity_types, published, strict=True)
         if kind.has_identity
     )
+    return lake.store("ontology_properties", properties)
 
 
 def ontology_edge_load(

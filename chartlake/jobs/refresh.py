@@ -19,6 +19,7 @@ from chartlake.jobs.catalog import catalog_csv_ingest
 from chartlake.operators.ranking import sorted_by
 from chartlake.operators.staging import materialize
 from chartlake.plans import catalog, gold
+from chartlake.plans.history import GoldHistory
 from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
@@ -85,12 +86,16 @@ def silver_gold_refresh(
     *,
     lakehouse: Location = None,
     run_date: date = DEFAULT_RUN_DATE,
+    count_bronze: bool = False,
 ) -> DataFrame:
     """Rebuild the silver and gold tables from the bronze ones as they stand, as after merges.
 
-    Returns ``refresh_report``: each written table's row count and control total.
+    Returns ``refresh_report``: the row count and control total of each written table, and with
+    ``count_bronze`` those of the bronze tables too.
     """
     run = _Refresh(spark, source, lakehouse, run_date)
+    if count_bronze:
+        run_concurrently(spark, [partial(run.count, name) for name in schemas.BRONZE])
     run.rebuild(*schemas.SILVER)
     run.rebuild(*schemas.GOLD)
     return run.report()
@@ -188,6 +193,23 @@ def gold_rising_tracks(
     return rising.orderBy(F.desc("regions_charting"), "avg_rank", "track_id")
 
 
+def gold_history_backfill(
+    spark: SparkSession, source: str, *, lakehouse: Location = None
+) -> DataFrame:
+    """Keep the gold tables as of every past chart Monday, and report their figures over time.
+
+    The snapshots go to tables named ``<gold table>_history``, with a folder per ``run_date``. Each
+    knows only the charts up to its date, but today's catalog. The gold tables stay as they are.
+    """
+    lake, layers = Lakehouse.at(spark, lakehouse), Layers(spark, source, lakehouse=lakehouse)
+    history = GoldHistory(
+        layers["silver_chart_history"], layers["silver_tracks"], layers["silver_artists"]
+    )
+    writes = [partial(lake.overwrite, name, rows) for name, rows in history.snapshots().items()]
+    run_concurrently(spark, writes)
+    return history.headlines(lake.read)
+
+
 class _Refresh:
     """A run that overwrites several tables and notes the row count and control total of each."""
 
@@ -203,6 +225,11 @@ class _Refresh:
         written = self.lake.overwrite(name, rows, control, numbering)
         self._written.append({"table_name": name, **written})
 
+    def count(self, name: str) -> None:
+        """Report a table that this run only reads."""
+        rows, total = self.layers[name].agg(F.count("*"), sum_or_zero(CONTROL_COLUMNS[name])).head()
+        self._written.append({"table_name": name, "row_count": rows, "control_total": total})
+
     def rebuild(self, *names: str) -> None:
         """Overwrite tables, side by side, from the layer below."""
         derive, numbering = self.layers.derive, self.layers.numbering

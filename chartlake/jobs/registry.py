@@ -14,6 +14,7 @@ from chartlake.jobs import (
     business,
     catalog,
     charts,
+    cycles,
     discovery,
     estimates,
     listening,
@@ -27,6 +28,7 @@ from chartlake.jobs import (
 )
 
 AREAS = (
+    cycles,
     catalog,
     refresh,
     merges,

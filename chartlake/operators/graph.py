@@ -1,7 +1,7 @@
 """Network measures over groups of members, where any two members of a group are linked.
 
 A group of n members implies n * (n - 1) links. The operators here work on memberships instead, and
-list only those of a member's links that its largest group does not account for.
+treat members that are in the very same groups as one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup, union_all
-from chartlake.operators.ranking import first_per_key
 from chartlake.operators.staging import materialize, materialize_all
 
 # PageRank steps that are chained in one plan before the scores are written down and checked.
@@ -55,7 +54,9 @@ def connected_components(groups: DataFrame) -> DataFrame:
 def partner_counts(groups: DataFrame) -> DataFrame:
     """Each ``member`` that shares an array of ``members``, and its number of ``partners``."""
     cover = _Cover.of(groups.select(F.lit(0).alias("scope"), "members"))
-    return cover.reaches.groupBy("member").agg(F.sum("partners").alias("partners"))
+    added = cover.extras.groupBy("cohort").agg(F.sum("partners").alias("added"))
+    counted = lookup(cover.anchors, added, "cohort", "left")
+    return counted.selectExpr("member", "partners + coalesce(added, 0) AS partners")
 
 
 def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -91,12 +92,13 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 class _Cover(NamedTuple):
     """Each member's partners within a scope, as groups that hold each of them exactly once.
 
-    A member's largest group is its anchor and stands for all the partners in it. Only the partners
-    that its other groups add are listed one by one, as groups of one.
+    A member's largest group is its anchor and stands for all the partners in it. Members that are
+    in the same groups form a cohort, and what their other groups add is listed cohort by cohort.
     """
 
-    memberships: DataFrame  # group, member; for the groups of several members
-    reaches: DataFrame  # scope, member, group, partners, is_anchor
+    seats: DataFrame  # scope, group, member; for the groups of several members
+    anchors: DataFrame  # scope, member, cohort, partners, group
+    extras: DataFrame  # cohort, group (the cohort that it reaches), partners
 
     @classmethod
     def of(cls, groups: DataFrame) -> _Cover:
@@ -107,31 +109,53 @@ class _Cover(NamedTuple):
             .select("*", _group_id(F.col("members")), F.expr("size(members) - 1 AS partners"))
             .select("scope", "group", "partners", F.explode("members").alias("member"))
         )
-        memberships = seats.select("group", "member").distinct()
-        seat = ["scope", "member"]
-        anchors = materialize(first_per_key(seats, seat, [F.desc("partners"), "group"]))
-
-        others = lookup(seats, anchors.selectExpr(*seat, "group AS anchor"), seat)
-        others = others.where("group != anchor")
-        # What a group adds to an anchor is worked out once for all members that have both.
-        pairings = others.select("anchor", "group").distinct()
-        candidates = lookup(pairings, memberships.toDF("group", "partner"), "group")
-        known = memberships.toDF("anchor", "partner")
-        additions = lookup(candidates, known, ["anchor", "partner"], "left_anti")
-        extras = (
-            lookup(others, additions, ["anchor", "group"])
-            .select(*seat, _group_id(F.array("partner")))
-            .distinct()
-            .selectExpr("*", "1 AS partners", "false AS is_anchor")
+        same_groups = (F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2))
+        anchors = materialize(
+            seats.groupBy("scope", "member")
+            .agg(
+                _group_id(F.struct("scope", *same_groups)).alias("cohort"),
+                F.max(F.struct("partners", "group")).alias("anchor"),
+            )
+            .select("scope", "member", "cohort", "anchor.*")
+        )
+        placed = anchors.selectExpr("scope", "member", "cohort", "group AS anchor")
+        cohorts = materialize(
+            lookup(seats, placed, ["scope", "member"])
+            .groupBy("scope", "cohort", "anchor", "group")
+            .count()
+        )
+
+        # What a group adds to an anchor is worked out once for all cohorts that have both.
+        pairing = ["scope", "anchor", "group"]
+        others = cohorts.where("group != anchor")
+        within = cohorts.selectExpr("scope", "group", "cohort AS reached", "count AS partners")
+        candidates = lookup(others.select(*pairing).distinct(), within, ["scope", "group"])
+        known = cohorts.selectExpr("group AS anchor", "cohort AS reached")
+        additions = lookup(candidates, known, known.columns, "left_anti")
+        added = lookup(others, additions, pairing)
+        extras = added.selectExpr("cohort", "reached AS group", "partners").distinct()
+        return cls(seats, anchors, materialize(extras))
+
+    def memberships(self) -> DataFrame:
+        """Each ``member`` of each ``group`` that someone reaches."""
+        cohorts = self.anchors.selectExpr("cohort AS group", "member")
+        reached = lookup(cohorts, self.extras.select("group"), "group", "left_semi")
+        return self.seats.select("group", "member").distinct().union(reached)
+
+    def reaches(self) -> DataFrame:
+        """Per scope, each ``group`` that a ``member`` reaches, and its ``partners`` in it."""
+        extras = lookup(self.anchors.select("member", "cohort"), self.extras, "cohort")
+        return union_all(
+            rows.selectExpr("member", "group", "partners", f"{is_anchor} AS is_anchor")
+            for rows, is_anchor in [(self.anchors, True), (extras, False)]
         )
-        return cls(memberships, anchors.selectExpr("*", "true AS is_anchor").unionByName(extras))
 
 
 class _Flows(NamedTuple):
     """A PageRank step as two sparse hops: members pay into groups, and groups pay out to members.
 
-    Every member also has a group of its own. It serves the members that reach it alone, and its
-    negative weight cancels the share that comes back to the member through its anchors.
+    Every member also has a group of its own, whose negative weight cancels the share that comes
+    back to the member through its anchors.
     """
 
     payments: DataFrame  # member, group
@@ -140,7 +164,7 @@ class _Flows(NamedTuple):
     @classmethod
     def of(cls, cover: _Cover) -> _Flows:
         reaches = materialize(
-            cover.reaches.groupBy("member", "group", "partners", "is_anchor").count()
+            cover.reaches().groupBy("member", "group", "partners", "is_anchor").count()
         )
         own = materialize(
             reaches.groupBy("member").agg(
@@ -150,7 +174,7 @@ class _Flows(NamedTuple):
             )
         )
         reached = lookup(reaches, own.select("member", "strength"), "member")
-        payments = [rows.select("member", "group") for rows in (cover.memberships, own)]
+        payments = [rows.select("member", "group") for rows in (cover.memberships(), own)]
         payouts = [
             reached.selectExpr("group", "member", "count AS weight", "false AS is_own", "strength"),
             own.selectExpr("*", "true AS is_own"),
@@ -189,7 +213,7 @@ def _momenta(damping: float) -> Iterator[float]:
 
 
 def _group_id(members: Column) -> Column:
-    """A 128-bit digest that stands for a sorted array of members."""
+    """A 128-bit digest that stands for a group, from a value that determines its members."""
     return F.unhex(F.md5(F.to_json(members))).alias("group")
 
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_PER_SLICE = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +35,25 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def fan_out(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """An inner join whose result is far larger than its sides, spread evenly over the tasks.
+
+    Spark sizes tasks by what they read, so one would write all pairs of a common key. Here a key's
+    ``rows`` are dealt into slices, each of which gets a copy of that key's ``others``.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = rows.groupBy(on).agg(
+        F.expr(f"least(ceil(count(*) / {_ROWS_PER_SLICE}), {4 * tasks}) AS _slices")
+    )
+    own_slice = F.pmod(F.xxhash64(*rows.columns), "_slices")
+    every_slice = F.expr("explode(sequence(0, _slices - 1))")
+    dealt, copied = (
+        lookup(side, slices, on).withColumn("_slice", place).repartition(tasks, on, "_slice")
+        for side, place in [(rows, own_slice), (others, every_slice)]
+    )
+    return dealt.join(copied.drop("_slices"), [on, "_slice"]).drop("_slice", "_slices")
+
+
 def without_keys(reduced: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of an aggregated or deduplicated table whose key does not occur in ``others``.
 

@@ -107,6 +107,19 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float) -> DataFrame:
     return neighbours.agg((low + (high - low) * fraction).alias("quantile"))
 
 
+def least_reaching_quantile(
+    rows: DataFrame, groups: Sequence[str], column: str, quantile: float
+) -> DataFrame:
+    """Per group, as ``threshold``: its least value that reaches its exact ``quantile``."""
+    counts = rows.dropna(subset=[column]).groupBy(*groups, column).count()
+    stretches = with_running_total(counts, [*groups, column], "count", "stop")
+    wanted = stretches.groupBy(*groups).agg(
+        F.expr(f"min(stop - count) + ceil({quantile} * (sum(count) - 1)) AS index")
+    )
+    reaching = lookup(stretches, wanted, groups, match_nulls=True).where("stop > index")
+    return reaching.groupBy(*groups).agg(F.min(column).alias("threshold"))
+
+
 def _total_of_earlier_ranges(ranges: DataFrame, total: Column) -> Column:
     """For each row, the aggregate ``total`` added up over the ranges before its own."""
     if len(ranges.inputFiles()) <= 1:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import rules
 from chartlake.functions.dates import DAYS_PER_WEEK
-from chartlake.functions.numbers import sum_or_zero
-from chartlake.operators.joins import lookup
-from chartlake.operators.ranking import exact_quantile
+from chartlake.functions.numbers import percentage, sum_or_zero
+from chartlake.operators.joins import lookup, union_all
+from chartlake.operators.ranking import exact_quantile, least_reaching_quantile
 from chartlake.operators.staging import materialize
 from chartlake.plans import gold
 from chartlake.plans.markets import in_markets
@@ -166,3 +166,50 @@ def region_briefings(
         .join(live, "region", "left")
         .fillna(0, ["trending_entries", "live_streams"])
     )
+
+
+def with_current_presence(
+    performance: DataFrame, rising: DataFrame, rankings: DataFrame, tracks: DataFrame
+) -> DataFrame:
+    """Add each artist's numbers of ``rising_tracks`` and of ``current_entries``."""
+    for name, rows in {"rising_tracks": rising, "current_entries": rankings}.items():
+        owned = rows.groupBy("track_id").count().join(tracks, "track_id")
+        counts = owned.groupBy("artist_id").agg(F.sum("count").alias(name))
+        performance = performance.join(counts, "artist_id", "left").fillna(0, name)
+    return performance
+
+
+def scorecards(
+    entries: DataFrame, events: DataFrame, tracks: DataFrame, artists: DataFrame
+) -> DataFrame:
+    """Per region and artist: chart and live figures, and which business definitions they meet."""
+    keys, amounts = ["region", "track_id"], [*gold.CONTRIBUTIONS, "live_streams"]
+    plays = events.where(rules.IS_STREAM).select("event_id", *keys).distinct()
+    by_track = union_all(
+        [
+            gold.sum_contributions(gold.contributions(entries, *keys), keys),
+            plays.groupBy(*keys).agg(F.count("*").alias("live_streams")),
+        ]
+    )
+    by_artist = (
+        lookup(by_track, tracks.select("track_id", "artist_id"), "track_id")
+        .groupBy("region", "artist_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in amounts))
+    )
+    momentum = percentage(F.col("weeks_rising"), F.nullifzero("chart_appearances"))
+    cards = materialize(
+        lookup(by_artist, artists, "artist_id").select(
+            *("region", "artist_id", "artist_name"),
+            F.col("chart_appearances").alias("chart_entries"),
+            F.expr("if(stream_values > 0, stream_sum, NULL) AS total_streams"),
+            momentum.alias("momentum_score"),
+            *("live_streams", "months_since_release"),
+        )
+    )
+    thresholds = least_reaching_quantile(cards, ["region"], "total_streams", rules.POPULAR_QUANTILE)
+    return lookup(cards, thresholds, "region", "left").selectExpr(
+        *cards.drop("months_since_release").columns,
+        f"({rules.HAS_MOMENTUM}) IS TRUE AS is_trending",
+        "(total_streams >= threshold) IS TRUE AS is_popular",
+        f"({rules.IS_INACTIVE}) IS TRUE AS is_inactive",
+    )

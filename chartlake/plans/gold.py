@@ -18,6 +18,13 @@ from chartlake.functions.numbers import percentage
 from chartlake.operators.joins import lookup
 
 GENRE_TREND_KEY = ("track_genre", "region", "week_date")
+ARTIST_DETAILS = (
+    "artist_id",
+    "artist_name",
+    "primary_genre",
+    "listener_tier",
+    "months_since_release",
+)
 
 # What one chart row adds to its artist's totals. All of it can be summed in stages or taken back.
 CONTRIBUTIONS = {
@@ -75,14 +82,7 @@ def artist_performance(chart: DataFrame, tracks: DataFrame, artists: DataFrame)
     """
     by_track = sum_contributions(contributions(chart, "track_id"), ["track_id"])
     by_artist = sum_contributions(by_track.join(tracks, "track_id"), ["artist_id"])
-    return performance_figures(
-        by_artist.join(artists, "artist_id"),
-        "artist_id",
-        "artist_name",
-        "primary_genre",
-        "listener_tier",
-        "months_since_release",
-    )
+    return performance_figures(by_artist.join(artists, "artist_id"), *ARTIST_DETAILS)
 
 
 def genre_trends(recent_chart: DataFrame, tracks: DataFrame) -> DataFrame:

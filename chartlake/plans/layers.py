@@ -20,6 +20,7 @@ from chartlake.live_tables import EVENTS
 from chartlake.operators.joins import lookup
 from chartlake.operators.staging import materialize, materialize_all
 from chartlake.plans import gold, periods, silver
+from chartlake.plans.markets import in_regions
 from chartlake.sources.lakehouse import Lakehouse, Location
 from chartlake.sources.landing import Landing
 from chartlake.sources.stream_table import ALL_FEEDS, StreamTable
@@ -135,7 +136,7 @@ class Layers:
             events = self._lake.read(table, bookkeeping=True).where(days).drop("event_date")
         else:
             events = self[table].where(on_utc_days("event_timestamp", first_day, last_day))
-        self._tables[table] = events.where(F.col("region").isin(*regions)) if regions else events
+        self._tables[table] = in_regions(events, regions)
 
     def _names(self) -> list[str]:
         return [*schemas.DELIVERED, *_RECIPES, *(self._lake.names() if self._lake else ())]

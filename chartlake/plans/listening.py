@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import rules
 from chartlake.functions.dates import DAYS_PER_WEEK, on_utc_days, utc_date
-from chartlake.operators.joins import lookup, without_keys
+from chartlake.functions.numbers import sum_or_zero
+from chartlake.operators.joins import lookup, union_all, without_keys
 from chartlake.operators.ranking import top_per_group
 from chartlake.operators.staging import materialize
 from chartlake.plans.markets import in_markets
@@ -120,3 +121,31 @@ def daily_spikes(events: DataFrame, min_streams: int, min_ratio: float) -> DataF
         .where((today >= min_streams) & (today * DAYS_PER_WEEK >= earlier * min_ratio))
         .withColumn("spike_ratio", F.try_divide(today * DAYS_PER_WEEK, earlier))
     )
+
+
+def regional_reconciliation(
+    snapshot: DataFrame, rankings: DataFrame, summary: DataFrame, store: DataFrame
+) -> DataFrame:
+    """Per region: the snapshot's live measures, and what the summary and the store hold of it."""
+    by_track = snapshot.groupBy("region", "track_id").agg(
+        F.count("*").alias("total_events"),
+        F.count_if(F.expr(rules.IS_STREAM)).alias("live_streams_today"),
+        F.count_if(F.expr(rules.IS_COMPLETED_STREAM)).alias("live_stream_spike"),
+    )
+    ranked = rankings.selectExpr("track_id", "true AS is_charting").distinct()
+    charting = F.expr("if(is_charting, live_streams_today, 0)")
+    sides = [
+        lookup(by_track, ranked, "track_id", "left").withColumn("charting_streams", charting),
+        summary.selectExpr("region", "1 AS summary_rows", "last_event"),
+        store.selectExpr("region", "1 AS compacted_events"),
+    ]
+    counts = ("total_events", "live_streams_today", "live_stream_spike", "charting_streams")
+    return (
+        union_all(sides)
+        .groupBy("region")
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in (*counts, "summary_rows")),
+            F.max("last_event").alias("last_event"),
+            sum_or_zero("compacted_events").alias("compacted_events"),
+        )
+    )

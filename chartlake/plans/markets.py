@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chartlake.operators.joins import lookup
@@ -13,6 +15,11 @@ def in_markets(rows: DataFrame, markets: DataFrame) -> DataFrame:
     return lookup(rows, markets.select("region"), "region", "left_semi")
 
 
+def in_regions(rows: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """The rows of the chosen regions, or all rows if none is chosen."""
+    return rows.where(rows["region"].isin(*regions)) if regions else rows
+
+
 def market_pairs(markets: DataFrame) -> DataFrame:
     """Every two different markets, ``region_a`` before ``region_b`` in code point order."""
     numbered = with_position(markets.select("region"), ["region"])

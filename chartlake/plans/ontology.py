@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import fan_out, lookup
 from chartlake.operators.keys import key_text
 from chartlake.plans import gold
 from chartlake.plans.model import ARTISTS, GENRE_TRENDS, RANKINGS, RISING
@@ -123,7 +123,7 @@ def edges(relation: Relation, sources: DataFrame, targets: DataFrame) -> DataFra
         typed = entities(entity_type, rows)
         return typed.select(relation.on, key_text(entity_type.key).alias(name)).distinct()
 
-    linked = lookup(
+    linked = fan_out(
         ends(relation.source, sources, "source_key"),
         ends(relation.target, targets, "target_key"),
         relation.on,

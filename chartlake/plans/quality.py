@@ -102,6 +102,21 @@ def value_report(rows: DataFrame, source_table: str, expected: Mapping[str, Colu
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
+    """Per column, from one pass: its type, the table's rows and how many of them lack a value."""
+    findings = (
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+        )
+        for column, kind in rows.dtypes
+    )
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def misnamed_events(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each pair of names that events give a known track, if it is not the catalog's pair."""
     sent = events.groupBy("track_id", "track_name", "artist_name").agg(F.count("*").alias("events"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions import rules
@@ -18,8 +18,7 @@ from chartlake.functions.numbers import nearest_quotient
 
 def artists(bronze: DataFrame, run_date: date) -> DataFrame:
     """Add the latest release's date, its age on ``run_date`` in months, and the listener tier."""
-    days = F.expr(f"datediff(DATE '{run_date.isoformat()}', latest_release_date)")
-    months = nearest_quotient(days * 10, rules.DAYS_PER_MONTH) / 10
+    months = release_age(F.expr(f"DATE '{run_date.isoformat()}'"))
     return (
         bronze.withColumn("latest_release_date", F.expr(rules.RELEASE_DATE))
         .withColumn("months_since_release", months)
@@ -28,6 +27,11 @@ def artists(bronze: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def release_age(day: Column) -> Column:
+    """The months from ``latest_release_date`` to a day, rounded to one decimal."""
+    return nearest_quotient(F.datediff(day, "latest_release_date") * 10, rules.DAYS_PER_MONTH) / 10
+
+
 def tracks(bronze: DataFrame) -> DataFrame:
     """Give the duration in minutes with two decimals, and add energy level and mood."""
     hundredths_of_a_minute = nearest_quotient(F.col("duration_ms"), 600)

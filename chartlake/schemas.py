@@ -239,6 +239,10 @@ GOLD: Mapping[str, Columns] = {
     },
 }
 
+GOLD_HISTORY: Mapping[str, Columns] = {
+    f"{name}_history": {"run_date": DATE, **columns} for name, columns in GOLD.items()
+}
+
 CALENDAR_DAY = {
     "calendar_date": DATE,
     "year": BIGINT,
@@ -260,6 +264,7 @@ STORED: Mapping[str, Columns] = {
     **BRONZE,
     **SILVER,
     **GOLD,
+    **GOLD_HISTORY,
     **SCREENED,
     "live_snapshot": PLAYER_EVENT,
     "calendar": CALENDAR_DAY,

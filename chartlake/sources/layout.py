@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import parse_date, utc_date
-from chartlake.schemas import BIGINT, DATE, SCREENED, STRING, Columns
+from chartlake.schemas import BIGINT, DATE, GOLD_HISTORY, SCREENED, STRING, Columns
 
 
 class Layout(NamedTuple):
@@ -46,6 +46,7 @@ BY_EVENT_DATE = Layout(
     bookkeeping={"event_date": DATE},
     gathered=True,
 )
+BY_RUN_DATE = Layout("run_date", lambda: F.col("run_date"), bookkeeping={}, gathered=True)
 BY_VERDICT = Layout("verdict", lambda: F.col("verdict"), bookkeeping={}, gathered=False)
 
 LAYOUTS = {
@@ -53,5 +54,6 @@ LAYOUTS = {
     "silver_chart_history": BY_CHART_WEEK,
     "live_snapshot": BY_EVENT_DATE,
     "event_store": BY_EVENT_DATE._replace(bookkeeping={"message_id": BIGINT, "event_date": DATE}),
+    **dict.fromkeys(GOLD_HISTORY, BY_RUN_DATE),
     **dict.fromkeys(SCREENED, BY_VERDICT),
 }

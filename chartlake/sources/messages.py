@@ -18,7 +18,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The parser refuses numbers of over 1,000 digits. No member is read from one of even 40, so runs
 # of digits outside strings are cut to that length.
-_READABLE_PAYLOAD = r"""if(
+_READABLE = r"""if(
     octet_length(payload) > 1000,
     regexp_replace(payload, r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{40})[0-9]++', '$1$2'),
     payload
@@ -26,7 +26,7 @@ _READABLE_PAYLOAD = r"""if(
 
 # Spark stops reading after the first JSON value. To notice trailing text, the payload is read as
 # the first element of an array whose second is an end mark. A payload cannot hold its own hash.
-_MARKED_PAYLOAD = f"""concat('[', {_READABLE_PAYLOAD}, ',{{"event_id":', xxhash64(payload), '}}]')"""
+_MARKED_PAYLOAD = f"""concat('[', {_READABLE}, ',{{"event_id":', xxhash64(payload), '}}]')"""
 _WHOLE_PAYLOAD = """CASE
     WHEN size(elements) = 2 AND try_cast(get(elements, 1).event_id AS BIGINT) = xxhash64(payload)
     THEN get(elements, 0)

@@ -72,6 +72,15 @@ def test_a_long_member_list_is_not_expanded_into_pairs(frame):
     assert rows_of(sizes, "count") == [(60_000,)]
 
 
+def test_long_lists_that_overlap_are_not_expanded_into_pairs(frame):
+    names = [f"m{n}" for n in range(45_000)]
+    groups = frame(SCHEMA, [("s", names[:30_000]), ("s", names[15_000:])])
+    counts = graph.partner_counts(groups).groupBy("partners").count()
+    assert rows_of(counts) == [(29_999, 30_000), (44_999, 15_000)]
+    scores = dict(rows_of(graph.page_rank(groups, damping=0.1)))
+    assert scores["m0"] == pytest.approx(scores["m44999"]) and scores["m0"] < scores["m20000"]
+
+
 def test_components_follow_long_chains(frame):
     chains = [[f"{name}{n}" for n in range(size)] for name, size in dict(a=2000, b=3, c=1).items()]
     groups = [("s", chain[n : n + 2]) for chain in chains for n in range(len(chain))]

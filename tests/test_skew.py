@@ -47,6 +47,12 @@ CHECKED = [
     "live_daily_spikes",
     "key_uniqueness_check",
     "weighted_sample_per_group",
+    "ontology_edge_load",
+    "collaboration_components",
+    "collaboration_influence",
+    "live_events_replay",
+    "region_chart_overlap",
+    "gold_history_backfill",
 ]
 
 MINIATURE_CLUSTER = {
@@ -82,9 +88,10 @@ def skewed_rows(number: int) -> dict[str, dict]:
     moment = RUN_DAY - timedelta(days=pick.randrange(3))
     payload = json.dumps({**event, "event_timestamp": moment.strftime("%Y-%m-%dT%H:%M:%SZ")})
     sound = {"track_genre": f"genre {key % 20}", "popularity": 50, "danceability": 0.9}
+    credits = f"N{key};guest {own % 3000}"
     release = {"latest_release_year": 2020, "latest_release_month": 1, "monthly_listeners": 10**7}
     return {
-        "raw_tracks": {"row_no": number, "track_id": f"T{own}", "artists": f"N{key}", **sound},
+        "raw_tracks": {"row_no": number, "track_id": f"T{own}", "artists": credits, **sound},
         "artist_reports": {"report_id": number, "artist_name": f"N{key}", "reported_at": moment},
         "artists": {"artist_id": f"A{number}", "artist_name": f"N{number}", **release},
         "tracks": {"track_id": f"T{number}", "artist_id": f"A{key}", **sound},
@@ -110,7 +117,7 @@ def run_jobs(source: str, scratch: Path) -> None:
 
 @pytest.fixture(scope="module")
 def largest_task(tmp_path_factory) -> Counter:
-    """Per job, the most rows that one task has read from a shuffle."""
+    """Per job, the most rows that one task has "read" from a shuffle, and has "written"."""
     scratch = tmp_path_factory.mktemp("skew")
     (scratch / "log").mkdir()
     source = write_delivery(scratch / "landing", markets=[{"region": name} for name in MARKETS])
@@ -127,11 +134,18 @@ def largest_task(tmp_path_factory) -> Counter:
             if event["Event"] == "SparkListenerStageSubmitted":
                 job_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"]["job_name"]
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest |= {job_of_stage[event["Stage ID"]]: read}
+                job, metrics = job_of_stage[event["Stage ID"]], event["Task Metrics"]
+                largest |= {
+                    (job, "read"): metrics["Shuffle Read Metrics"]["Total Records Read"],
+                    (job, "written"): metrics["Output Metrics"]["Records Written"],
+                }
     return largest
 
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_no_task_reads_a_quarter_of_a_table(largest_task, name):
-    assert 0 < largest_task[name] < ROWS / 4
+    assert 0 < largest_task[name, "read"] < ROWS / 4
+
+
+def test_the_edges_of_a_big_genre_are_written_by_many_tasks(largest_task):
+    assert 0 < largest_task["ontology_edge_load", "written"] < ROWS
