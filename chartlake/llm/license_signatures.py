@@ -286,7 +286,7 @@ _NAMES = {
 # Statements that withhold rights.
 _RESERVATIONS = {
     "no-ai-training": [
-        r"may not be used (?:to train|for training) (?:\S+ ){0,2}(?:ai|artificial|machine learning)",
+        r"may not be used (?:to train|for training) (?:\S+ ){0,2}(?:ai|artificial|machine)",
         "text and data mining (?:is prohibited|rights (?:are )?reserved)",
     ],
     "no-reproduction": [

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import WORD, one_row_per_id, whole_text
@@ -52,7 +52,7 @@ def plan_curriculum(
     max_epochs: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row of ``document_sizes``: how many of its words are ``taken``, and at what ``positions``.
+    """Per row of ``document_sizes``: how many words are ``taken``, and at what ``positions``.
 
     ``schedules`` gives each ``source`` its ``weights`` at two or more evenly spaced moments from
     the start of training to its end, with straight lines between. The mix holds ``share`` of all
@@ -81,9 +81,9 @@ def plan_curriculum(
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents, with all their columns, once for each of their positions and sorted by it."""
-    packed = one_row_per_id(docs).select("doc_id", F.struct(*(docs[c] for c in docs.columns)))
+    packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     taken = materialize(plan.where("taken > 0").select("doc_id", "positions"))
-    copies = packed.toDF("doc_id", "row").join(taken, "doc_id")
+    copies = packed.join(taken, "doc_id")
     placed = copies.select("row", F.explode("positions").alias("position"))
     return placed.orderBy("position").select("row.*")
 

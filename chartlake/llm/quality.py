@@ -54,9 +54,9 @@ def score_quality(
     spread between sites warrants. ``host_rate`` and ``path_rate`` leave the document itself out.
     The latter is the prior that the text's likelihood ratio turns into the score.
 
-    A null host or path is a site like any other. A text without words scores 0. Without any
-    labels nothing is known, and all other texts score 0.5. Rows without an id have no result, and
-    of rows that share an id the greatest text, or label, counts.
+    A null host or path is a site like any other. A text without words scores 0 and counts for no
+    rate. Without any labels nothing is known, and all other texts score 0.5. Rows without an id
+    have no result, and of rows that share an id the greatest text, or label, counts.
     """
     sited = docs.select("doc_id", "text", host.alias("host"), path.alias("path"))
     measured = one_row_per_id(sited).withColumn("features", map_texts(_features, "array<float>"))
@@ -66,7 +66,7 @@ def score_quality(
     evidence, training_odds = _text_evidence(rows, training_rows)
     rows = rows.withColumn("evidence", evidence).drop("features")
     rows = rows.withColumn("text_score", _probability(F.col("evidence") + training_odds))
-    rows = rows.withColumn("good", F.coalesce("label", "text_score"))
+    rows = rows.withColumn("good", F.expr("if(evidence IS NULL, NULL, nvl(label, text_score))"))
 
     rated = _with_site_rates(rows)
     prior_odds = F.log("path_rate") - F.log(1 - F.col("path_rate"))
@@ -126,20 +126,21 @@ def _text_evidence(rows: DataFrame, training_rows: int) -> tuple[Column, float]:
 def _with_site_rates(rows: DataFrame) -> DataFrame:
     """Add the posterior means of ``good`` among the other documents of a row's host and path."""
     paths = materialize(
-        rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("good").alias("sum"))
-    )
+        rows.groupBy("host", "path").agg(F.count("good").alias("n"), F.sum("good").alias("sum"))
+    ).where("n > 0")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
     total, good = paths.agg(F.sum("n"), F.sum("sum")).first()
     corpus_rate = ((good or 0) + 1) / ((total or 0) + 2)
     host_strength, path_strength = _prior_strength(hosts, []), _prior_strength(paths, ["host"])
 
-    rows = lookup(rows, hosts.toDF("host", "host_n", "host_sum"), "host", match_nulls=True)
+    rows = lookup(rows, hosts.toDF("host", "host_n", "host_sum"), "host", "left", match_nulls=True)
     paths = paths.toDF("host", "path", "path_n", "path_sum")
-    rows = lookup(rows, paths, ["host", "path"], match_nulls=True)
+    rows = lookup(rows, paths, ["host", "path"], "left", match_nulls=True)
 
     def shrunk(level: str, parent_rate: Column, strength: float) -> Column:
-        others_good = F.col(f"{level}_sum") - F.col("good")
-        rate = (others_good + strength * parent_rate) / (F.col(f"{level}_n") - 1 + strength)
+        others = F.expr(f"nvl({level}_n, 0) - nvl2(good, 1, 0)")
+        others_good = F.expr(f"nvl({level}_sum, 0) - nvl(good, 0)")
+        rate = (others_good + strength * parent_rate) / (others + strength)
         return F.least(F.greatest(rate, F.lit(1e-9)), F.lit(1 - 1e-9))
 
     rows = rows.withColumn("host_rate", shrunk("host", F.lit(corpus_rate), host_strength))
