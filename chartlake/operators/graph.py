@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup, union_all
-from chartlake.operators.staging import materialize, materialize_all
+from chartlake.operators.staging import discard, materialize, materialize_all
 
 # PageRank steps that are chained in one plan before the scores are written down and checked.
 _STEPS_PER_PASS = 6
@@ -38,9 +38,11 @@ def connected_components(groups: DataFrame) -> DataFrame:
             break
         merged = materialize(_merge_targets(edges, seed))
         merges.append(merged)
+        finished = moved = edges
         for end in ("low", "high"):
-            edges = lookup(edges, merged.toDF(end, f"new_{end}"), end)
-        edges = materialize(_distinct_edges(edges, "new_low", "new_high"))
+            moved = lookup(moved, merged.toDF(end, f"new_{end}"), end)
+        edges = materialize(_distinct_edges(moved, "new_low", "new_high"))
+        discard(finished)
 
     # Follow the merges from the last and smallest pass back to the members.
     members = stars.select(F.col("member").alias("node"), F.col("member").alias("target"))
@@ -75,9 +77,11 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     )
     momenta = _momenta(damping)
     for _ in range(_MAX_PASSES):
+        finished = shares
         for momentum in islice(momenta, _STEPS_PER_PASS):
             shares = flows.step(shares, damping, momentum)
         shares = materialize(shares)
+        discard(finished)
         if shares.where(f"abs(share - previous) > {tolerance}D * abs(share)").isEmpty():
             break
     else:

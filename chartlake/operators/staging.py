@@ -12,17 +12,34 @@ from pyspark.sql import functions as F
 from chartlake.session import run_concurrently
 from chartlake.sources.storage import CreatedFolder, scratch_folder
 
+# Everything that this application has materialized and not yet discarded.
+_FOLDERS: dict[DataFrame, CreatedFolder] = {}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the cluster's shared scratch space now, and return them read from there.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the planner
     the true size of the rows, so they are broadcast in a join only if they are small enough.
-    The files are removed when the application ends.
+    The files are removed when the application ends, or before that by ``discard``.
     """
     folder = scratch_folder(rows.sparkSession, "staged")
     folder.remove_on_exit()
-    return _written_to(folder, rows)
+    stored = _written_to(folder, rows)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the files of results of ``materialize``, once nothing will read them any more."""
+    for rows in frames:
+        if folder := _FOLDERS.pop(rows, None):
+            folder.remove()
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Free a long-lived session's scratch space, at a time when no job's result is still needed."""
+    discard(*(rows for rows in list(_FOLDERS) if rows.sparkSession is spark))
 
 
 def materialize_all(frames: Sequence[DataFrame]) -> list[DataFrame]:

@@ -10,7 +10,7 @@ import pytest
 
 from chartlake import schemas
 from chartlake.jobs import merges, refresh
-from chartlake.operators.staging import materialize, staged
+from chartlake.operators.staging import discard, discard_all, materialize, staged
 from chartlake.sources.lakehouse import Lakehouse, UnfinishedMergeError
 from chartlake.sources.landing import Landing
 from chartlake.sources.storage import StoragePath, scratch_folder
@@ -96,6 +96,16 @@ def test_staged_rows_are_removed_after_use(spark):
     assert not file.exists()
 
 
+def test_intermediate_results_can_be_discarded_early(spark):
+    session = spark.newSession()
+    frames = [materialize(owner.range(1, numPartitions=1)) for owner in (session, session, spark)]
+    files = [StoragePath(spark, *rows.inputFiles()) for rows in frames]
+    discard(frames[0])
+    assert [file.exists() for file in files] == [False, True, True]
+    discard_all(session)
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
