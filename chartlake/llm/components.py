@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import lookup
-from chartlake.operators.staging import materialize
+from chartlake.operators.staging import discard, materialize
 
 
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
@@ -24,13 +24,14 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     links = materialize(links.toDF("id", "component"))
     while True:
         tasks = max(1, ceil(links.count() / links_per_task))
-        stars = materialize(_local_stars(links.coalesce(tasks), links_per_task))
+        stars = materialize(_local_stars(links.drop("moved").coalesce(tasks), links_per_task))
+        discard(links)
         if tasks == 1:
             return stars
-        hooked = materialize(_hooked(stars))
-        if hooked.where("moved").isEmpty():
-            return hooked.drop("moved")
-        links = hooked.drop("moved")
+        links = materialize(_hooked(stars))
+        discard(stars)
+        if links.where("moved").isEmpty():
+            return links.drop("moved")
 
 
 def with_component(rows: DataFrame, components: DataFrame, key: str = "id") -> DataFrame:
@@ -39,6 +40,12 @@ def with_component(rows: DataFrame, components: DataFrame, key: str = "id") -> D
     return labelled.withColumn("component", F.coalesce("component", key))
 
 
+def as_groups(components: DataFrame) -> DataFrame:
+    """Each ``id`` of a component of several, the smallest included, and that one as ``group``."""
+    smallest = components.select("component", "component").distinct()
+    return components.union(smallest).toDF("id", "group")
+
+
 def star_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest links that connect the same ids: from each to the smallest that it reaches."""
     ids, ends = np.unique(np.concatenate([first, second]), return_inverse=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.batches import as_matrix, map_batches, map_groups
 from chartlake.llm.binary_codes import Decoded, Quantizer
-from chartlake.llm.components import connected_components, star_links, with_component
+from chartlake.llm.components import as_groups, connected_components, star_links, with_component
 from chartlake.llm.documents import one_row_per_id
 from chartlake.llm.linking import (
     BLOCK_SIZE,
@@ -94,11 +94,10 @@ def _families(distinct: DataFrame, search: _Search, block_size: int) -> DataFram
     candidates = shared_buckets(codes).join(codes.drop("buckets"), "id")
     candidates = candidates.withColumn("group", F.xxhash64("group", "dimensions"))
     suspects = components_within_groups(candidates, search.estimate_matcher, block_size)
-    families = suspects.union(suspects.select("component", "component").distinct())
-    members = families.join(codes.drop("buckets"), "id").join(distinct.drop("digest"), "id")
+    members = as_groups(suspects).join(codes.drop("buckets"), "id").join(distinct, "id")
     # Buckets are told apart by a hash, so the label is checked once more here.
-    group = F.to_json(F.struct("component", "label"))
-    return materialize(members.withColumn("group", group).drop("component", "label"))
+    group = F.to_json(F.struct("group", "label"))
+    return materialize(members.withColumn("group", group).drop("label"))
 
 
 def _tallies(members: DataFrame, search: _Search, block_size: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import hyperminhash
 from chartlake.llm.batches import as_matrix, map_texts, numbered_words, sorted_set
-from chartlake.llm.components import with_component
+from chartlake.llm.components import as_groups, with_component
 from chartlake.llm.documents import drop_rejected, one_row_per_id, whole_text
 from chartlake.llm.linking import BLOCK_SIZE, Matches, components_within_groups, shared_buckets
 from chartlake.operators.joins import lookup
@@ -74,8 +74,7 @@ def near_duplicates(
     suspects = components_within_groups(candidates, estimate, block_size)
 
     # Each text travels once, to the family that the estimates connect it with.
-    families = suspects.union(suspects.select("component", "component").distinct())
-    members = texts.join(families.toDF("id", "group"), "id")
+    members = texts.join(as_groups(suspects), "id")
     members = members.withColumn("weight", 1 + F.octet_length("text") / _BYTES_PER_MEMBER)
     exact = partial(_exact_matcher, Fraction(threshold).limit_denominator(10**6), shingle_words)
     components = components_within_groups(members, exact, block_size)
