@@ -8,6 +8,8 @@ the one with the greatest text. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.llm import queries
@@ -15,7 +17,8 @@ from chartlake.llm.exact_dedup import drop_exact_duplicates
 from chartlake.llm.mixing import in_training_order
 from chartlake.llm.near_dedup import drop_near_duplicates
 from chartlake.llm.quality import drop_low_quality
-from chartlake.operators.staging import materialize
+from chartlake.operators.staging import discard, materialize
+from chartlake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
@@ -56,7 +59,21 @@ STAGES = [
 def run(spark: SparkSession, corpus: str) -> DataFrame:
     """Apply the ``STAGES`` to a corpus's documents, storing what each hands to the next."""
     docs = queries.read_table(spark, corpus, "documents")
-    *filters, (_, last_stage) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, corpus))
+    *earlier_stages, (_, last_stage) = STAGES
+    for _, stage in earlier_stages:
+        consumed, docs = docs, materialize(stage(spark, docs, corpus))
+        discard(consumed)
     return last_stage(spark, docs, corpus)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
