@@ -36,26 +36,30 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float = 1.0
+    features: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    start: LinearModel | None = None,
+    penalty: float = 1.0,
 ) -> LinearModel:
     """Minimise the log loss plus ``penalty / 2`` times the squared weights, by Newton's method.
 
     ``counts`` tells how many documents each row stands for. The intercept is penalised only
     faintly. That keeps it finite if all labels are the same, and makes it 0 without any rows.
+    There is only one minimum, so a ``start`` saves steps but leaves no trace in the result.
     """
-    design = np.column_stack([features, np.ones(len(features))])
+    design = _SparseMatrix(np.column_stack([features, np.ones(len(features), features.dtype)]))
     penalties = np.append(np.full(features.shape[1], penalty), 1e-2)
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
+        log_odds = design.row_sums(weights)
         return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + penalties @ weights**2 / 2
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(len(penalties)) if start is None else np.append(*start)
     for _ in range(_MAX_STEPS):
-        predicted = probability(design @ weights)
-        gradient = design.T @ (counts * (predicted - labels)) + penalties * weights
-        scaled = design * np.sqrt(counts * predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
+        predicted = probability(design.row_sums(weights))
+        gradient = design.column_sums(counts * (predicted - labels)) + penalties * weights
+        step = _newton_step(design, counts * predicted * (1 - predicted), penalties, gradient)
         if gradient @ step < 1e-6:
             return LinearModel(weights[:-1], float(weights[-1]))
         before = loss(weights)
@@ -63,3 +67,31 @@ def fit_logistic(
             step /= 2
         weights -= step
     raise RuntimeError("logistic regression did not converge")
+
+
+class _SparseMatrix:
+    """The entries of a matrix that are not zero, and its products with vectors."""
+
+    def __init__(self, dense: np.ndarray) -> None:
+        self._height, self._width = dense.shape
+        self._rows, self._columns = map(np.ascontiguousarray, np.nonzero(dense))
+        self._values = dense[self._rows, self._columns].astype(float)
+
+    def row_sums(self, factors: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, self._values * factors[self._columns], self._height)
+
+    def column_sums(self, factors: np.ndarray) -> np.ndarray:
+        return np.bincount(self._columns, self._values * factors[self._rows], self._width)
+
+
+def _newton_step(
+    design: _SparseMatrix, variances: np.ndarray, penalties: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    """Divide the gradient by the Hessian, roughly, with conjugate gradients."""
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient
+    while (remaining := residual @ residual) > 0.01 * (gradient @ gradient):
+        bent = design.column_sums(variances * design.row_sums(direction)) + penalties * direction
+        stride = remaining / (direction @ bent)
+        step, residual = step + stride * direction, residual - stride * bent
+        direction = residual + direction * (residual @ residual) / remaining
+    return step

@@ -129,7 +129,7 @@ def fit_links(
             out_of_fold = np.empty(len(target))
             for fold in np.unique(folds):
                 seen = folds != fold
-                model = fit_logistic(features[seen], target[seen], counts[seen])
+                model = fit_logistic(features[seen], target[seen], counts[seen], links[-1])
                 out_of_fold[~seen] = probability(model.log_odds(features[~seen]))
             features = np.column_stack([features, out_of_fold])
     return links
