@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from math import sqrt
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from chartlake.functions.numbers import hashed_uniform
 
 # The most labelled documents that a model is fitted on, unless an operator is told otherwise.
 TRAINING_ROWS = 20_000
@@ -26,8 +28,13 @@ class LinearModel(NamedTuple):
 
 
 def training_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """At most so many ``rows``, chosen by a hash of ``doc_id`` so that reruns agree."""
-    return labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    """At most so many ``rows``, chosen by a hash of ``doc_id`` so that reruns agree.
+
+    The lots are thinned first, or every task would hand in a full sample of its own.
+    """
+    lot = hashed_uniform("training", "doc_id")
+    ample = (rows + 10 * sqrt(rows) + 10) / max(labelled.count(), 1)
+    return labelled.where(lot < ample).orderBy(lot, "doc_id").limit(rows)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
