@@ -108,7 +108,9 @@ def format_conversations(
     rows = lookup(rows, long, "conv_id", "left", match_nulls=True)
     parts = rows.where("length IS NULL").selectExpr("*", "0L AS part")
     if not long.isEmpty():
-        numbered = with_position_in_group(rows.where("length > 0"), ["conv_id"], order)
+        # Copies of a row are interchangeable, and their origin spreads a flood of them over tasks.
+        spread = rows.where("length > 0").withColumn("origin", F.spark_partition_id())
+        numbered = with_position_in_group(spread, ["conv_id"], [*order, "origin"])
         part = f"(position - 1) DIV {turns_per_part}"
         parts = parts.union(numbered.selectExpr(*rows.columns, part))
 
