@@ -66,7 +66,7 @@ def _local_stars(links: DataFrame, links_at_a_time: int) -> DataFrame:
         ends = (column.to_numpy() for column in pa.concat_batches(held).columns)
         return pa.record_batch(list(star_links(*ends)), ["id", "component"])
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -76,7 +76,7 @@ def _local_stars(links: DataFrame, links_at_a_time: int) -> DataFrame:
         if held:
             yield as_stars(held)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(reduce_links, links.schema)
 
 
 def _hooked(links: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ _LEAST_ASSOCIATION = 10.83
 _TERM_VALUE, _SHORT_TEXT = 5.0, 50
 
 _PUNCTUATION_AS_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+_TYPOGRAPHIC_MARKS = "“”„‘’«»¿¡…–—"
 
 
 class Chain(NamedTuple):
@@ -177,6 +178,7 @@ def _numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndar
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     plain = pa.array([text.translate(_PUNCTUATION_AS_SPACE) for text in lowered], pa.string())
     words, sequences = numbered_words(plain)
+    words = pc.utf8_trim(words, _TYPOGRAPHIC_MARKS)
     lengths = pc.utf8_length(words)
     forms = [pc.binary_join_element_wise(words, "", " ")]
     for length in _STEM_LENGTHS:

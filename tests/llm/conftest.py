@@ -1,11 +1,15 @@
-"""A corpus folder that a test fills with its own tables."""
+"""Repeatable property tests, and a corpus folder that a test fills with its own tables."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import settings
 from pyspark.sql import DataFrame
 
+settings.register_profile("repeatable", deadline=None, derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture
 def corpus(tmp_path):

@@ -45,7 +45,7 @@ def test_a_chain_tells_categories_apart_and_reads_to_the_end_of_a_text(frame):
     assert examples.count() == 300
     chain = toxicity.train_chain(toxicity.with_categories(examples), ["insult", "threat", "toxic"])
 
-    unseen = [f"{prose(pick, 50) * 5000} {ending}" for ending in endings[1:]]
+    unseen = [f"{prose(pick, 50) * 5000} {end}" for end in ["", "«You» “idiot”", endings[3]]]
     scores = toxicity.score_toxicity(frame(DOCUMENTS, enumerate([None, "", *unseen])), chain)
     found = [[round(score) for score in row[1:]] for row in rows_of(scores)]
     assert found == [[0, 0, 0], [0, 0, 0], [0, 0, 0], [1, 0, 1], [0, 1, 1]]
