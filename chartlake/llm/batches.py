@@ -27,14 +27,18 @@ def map_texts(function: Callable[[pa.Array], pa.Array], kind: str, text: str = "
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
-            starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
-            for start, stop in pairwise([*starts, len(texts)]):
-                yield function(texts[start:stop])
+            yield from map(function, slices(texts, _SLICE_BYTES))
 
     return F.arrow_udf(apply, kind)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive parts of an array that hold, beyond their first text, under ``size`` bytes."""
+    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // size
+    starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
+    return (texts[start:stop] for start, stop in pairwise([*starts, len(texts)]))
+
+
 def numbered_words(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     """The different words between ASCII white space, and each text as indices into them."""
     pieces = pc.ascii_split_whitespace(texts)

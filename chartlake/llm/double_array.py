@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from itertools import groupby
 from typing import NamedTuple
 
-ROOT = 0
-NO_VALUE = -1
+import numpy as np
+
+_ROOT = 0
+_NO_VALUE = -1
 
 
 class DoubleArray(NamedTuple):
@@ -17,9 +19,9 @@ class DoubleArray(NamedTuple):
     ``value[node]`` belongs to the key that ends there. Every such ``child`` is a valid index.
     """
 
-    base: list[int]
-    check: list[int]
-    value: list[int]
+    base: np.ndarray
+    check: np.ndarray
+    value: np.ndarray
 
     @classmethod
     def of(cls, values: Mapping[bytes, int]) -> DoubleArray:
@@ -27,7 +29,7 @@ class DoubleArray(NamedTuple):
         taken = bytearray(b"\1") + bytes(256)
         base, check, value = {}, {}, {}
         first_free = 1
-        nodes = deque([(ROOT, 0, sorted(values))])
+        nodes = deque([(_ROOT, 0, sorted(values))])
         while nodes:
             node, depth, keys = nodes.popleft()
             if keys and len(keys[0]) == depth:
@@ -43,11 +45,30 @@ class DoubleArray(NamedTuple):
                 nodes.append((child, depth + 1, below))
         slots = range(len(taken))
         return cls(
-            [base.get(slot, 0) for slot in slots],
-            [check.get(slot, -1) for slot in slots],
-            [value.get(slot, NO_VALUE) for slot in slots],
+            np.array([base.get(slot, 0) for slot in slots]),
+            np.array([check.get(slot, -1) for slot in slots]),
+            np.array([value.get(slot, _NO_VALUE) for slot in slots]),
         )
 
+    def occurrences(self, data: np.ndarray, is_bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The end and the value of every key in ``data``, walking from all its bytes at once.
+
+        No key crosses a position that ``is_bound``, as the end of the data must be.
+        """
+        ends, nodes = np.arange(len(data)), np.full(len(data), _ROOT)
+        found_ends, found_values = [ends[:0]], [nodes[:0]]
+        while len(ends):
+            children = self.base[nodes] + data[ends]
+            alive = np.flatnonzero(self.check[children] == nodes)
+            ends, nodes = ends[alive] + 1, children[alive]
+            values = self.value[nodes]
+            keys = np.flatnonzero(values != _NO_VALUE)
+            found_ends.append(ends[keys])
+            found_values.append(values[keys])
+            inside = np.flatnonzero(~is_bound[ends])
+            ends, nodes = ends[inside], nodes[inside]
+        return np.concatenate(found_ends), np.concatenate(found_values)
+
 
 def _free_base(taken: bytearray, labels: list[int], slot: int) -> int:
     """The first base at which all ``labels`` find a free slot, the lowest from ``slot`` on."""

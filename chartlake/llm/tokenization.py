@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,15 +44,12 @@ def encode(docs: DataFrame, model: UnigramModel) -> DataFrame:
     is_byte = np.isin(np.arange(len(model.surfaces)), model.byte_ids)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        sequences, intact = [], []
-        for text in texts.to_pylist():
-            ids = model.encode(text)
-            sequences.append(np.asarray(ids))
-            intact.append(model.decode(ids) == text)
+        sequences = model.encode(texts)
+        byte_tokens = np.flatnonzero(is_byte.take(sequences.values.to_numpy()))
         columns = {
-            "token_ids": pa.array(sequences, pa.list_(pa.int32())),
-            "n_byte_tokens": pa.array([is_byte[ids].sum() for ids in sequences], pa.int64()),
-            "round_trip": pa.array(intact, pa.bool_()),
+            "token_ids": sequences,
+            "n_byte_tokens": np.diff(np.searchsorted(byte_tokens, sequences.offsets.to_numpy())),
+            "round_trip": pc.equal(model.decode(sequences), texts),
         }
         return pa.StructArray.from_arrays(columns.values(), columns.keys())
 
@@ -71,13 +69,11 @@ def decode(rows: DataFrame, model: UnigramModel) -> DataFrame:
 
     The text is null if the list is, or if it holds a null or an id that the model lacks.
     """
-    valid_ids = frozenset(range(len(model.surfaces)))
-
-    def text_of(ids: list[int | None] | None) -> str | None:
-        return model.decode(ids) if ids is not None and valid_ids.issuperset(ids) else None
 
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sequences in batches:
-            yield pa.array([text_of(ids.as_py()) for ids in sequences], pa.string())
+        return map(model.decode, batches)
 
-    return rows.withColumn("text", F.arrow_udf(decode_ids, "string")("token_ids"))
+    ids = F.col("token_ids")
+    is_valid = F.forall(ids, lambda piece: piece.between(0, len(model.surfaces) - 1))
+    text = F.arrow_udf(decode_ids, "string")(F.when(is_valid, ids).otherwise(F.array()))
+    return rows.withColumn("text", F.when(is_valid, text))

@@ -1,24 +1,25 @@
-"""A SentencePiece vocabulary, and the most probable way to cut a text into its pieces."""
+"""A SentencePiece vocabulary, and the most probable way to cut texts into its pieces."""
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Iterable
-from math import inf, log
+from itertools import pairwise
+from math import log
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from chartlake.llm.double_array import NO_VALUE, ROOT, DoubleArray
+from chartlake.llm.batches import slices
+from chartlake.llm.double_array import DoubleArray
 
 WHITESPACE_MARKER = "▁"
 
 # A character that is spelt in bytes scores this much less than the rarest piece.
 _FALLBACK_PENALTY = 10.0
 
-_WORD = re.compile(rb" *[^ ]+| +")
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 48
+_LATTICE_BYTES = 2**16
+_REMEMBERED_BYTES = 2**21
 
 
 class UnigramModel:
@@ -28,63 +29,85 @@ class UnigramModel:
     are ordinary pieces, and ``byte_ids`` the id of each byte. Texts are not normalised. Pieces are
     matched with a space in place of their marker, so a marker in a text falls back on its bytes
     and survives decoding.
+
+    Wherever two bytes meet that no piece joins, every path has a cut. The runs between such cuts,
+    mostly words, are searched side by side, and a run that recurs is searched only once.
     """
 
     def __init__(
         self, surfaces: list[bytes], scores: dict[int, float], byte_ids: list[int], prefix: bytes
     ) -> None:
-        self.surfaces = surfaces
-        self.scores = [scores.get(piece, -inf) for piece in range(len(surfaces))]
+        self.surfaces = pa.array(surfaces, pa.binary())
         self.byte_ids = byte_ids
-        self._prefix = prefix
-        self._trie = DoubleArray.of({surfaces[piece]: piece for piece in scores})
-        penalty = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
+        self.scores = np.zeros(len(surfaces))
+        self.scores[list(scores)] = list(scores.values())
         # The first byte of a character bears its whole penalty.
-        self._byte_scores = [0.0 if 0x80 <= byte < 0xC0 else penalty for byte in range(256)]
-        self._pieces_span_words = any(b" " in surfaces[piece].lstrip(b" ") for piece in scores)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> array:
-        """The ids of the pieces of a text. An empty text has none."""
-        data = self._prefix + text.encode() if text else b""
-        words = [data] if self._pieces_span_words else _WORD.findall(data)
-        known = self._known.get
-        return array("i", b"".join([known(word) or self._learn(word) for word in words]))
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of pieces. Control pieces have none, and stray bytes become U+FFFD."""
-        data = b"".join(map(self.surfaces.__getitem__, ids))
-        return data.removeprefix(self._prefix).decode(errors="replace")
-
-    def _learn(self, word: bytes) -> bytes:
-        packed = self._best_pieces(word).tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self._known) >= _CACHED_WORDS:
-                self._known.clear()
-            self._known[word] = packed
-        return packed
-
-    def _best_pieces(self, data: bytes) -> array:
-        base, check, value = self._trie
-        scores, size = self.scores, len(data)
-        best = [0.0] + [-inf] * size
-        last_piece = [NO_VALUE] * (size + 1)
-        for start, byte in enumerate(data):
-            so_far, node, stop = best[start], ROOT, start
-            while stop < size and check[child := base[node] + data[stop]] == node:
-                node, piece = child, value[child]
-                stop += 1
-                if piece != NO_VALUE and (score := so_far + scores[piece]) > best[stop]:
-                    best[stop], last_piece[stop] = score, piece
-            if (score := so_far + self._byte_scores[byte]) > best[start + 1]:
-                best[start + 1], last_piece[start + 1] = score, self.byte_ids[byte]
-
-        pieces = array("i")
-        while size:
-            pieces.append(last_piece[size])
-            size -= len(self.surfaces[last_piece[size]])
-        pieces.reverse()
-        return pieces
+        self.scores[byte_ids[:0x80] + byte_ids[0xC0:]] = self.scores.min() - _FALLBACK_PENALTY
+
+        self._prefix = prefix
+        self._lengths = np.array([len(surface) for surface in surfaces])
+        self._trie = DoubleArray.of({surfaces[piece]: piece for piece in [*byte_ids, *scores]})
+        self._is_cut = np.ones(2**16, bool)
+        self._is_cut[[a << 8 | b for piece in scores for a, b in pairwise(surfaces[piece])]] = False
+        self._known_runs = pa.array([], pa.binary())
+        self._known_pieces = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of the pieces of each text. An empty text has none."""
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        data, text_bounds = _concatenated([text and self._prefix + text for text in encoded])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        pieces = self._pieces_of(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
+        offsets = pieces.offsets.take(np.searchsorted(cuts, text_bounds))
+        return pa.ListArray.from_arrays(offsets, pieces.values)
+
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        """The text of each list of ids. Control pieces have none, and stray bytes become U+FFFD."""
+        offsets = pc.subtract(sequences.offsets, sequences.offsets[0])
+        surfaces = pa.ListArray.from_arrays(offsets, self.surfaces.take(sequences.flatten()))
+        texts = (t.removeprefix(self._prefix) for t in pc.binary_join(surfaces, b"").to_pylist())
+        return pa.array((text.decode(errors="replace") for text in texts), pa.string())
+
+    def _pieces_of(self, runs: pa.Array) -> pa.ListArray:
+        """Search the runs that are new. The first that a task meets are remembered."""
+        known = len(self._known_runs)
+        numbered = pa.concat_arrays([self._known_runs, runs]).dictionary_encode()
+        searched = map(self._best_paths, slices(numbered.dictionary[known:], _LATTICE_BYTES))
+        pieces = pa.concat_arrays([self._known_pieces, *searched])
+        sizes = np.cumsum(pc.binary_length(numbered.dictionary).to_numpy())
+        kept = np.searchsorted(sizes, _REMEMBERED_BYTES)
+        self._known_runs, self._known_pieces = numbered.dictionary[:kept], pieces[:kept]
+        return pieces.take(numbered.indices[known:])
+
+    def _best_paths(self, runs: pa.Array) -> pa.ListArray:
+        data, bounds = _concatenated(runs.to_pylist())
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[bounds] = True
+        stops, pieces = self._trie.occurrences(data, is_bound)
+
+        # Each step extends the paths of all runs that have come equally far into theirs.
+        depths = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+        steps = depths.astype(np.min_scalar_type(depths.max()))[stops - self._lengths[pieces]]
+        order = np.argsort(steps, kind="stable")
+        stops, pieces = stops[order], pieces[order]
+        starts, scores = stops - self._lengths[pieces], self.scores[pieces]
+        best, last_piece = np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int32)
+        for first, end in pairwise([0, *np.cumsum(np.bincount(steps)).tolist()]):
+            totals = scores[first:end] + (best[starts[first:end]] if first else 0)
+            better = np.flatnonzero(totals > best[stops[first:end]])
+            reached = stops[first:end][better]
+            best[reached], last_piece[reached] = totals[better], pieces[first:end][better]
+
+        on_path, ends = np.zeros(len(data) + 1, bool), bounds[1:]
+        while len(ends):
+            on_path[ends] = True
+            ends = ends - self._lengths[last_piece[ends]]
+            ends = ends[~is_bound[ends]]
+        return pa.ListArray.from_arrays(np.cumsum(on_path)[bounds], last_piece[on_path])
 
 
 def parse_model(serialized: bytes) -> UnigramModel:
@@ -116,3 +139,8 @@ def parse_model(serialized: bytes) -> UnigramModel:
         scores = {index: -log(rank * total) for rank, index in enumerate(scores, 1)}
     prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
     return UnigramModel(surfaces, scores, [byte_ids[byte] for byte in range(256)], prefix)
+
+
+def _concatenated(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes, and where each value starts and the last one ends."""
+    return np.frombuffer(b"".join(values), np.uint8), np.cumsum([0, *map(len, values)])

@@ -6,14 +6,16 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from chartlake.llm import queries, tokenization
-from chartlake.llm.double_array import NO_VALUE, ROOT, DoubleArray
+from chartlake.llm.double_array import DoubleArray
 from chartlake.llm.unigram import UnigramModel, parse_model
 from tests.llm.support import DOCUMENTS, prose
 from tests.support import final_plan, rows_of
@@ -24,23 +26,23 @@ def model() -> UnigramModel:
     return tokenization.load_model()
 
 
-@given(st.lists(st.binary(max_size=4), unique=True), st.lists(st.binary(max_size=4)))
-def test_the_double_array_holds_exactly_its_keys(keys, others):
-    values = {key: number for number, key in enumerate(keys)}
-    base, check, value = DoubleArray.of(values)
+def ids_of(model: UnigramModel, text: str) -> list[int]:
+    return model.encode(pa.array([text]))[0].as_py()
 
-    def found(key: bytes) -> int:
-        node = ROOT
-        for byte in key:
-            if check[base[node] + byte] != node:
-                return NO_VALUE
-            node = base[node] + byte
-        return value[node]
 
-    assert all(found(key) == values.get(key, NO_VALUE) for key in keys + others)
+@given(st.lists(st.binary(min_size=1, max_size=4), unique=True), st.binary(max_size=9))
+def test_the_double_array_finds_exactly_its_keys(keys, noise):
+    data = noise.join(keys)
+    trie = DoubleArray.of({key: value for value, key in enumerate(keys)})
+    found = trie.occurrences(np.frombuffer(data, np.uint8), np.arange(len(data) + 1) == len(data))
+    assert sorted(zip(*found, strict=True)) == [
+        (end, value)
+        for end in range(len(data) + 1)
+        for value, key in enumerate(keys)
+        if data.endswith(key, 0, end)
+    ]
 
 
-@settings(deadline=None)
 @given(
     st.dictionaries(st.text("aé ", min_size=2, max_size=4), st.integers(-9, -1)),
     st.text("aé ", max_size=10),
@@ -54,8 +56,8 @@ def test_no_way_of_cutting_a_text_scores_higher(longer, text):
         cuts = (pieces[p] + best(rest[len(p) :]) for p in pieces if rest.startswith(p))
         return max(cuts, default=0)
 
-    assert sum(tiny.scores[piece] for piece in tiny.encode(text)) == best(text)
-    assert tiny.decode(tiny.encode(text)) == text
+    assert sum(tiny.scores[piece] for piece in ids_of(tiny, text)) == best(text)
+    assert tiny.decode(tiny.encode(pa.array([text]))).to_pylist() == [text]
 
 
 def test_ids_equal_those_of_the_library_given_the_same_scores(model):
@@ -69,14 +71,13 @@ def test_ids_equal_those_of_the_library_given_the_same_scores(model):
     library = SentencePieceProcessor(model_proto=proto.SerializeToString())
     texts = ["Hello,  world!\n\tIndented   ", " naïve 漢字 \N{OTTER} <s> <0x41>", ""]
     for text in [*texts, *(prose(random.Random(seed), 200) for seed in range(20))]:
-        assert own.encode(text).tolist() == library.encode(text)
-        assert library.decode(model.encode(text).tolist()) == text
+        assert ids_of(own, text) == library.encode(text)
+        assert library.decode(ids_of(model, text)) == text
 
 
-@settings(deadline=None)
-@given(st.text() | st.text(" ▁a\n\0"))
-def test_any_text_survives_a_round_trip(model, text):
-    assert model.decode(model.encode(text)) == text
+@given(st.lists(st.text() | st.text(" ▁a\n\0")))
+def test_any_texts_survive_a_round_trip(model, texts):
+    assert model.decode(model.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
 def test_odd_texts_are_encoded_and_decoded_in_spark(frame, model):
