@@ -29,6 +29,8 @@ from chartlake.operators.staging import materialize
 
 _COMPARABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
+# By these 128 bits a result finds the copies of its vector, without another shuffle of vectors.
+_DIGEST = "array(xxhash64(label, vector), xxhash64(reverse(vector), label)) AS digest"
 _CODES = "id bigint, dimensions int, codes binary, factors binary, buckets array<bigint>"
 _VECTORS_AT_A_TIME = 1024
 _ROUNDING_MARGIN = 1e-9
@@ -62,15 +64,10 @@ def embedding_duplicates(
     rows = rows.selectExpr("bigint(vec_id) AS id", "label", "embedding::array<double> AS vector")
 
     # Of identical vectors only the first takes part in the search, on behalf of its copies.
-    comparable = rows.where(_COMPARABLE).selectExpr(
-        "*", "unhex(sha2(to_json(struct(label, vector)), 256)) AS digest"
-    )
+    comparable = rows.where(_COMPARABLE)
     distinct = materialize(
-        comparable.groupBy("digest").agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("copies"),
-            F.first("label").alias("label"),
-            F.first("vector").alias("vector"),
+        comparable.groupBy("label", "vector").agg(
+            F.min("id").alias("id"), F.count("*").alias("copies")
         )
     )
     search = _Search(Quantizer(distinct.count(), threshold, miss_rate), threshold, miss_rate)
@@ -78,9 +75,9 @@ def embedding_duplicates(
     components = connected_components(tallies.where("id != root").select("id", "root"))
     degrees = tallies.groupBy("id").agg(F.sum("links").alias("links"))
     found = with_component(distinct.join(degrees, "id", "left"), components).selectExpr(
-        "digest", "nvl(links, 0) + copies - 1 AS n_links", "component"
+        _DIGEST, "nvl(links, 0) + copies - 1 AS n_links", "component"
     )
-    linked = lookup(comparable.select("id", "digest"), found, "digest").drop("digest")
+    linked = lookup(comparable.selectExpr("id", _DIGEST), found, "digest").drop("digest")
     alone = rows.where(f"({_COMPARABLE}) IS NOT TRUE").selectExpr("id", "0L", "id")
     return linked.union(alone).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"

@@ -41,7 +41,7 @@ def test_crowds_chains_copies_and_odd_vectors(frame, corpus, block_size):
     vectors += [at_cosine(centre, random.uniform(0.975, 1), random) for _ in range(150)]
     listed = [vector.tolist() for vector in [*vectors, *[vectors[-1]] * 60, vectors[-1] * 3]]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 2.0], [1e-40], [3e38]]
-    rows = [(vector, 1) for vector in listed + odd * 2]
+    rows = [(vector, 1) for vector in listed + odd * 2 + [[1.0, 0.0], [1.0, -0.0]]]
     rows += [(listed[0], label) for label in (2, 2, 3, None, None)]
     table = frame(EMBEDDINGS, [(key, *row) for key, row in enumerate(rows, -9)])
     expected = stated(corpus(embeddings=table), "embedding_duplicate_components", "embeddings")
