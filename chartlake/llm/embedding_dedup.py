@@ -29,12 +29,13 @@ from chartlake.operators.staging import materialize
 
 _COMPARABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
+
 # By these 128 bits a result finds the copies of its vector, without another shuffle of vectors.
 _DIGEST = "array(xxhash64(label, vector), xxhash64(reverse(vector), label)) AS digest"
+
 _CODES = "id bigint, dimensions int, codes binary, factors binary, buckets array<bigint>"
 _VECTORS_AT_A_TIME = 1024
 _ROUNDING_MARGIN = 1e-9
-_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 def embedding_duplicates(
@@ -139,7 +140,7 @@ class _Search(NamedTuple):
         for rows in _slices_of_equal_length(batches):
             units = _unit_vectors(rows["vector"])
             codes, factors, bands = self.quantizer.encode(units)
-            buckets = (bands + band_numbers) * _ODD_MULTIPLIER + rows["scope"].to_numpy()[:, None]
+            buckets = bands + band_numbers + rows["scope"].to_numpy()[:, None]
             for row, key in enumerate(rows["id"].to_pylist()):
                 yield key, units.shape[1], bytes(codes[row]), bytes(factors[row]), buckets[row]
 
