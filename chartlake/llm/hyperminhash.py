@@ -32,13 +32,19 @@ def registers_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def jaccard_estimates(
-    registers: np.ndarray, size: int, others: np.ndarray, other_sizes: np.ndarray
+    registers: np.ndarray, size: int, others: np.ndarray, other_sizes: np.ndarray, lowest: float = 0
 ) -> np.ndarray:
-    """How similar a set is to each of the ``others``, net of registers that agree by chance."""
+    """How similar a set is to each of the ``others``, net of registers that agree by chance.
+
+    Estimates that are below ``lowest`` even before that correction are spared it.
+    """
     filled = registers != EMPTY
-    agreeing = _row_counts((others == registers) & filled)
     used = _row_counts((others != EMPTY) | filled)
-    return (agreeing - expected_collisions(size, other_sizes)) / used
+    estimates = _row_counts((others == registers) & filled) / used
+    close = np.flatnonzero(estimates >= lowest)
+    if len(close):
+        estimates[close] -= expected_collisions(size, other_sizes[close]) / used[close]
+    return estimates
 
 
 def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:

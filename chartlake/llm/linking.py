@@ -43,13 +43,19 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return members.withColumnRenamed("bucket", "group")
 
 
-def components_within_groups(members: DataFrame, matcher: Matcher, block_size: int) -> DataFrame:
+def components_within_groups(
+    members: DataFrame,
+    matcher: Matcher,
+    block_size: int,
+    sieve: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The connected components of all matches between ``members`` of the same ``group``.
 
     Members have an ``id``, a ``weight`` and what ``matcher`` compares. A group that exceeds a block
     is dealt into blocks twice, at random, which connects a crowd of near copies in linear time.
     Whatever is then outside the group's main component is compared with the whole group, so no
-    match is missed; only that remainder costs time in proportion to the group's size.
+    match is missed. If that remainder exceeds a block, and so would cost more than linear time, a
+    ``sieve`` may first take out members that cannot match any of another ``component``.
     """
     members = materialize(members)
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_size).alias("blocks"))
@@ -65,13 +71,10 @@ def components_within_groups(members: DataFrame, matcher: Matcher, block_size: i
         return components
 
     crowded = materialize(with_component(lookup(members, crowds, "group", "left_semi"), components))
-    divided = materialize(
-        crowded.groupBy("group", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("group")
-        .agg(F.expr("max_by(component, (weight, component)) AS main"), F.expr("count(*) AS parts"))
-        .where("parts > 1")
-    )
+    divided = _divided_groups(crowded)
+    if sieve and not divided.where(F.col("outside") > block_size).isEmpty():
+        crowded = materialize(sieve(lookup(crowded, divided, "group", "left_semi")))
+        divided = _divided_groups(crowded)
     if divided.isEmpty():
         return components
     unresolved = lookup(crowded, divided, "group").withColumn("settled", F.expr("component = main"))
@@ -104,6 +107,20 @@ def tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _divided_groups(members: DataFrame) -> DataFrame:
+    """The groups of several components, with the ``main`` one and the weight ``outside`` it."""
+    return materialize(
+        members.groupBy("group", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("group")
+        .agg(
+            F.expr("max_by(component, (weight, component)) AS main"),
+            F.expr("sum(weight) - max(weight) AS outside"),
+        )
+        .where("outside > 0")
+    )
+
+
 def _links(members: DataFrame, keys: Sequence[str], matcher: Matcher) -> DataFrame:
     def link(tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         return _spanning_links(tile["component"].to_numpy(), matcher(tile))

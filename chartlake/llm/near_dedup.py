@@ -71,13 +71,15 @@ def near_duplicates(
         sketches.selectExpr("id", "n_shingles", "registers", "1 AS weight"), "id"
     )
     estimate = partial(_estimate_matcher, hyperminhash.lowest_estimate(threshold, miss_rate))
-    suspects = components_within_groups(candidates, estimate, block_size)
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    sieve = partial(_able_to_link, texts, ratio, shingle_words)
+    suspects = components_within_groups(candidates, estimate, block_size, sieve)
 
     # Each text travels once, to the family that the estimates connect it with.
     members = texts.join(as_groups(suspects), "id")
     members = members.withColumn("weight", 1 + F.octet_length("text") / _BYTES_PER_MEMBER)
-    exact = partial(_exact_matcher, Fraction(threshold).limit_denominator(10**6), shingle_words)
-    components = components_within_groups(members, exact, block_size)
+    exact = partial(_exact_matcher, ratio, shingle_words)
+    components = components_within_groups(members, exact, block_size, sieve)
 
     return with_component(documents, components, "first").selectExpr(
         "id AS doc_id", "n_shingles", "component AS component_id", "id = component AS kept"
@@ -89,11 +91,34 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return drop_rejected(docs, near_duplicates(docs, **options))
 
 
+def _able_to_link(
+    texts: DataFrame, threshold: Fraction, shingle_words: int, members: DataFrame
+) -> DataFrame:
+    """The members that have enough shingles in common with all other components together.
+
+    No single partner can share more, or be smaller than the smallest of the group. This rules out,
+    in linear time, the crowds that a common passage draws into one bucket.
+    """
+    sets = map_texts(
+        lambda batch: pa.array(s.view(np.int64) for s in _hashed_sets(batch, shingle_words)),
+        "array<bigint>",
+    )
+    labelled = texts.join(members.select("id", "component").distinct(), "id")
+    entries = materialize(labelled.select("id", "component", sets.alias("set"))).selectExpr(
+        "id", "component", "bigint(size(set)) AS size", "explode(set) AS shingle"
+    )
+    spread = entries.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
+    common = lookup(entries, spread.where("is_common"), "shingle", "left_semi")
+    part, whole = threshold.as_integer_ratio()
+    counts = common.groupBy("id", "size").count().where(f"{whole} * count >= {part} * size")
+    able = members.join(materialize(counts), "id")
+    smallest = able.groupBy("group").agg(F.min("size").alias("smallest"))
+    reaches = f"{whole} * count >= {part} * (size + smallest - count)"
+    return lookup(able, smallest, "group").where(reaches).select(members.columns)
+
+
 def _sketches(bands: hyperminhash.Bands, shingle_words: int, texts: pa.Array) -> pa.Array:
-    vocabulary, sequences = numbered_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-    sets = [_shingle_hashes(word_hashes[words], shingle_words) for words in sequences]
+    sets = _hashed_sets(texts, shingle_words)
     sketches = [hyperminhash.registers_of(hashes) for hashes in sets]
     columns = {
         "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -103,6 +128,14 @@ def _sketches(bands: hyperminhash.Bands, shingle_words: int, texts: pa.Array) ->
     return pa.StructArray.from_arrays(columns.values(), columns.keys())
 
 
+def _hashed_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The sorted 64-bit hashes of each text's shingles."""
+    vocabulary, sequences = numbered_words(pc.ascii_lower(texts))
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    return [_shingle_hashes(word_hashes[words], shingle_words) for words in sequences]
+
+
 def _shingle_hashes(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     count = max(len(word_hashes) - shingle_words + 1, 1)
     hashes = word_hashes[:count]
@@ -116,29 +149,37 @@ def _estimate_matcher(lowest: float, members: pa.RecordBatch) -> Matches:
 
     def matches(one: int, others: np.ndarray) -> np.ndarray:
         return lowest <= hyperminhash.jaccard_estimates(
-            registers[one], sizes[one], registers[others], sizes[others]
+            registers[one], sizes[one], registers[others], sizes[others], lowest
         )
 
     return matches
 
 
 def _exact_matcher(threshold: Fraction, shingle_words: int, members: pa.RecordBatch) -> Matches:
-    sets, universe = _shingle_sets(members["text"], shingle_words)
+    sets = _shingle_sets(members["text"], shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
-    marked = np.zeros(universe, bool)
+    recurs = np.bincount(np.concatenate(sets)) > 1
+    recurring = np.array([np.count_nonzero(recurs[shingles]) for shingles in sets])
+    marked = np.zeros(len(recurs), bool)
+    part, whole = threshold.as_integer_ratio()
 
     def matches(one: int, others: np.ndarray) -> np.ndarray:
+        def suffice(shared: np.ndarray) -> np.ndarray:
+            return whole * shared >= part * (sizes[one] + sizes[others] - shared)
+
+        # This upper bound is replaced by the true count wherever it would be enough.
+        shared = np.minimum(recurring[one], recurring[others])
         marked[sets[one]] = True
-        shared = np.array([np.count_nonzero(marked[sets[other]]) for other in others.tolist()])
+        for index in np.flatnonzero(suffice(shared)):
+            shared[index] = np.count_nonzero(marked[sets[others[index]]])
         marked[sets[one]] = False
-        united = sizes[one] + sizes[others] - shared
-        return shared * threshold.denominator >= united * threshold.numerator
+        return suffice(shared)
 
     return matches
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[list[np.ndarray], int]:
-    """The texts' sets, in which equal numbers stand for equal words, and how many there are."""
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The texts' sets, in which equal numbers stand for the very same words."""
     windows = []
     for words in numbered_words(pc.ascii_lower(texts))[1]:
         padding = np.full(max(shingle_words - len(words), 0), -1, words.dtype)
@@ -149,4 +190,4 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[list[np.ndarray]
     numbered = shingles.dictionary_encode()
     starts = np.cumsum([len(window) for window in windows[:-1]], dtype=np.intp)
     sequences = np.split(numbered.indices.to_numpy().astype(np.intp), starts)
-    return [sorted_set(sequence) for sequence in sequences], len(numbered.dictionary)
+    return [sorted_set(sequence) for sequence in sequences]

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from chartlake.llm import hyperminhash, queries
+from chartlake.llm import hyperminhash, linking, queries
 from chartlake.llm.near_dedup import near_duplicates
 from tests.llm.support import DOCUMENTS, edited, prose, smallest_reachable, stated, words_of
 from tests.support import assert_same_rows, failing_once, rows_of
@@ -61,6 +61,16 @@ def test_crowds_that_exceed_a_block_lose_no_link_even_if_tasks_fail(frame):
     assert rows_of(near_duplicates(docs, threshold=0.85, block_size=12)) == brute_force(texts, 85)
 
 
+def test_a_crowd_that_shares_only_a_passage_is_not_compared_in_full(frame, monkeypatch):
+    pick = random.Random(5)
+    passage = prose(pick, 100)
+    texts = [f"{passage} {prose(pick, 45)}" for _ in range(300)]
+    texts += [edited(pick, text, 1) for text in texts[:30]]
+    monkeypatch.setattr(linking, "tiles", lambda *_: pytest.fail("the crowd was tiled"))
+    found = near_duplicates(frame(DOCUMENTS, enumerate(texts)), block_size=12)
+    assert rows_of(found) == brute_force(texts)
+
+
 def test_pairs_of_any_size_at_the_threshold_pass_the_bands_and_the_estimate():
     random_bits = np.random.default_rng(3)
     bands, lowest = hyperminhash.Bands(0.85, 1e-6), hyperminhash.lowest_estimate(0.85, 1e-6)
