@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 from itertools import permutations
+from threading import Lock
 from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,9 @@ DEFAULT_RUN_DATE = date(2025, 7, 7)
 _ARTIST_TABLES = ("bronze_artists", "silver_artists")
 _TRACK_TABLES = ("bronze_tracks", "silver_tracks")
 
+# Views belong to the whole session, so queries on different lakehouses must bind theirs in turn.
+_VIEWS_LOCK = Lock()
+
 
 class MixedNumberingError(RuntimeError):
     """An artist table and a track table mean different artists by the same id."""
@@ -89,11 +93,12 @@ class Layers:
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables that it names, as they are now."""
         words = set(re.findall(r"\w+", query.lower()))
-        for name in words.intersection(self._names()):
-            with suppress(FileNotFoundError):
-                self._tables.pop(name, None)
-                self[name].createOrReplaceTempView(name)
-        return self.spark.sql(query)
+        with _VIEWS_LOCK:
+            for name in words.intersection(self._names()):
+                with suppress(FileNotFoundError):
+                    self._tables.pop(name, None)
+                    self[name].createOrReplaceTempView(name)
+            return self.spark.sql(query)
 
     def numbering(self, name: str) -> Column | None:
         """The note on its artist ids for a table that is about to be derived, if it needs one."""
