@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from chartlake.llm import queries, toxicity
@@ -9,7 +10,7 @@ from chartlake.llm.exact_dedup import exact_duplicates
 from chartlake.llm.licenses import scan_licenses
 from chartlake.llm.near_dedup import near_duplicates
 from chartlake.llm.quality import score_quality
-from tests.support import rows_of
+from tests.support import rows_of, run_ahead
 
 ROWS = [(None, "no id"), (1, "twice"), (1, "twice"), (2, "a b"), (2, "twice"), (3, None), (4, "")]
 CLASHING = ("id", "group", "size", "kept", "words", "host", "features", "n_tokens", "all", "row")
@@ -39,12 +40,25 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_odd_rows_and_no_rows_have_their_defined_results(frame, name):
-    operator, ids, column, values = CASES[name]
+@pytest.fixture(scope="module")
+def results(request, spark):
+    def table(columns: tuple[str, ...], rows: list[tuple]):
+        return spark.createDataFrame(pa.table([*map(list, zip(*rows, strict=True))], columns))
+
     others = ["string(NULL) AS source", "string(NULL) AS lang", *(f"'x' `{c}`" for c in CLASHING)]
-    docs = frame("doc_id bigint, text string", ROWS).selectExpr("*", *others)
+    docs = table(("doc_id", "text"), ROWS).selectExpr("*", *others)
     useless = [(None, 1, 1), (1, None, None), (2, 7, 7), (99, 1, 1)]
-    labels = frame("doc_id bigint, quality int, toxic int", useless)
-    assert rows_of(operator(docs, labels), "doc_id", column) == list(zip(ids, values, strict=True))
-    assert rows_of(operator(docs.limit(0), labels)) == []
+    labels = table(("doc_id", "quality", "toxic"), useless)
+
+    def run(name: str):
+        return [CASES[name][0](rows, labels).toArrow() for rows in (docs, docs.limit(0))]
+
+    yield from run_ahead(request, run)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_odd_rows_and_no_rows_have_their_defined_results(results, name):
+    _, ids, column, values = CASES[name]
+    of_odd_rows, of_no_rows = results[(name,)].result()
+    assert rows_of(of_odd_rows, "doc_id", column) == list(zip(ids, values, strict=True))
+    assert rows_of(of_no_rows) == []
