@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import WORD, one_row_per_id, whole_text
-from chartlake.operators.joins import lookup
+from chartlake.operators.joins import lookup, union_all
 from chartlake.operators.ranking import with_position, with_running_total
 from chartlake.operators.staging import materialize
 
@@ -50,6 +50,7 @@ def plan_curriculum(
     *,
     share: float = 1.0,
     max_epochs: int = 3,
+    tolerance: float = 0.005,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of ``document_sizes``: how many words are ``taken``, and at what ``positions``.
@@ -60,14 +61,16 @@ def plan_curriculum(
     exceeds ``max_epochs`` times the ``source_size``; the excess goes to the other sources.
 
     A source supplies whole documents, in a new random order for each epoch, until its target is
-    met to within half a document. A document is due at the moment when the source's cumulative
-    demand reaches its middle, and positions number all that are due from 1. Reruns agree.
+    met to within half a document. While it lacks more than the share ``tolerance`` of its target,
+    documents that are too long give way to shorter ones, if need be of a later epoch. A document
+    is due at the moment when the source's cumulative demand reaches its middle, and positions
+    number all that are due from 1. Reruns agree.
 
     A null source is a source like any other, and one without a schedule has a target of 0.
     Documents without words are never taken. Ties are broken by id.
     """
     sources = _sources_with_targets(sizes, schedules, share, max_epochs)
-    supplied = _supplied_copies(sizes, sources, seed)
+    supplied = _supplied_copies(sizes, sources, max_epochs, tolerance, seed)
     due = lookup(supplied, sources, "source", match_nulls=True)
     placed = with_position(_with_moment(due), ["moment", "doc_id", "epoch"])
     positions = placed.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("all"))
@@ -129,31 +132,57 @@ def _words_per_weight(sources: DataFrame, share: float) -> float:
         level = raised
 
 
-def _supplied_copies(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """The copies that fill each source's target, and the source's words before each ``start``."""
+def _supplied_copies(
+    sizes: DataFrame, sources: DataFrame, max_epochs: int, tolerance: float, seed: int
+) -> DataFrame:
+    """The copies that fill each source's target, and the source's words before each ``start``.
+
+    A pass takes a source's copies up to the first that does not fit. Only the sources that a long
+    document has thus left short take part in another pass, with the copies that fit their gap.
+    """
     demands = sources.where("target > 0").selectExpr(
-        "source", "target", "ceil(target / source_size) AS epochs"
+        "source", "target", "ceil(target / source_size) AS epochs", "0L AS filled"
     )
-    copies = lookup(sizes.where("size > 0"), demands, "source", match_nulls=True).select(
-        "doc_id", "source", "size", "target", F.expr("explode(sequence(1, epochs)) AS epoch")
+    waiting = lookup(sizes.where("size > 0"), demands, "source", match_nulls=True).selectExpr(
+        "doc_id", "size", *demands.columns, f"explode(sequence(1, {max_epochs})) AS epoch"
     )
-    order = ["source", "epoch", F.xxhash64("doc_id", "epoch", F.lit(seed)), "doc_id"]
-    queued = materialize(with_running_total(copies, order, "size", "end"))
-    origins = queued.groupBy("source").agg(F.expr("min(end - size) AS origin"))
-    queued = lookup(queued, origins, "source", match_nulls=True).selectExpr(
-        "*", "end - size - origin AS start", "start + size <= target AS fits"
-    )
-
-    # Of the copies that no longer fit, the one closest in size to the gap is added, if that helps.
-    gaps = queued.groupBy("source").agg(F.expr("sum(if(fits, size, 0)) AS filled"))
+    size, gap = F.col("size"), F.col("target") - F.col("filled")
+    is_planned, is_short = F.expr("epoch <= epochs"), gap > tolerance * F.col("target")
+    offered, supplied, spare = is_planned, [], []
+    while True:
+        queued = _queued(waiting.where(offered), seed)
+        supplied.append(queued.where("fits"))
+        totals = queued.groupBy("source").agg(F.expr("sum(if(fits, size, 0)) AS added"))
+        rest = waiting.where(~offered).union(queued.where("NOT fits").select(waiting.columns))
+        useful = (
+            lookup(rest, materialize(totals), "source", "left", match_nulls=True)
+            .withColumn("filled", F.expr("filled + nvl(added, 0)"))
+            .where(size < 2 * gap)
+            .drop("added")
+        )
+        spare.append(useful.where(is_planned & ~is_short))
+        waiting, offered = materialize(useful.where(is_short)), size <= gap
+        if waiting.where(offered).isEmpty():
+            break
+
+    # Of the copies that would bring a source nearer to its target, the best one ends its supply.
     last = (
-        lookup(queued.where("NOT fits"), gaps, "source", match_nulls=True)
-        .where("size < 2 * (target - filled)")
+        union_all([*spare, waiting])
         .groupBy("source", F.col("filled").alias("start"))
-        .agg(F.expr("min((abs(target - filled - size), doc_id, size, epoch)) AS best"))
+        .agg(F.expr("min((abs(target - filled - size), epoch, doc_id, size)) AS best"))
         .select("source", "start", "best.doc_id", "best.size", "best.epoch")
     )
-    return last.unionByName(queued.where("fits").select(last.columns))
+    return last.unionByName(union_all(supplied).select(last.columns))
+
+
+def _queued(copies: DataFrame, seed: int) -> DataFrame:
+    """Line up a source's copies after its ``filled`` words: their ``start``, and what ``fits``."""
+    order = ["source", "epoch", F.xxhash64("doc_id", "epoch", F.lit(seed)), "doc_id"]
+    queued = materialize(with_running_total(copies, order, "size", "end"))
+    origins = materialize(queued.groupBy("source").agg(F.expr("min(end - size) AS origin")))
+    return lookup(queued, origins, "source", match_nulls=True).selectExpr(
+        "*", "filled + end - size - origin AS start", "end - origin <= target - filled AS fits"
+    )
 
 
 def _with_moment(copies: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.llm.support import words_of
 from tests.support import MANY_TASKS, rows_of, settings
 
 SOURCED = "doc_id bigint, text string, source string"
+SIZES = "doc_id bigint, source string, size bigint"
 SCHEDULES = "source string, weights array<double>"
 
 
@@ -63,6 +64,17 @@ def test_exhausted_sources_pass_on_their_share_however_rows_are_spread(spark, fr
         assert sorted(queries.curriculum_of(frame(SOURCED, docs[::-1])).collect()) == plan
 
 
+def test_short_documents_fill_the_gap_that_long_ones_leave(frame):
+    words = {"plenty": [9000] * 4 + [10] * 500, "scarce": [18_000] + [10] * 100}
+    listed = [(source, size) for source, sizes in words.items() for size in sizes]
+    sizes = frame(SIZES, [(key, *row) for key, row in enumerate(listed)])
+    schedules = frame(SCHEDULES, [(source, [1, 1]) for source in words])
+    plan = mixing.plan_curriculum(sizes, schedules, share=1 / 12).collect()
+
+    copies = Counter((row.source, row.size, len(row.positions)) for row in plan if row.taken)
+    assert copies == {("plenty", 10, 1): 250, ("scarce", 10, 2): 50, ("scarce", 10, 3): 50}
+
+
 def test_the_blend_follows_the_schedules_through_training(frame):
     sources = ["fading", "growing", "unscheduled", "unscheduled"] * 400
     docs = frame(SOURCED, [(key, "word", source) for key, source in enumerate(sources)])
@@ -78,6 +90,6 @@ def test_the_blend_follows_the_schedules_through_training(frame):
 
 @pytest.mark.parametrize("schedules", [[[1]], [[1, -1]], [[1, None]], [[1, 1], [2, 2]]])
 def test_unusable_schedules_are_refused(frame, schedules):
-    sizes = frame("doc_id bigint, source string, size bigint", [(1, "s", 1)])
+    sizes = frame(SIZES, [(1, "s", 1)])
     with pytest.raises(ValueError, match="'s' needs one schedule"):
         mixing.plan_curriculum(sizes, frame(SCHEDULES, [("s", weights) for weights in schedules]))
