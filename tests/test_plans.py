@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.jobs import catalog, discovery, listening, model, quality, refresh, report
+from chartlake.jobs import catalog, charts, discovery, listening, model, quality, refresh, report
 from chartlake.operators.joins import lookup
 from chartlake.plans.layers import Layers
 from chartlake.sources.catalog_csv import good_records, parse_lines
@@ -75,6 +76,26 @@ def test_the_completeness_grid_reads_only_its_weeks(spark, awkward):
     assert "GreaterThanOrEqual(week_date,2025-06-30)" in chart
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (quality.region_allow_list_check, ["chart_history", "batch_events", "live_events"]),
+        (charts.chart_exit_prediction, ["chart_history"]),
+    ],
+)
+def test_jobs_of_several_steps_scan_each_large_table_once(spark, awkward, job, tables):
+    plans, writer_of = [], type(spark.range(0)).write.fget
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return writer_of(rows)
+
+    with patch.object(type(spark.range(0)), "write", property(recording)):
+        plans.append(final_plan(job(spark, awkward)))
+    for table in tables:
+        assert len(scans("\n".join(plans), f"{table}.parquet")) == 1
+
+
 def test_a_live_measure_needs_no_other_table(spark, awkward, tmp_path):
     shutil.copytree(f"{awkward}/live_events.parquet", tmp_path / "live_events.parquet")
     card = model.measures_across_tables(spark, tmp_path, measures=["live_streams_today"], by={})
