@@ -25,7 +25,7 @@ from chartlake.llm.linking import (
     tiles,
 )
 from chartlake.operators.joins import lookup
-from chartlake.operators.staging import materialize
+from chartlake.operators.staging import discard, materialize
 
 _COMPARABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
@@ -62,7 +62,9 @@ def embedding_duplicates(
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
     rows = one_row_per_id(vectors.select("vec_id", "embedding", "label"), "vec_id", "embedding")
-    rows = rows.selectExpr("bigint(vec_id) AS id", "label", "embedding::array<double> AS vector")
+    # Floats travel as they are, at half the size, and are widened where a cosine is computed.
+    kind = "array<float>" if ("embedding", "array<float>") in rows.dtypes else "array<double>"
+    rows = rows.selectExpr("bigint(vec_id) AS id", "label", f"embedding::{kind} AS vector")
 
     # Of identical vectors only the first takes part in the search, on behalf of its copies.
     comparable = rows.where(_COMPARABLE)
@@ -75,8 +77,9 @@ def embedding_duplicates(
     tallies = materialize(_tallies(_families(distinct, search, block_size), search, block_size))
     components = connected_components(tallies.where("id != root").select("id", "root"))
     degrees = tallies.groupBy("id").agg(F.sum("links").alias("links"))
-    found = with_component(distinct.join(degrees, "id", "left"), components).selectExpr(
-        _DIGEST, "nvl(links, 0) + copies - 1 AS n_links", "component"
+    digests = distinct.selectExpr("id", "copies", _DIGEST)
+    found = with_component(digests.join(degrees, "id", "left"), components).selectExpr(
+        "digest", "nvl(links, 0) + copies - 1 AS n_links", "component"
     )
     linked = lookup(comparable.selectExpr("id", _DIGEST), found, "digest").drop("digest")
     alone = rows.where(f"({_COMPARABLE}) IS NOT TRUE").selectExpr("id", "0L", "id")
@@ -95,7 +98,9 @@ def _families(distinct: DataFrame, search: _Search, block_size: int) -> DataFram
     members = as_groups(suspects).join(codes.drop("buckets"), "id").join(distinct, "id")
     # Buckets are told apart by a hash, so the label is checked once more here.
     group = F.to_json(F.struct("group", "label"))
-    return materialize(members.withColumn("group", group).drop("label"))
+    families = materialize(members.withColumn("group", group).drop("label"))
+    discard(codes)
+    return families
 
 
 def _tallies(members: DataFrame, search: _Search, block_size: int) -> DataFrame:
@@ -113,7 +118,7 @@ def _tallies(members: DataFrame, search: _Search, block_size: int) -> DataFrame:
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
     )
-    dot = "aggregate(zip_with({}, {}, (x, y) -> x * y), 0D, (total, x) -> total + x)".format
+    dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)".format
     lengths = f"sqrt({dot('vector', 'vector')}) * sqrt({dot('centre', 'centre')})"
     cosine = F.expr(f"nanvl(try_divide({dot('vector', 'centre')}, {lengths}), 0)")
     settled = F.coalesce(cosine > sqrt((1 + search.threshold) / 2) + _ROUNDING_MARGIN, F.lit(False))
@@ -191,7 +196,7 @@ def _slices_of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     # Scaling first keeps the squares of huge and tiny components in range.
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import inf, nan
 
 import numpy as np
@@ -11,7 +12,7 @@ from chartlake.llm import queries
 from chartlake.llm.binary_codes import Quantizer
 from chartlake.llm.embedding_dedup import embedding_duplicates
 from tests.llm.support import stated
-from tests.support import assert_same_rows, rows_of
+from tests.support import MANY_TASKS, assert_same_rows, final_plan, rows_of, settings
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
@@ -55,6 +56,28 @@ def test_missing_and_repeated_ids_other_columns_and_empty_tables(frame):
     assert rows_of(embedding_duplicates(table.limit(0))) == []
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_cosines_are_in_double_precision_however_vectors_are_stored(frame, kind):
+    random = np.random.default_rng(3)
+    vectors = unit(random.normal(size=(60, 24)))
+    partners = [at_cosine(v, 0.98 + random.choice([-1e-10, 1e-10]), random) for v in vectors]
+    pairs = np.stack([vectors, partners], axis=1)
+    pairs = pairs.astype(np.float32 if kind == "float" else float).astype(float)
+    linked = unit(pairs).prod(axis=1).sum(axis=1) >= 0.98
+    rows = [(key, vector, key // 2) for key, vector in enumerate(pairs.reshape(-1, 24).tolist())]
+    found = embedding_duplicates(frame(EMBEDDINGS.replace("float", kind), rows))
+    assert 0 < linked.sum() < len(linked)
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate(linked.repeat(2)))
+
+
+def test_results_are_joined_without_their_vectors(spark, sample_delivery):
+    result = queries.embedding_duplicate_components(spark, sample_delivery)
+    with settings(spark, MANY_TASKS):
+        steps = final_plan(result).splitlines()
+    above_joins = [step for step, below in pairwise(steps) if "Join" in below]
+    assert above_joins and not any("vector" in step for step in above_joins)
+
+
 @pytest.mark.parametrize("dimensions", [2, 64, 400])
 @pytest.mark.parametrize("cosine", [0.0, 0.5, 0.98])
 def test_estimates_are_unbiased_and_bounds_rule_out_only_distant_pairs(dimensions, cosine):
