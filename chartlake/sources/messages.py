@@ -10,19 +10,14 @@ from chartlake import schemas
 from chartlake.functions.dates import format_iso_instant, parse_iso_instant
 from chartlake.operators.ranking import with_position
 from chartlake.operators.staging import evaluated_once
+from chartlake.sources.json_limits import within_parser_limits
 
 # Members are read as variants, which keep their JSON type: the number 5 is not the string "5".
 _MEMBERS = schemas.struct(dict.fromkeys(schemas.PLAYER_EVENT, T.VariantType()))
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The parser refuses numbers of over 1,000 digits. No member is read from one of even 40, so runs
-# of digits outside strings are cut to that length.
-_READABLE = r"""if(
-    octet_length(payload) > 1000,
-    regexp_replace(payload, r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{40})[0-9]++', '$1$2'),
-    payload
-)"""
+_READABLE = within_parser_limits("payload")
 
 # Spark stops reading after the first JSON value. To notice trailing text, the payload is read as
 # the first element of an array whose second is an end mark. A payload cannot hold its own hash.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -81,6 +82,27 @@ def test_a_number_of_any_length_leaves_its_message_readable(parse):
     assert parse(sent, "region") == [f'"{digits}']
 
 
+@pytest.mark.parametrize("depth", [998, 999, 1100, 100_000])
+def test_nesting_of_any_depth_leaves_its_message_readable(parse, depth):
+    nests = ["[" * depth + "9" * 1200 + "]" * depth, '{"region":' * depth + '"]"' + "}" * depth]
+    members = payload(extra="NEST", platform="NEST", region='}"[')
+    sent = [f" {members}\n".replace('"NEST"', nest) for nest in nests]
+    assert parse(sent, "problem") == parse(sent, "platform") == [None, None]
+    assert parse(sent, "region") == ['}"['] * 2
+
+
+def test_a_damaged_payload_is_judged_alike_however_deep_it_is(parse):
+    pick, good = random.Random(1), payload(a=[1, {"b": "NEST", "c": [[], {}]}, "[\\"], d={"e": -2})
+    damaged = [good + tail for tail in ("", "x", ",5", "{}", f",{good}", ' "}', "]")]
+    for place in pick.choices(range(len(good)), k=300):
+        stray = pick.choice(["", "[]", "{}", "][", "},{", *'[]{},:"\\ 0'])
+        damaged.append(good[:place] + stray + good[place + pick.randrange(2) :])
+    deep = [text.replace('"NEST"', "[" * 1001 + '"NEST"' + "]" * 1001) for text in damaged]
+    problems = parse(damaged, "problem")
+    assert {None, "not a JSON object", "no event_id"} <= set(problems)
+    assert parse(deep, "problem") == problems
+
+
 def test_every_message_lands_in_the_table_or_with_its_payload_in_quarantine(spark, lake, awkward):
     accepted = rows_of(live_ingest_stream(spark, awkward, lakehouse=lake), "message_id")
     rejected = rows_of(lake.read("rejected_messages"), "message_id", "payload")
