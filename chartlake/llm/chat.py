@@ -94,7 +94,8 @@ def format_conversations(
     """Per ``conv_id``: its ``formatted`` text, and the ``loss_spans`` of code points within it.
 
     A conversation of more than ``turns_per_part`` turns is rendered by many tasks and comes in
-    ``n_parts`` rows, whose texts give the whole when joined in the order of ``part``.
+    ``n_parts`` rows, whose texts give the whole when joined in the order of ``part``. Any other
+    has one row, which ``is_whole``; a filter on that column spares rendering the rest.
 
     Rows are ordered by ``turn``, nulls last, and then by ``role`` and ``text``, in both of which
     null is empty. A repeated row is another turn. Rows without an id make one conversation.
@@ -103,17 +104,6 @@ def format_conversations(
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *strings)
     order = [F.asc_nulls_last("turn"), "role", "text"]
 
-    lengths = rows.groupBy("conv_id").agg(F.count("*").alias("length"))
-    long = materialize(lengths.where(F.col("length") > turns_per_part))
-    rows = lookup(rows, long, "conv_id", "left", match_nulls=True)
-    parts = rows.where("length IS NULL").selectExpr("*", "0L AS part")
-    if not long.isEmpty():
-        # Copies of a row are interchangeable, and their origin spreads a flood of them over tasks.
-        spread = rows.where("length > 0").withColumn("origin", F.spark_partition_id())
-        numbered = with_position_in_group(spread, ["conv_id"], [*order, "origin"])
-        part = f"(position - 1) DIV {turns_per_part}"
-        parts = parts.union(numbered.selectExpr(*rows.columns, part))
-
     def render(group: pa.RecordBatch) -> Iterator[tuple]:
         conv_id, part, length = (group[name][0].as_py() for name in ("conv_id", "part", "length"))
         length, skipped = length or len(group), part * turns_per_part
@@ -122,7 +112,22 @@ def format_conversations(
         n_parts = -(-length // turns_per_part)
         yield conv_id, part, n_parts, len(group), "".join(output.pieces), output.spans
 
-    return map_groups(parts, ["conv_id", "part"], render, _PARTS, order)
+    def rendered(parts: DataFrame, is_whole: bool) -> DataFrame:
+        formatted = map_groups(parts, ["conv_id", "part"], render, _PARTS, order)
+        return formatted.withColumn("is_whole", F.lit(is_whole))
+
+    lengths = rows.groupBy("conv_id").agg(F.count("*").alias("length"))
+    long = materialize(lengths.where(F.col("length") > turns_per_part))
+    rows = lookup(rows, long, "conv_id", "left", match_nulls=True)
+    whole = rendered(rows.where("length IS NULL").selectExpr("*", "0L AS part"), is_whole=True)
+    if long.isEmpty():
+        return whole
+
+    # Copies of a row are interchangeable, and their origin spreads a flood of them over tasks.
+    spread = rows.where("length > 0").withColumn("origin", F.spark_partition_id())
+    numbered = with_position_in_group(spread, ["conv_id"], [*order, "origin"])
+    parts = numbered.selectExpr(*rows.columns, f"(position - 1) DIV {turns_per_part} AS part")
+    return whole.union(rendered(parts, is_whole=False))
 
 
 def read_back_digests(parts: DataFrame) -> DataFrame:
@@ -152,5 +157,6 @@ def read_back_digests(parts: DataFrame) -> DataFrame:
     def digested(rows: DataFrame) -> DataFrame:
         return map_batches(rows.select("conv_id", "formatted", "loss_spans"), digest, _DIGESTS)
 
-    long = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return digested(parts.where("n_parts = 1")).union(digested(long))
+    long = parts.where("NOT is_whole").repartition("conv_id")
+    in_order = long.sortWithinPartitions("conv_id", "part")
+    return digested(parts.where("is_whole")).union(digested(in_order))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -68,6 +70,19 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(frame):
     assert learnt == ["YES%}", "OK%}"]
 
 
+def test_reading_back_renders_each_turn_once(spark, frame):
+    rendered = spark.sparkContext.accumulator(0)
+
+    def render(turns, skipped, left):
+        rendered.add(len(turns))
+        return chat.TAGGED_TURNS.render(turns, skipped, left)
+
+    turns = frame(TURNS, [(turn // 5, turn, "user", "hi") for turn in range(7)])
+    parts = chat.format_conversations(turns, SimpleNamespace(render=render), turns_per_part=2)
+    assert rows_of(chat.read_back_digests(parts), "conv_id", "n_turns") == [(0, 5), (1, 2)]
+    assert rendered.value == 7
+
+
 @given(st.lists(st.sampled_from(["<turn>", "</turn>", "<text>", "<", "turn>", "\\", "60;", "é"])))
 def test_escaping_leaves_no_marker_and_can_be_reversed(pieces):
     escaped = chat.TAGGED_TURNS.escape("".join(pieces))
