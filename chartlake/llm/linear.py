@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from chartlake.functions.numbers import hashed_uniform
+from chartlake.llm.sparse_rows import SparseRows
 
 # The most labelled documents that a model is fitted on, unless an operator is told otherwise.
 TRAINING_ROWS = 20_000
@@ -22,7 +23,7 @@ class LinearModel(NamedTuple):
     weights: np.ndarray
     intercept: float
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
+    def log_odds(self, features: np.ndarray | SparseRows) -> np.ndarray:
         """One value per row of ``features``."""
         return features @ self.weights + self.intercept
 
@@ -43,7 +44,7 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray,
+    features: np.ndarray | SparseRows,
     labels: np.ndarray,
     counts: np.ndarray,
     start: LinearModel | None = None,
@@ -55,7 +56,10 @@ def fit_logistic(
     faintly. That keeps it finite if all labels are the same, and makes it 0 without any rows.
     There is only one minimum, so a ``start`` saves steps but leaves no trace in the result.
     """
-    design = _SparseMatrix(np.column_stack([features, np.ones(len(features), features.dtype)]))
+    if isinstance(features, SparseRows):
+        design = features.with_column(np.ones(features.shape[0]))
+    else:
+        design = _SparseMatrix(np.column_stack([features, np.ones(len(features), features.dtype)]))
     penalties = np.append(np.full(features.shape[1], penalty), 1e-2)
 
     def loss(weights: np.ndarray) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
@@ -21,13 +22,19 @@ from chartlake.llm.linear import (
     probability,
     training_sample,
 )
+from chartlake.llm.sparse_rows import SparseRows, as_sparse_rows
 from chartlake.operators.staging import materialize
 
-# Words that tell in which way a text is toxic, once an annotator has said that it is.
+# Words and phrases that tell in which way a text is toxic, once an annotator has said that it is.
 CATEGORY_CUES = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
-    "threat": ("destroy", "die", "hurt", "kill", "murder", "punch", "shoot", "stab"),
+    "threat": (
+        *("destroy", "hurt", "kill", "murder", "punch", "shoot", "stab"),
+        # Alone or after "will", "die" is also the German article.
+        *("and die", "go die", "gonna die", "just die", "must die", "should die", "to die"),
+        *("you die", "you will die", "you'll die"),
+    ),
 }
 
 # Besides whole words, their beginnings of these lengths are terms, which covers inflected forms.
@@ -44,17 +51,20 @@ _TYPOGRAPHIC_MARKS = "“”„‘’«»¿¡…–—"
 
 
 class Chain(NamedTuple):
-    """One linear model per category, over the ``terms`` and the earlier models' probabilities."""
+    """One linear model per category, over the ``terms`` and the earlier models' probabilities.
+
+    A model gives no weight to the terms that were chosen only for other categories.
+    """
 
     categories: Sequence[str]
     terms: Sequence[str]
     links: Sequence[LinearModel]
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: SparseRows) -> np.ndarray:
         """A column per category, for each row of term ``features``."""
         for link in self.links:
-            features = np.column_stack([features, probability(link.log_odds(features))])
-        return features[:, len(self.terms) :]
+            features = features.with_column(probability(link.log_odds(features)))
+        return np.column_stack(features.dense)
 
 
 def labelled_examples(
@@ -75,64 +85,68 @@ def with_categories(
     examples: DataFrame, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
 ) -> DataFrame:
     """Add a label per category where annotators gave only ``toxic``: it, and one of the cues."""
-    words = F.split(F.lower(whole_text()), r"\P{L}+")
-    cued = {name: F.arrays_overlap(words, F.lit(list(listed))) for name, listed in cues.items()}
+
+    def spaced(text: Column) -> Column:
+        return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"\P{L}+", " "), F.lit(" "))
+
+    def has_any(listed: Sequence[str]) -> Column:
+        phrases = F.array(*(spaced(F.lit(cue)) for cue in listed))
+        # Bound to a variable, a text is spaced once and not for every cue.
+        return F.exists(F.array(spaced(whole_text())), lambda t: F.exists(phrases, t.contains))
+
+    cued = {name: has_any(listed) for name, listed in cues.items()}
     return examples.withColumns(
         {name: F.when(found, F.col("toxic")).otherwise(0) for name, found in cued.items()}
     )
 
 
-def train_chain(
-    examples: DataFrame, categories: Sequence[str], *, max_terms: int = 512, folds: int = 5
-) -> Chain:
+def train_chain(examples: DataFrame, categories: Sequence[str], *, folds: int = 5) -> Chain:
     """Fit a chain to the label columns ``categories`` of ``labelled_examples``, in that order.
 
-    Spark counts all terms and picks the ``max_terms`` that go best with a category. Only those
-    features reach the fit.
+    Spark counts all terms. Each link is fitted on all those that go significantly with its own
+    category, however many they are.
     """
-    terms = _telling_terms(examples, categories, max_terms)
-    features = map_texts(partial(_feature_lists, terms), "array<float>")
+    terms, chosen = _telling_terms(examples, categories)
+    kind = "struct<columns: array<int>, values: array<float>>"
     rows = (
         examples.select(
-            features.alias("features"),
+            map_texts(partial(_feature_lists, terms), kind).alias("features"),
             F.array(*categories).alias("labels"),
             F.pmod(F.hash("doc_id"), F.lit(folds)).alias("fold"),
         )
-        .groupBy("features", "labels", "fold")
+        .groupBy("features.columns", "features.values", "labels", "fold")
         .count()
         .toArrow()
     )
-
-    def matrix(column: str, width: int) -> np.ndarray:
-        return pc.list_flatten(rows[column]).to_numpy().reshape(len(rows), width)
-
-    links = fit_links(
-        matrix("features", len(terms)),
-        matrix("labels", len(categories)),
-        rows["count"].to_numpy(),
-        rows["fold"].to_numpy(),
+    features = SparseRows(
+        np.append(0, pc.list_value_length(rows["columns"]).to_numpy().cumsum()),
+        pc.list_flatten(rows["columns"]).to_numpy(),
+        pc.list_flatten(rows["values"]).to_numpy(),
+        len(terms),
     )
+    labels = _matrix(rows["labels"], len(categories))
+    links = fit_links(features, labels, rows["count"].to_numpy(), rows["fold"].to_numpy(), chosen)
     return Chain(tuple(categories), terms, links)
 
 
 def fit_links(
-    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, folds: np.ndarray
+    features: np.ndarray | SparseRows,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    folds: np.ndarray,
+    chosen: np.ndarray | None = None,
 ) -> list[LinearModel]:
-    """One model per column of ``labels``.
+    """One model per column of ``labels``, on the features marked in that column of ``chosen``.
 
     Later models are trained on probabilities from earlier ones that did not see the row's fold.
     They thus trust those probabilities only as far as they hold on new texts.
     """
-    links = []
-    for target in labels.T:
-        links.append(fit_logistic(features, target, counts))
+    features, links = as_sparse_rows(features), []
+    for place, target in enumerate(labels.T):
+        own = features if chosen is None else features.only(chosen[:, place])
+        links.append(fit_logistic(own, target, counts))
         if len(links) < labels.shape[1]:
-            out_of_fold = np.empty(len(target))
-            for fold in np.unique(folds):
-                seen = folds != fold
-                model = fit_logistic(features[seen], target[seen], counts[seen], links[-1])
-                out_of_fold[~seen] = probability(model.log_odds(features[~seen]))
-            features = np.column_stack([features, out_of_fold])
+            features = features.with_column(_out_of_fold(own, target, counts, folds, links[-1]))
     return links
 
 
@@ -153,24 +167,48 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.select("doc_id", map_texts(score, kind).alias("all")).select("doc_id", "all.*")
 
 
-def _telling_terms(examples: DataFrame, categories: Sequence[str], count: int) -> list[str]:
+def _out_of_fold(
+    features: SparseRows,
+    target: np.ndarray,
+    counts: np.ndarray,
+    folds: np.ndarray,
+    start: LinearModel,
+) -> np.ndarray:
+    """Each row's probability by a model of the other folds. These are fitted side by side."""
+
+    def predict(fold: int) -> np.ndarray:
+        model = fit_logistic(features, target, counts * (folds != fold), start)
+        return probability(model.log_odds(features)) * (folds == fold)
+
+    with ThreadPoolExecutor() as pool:
+        return sum(pool.map(predict, np.unique(folds)), np.zeros(len(target)))
+
+
+def _telling_terms(examples: DataFrame, categories: Sequence[str]) -> tuple[list[str], np.ndarray]:
+    """The terms that go with any category, and a row for each that marks with which."""
     rates = examples.agg(*map(F.avg, categories)).first()
 
-    def association(category: str, rate: float) -> Column:
+    def goes_with(category: str, rate: float | None) -> Column:
+        if rate in (None, 0, 1):
+            return F.lit(False)
         documents, hits = F.count("*"), F.sum(category)
         parts = [(hits, documents * rate), (documents - hits, documents * (1 - rate))]
         g = 2 * sum(F.coalesce(seen * F.log(seen / due), F.lit(0)) for seen, due in parts)
-        return F.when(hits > documents * rate, g)
+        return (hits > documents * rate) & (g >= _LEAST_ASSOCIATION)
 
-    scores = [association(*pair) for pair in zip(categories, rates) if pair[1] not in (None, 0, 1)]
     listed = examples.select(F.explode(map_texts(_term_lists, "array<string>")), *categories)
-    ranked = (
+    telling = (
         listed.groupBy("col")
-        .agg(F.array_max(F.array(F.lit(0.0), *scores)).alias("association"))
-        .where(F.col("association") >= _LEAST_ASSOCIATION)
-        .orderBy(F.desc("association"), "col")
+        .agg(F.array(*map(goes_with, categories, rates)).alias("chosen"))
+        .where(F.array_contains("chosen", True))
+        .toArrow()
+        .sort_by("col")
     )
-    return [row["col"] for row in ranked.take(count)]
+    return telling["col"].to_pylist(), _matrix(telling["chosen"], len(categories))
+
+
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
 
 def _numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
@@ -196,20 +234,23 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(indices.offsets, terms.take(indices.values))
 
 
-def _features(chosen: Sequence[str], texts: pa.Array) -> np.ndarray:
+def _features(chosen: Sequence[str], texts: pa.Array) -> SparseRows:
     """How many different words of each text have each term, damped and set against its length."""
     terms, terms_of_words, word_sets = _numbered_terms(texts)
     columns = pc.index_in(terms, pa.array(chosen, pa.string())).fill_null(-1).to_numpy()
     columns_of_words = np.append(columns, -1)[terms_of_words]
-    telling = (columns_of_words >= 0).any(axis=1)
-    features = np.zeros((len(texts), len(chosen)), np.float32)
-    for row, words in enumerate(word_sets):
-        found = columns_of_words[words[telling[words]]]
-        if len(found):
-            counts = np.bincount(found[found >= 0], minlength=len(chosen))
-            features[row] = _TERM_VALUE * np.sqrt(counts) / (1 + len(words) / _SHORT_TEXT) ** 0.25
-    return features
+    sizes = np.array([len(words) for words in word_sets])
+    found = columns_of_words[np.concatenate(word_sets)]
+    first_cells = np.repeat(np.arange(len(sizes)) * len(chosen), sizes)
+    cells, counts = np.unique((first_cells[:, None] + found)[found >= 0], return_counts=True)
+    rows, columns = np.divmod(cells, len(chosen))
+    values = _TERM_VALUE * np.sqrt(counts) / ((1 + sizes / _SHORT_TEXT) ** 0.25)[rows]
+    offsets = np.searchsorted(rows, np.arange(len(sizes) + 1))
+    return SparseRows(offsets, columns.astype(np.int32), values.astype(np.float32), len(chosen))
 
 
 def _feature_lists(chosen: Sequence[str], texts: pa.Array) -> pa.Array:
-    return pa.array(list(_features(chosen, texts)), pa.list_(pa.float32()))
+    found = _features(chosen, texts)
+    offsets = pa.array(found.offsets, pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, part) for part in (found.columns, found.values)]
+    return pa.StructArray.from_arrays(lists, ["columns", "values"])

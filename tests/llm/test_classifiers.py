@@ -51,6 +51,36 @@ def test_a_chain_tells_categories_apart_and_reads_to_the_end_of_a_text(frame):
     assert found == [[0, 0, 0], [0, 0, 0], [0, 0, 0], [1, 0, 1], [0, 1, 1]]
 
 
+def test_a_category_with_many_terms_takes_none_from_another(frame):
+    wordy = " ".join(f"w{n}" for n in range(700))
+    kinds = [(wordy, 1, 0)] * 60 + [("bobo", 0, 1)] * 10 + [("hola", 0, 0)] * 130
+    examples = frame(
+        f"{DOCUMENTS}, spam int, toxic int", [(key, *kind) for key, kind in enumerate(kinds)]
+    )
+    chain = toxicity.train_chain(examples, ["spam", "toxic"])
+    scores = toxicity.score_toxicity(frame(DOCUMENTS, enumerate(["hola", "bobo", wordy])), chain)
+    found = [[round(score) for score in row[1:]] for row in rows_of(scores)]
+    assert found == [[0, 0], [0, 1], [1, 0]]
+
+    spam, toxic = ({t for t, w in zip(chain.terms, link.weights) if w} for link in chain.links)
+    assert spam >= {f"{word} " for word in wordy.split()}
+    assert toxic == {"bobo", "bobo "}
+
+
+def test_the_german_article_is_no_threat(frame):
+    expected = {
+        "Die Frau will die Zeitung, du Trottel": 0,
+        "Hugo, die Nervensäge": 0,
+        "no skill at all": 0,
+        "Go DIE!": 1,
+        "you’ll\ndie": 1,
+        "kill": 1,
+    }
+    examples = frame(DOCUMENTS, enumerate(expected)).withColumn("toxic", F.lit(1))
+    found = rows_of(toxicity.with_categories(examples), "text", "threat")
+    assert dict(found) == expected
+
+
 def test_a_link_relies_on_an_earlier_one_only_if_that_generalises():
     random_bits, rows = np.random.default_rng(2), 200
     labels = np.tile(random_bits.permutation(rows) % 2, (2, 1)).T
