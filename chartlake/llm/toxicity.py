@@ -46,6 +46,9 @@ _LEAST_ASSOCIATION = 10.83
 # What one word with a term adds in a text that has far fewer than so many different words.
 _TERM_VALUE, _SHORT_TEXT = 5.0, 50
 
+# Longer texts are also scored in windows of so many words, each overlapping half of the last.
+_WINDOW = 512
+
 _PUNCTUATION_AS_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _TYPOGRAPHIC_MARKS = "“”„‘’«»¿¡…–—"
 
@@ -153,14 +156,20 @@ def fit_links(
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """Per row: ``doc_id``, and for each category its probability as ``<category>_score``.
 
-    All words of a text count, in a pass without a shuffle. A null or empty text scores like any
-    other that has none of the chain's terms. A chain fitted on no examples gives 0.5. Every row
-    has a result, whatever its id and however often it is repeated.
+    A category's score is the highest of the whole text and of overlapping windows that cover it,
+    so a passage does not fade in a long text. This takes one pass without a shuffle.
+
+    A null or empty text scores like any other that has none of the chain's terms. A chain fitted on
+    no examples gives 0.5. Every row has a result, whatever its id and however often it is repeated.
     """
     names = [f"{category}_score" for category in chain.categories]
 
     def score(texts: pa.Array) -> pa.Array:
-        columns = chain.probabilities(_features(chain.terms, texts)).T
+        terms, terms_of_words, sequences = _numbered_terms(texts)
+        by_text = [[words, *_windows(words)] for words in sequences]
+        passages = [passage for own in by_text for passage in own]
+        scores = chain.probabilities(_features(chain.terms, terms, terms_of_words, passages))
+        columns = np.maximum.reduceat(scores, np.cumsum([0, *map(len, by_text[:-1])])).T
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), names)
 
     kind = f"struct<{', '.join(f'`{name}`: double' for name in names)}>"
@@ -212,7 +221,7 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
-    """All terms; each word's terms as indices, padded with -1; and each text's set of words."""
+    """All terms; each word's terms as indices, padded with -1; and each text's words in order."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     plain = pa.array([text.translate(_PUNCTUATION_AS_SPACE) for text in lowered], pa.string())
     words, sequences = numbered_words(plain)
@@ -224,19 +233,28 @@ def _numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndar
         forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
     terms = pa.concat_arrays(forms).dictionary_encode()
     terms_of_words = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1).T
-    return terms.dictionary, terms_of_words, [sorted_set(sequence) for sequence in sequences]
+    return terms.dictionary, terms_of_words, sequences
+
+
+def _windows(words: np.ndarray) -> list[np.ndarray]:
+    """Full windows up to the last word, or none if a single one would hold the text."""
+    last = len(words) - _WINDOW
+    starts = [*range(0, last, _WINDOW // 2), last] if last > 0 else []
+    return [words[start : start + _WINDOW] for start in starts]
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
-    terms, terms_of_words, word_sets = _numbered_terms(texts)
-    padded = (sorted_set(terms_of_words[words].ravel()) for words in word_sets)
+    terms, terms_of_words, sequences = _numbered_terms(texts)
+    padded = (sorted_set(terms_of_words[sorted_set(words)].ravel()) for words in sequences)
     indices = pa.array([found[found >= 0] for found in padded], pa.list_(pa.int32()))
     return pa.ListArray.from_arrays(indices.offsets, terms.take(indices.values))
 
 
-def _features(chosen: Sequence[str], texts: pa.Array) -> SparseRows:
+def _features(
+    chosen: Sequence[str], terms: pa.Array, terms_of_words: np.ndarray, texts: Sequence[np.ndarray]
+) -> SparseRows:
     """How many different words of each text have each term, damped and set against its length."""
-    terms, terms_of_words, word_sets = _numbered_terms(texts)
+    word_sets = [sorted_set(words) for words in texts]
     columns = pc.index_in(terms, pa.array(chosen, pa.string())).fill_null(-1).to_numpy()
     columns_of_words = np.append(columns, -1)[terms_of_words]
     sizes = np.array([len(words) for words in word_sets])
@@ -250,7 +268,7 @@ def _features(chosen: Sequence[str], texts: pa.Array) -> SparseRows:
 
 
 def _feature_lists(chosen: Sequence[str], texts: pa.Array) -> pa.Array:
-    found = _features(chosen, texts)
+    found = _features(chosen, *_numbered_terms(texts))
     offsets = pa.array(found.offsets, pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, part) for part in (found.columns, found.values)]
     return pa.StructArray.from_arrays(lists, ["columns", "values"])

@@ -67,6 +67,18 @@ def test_a_category_with_many_terms_takes_none_from_another(frame):
     assert toxic == {"bobo", "bobo "}
 
 
+def test_a_passage_does_not_fade_anywhere_in_a_long_text(frame):
+    pick = random.Random(5)
+    rows = [(key, prose(pick, 200) + " idiot" * (key % 4 // 3), key % 4 // 3) for key in range(400)]
+    chain = toxicity.train_chain(frame(f"{DOCUMENTS}, toxic int", rows), ["toxic"])
+
+    filler = [f"w{n}" for n in range(20_000)]
+    places = [0, 511, 512, 9_999, len(filler)]
+    texts = [filler, *([*filler[:place], "idiot", *filler[place:]] for place in places)]
+    scores = toxicity.score_toxicity(frame(DOCUMENTS, enumerate(map(" ".join, texts))), chain)
+    assert [score > 0.5 for _, score in rows_of(scores)] == [False] + [True] * len(places)
+
+
 def test_the_german_article_is_no_threat(frame):
     expected = {
         "Die Frau will die Zeitung, du Trottel": 0,
