@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.documents import ascii_lower
 from chartlake.operators.joins import lookup, union_all
-from chartlake.operators.staging import materialize
+from chartlake.operators.staging import materialize, staged
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _LONG_HEX_ID = r"(?i)\b(?=[a-f-]{0,32}[0-9])[0-9a-f][0-9a-f-]{15,}+\b"
 
 _NODE = ["host", "template"]
+# A number of segments below a node.
+_PLACE = ["node", "depth"]
 
 
 class Rule(NamedTuple):
@@ -39,8 +41,6 @@ class TreeSettings(NamedTuple):
     smoothing: float = 5.0
     # The smoothed share of bad pages from which a template is rejected.
     purity: float = 0.7
-    # What lies deeper in a path than this is part of its last segment.
-    levels: int = 6
 
 
 def host_of(url: Column) -> Column:
@@ -100,28 +100,54 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _with_templates(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add the ``template`` of each host's path shapes, descending all trees a level at a time.
+    """Add the ``template`` of each host's path shapes, descending all trees to their ends.
 
     Branches that become the wildcard are one node from then on, so their subtrees merge as well.
     """
-    segments = F.split("shape", "(?<!^)(?=/)", settings.levels)
-    leaves = materialize(leaves.withColumns({"segments": segments, "template": F.lit("")}))
-    finished = []
-    for level in range(leaves.agg(F.max(F.size("segments"))).first()[0] or 0):
-        finished.append(leaves.where(F.size("segments") == level))
-        deeper = leaves.where(F.size("segments") > level)
-        deeper = deeper.withColumn("segment", F.get("segments", level))
-        named = lookup(deeper, _literal_branches(deeper, settings), [*_NODE, "segment"], "left")
-        template = F.concat("template", F.when(F.col("literal"), F.col("segment")).otherwise("/*"))
-        leaves = materialize(named.withColumn("template", template).select(leaves.columns))
-    return union_all([*finished, leaves]).drop("segments")
-
-
-def _literal_branches(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    leaves = leaves.withColumns({"rest": F.split("shape", "(?<!^)(?=/)"), "template": F.lit("")})
+    leaves, finished = materialize(leaves), []
+    while not leaves.isEmpty():
+        leaves = _past_next_fork(leaves, settings)
+        finished.append(leaves.where("size(rest) = 0"))
+        leaves = leaves.where("size(rest) > 0")
+    return union_all(finished or [leaves]).drop("rest")
+
+
+def _past_next_fork(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from ``rest`` to ``template``, up to the first at which a node's leaves part.
+
+    Until then they stay one node, so all those depths can be judged at once. A path thus takes a
+    pass for each fork on it, however many segments it has.
+    """
+
+    # Digests keep a long address from being copied for each of its segments.
+    def digest(path: str) -> Column:
+        return F.unhex(F.sha2(F.concat("host", path), 256))
+
+    keyed = leaves.withColumns({"leaf": digest("shape"), "node": digest("template")})
+    steps = keyed.selectExpr(
+        "leaf", "node", "pages", "labels", "bad", "posexplode(rest) AS (depth, segment)"
+    )
+    judged = lookup(steps, _literal_branches(steps, settings), [*_PLACE, "segment"], "left")
+    with staged(judged.selectExpr("leaf", *_PLACE, "if(literal, segment, '/*') AS name")) as named:
+        forks = named.groupBy(*_PLACE).agg(F.count_distinct("name").alias("ways")).where("ways > 1")
+        first_forks = forks.groupBy("node").agg(F.min("depth").alias("fork"))
+        passed = lookup(named, first_forks, "node", "left").where("fork IS NULL OR depth <= fork")
+        names = F.sort_array(F.collect_list(F.struct("depth", "name")))["name"].alias("names")
+        moved = keyed.join(passed.groupBy("leaf").agg(names), "leaf").withColumns(
+            {
+                "template": F.concat("template", F.array_join("names", "")),
+                "rest": F.slice("rest", F.size("names") + 1, F.size("rest")),
+            }
+        )
+        return materialize(moved.select(leaves.columns))
+
+
+def _literal_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     """The segments that keep their name: those that are common, and not like their siblings."""
-    branches = _totals(leaves, [*_NODE, "segment"]).where(F.col("pages") >= settings.min_pages)
-    nodes = _totals(leaves, _NODE).selectExpr(*_NODE, "labels AS all_labels", "bad AS all_bad")
-    compared = lookup(branches, nodes, _NODE).selectExpr(
+    branches = _totals(steps, [*_PLACE, "segment"]).where(F.col("pages") >= settings.min_pages)
+    nodes = _totals(steps, _PLACE).selectExpr(*_PLACE, "labels AS all_labels", "bad AS all_bad")
+    compared = lookup(branches, nodes, _PLACE).selectExpr(
         "*",
         "all_labels - labels AS other_labels",
         "abs(try_divide(bad, labels) - try_divide(all_bad - bad, other_labels)) AS difference",
@@ -132,7 +158,7 @@ def _literal_branches(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
         F.col("difference") <= settings.max_difference * F.col("error")
     )
     literal = compared.where(~F.coalesce(similar, F.lit(False)))
-    return literal.selectExpr(*_NODE, "segment", "true AS literal")
+    return literal.selectExpr(*_PLACE, "segment", "true AS literal")
 
 
 def _with_bad_share(leaves: DataFrame, smoothing: float) -> DataFrame:

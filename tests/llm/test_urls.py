@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from chartlake.llm import queries
 from chartlake.llm.urls import Rule, filter_urls
 from tests.support import rows_of
@@ -55,6 +57,24 @@ def test_templates_carry_labels_over_to_unlabelled_pages(frame):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+@pytest.mark.parametrize("depth", [5, 2_000])
+def test_branches_below_a_deep_variable_keep_their_own_verdicts(frame, depth):
+    stem = "/a" * depth
+    rows = [
+        (None, f"x://h{stem}/{chr(0x4E00 + n)}/{kind}", kind == "ads")
+        for n in range(40)
+        for kind in ("ads", "docs")
+    ]
+    ends = ["ads", "docs", "rare/and/deeper"]
+    unlabelled = [(key, f"x://h{stem}/unseen/{end}", None) for key, end in enumerate(ends)]
+    judged = filter_urls(frame(PAGES, rows + unlabelled)).dropna(subset=["page_id"])
+    assert rows_of(judged, "page_id", "template", "verdict") == [
+        (0, f"{stem}/*/ads", "block"),
+        (1, f"{stem}/*/docs", "allow"),
+        (2, f"{stem}/*/*/*/*", "allow"),
+    ]
+
+
 def test_repeated_rows_other_columns_and_empty_tables(frame):
     pages = frame(PAGES, [(1, "x://a/b", False)] * 2).selectExpr("*", "1 AS host", "2 AS shape")
     assert rows_of(filter_urls(pages), "host", "verdict") == [("a", "allow")] * 2
