@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.changes import in_dates_of, replace_by_key
 from chartlake.operators.joins import lookup, without_keys
 from chartlake.operators.ranking import first_per_key
+from chartlake.operators.repeats import split_off_repeats
 from chartlake.operators.staging import materialize
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.layout import BY_EVENT_DATE
@@ -25,7 +26,7 @@ def compact(lake: Lakehouse, offered: DataFrame) -> DataFrame:
     if lake.has(EVENT_STORE):
         _merge(lake, lake.read(EVENT_STORE, bookkeeping=True), offered)
     else:
-        lake.overwrite(EVENT_STORE, _best_copies(offered))
+        lake.overwrite(EVENT_STORE, _each_once(offered))
     return lake.read(EVENT_STORE, bookkeeping=True)
 
 
@@ -39,6 +40,13 @@ def daily_contents(store: DataFrame) -> DataFrame:
     )
 
 
+def _each_once(events: DataFrame) -> DataFrame:
+    """The best copies of all events. Most have just one, and those stay in their task."""
+    single, others = split_off_repeats(events, "event_id")
+    best = materialize(BY_EVENT_DATE.arranged(_best_copies(others)))
+    return single.unionByName(best.select(events.columns))
+
+
 def _merge(lake: Lakehouse, stored: DataFrame, offered: DataFrame) -> None:
     held = stored.selectExpr("event_id", "message_id AS held_id", "event_date")
     outdated = materialize(

@@ -97,6 +97,8 @@ class Lakehouse:
         """A writer that replaces its target with ``rows``, which ``layout`` has arranged."""
         writer = rows.write.format(self.file_format).mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static")
+        if layout and layout.compression:
+            writer = writer.option("compression", layout.compression)
         return writer.partitionBy(layout.column) if layout else writer
 
     def overwrite(
