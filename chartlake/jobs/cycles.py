event_table_to_model: read only the date folders a step needs

Symptom: The snapshot and the store read the whole event table eight times between them, and the calendar read the whole snapshot for two dates.
Evidence: On 0.11 GB the job read 35,280,275 rows, 18.8 million of them from the event table. Each copy sized the days itself, then filtered twice on a recomputed date, which prunes no folder.
Fix: Size the days once, filter on the folder's own date, and take the calendar from the first and last day. The snapshot now starts sooner, so streams free a batch's shuffle files at once to keep peak disk down.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1336 -> 1200 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 8.00 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 519 -> 519 MB; at 6 GB of input CPU 5454 -> 4853 s, shuffle 30.75 -> 30.68 GB, spill 0.00 -> 0.00 GB, read 77.14 -> 48.59 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1355 -> 1364 s, shuffle 5.02 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 7.83 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 553 -> 553 MB.

@@ -16,6 +16,7 @@ from chartlake.plans.layers import DEFAULT_RUN_DATE, Layers
 from chartlake.plans.model import CALENDAR, LIVE, RANKINGS
 from chartlake.session import run_concurrently
 from chartlake.sources.lakehouse import Lakehouse, Location
+from chartlake.sources.layout import BY_EVENT_DATE
 
 PUBLISHED_TABLES = (
     *schemas.GOLD,
@@ -71,10 +72,11 @@ def event_table_to_model(
     lake = Lakehouse.at(spark, lakehouse)
     summary = live.live_path_end_to_end(spark, source, lakehouse=lake)
     layers = Layers(spark, source, lakehouse=lake)
-    events = lake.read(EVENTS, bookkeeping=True).select(*schemas.INGESTED_EVENT)
-    store, snapshot = run_concurrently(
-        spark, [partial(event_store.compact, lake, events), partial(lake.store, LIVE, events)]
-    )
+    events = lake.read(EVENTS, bookkeeping=True).select(*schemas.INGESTED_EVENT, "event_date")
+    together = BY_EVENT_DATE.days_lying_together(events)
+    compact = partial(event_store.compact, lake, events, together)
+    take_snapshot = partial(lake.store, LIVE, events, together=together)
+    store, snapshot = run_concurrently(spark, [compact, take_snapshot])
     lake.overwrite(CALENDAR, layers.derive(CALENDAR))
     return listening.regional_reconciliation(snapshot, layers[RANKINGS], summary, store)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,20 @@ from chartlake.sources.layout import BY_EVENT_DATE
 EVENT_STORE = "event_store"
 
 
-def compact(lake: Lakehouse, offered: DataFrame) -> DataFrame:
+def compact(
+    lake: Lakehouse, offered: DataFrame, together: Sequence[int] | None = None
+) -> DataFrame:
     """Bring the store up to date with the ``offered`` events, and return it with its bookkeeping.
 
     Of an event's copies the store keeps one without a ``message_id`` if there is any, else that
     with the lowest. Only ids are compared, and only the days that change are rewritten.
+    ``together`` is for events that come from folders by date; see ``Layout.arranged``.
     """
     lake.finish_merge(EVENT_STORE)
     if lake.has(EVENT_STORE):
         _merge(lake, lake.read(EVENT_STORE, bookkeeping=True), offered)
     else:
-        lake.overwrite(EVENT_STORE, _each_once(offered))
+        lake.overwrite(EVENT_STORE, _each_once(offered), together=together)
     return lake.read(EVENT_STORE, bookkeeping=True)
 
 

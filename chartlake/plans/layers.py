@@ -131,6 +131,14 @@ class Layers:
             events = pending.unionByName(ingested.select(pending.columns))
         return events.select(*schemas.INGESTED_EVENT)
 
+    def outermost_events(self) -> DataFrame:
+        """Rows of ``live_snapshot`` that include its earliest and its latest event."""
+        table = "live_snapshot"
+        # A snapshot that is in use may have been narrowed, and then has other ends.
+        if self._is_stored(table) and table not in self._tables:
+            return self._lake.read_ends(table)
+        return self[table]
+
     def narrow_events(
         self, regions: Sequence[str], first_day: date | None, last_day: date | None
     ) -> None:
@@ -185,5 +193,5 @@ _RECIPES: dict[str, Callable[[Layers], DataFrame]] = {
         t["silver_chart_history"], t["silver_tracks"], t["silver_artists"]
     ),
     "live_snapshot": lambda t: t.all_events().drop("message_id"),
-    "calendar": lambda t: periods.calendar(t["live_snapshot"]),
+    "calendar": lambda t: periods.calendar(t.outermost_events()),
 }

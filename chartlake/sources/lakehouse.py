@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -83,8 +83,14 @@ class Lakehouse:
 
     def folder_dates(self, name: str) -> list[date]:
         """The dates that a table with a layout has rows for, in order, without reading any."""
-        folders = (self.folder / name).matches(f"{LAYOUTS[name].column}=????-??-??")
-        return sorted(date.fromisoformat(folder.name.partition("=")[2]) for folder in folders)
+        return [date.fromisoformat(day) for day in self._folder_days(name)]
+
+    def read_ends(self, name: str) -> DataFrame:
+        """Rows that span the same dates as a table with a layout, without the folders between."""
+        rows, inner = self.read(name, bookkeeping=True), self._folder_days(name)[1:-1]
+        if not inner:
+            return rows
+        return rows.where(f"{LAYOUTS[name].column} NOT BETWEEN '{inner[0]}' AND '{inner[-1]}'")
 
     def load(self, schema: StructType | None, *folders: StoragePath, **options: str) -> DataFrame:
         """The rows of files in this lakehouse's format."""
@@ -107,18 +113,20 @@ class Lakehouse:
         rows: DataFrame,
         metrics: Mapping[str, Column] | None = None,
         note: Column | None = None,
+        together: Sequence[int] | None = None,
     ) -> dict[str, Any]:
         """Replace a table. Returns ``row_count`` and the given aggregates of what was written.
 
         The figures are observed during the write, so they cost no second pass. So is the ``note``,
         an aggregate or constant text that stays with the table until it is overwritten again.
+        ``together`` is for copies of a table with the same folders; see ``Layout.arranged``.
         """
         rows, layout = self._conformed(name, rows), LAYOUTS.get(name)
         figures = {"row_count": F.count("*"), **(metrics or {})}
         if note is not None:
             figures["note"] = note
         observation = Observation()
-        observed = (layout.arranged(rows) if layout else rows).observe(
+        observed = (layout.arranged(rows, together) if layout else rows).observe(
             observation, *(figure.alias(label) for label, figure in figures.items())
         )
         writer, path = self.writer(observed, layout), (self.folder / name).uri
@@ -139,9 +147,15 @@ class Lakehouse:
         log.info("wrote %d rows to %s at %s", written["row_count"], name, path)
         return written
 
-    def store(self, name: str, rows: DataFrame, note: Column | None = None) -> DataFrame:
+    def store(
+        self,
+        name: str,
+        rows: DataFrame,
+        note: Column | None = None,
+        together: Sequence[int] | None = None,
+    ) -> DataFrame:
         """Replace a table and return it as stored."""
-        self.overwrite(name, rows, None, note)
+        self.overwrite(name, rows, None, note, together)
         return self.read(name)
 
     def open_for_merge(self, name: str, initial_rows: Callable[[], DataFrame]) -> DataFrame:
@@ -190,6 +204,10 @@ class Lakehouse:
         extra = LAYOUTS[name].bookkeeping if bookkeeping and name in LAYOUTS else {}
         return schemas.struct({**self._columns[name], **extra})
 
+    def _folder_days(self, name: str) -> list[str]:
+        folders = (self.folder / name).matches(f"{LAYOUTS[name].column}=????-??-??")
+        return sorted(folder.name.partition("=")[2] for folder in folders)
+
     def _staging(self, name: str) -> StoragePath:
         return self.folder / "_staging" / name
 

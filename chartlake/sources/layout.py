@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,15 +42,21 @@ class Layout(NamedTuple):
         """The rows with the ``column`` that names their folder."""
         return rows.withColumn(self.column, self.folder_of_row())
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows ready to be written. When gathering, Spark splits the dates that are large."""
-        filed = self.filed(rows)
-        if self.copied and (days := self._days_lying_together(filed)):
-            stays = F.unix_date(self.column).isin(days).eqNullSafe(True)
+    def arranged(self, rows: DataFrame, together: Sequence[int] | None = None) -> DataFrame:
+        """The rows ready to be written. When gathering, Spark splits the dates that are large.
+
+        To copy a table that has the same folders, leave ``column`` in its rows and give its
+        ``days_lying_together``. Spark then reads each folder once, to copy it or to gather it.
+        """
+        filed = self.filed(rows) if together is None else rows
+        if together is None and self.copied:
+            together = self.days_lying_together(filed)
+        if together:
+            stays = F.unix_date(self.column).isin(*together).eqNullSafe(True)
             return filed.where(stays).union(filed.where(~stays).hint("rebalance", self.column))
         return filed.hint("rebalance", self.column) if self.gathered else filed
 
-    def _days_lying_together(self, filed: DataFrame) -> list[int]:
+    def days_lying_together(self, filed: DataFrame) -> list[int]:
         """The large dates, as days since 1970, that make few files without being shuffled."""
         day = F.unix_date(self.column).alias("day")
         files = filed.groupBy(day, F.spark_partition_id()).count()

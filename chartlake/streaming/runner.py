@@ -24,6 +24,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job holds back output for a watermark, so batches without input would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Nothing reads a written batch's shuffle files, yet they would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 

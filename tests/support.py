@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlake import schemas
@@ -168,6 +169,42 @@ def final_plan(result: DataFrame) -> str:
     return "\n".join(kept)
 
 
+@contextmanager
+def queries_run() -> Iterator[list[DataFrame]]:
+    """A list that, once the block has ended, holds the frames that it wrote or collected."""
+    frames = []
+    with _spy(DataFrameWriter, "__init__") as write, _spy(ClassicDataFrame, "collect") as collect:
+        yield frames
+    frames += [call.args[1] for call in write.call_args_list]
+    frames += [call.args[0] for call in collect.call_args_list]
+
+
+def rows_read(frames: Sequence[DataFrame], table: str) -> int:
+    """Run queries again, and count the rows that they scan in the folder named ``table``."""
+
+    def is_in_table(files: Sequence[str]) -> bool:
+        return any(f"/{table}/" in file for file in files)
+
+    def count(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        if step.nodeName().startswith("Scan parquet") and is_in_table(step.relation().inputFiles()):
+            return step.metrics().apply("numOutputRows").value()
+        inputs = step.children().concat(step.subqueries())
+        return sum(count(inputs.apply(index)) for index in range(inputs.size()))
+
+    readers = [rows.select("*") for rows in frames if is_in_table(rows.inputFiles())]
+    for rows in readers:
+        rows.collect()
+    return sum(count(rows._jdf.queryExecution().executedPlan()) for rows in readers)
+
+
+def _spy(owner: type, method: str):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     kinds = (

@@ -10,15 +10,26 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.jobs import cycles, merges, model
 from chartlake.operators import repeats
+from chartlake.plans import periods
+from chartlake.plans.layers import Layers
 from chartlake.sources.lakehouse import Lakehouse
 from chartlake.sources.landing import Landing
 from chartlake.sources.layout import LAYOUTS
 from tests.awkward import RUN_DAY, message_of
-from tests.support import assert_same_rows, data_files, rows_of, settings, stated
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    queries_run,
+    rows_of,
+    rows_read,
+    settings,
+    stated,
+)
 
 COPIES = ("live_snapshot", "event_store")
 LARGE_DAY = 12_000
@@ -105,6 +116,31 @@ def test_events_without_a_time_or_id_are_kept_beside_a_large_day(spark, lake, de
     assert [lake.read(name).count() for name in COPIES] == [LARGE_DAY + 3, LARGE_DAY + 2]
 
 
+def test_the_copies_and_the_calendar_read_only_the_days_that_they_need(spark, lake, deliver):
+    odd = [event("undated") | {"event_timestamp": None}, event(None, 1), event(None, 1)]
+    events = [*large_day(), *odd, event("e1"), event("first", 400), event("last", -1)]
+    with queries_run() as queries:
+        cycles.event_table_to_model(spark, deliver(live_events=events), lakehouse=lake)
+
+    # One pass sizes the days, two find the repeated events, and one writes each copy.
+    assert rows_read(queries, "streaming_events") == 5 * len(events)
+    assert rows_read(queries, "live_snapshot") == 2
+    assert_same_rows(lake.read("live_snapshot"), lake.read("streaming_events"))
+    assert_same_rows(lake.read("event_store"), lake.read("streaming_events").distinct())
+    assert lake.read("calendar").count() == 366 + 365
+
+
+@pytest.mark.parametrize("years", [[], ["2025"], ["0000", "2023", "2024", "2025", "+10000"]])
+def test_the_calendar_of_a_stored_snapshot_spans_any_years(spark, lake, deliver, years):
+    source = deliver(live_events=[event(year) for year in [*years, None]])
+    moment = F.expr("timestamp(event_id || '-06-01 12:00:00Z')")
+    events = Layers(spark, source)["live_snapshot"].withColumn("event_timestamp", moment)
+    lake.overwrite("live_snapshot", events)
+    span = "count(*) AS days", "min(year) AS first", "max(year) AS last"
+    calendar = Layers(spark, source, lakehouse=lake)["calendar"]
+    assert_same_rows(calendar.selectExpr(*span), periods.calendar(events).selectExpr(*span))
+
+
 def test_only_the_few_repeated_keys_are_split_off(frame):
     rows = frame("key string", [(key,) for key in [None, None, "7", *map(str, range(500))]])
     single, others = repeats.split_off_repeats(rows, "key")

@@ -13,8 +13,9 @@ import pytest
 from chartlake.jobs import live, merges, model, report
 from chartlake.jobs.registry import JOBS, jobs_of
 from chartlake.plans.layers import Layers
-from chartlake.sources.landing import BATCH_BYTES_SETTING
+from chartlake.sources.landing import BATCH_BYTES_SETTING, Landing
 from chartlake.streaming.aggregates import TrackSummary
+from chartlake.streaming.runner import run_streams
 from tests.awkward import RUN_DAY, awkward_delivery, message_of
 from tests.support import (
     assert_same_rows,
@@ -106,6 +107,18 @@ def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, lake, deliver
     assert len(lake.folder.matches("_checkpoints/*/commits/[0-9]*")) == 9
 
 
+def test_the_queries_of_a_batch_release_their_shuffle_files(spark, lake, awkward):
+    def cleanup(rows) -> str:
+        return rows.distinct()._jdf.queryExecution().shuffleCleanupMode().toString()
+
+    landing, in_batches = Landing(spark, awkward), []
+    writer = landing.stream("live_events").writeStream
+    writer = writer.foreachBatch(lambda rows, _: in_batches.append(cleanup(rows)))
+    run_streams(lake, {"events": writer}, continuous=False)
+    assert in_batches == ["RemoveShuffleFiles"]
+    assert cleanup(landing.read("live_events")) == "DoNotCleanup"
+
+
 def test_a_file_is_picked_up_however_old_it_is(spark, lake, deliver):
     live.live_measures_stream(spark, deliver(live_events=[stream_event("a", 0)]), lakehouse=lake)
     source = deliver(live_events=[stream_event("b", 0)])
