@@ -97,6 +97,7 @@ def named_tables_publish(
     layers = Layers(spark, source, **options)
 
     def publish_batch_tables() -> None:
+        layers.prepare_gold()
         gold = [partial(lake.overwrite, name, layers.derive(name)) for name in schemas.GOLD]
         run_concurrently(spark, gold)
         ontology.ontology_entity_load(spark, source, **options)

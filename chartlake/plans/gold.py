@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -57,9 +57,21 @@ def contributions(chart: DataFrame, *keep: str) -> DataFrame:
     return chart.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in CONTRIBUTIONS.items()))
 
 
-def sum_contributions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up ``CONTRIBUTIONS`` per key."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in CONTRIBUTIONS))
+def sum_contributions(rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Add up ``CONTRIBUTIONS`` per key, beside the aggregates in ``others``."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in CONTRIBUTIONS)
+    return rows.groupBy(*keys).agg(*sums, *others)
+
+
+def track_totals(chart: DataFrame) -> DataFrame:
+    """Per track, from one pass: its summed ``CONTRIBUTIONS`` and the totals of its rising rows."""
+    return sum_contributions(
+        contributions(chart, "track_id", "rank", "streams", "is_rising", "is_top10"),
+        ["track_id"],
+        F.expr("avg(rank) FILTER (WHERE is_rising) AS rising_avg_rank"),
+        F.expr("sum(streams) FILTER (WHERE is_rising) AS rising_streams"),
+        F.expr("count_if(is_rising AND is_top10) AS rising_top10"),
+    )
 
 
 def performance_figures(totals: DataFrame, *keep: str) -> DataFrame:
@@ -74,13 +86,12 @@ def performance_figures(totals: DataFrame, *keep: str) -> DataFrame:
     ).withColumn("momentum_score", percentage(F.col("weeks_rising"), F.col("chart_appearances")))
 
 
-def artist_performance(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each charting artist's whole chart history in one row.
+def artist_performance(by_track: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each charting artist's whole chart history in one row, from the ``track_totals``.
 
     The chart is summed per track before any join, and per artist before the second, so the joins
     see catalog-sized tables and a hit track is one row.
     """
-    by_track = sum_contributions(contributions(chart, "track_id"), ["track_id"])
     by_artist = sum_contributions(by_track.join(tracks, "track_id"), ["artist_id"])
     return performance_figures(by_artist.join(artists, "artist_id"), *ARTIST_DETAILS)
 
@@ -115,18 +126,14 @@ def comeback_candidates(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     return lookup(tracks.where(rules.IS_DANCEABLE), artists.where(rules.IS_INACTIVE), "artist_id")
 
 
-def rising_tracks(chart: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The ``comeback_candidates`` that keep rising, with the totals of their rising chart rows."""
-    climbers = (
-        chart.where("is_rising")
-        .groupBy("track_id")
-        .agg(
-            F.count("*").alias("regions_charting"),
-            F.avg("rank").alias("avg_rank"),
-            F.sum("streams").alias("total_streams"),
-            F.count_if("is_top10").alias("top10_regions"),
-        )
-        .where(F.col("regions_charting") >= rules.MIN_RISING_ENTRIES)
+def rising_tracks(by_track: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """The ``comeback_candidates`` that keep rising, with their rising rows' ``track_totals``."""
+    climbers = by_track.where(F.col("weeks_rising") >= rules.MIN_RISING_ENTRIES).selectExpr(
+        "track_id",
+        "weeks_rising AS regions_charting",
+        "rising_avg_rank AS avg_rank",
+        "rising_streams AS total_streams",
+        "rising_top10 AS top10_regions",
     )
     described = climbers.join(comeback_candidates(tracks, artists), "track_id")
     return described.selectExpr(*schemas.GOLD["gold_rising_tracks"])

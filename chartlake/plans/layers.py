@@ -11,7 +11,7 @@ from itertools import permutations
 from threading import Lock
 from typing import TypedDict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -72,6 +72,8 @@ class Layers:
         self._landing = Landing(spark, source)
         self._lake = Lakehouse.at(spark, lakehouse) if lakehouse else None
         self._tables: dict[str, DataFrame] = {}
+        self._track_totals: DataFrame | None = None
+        self._recent_charts: dict[int, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -113,9 +115,28 @@ class Layers:
         computed = materialize_all([self[name] for name in missing])
         self._tables.update(zip(missing, computed, strict=True))
 
+    def prepare_gold(self) -> None:
+        """Compute now what the gold tables share of the chart, because all are to be derived."""
+        table = "silver_chart_history"
+        self._track_totals = materialize(gold.track_totals(self[table]))
+        # A stored chart has a folder per week, so its latest weeks need no copy.
+        if not self._is_stored(table):
+            dates, week = Observation(), F.unix_date("week_date")
+            recent = self.recent_chart(rules.TREND_WEEKS).observe(dates, F.max(week).alias("last"))
+            recent = self._recent_charts[rules.TREND_WEEKS] = materialize(recent)
+            self._recent_charts[1] = recent.where(week == dates.get["last"])
+
+    def track_totals(self, needed: str = "true") -> DataFrame:
+        """The chart's totals per track, over at least the rows that meet condition ``needed``."""
+        if self._track_totals is not None:
+            return self._track_totals
+        return gold.track_totals(self["silver_chart_history"].where(needed))
+
     def recent_chart(self, weeks: int) -> DataFrame:
         """The silver chart rows of the ``weeks`` latest chart dates."""
         table = "silver_chart_history"
+        if weeks in self._recent_charts:
+            return self._recent_charts[weeks]
         if self._is_stored(table):
             latest = self._lake.folder_dates(table)[-weeks:]
             return self[table].where(F.col("week_date").isin(latest))
@@ -183,14 +204,14 @@ _RECIPES: dict[str, Callable[[Layers], DataFrame]] = {
     "silver_chart_history": lambda t: silver.chart_history(t["bronze_chart_history"]),
     "silver_streaming_events": lambda t: silver.streaming_events(t["bronze_streaming_events"]),
     "gold_artist_performance": lambda t: gold.artist_performance(
-        t["silver_chart_history"], t["silver_tracks"], t["silver_artists"]
+        t.track_totals(), t["silver_tracks"], t["silver_artists"]
     ),
     "gold_genre_trends": lambda t: gold.genre_trends(
         t.recent_chart(rules.TREND_WEEKS), t["silver_tracks"]
     ),
     "gold_weekly_rankings": lambda t: gold.weekly_rankings(t.recent_chart(1), t["silver_tracks"]),
     "gold_rising_tracks": lambda t: gold.rising_tracks(
-        t["silver_chart_history"], t["silver_tracks"], t["silver_artists"]
+        t.track_totals(needed="is_rising"), t["silver_tracks"], t["silver_artists"]
     ),
     "live_snapshot": lambda t: t.all_events().drop("message_id"),
     "calendar": lambda t: periods.calendar(t.outermost_events()),

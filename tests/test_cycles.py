@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from chartlake import schemas
 from chartlake.jobs import cycles, refresh
 from chartlake.plans.layers import Layers
 from chartlake.sources.lakehouse import Lakehouse
 from tests.awkward import MONDAYS, TUESDAYS, awkward_delivery
-from tests.support import assert_same_rows, rows_of, stated, stopped_at
+from tests.support import assert_same_rows, queries_run, rows_of, rows_read, stated, stopped_at
 
 
 def test_a_weekly_run_that_was_stopped_is_simply_run_again(spark, lake, awkward):
@@ -48,6 +50,46 @@ def test_a_later_session_joins_the_published_tables(spark, lake, awkward, empty_
     assert summed == counted > 0
 
 
+def test_the_published_gold_tables_share_their_passes_over_the_chart(spark, lake, awkward):
+    with queries_run() as queries:
+        cycles.named_tables_publish(spark, awkward, lakehouse=lake)
+    # One pass totals the tracks, one finds the latest dates, and one fetches their rows.
+    entries = Layers(spark, awkward)["chart_history"].count()
+    assert rows_read(queries, "chart_history.parquet") == 3 * entries
+    for name in schemas.GOLD:
+        assert_same_rows(lake.read(name), stated(awkward, name))
+
+
+@pytest.mark.parametrize("weeks", [[], [None, "soon"], [None, "soon", "1582-10-10"], MONDAYS[-6:]])
+def test_shared_passes_keep_nulls_repeats_and_odd_dates(spark, deliver, weeks):
+    entry = {"track_id": "T", "region": "Spain", "rank": 3, "streams": 5, "trend": "MOVE_UP"}
+    variants = [entry, entry | {"rank": 40}, entry | {"track_id": "U", "streams": None}] * 2
+    variants += [entry | {column: None} for column in ("track_id", "region", "streams", "trend")]
+    variants += [entry | {"track_id": track_id, "trend": "MOVE_DOWN"} for track_id in "UV"]
+    source = deliver(
+        chart_history=[row | {"week_date": week} for row in variants for week in weeks],
+        tracks=[{"track_id": key, "artist_id": "A", "danceability": 1} for key in [*"TUV", None]],
+        artists=[{"artist_id": "A", "latest_release_year": 2020, "latest_release_month": 1}],
+    )
+    layers = Layers(spark, source)
+    layers.prepare_gold()
+    for name in schemas.GOLD:
+        assert_same_rows(layers[name], stated(source, name))
+
+
+def test_a_missing_rank_counts_as_an_appearance_but_not_in_the_rising_mean(spark, deliver):
+    entry = {"track_id": "T", "trend": "MOVE_UP"}
+    source = deliver(
+        chart_history=[entry | {"rank": rank} for rank in (2, 4, None)],
+        tracks=[{"track_id": "T", "artist_id": "A", "danceability": 1}],
+        artists=[{"artist_id": "A", "latest_release_year": 2020, "latest_release_month": 1}],
+    )
+    layers = Layers(spark, source)
+    layers.prepare_gold()
+    assert rows_of(layers["gold_artist_performance"], "avg_chart_rank") == [(2.0,)]
+    assert rows_of(layers["gold_rising_tracks"], "avg_rank", "top10_regions") == [(3.0, 2)]
+
+
 def test_a_snapshot_is_what_a_refresh_on_its_date_would_have_built(spark, lake, awkward, deliver):
     refresh.gold_history_backfill(spark, awkward, lakehouse=lake)
     assert lake.names() == sorted(schemas.GOLD_HISTORY)
