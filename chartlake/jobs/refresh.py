@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -94,9 +94,11 @@ def silver_gold_refresh(
     ``count_bronze`` those of the bronze tables too.
     """
     run = _Refresh(spark, source, lakehouse, run_date)
-    if count_bronze:
-        run_concurrently(spark, [partial(run.count, name) for name in schemas.BRONZE])
+    counted = schemas.BRONZE if count_bronze else ()
+    reads = {name: run.layers.observe(name, *_figures(name)) for name in counted}
     run.rebuild(*schemas.SILVER)
+    for name, read in reads.items():
+        run.count(name, read)
     run.rebuild(*schemas.GOLD)
     return run.report()
 
@@ -218,17 +220,22 @@ class _Refresh:
     ) -> None:
         self.lake = Lakehouse.at(spark, lakehouse)
         self.layers = Layers(spark, source, lakehouse=self.lake, run_date=run_date)
-        self._written: list[Mapping[str, object]] = []
+        self._written: dict[str, Mapping[str, object]] = {}
 
     def write(self, name: str, rows: DataFrame, numbering: Column | None) -> None:
         control = {"control_total": sum_or_zero(CONTROL_COLUMNS[name])}
-        written = self.lake.overwrite(name, rows, control, numbering)
-        self._written.append({"table_name": name, **written})
+        self._written[name] = self.lake.overwrite(name, rows, control, numbering)
 
-    def count(self, name: str) -> None:
-        """Report a table that this run only reads."""
-        rows, total = self.layers[name].agg(F.count("*"), sum_or_zero(CONTROL_COLUMNS[name])).head()
-        self._written.append({"table_name": name, "row_count": rows, "control_total": total})
+    def count(self, name: str, read: Observation) -> None:
+        """Report a bronze table as it was ``read`` for its silver one.
+
+        Spark counts rows twice if it repeats a stage, and may report nothing of an empty table.
+        Unless the silver table's figures confirm them, the rows are therefore counted anew.
+        """
+        figures = self._written[name.replace("bronze", "silver")]
+        if not figures["row_count"] or read.get != figures:
+            figures = self.layers[name].agg(*_figures(name)).head().asDict()
+        self._written[name] = figures
 
     def rebuild(self, *names: str) -> None:
         """Overwrite tables, side by side, from the layer below."""
@@ -237,7 +244,13 @@ class _Refresh:
         run_concurrently(self.lake.spark, steps)
 
     def report(self) -> DataFrame:
-        return _store_report(self.lake, "refresh_report", self._written)
+        lines = [{"table_name": name, **figures} for name, figures in self._written.items()]
+        return _store_report(self.lake, "refresh_report", lines)
+
+
+def _figures(name: str) -> list[Column]:
+    control = sum_or_zero(CONTROL_COLUMNS[name])
+    return [F.count("*").alias("row_count"), control.alias("control_total")]
 
 
 def _rebuild(

@@ -115,6 +115,12 @@ class Layers:
         computed = materialize_all([self[name] for name in missing])
         self._tables.update(zip(missing, computed, strict=True))
 
+    def observe(self, name: str, *figures: Column) -> Observation:
+        """Take aggregates of a table during the next query, which must read all of it just once."""
+        observation = Observation()
+        self._tables[name] = self[name].observe(observation, *figures)
+        return observation
+
     def prepare_gold(self) -> None:
         """Compute now what the gold tables share of the chart, because all are to be derived."""
         table = "silver_chart_history"

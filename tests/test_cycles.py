@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -24,6 +25,36 @@ def test_a_weekly_run_that_was_stopped_is_simply_run_again(spark, lake, awkward)
     assert counts == {name: lake.read(name).count() for name in refresh.CONTROL_COLUMNS}
 
 
+def assert_reports_its_tables(lake: Lakehouse) -> None:
+    reported = {line.table_name: line[1:] for line in lake.read("refresh_report").collect()}
+    for name, column in refresh.CONTROL_COLUMNS.items():
+        values = [value or 0 for (value,) in rows_of(lake.read(name), column)]
+        assert reported[name] == (len(values), sum(values))
+
+
+def test_bronze_is_counted_in_the_pass_that_writes_silver(spark, lake, awkward):
+    refresh.bronze_layer_load(spark, awkward, lakehouse=lake)
+    with queries_run() as queries:
+        refresh.silver_gold_refresh(spark, awkward, lakehouse=lake, count_bronze=True)
+    for name in schemas.BRONZE:
+        assert rows_read(queries, name) == lake.read(name).count()
+    assert_reports_its_tables(lake)
+
+
+def test_a_weekly_run_without_rows_reports_zeros(spark, lake, empty_delivery):
+    cycles.lakehouse_incremental_refresh(spark, empty_delivery, lakehouse=lake)
+    assert_reports_its_tables(lake)
+
+
+def test_bronze_rows_that_were_observed_twice_are_counted_anew(spark, lake, awkward):
+    def twice(layers, name, count, total, observe=Layers.observe):
+        return observe(layers, name, (2 * count).alias("row_count"), total)
+
+    with patch.object(Layers, "observe", twice):
+        cycles.lakehouse_incremental_refresh(spark, awkward, lakehouse=lake)
+    assert_reports_its_tables(lake)
+
+
 def test_events_reach_the_model_in_whatever_order_they_arrive(spark, lake, deliver):
     tables = awkward_delivery(seed=4)
     events, messages = tables.pop("live_events"), tables.pop("live_messages")
