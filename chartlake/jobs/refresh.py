@@ -99,6 +99,7 @@ def silver_gold_refresh(
     run.rebuild(*schemas.SILVER)
     for name, read in reads.items():
         run.count(name, read)
+    run.layers.prepare_gold()
     run.rebuild(*schemas.GOLD)
     return run.report()
 

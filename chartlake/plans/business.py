@@ -172,11 +172,12 @@ def with_current_presence(
     performance: DataFrame, rising: DataFrame, rankings: DataFrame, tracks: DataFrame
 ) -> DataFrame:
     """Add each artist's numbers of ``rising_tracks`` and of ``current_entries``."""
-    for name, rows in {"rising_tracks": rising, "current_entries": rankings}.items():
-        owned = rows.groupBy("track_id").count().join(tracks, "track_id")
-        counts = owned.groupBy("artist_id").agg(F.sum("count").alias(name))
-        performance = performance.join(counts, "artist_id", "left").fillna(0, name)
-    return performance
+    counted = {"rising_tracks": rising, "current_entries": rankings}
+    ones = union_all(rows.selectExpr("track_id", f"1L AS {name}") for name, rows in counted.items())
+    sums = [F.sum(name).alias(name) for name in counted]
+    owned = ones.groupBy("track_id").agg(*sums).join(tracks, "track_id")
+    counts = owned.groupBy("artist_id").agg(*sums)
+    return performance.join(counts, "artist_id", "left").fillna(0, list(counted))
 
 
 def scorecards(

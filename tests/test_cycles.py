@@ -9,6 +9,7 @@ import pytest
 
 from chartlake import schemas
 from chartlake.jobs import cycles, refresh
+from chartlake.plans import business
 from chartlake.plans.layers import Layers
 from chartlake.sources.lakehouse import Lakehouse
 from tests.awkward import MONDAYS, TUESDAYS, awkward_delivery
@@ -55,6 +56,30 @@ def test_bronze_rows_that_were_observed_twice_are_counted_anew(spark, lake, awkw
     assert_reports_its_tables(lake)
 
 
+def test_a_weekly_run_totals_the_chart_once_and_finds_owners_once(spark, lake, awkward):
+    with queries_run() as queries:
+        artists = cycles.lakehouse_incremental_refresh(spark, awkward, lakehouse=lake)
+    layers = Layers(spark, awkward, lakehouse=lake)
+    needed = [layers["silver_chart_history"], layers.recent_chart(4), layers.recent_chart(1)]
+    assert rows_read(queries, "silver_chart_history") == sum(rows.count() for rows in needed)
+    assert rows_read([artists], "silver_tracks") == layers["silver_tracks"].count()
+
+
+def test_presence_counts_repeats_but_no_null_or_unknown_key(frame):
+    performance = frame("artist_id string", [("A",), ("B",), ("B",), ("C",), (None,)])
+    owners = [("T", "A"), ("T", "A"), ("U", "B"), ("V", None), (None, "C")]
+    tracks = frame("track_id string, artist_id string", owners)
+    rising = frame("track_id string", [("T",), ("V",), (None,)])
+    rankings = frame("track_id string", [(key,) for key in [*"TTUVW", None]])
+    assert rows_of(business.with_current_presence(performance, rising, rankings, tracks)) == [
+        (None, 0, 0),
+        ("A", 2, 4),
+        ("B", 0, 1),
+        ("B", 0, 1),
+        ("C", 0, 0),
+    ]
+
+
 def test_events_reach_the_model_in_whatever_order_they_arrive(spark, lake, deliver):
     tables = awkward_delivery(seed=4)
     events, messages = tables.pop("live_events"), tables.pop("live_messages")
