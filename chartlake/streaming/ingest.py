@@ -37,9 +37,10 @@ def message_feed(lake: Lakehouse, landing: Landing) -> dict[str, DataStreamWrite
         writes = [
             partial(events.add, accepted, batch_id),
             partial(summary.add_batch, summary.contributions(accepted), batch_id),
-            partial(rejects.add, rejected_messages(parsed), batch_id),
         ]
         try:
+            # This fills the cache. Writes that start together would each parse the messages.
+            rejects.add(rejected_messages(parsed), batch_id)
             run_concurrently(messages.sparkSession, writes)
         finally:
             parsed.unpersist()

@@ -7,13 +7,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from chartlake.jobs import live, merges, model, report
 from chartlake.jobs.registry import JOBS, jobs_of
 from chartlake.plans.layers import Layers
+from chartlake.session import run_concurrently
 from chartlake.sources.landing import BATCH_BYTES_SETTING, Landing
+from chartlake.sources.messages import accepted_events
 from chartlake.streaming.aggregates import TrackSummary
 from chartlake.streaming.runner import run_streams
 from tests.awkward import RUN_DAY, awkward_delivery, message_of
@@ -119,6 +122,26 @@ def test_the_queries_of_a_batch_release_their_shuffle_files(spark, lake, awkward
     assert cleanup(landing.read("live_events")) == "DoNotCleanup"
 
 
+def test_messages_are_parsed_before_their_writes_run_side_by_side(spark, lake, awkward):
+    was_cached = []
+
+    def side_by_side(session, writes):
+        [parsed] = accept.call_args.args
+        cache = parsed.select("*")._jdf.queryExecution().optimizedPlan().cacheBuilder()
+        was_cached.append(cache.isCachedColumnBuffersLoaded())
+        return run_concurrently(session, writes)
+
+    with (
+        patch("chartlake.streaming.ingest.accepted_events", wraps=accepted_events) as accept,
+        patch("chartlake.streaming.ingest.run_concurrently", side_by_side),
+    ):
+        events = live.live_ingest_stream(spark, awkward, lakehouse=lake)
+    assert was_cached == [True]
+    assert_same_rows(events, stated(awkward, "live_ingest_stream"))
+    messages = Landing(spark, awkward).read("live_messages")
+    assert events.count() + lake.read("rejected_messages").count() == messages.count()
+
+
 def test_a_file_is_picked_up_however_old_it_is(spark, lake, deliver):
     live.live_measures_stream(spark, deliver(live_events=[stream_event("a", 0)]), lakehouse=lake)
     source = deliver(live_events=[stream_event("b", 0)])
